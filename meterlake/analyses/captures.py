@@ -54,6 +54,21 @@ def parse_w1_dumps(dumps: DataFrame) -> DataFrame:
     )
 
 
+def parse_w1_truncated(dumps: DataFrame) -> DataFrame:
+    """Every thermometer text as the logs hold it, and whether the wide table ``agrees``.
+
+    The two differ by less than a hundredth of a degree unless the text is damaged.
+    """
+    logged, stored = F.col("logged_celsius"), F.col("stored_celsius")
+    agrees = F.coalesce(F.abs(stored - logged) < 0.0095, logged.isNull() & stored.isNull())
+    return dumps.select(
+        *POLL,
+        "device_id",
+        thermometers.logged_celsius("payload").alias("logged_celsius"),
+        thermometers.celsius("payload").alias("stored_celsius"),
+    ).withColumn("agrees", agrees)
+
+
 def label_registers(frames: DataFrame, catalog: Catalog) -> DataFrame:
     """Frames as ``measurement`` and ``value``. Unlisted ones stay, nameless, to mark their poll."""
     value = decode_float("words").alias("value")

@@ -58,11 +58,21 @@ def mean_by_hour_of_day(hours: DataFrame, hour: Column, columns: list[str]) -> D
     return hours.groupBy("site_id", hour.alias("hour")).agg(*means)
 
 
+def hourly_meter_readings(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The household counters as each UTC hour began, and when in that hour the site polled.
+
+    ``mean_second`` is the polls' mean local time of day; ``local_hour`` is its hour.
+    """
+    mean_second = F.avg(clock.seconds_of_day("time", zone)).alias("mean_second")
+    hours = bucket_counter_min(readings, list(HOUSE_KWH.values()), [_hour_start()], mean_second)
+    return hours.withColumn("local_hour", (F.col("mean_second") / HOUR).cast("int"))
+
+
 def hourly_phase_energy(
     readings: DataFrame, zone: str = DEFAULT_ZONE, tolerance_s: int = 5
 ) -> DataFrame:
     """Forward household energy per UTC hour; ``regular`` marks hours with a punctual successor."""
-    hours = bucket_counter_min(readings, list(HOUSE_KWH.values()), _hour_start())
+    hours = bucket_counter_min(readings, list(HOUSE_KWH.values()), [_hour_start()])
     offset = clock.utc_offset_seconds("hour_start", zone) / clock.MINUTE
     return bucket_deltas_forward(hours, HOUSE_KWH).select(
         "site_id",
@@ -89,7 +99,7 @@ def phase_load_profile(
     if compat:
         readings, zone = _on_wall_clock(readings, zone), "UTC"
         bucket = [F.dayofmonth(clock.utc_date("time")), clock.local_hour("time", zone)]
-    hours = bucket_counter_min(readings, HOUSE_PHASE_COUNTERS, *bucket)
+    hours = bucket_counter_min(readings, HOUSE_PHASE_COUNTERS, bucket)
     pairs = bucket_deltas_forward(hours, PHASE_KWH)
     regular = pairs.where(is_regular(F.col("gap_s"), HOUR, tolerance_s))
     hour = clock.local_hour("first_time", zone).cast("string")

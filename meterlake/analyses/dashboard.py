@@ -29,6 +29,18 @@ def filter_time_range(rows: DataFrame, start: datetime, end: datetime) -> DataFr
     return rows.where(F.col("time").between(clock.instant(start), clock.instant(end)))
 
 
+def with_local_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Add the wall clock, date, hour and day of month of ``time``, for tools without zones."""
+    return rows.withColumns(
+        {
+            "local_time": clock.local_time("time", zone),
+            "local_date": clock.local_date("time", zone),
+            "local_hour": clock.local_hour("time", zone),
+            "day_of_month": F.dayofmonth(clock.local_date("time", zone)),
+        }
+    )
+
+
 def order_by_time(rows: DataFrame) -> DataFrame:
     return rows.orderBy("site_id", "time", "seq")
 

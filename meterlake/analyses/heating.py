@@ -17,6 +17,7 @@ from meterlake.schema import (
     HEAT_PUMP_POWER,
     HOT_WATER,
     OUTDOOR,
+    POLL,
     RETURN,
     SUPPLY,
 )
@@ -33,6 +34,11 @@ def with_derivative(polls: DataFrame, column: str, *carried: str) -> DataFrame:
     return with_deltas(polls, [column, *carried]).withColumn("slope", slope)
 
 
+def derivative(readings: DataFrame, column: str = SUPPLY) -> DataFrame:
+    """A signal with its ``slope``, which is null on a site's first poll and at a tie in time."""
+    return with_derivative(distinct_polls(readings, column), column).select(*POLL, column, "slope")
+
+
 def hot_water_cooling_rate(
     readings: DataFrame,
     water_rows: int = 5,

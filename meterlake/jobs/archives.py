@@ -1,19 +1,20 @@
 """Loading old text archives: table exports and daily logs.
 
 Every line ends either in a typed table or, with a reason, in a quarantine table. Lines are
-known by ``line_id``, so loading them again adds nothing.
+known by ``line_id``, so loading them again adds nothing. Archives are loaded in bulk and
+never rewritten, so their tables are divided by month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.clock import DEFAULT_ZONE
+from meterlake.functions.clock import DEFAULT_ZONE, utc_date
 from meterlake.functions.thermometers import LOGGED_CELSIUS
 from meterlake.schema import BOOLEAN, LONG, STRING, TIMESTAMP, VALUES, doubles, record
 from meterlake.sources.exports import parse_export_lines
 from meterlake.sources.logs import parse_log_lines
-from meterlake.sources.store import Table, cached, daily
+from meterlake.sources.store import Table, cached, monthly
 
 _LINE = {"line_id": LONG, "site_id": LONG}
 
@@ -30,16 +31,16 @@ INVALID_LINES = record(_LINE | {"line": STRING, "reason": STRING})
 
 
 def exports_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, EXPORTED_READINGS, daily())
+    return Table(spark, path, EXPORTED_READINGS, monthly(utc_date("time")))
 
 
 def logs_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, LOGGED_TEMPERATURES, daily())
+    return Table(spark, path, LOGGED_TEMPERATURES, monthly(utc_date("time")))
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """Wide rows of two origins: ``stored`` ones known by ``seq``, ``export`` ones by line."""
-    return Table(spark, path, MERGED_HISTORY, daily())
+    return Table(spark, path, MERGED_HISTORY, monthly(utc_date("time")))
 
 
 def invalid_lines_table(spark: SparkSession, path: str) -> Table:

@@ -1,13 +1,13 @@
 """Repairs of the wide table's delta columns. Only the days with a defect are rewritten."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses.quality import MIN_INTERVAL_S
 from meterlake.operators.counters import changes_since
 from meterlake.operators.ordered import with_previous
 from meterlake.operators.reshape import distinct_polls
-from meterlake.schema import DELTAS, POLL, POLL_KEY, TOTAL_COUNTERS
+from meterlake.schema import DELTAS, POLL, POLL_KEY, READINGS, TOTAL_COUNTERS
 from meterlake.session import materialize
 from meterlake.sources.store import Table
 
@@ -29,11 +29,16 @@ def _fingerprint(readings: DataFrame) -> Row:
     return readings.agg(F.count("*"), F.sum(F.xxhash64(*POLL).cast("decimal(38,0)"))).first()
 
 
+def backup_table(spark: SparkSession, path: str) -> Table:
+    """A backup is only ever replaced whole, so it is not divided into days."""
+    return Table(spark, path, READINGS)
+
+
 def snapshot_table(table: Table, backup: Table) -> None:
     """Replace the backup's content with a full copy of the table."""
     if backup.path == table.path:
         raise ValueError("the backup needs a path of its own")
-    backup.overwrite(table.read())
+    backup.write(table.require().read(), replacing=backup.parts(), clustered=True)
 
 
 def repair_short_intervals(table: Table, backup: Table, min_s: float = MIN_INTERVAL_S) -> None:
@@ -50,7 +55,7 @@ def repair_short_intervals(table: Table, backup: Table, min_s: float = MIN_INTER
 
     if parts := table.parts_of(saved.where(F.col("delta_time") < min_s)):
         repaired = blank_short_intervals(table.read(parts), min_s)
-        table.write(repaired, replacing=parts, check=agrees_with_backup)
+        table.write(repaired, replacing=parts, check=agrees_with_backup, clustered=True)
 
 
 def wrong_deltas(readings: DataFrame, min_s: float = MIN_INTERVAL_S) -> DataFrame:
@@ -73,7 +78,7 @@ def wrong_deltas(readings: DataFrame, min_s: float = MIN_INTERVAL_S) -> DataFram
 
 def rebuild_stored_deltas(table: Table, min_s: float = MIN_INTERVAL_S) -> DataFrame:
     """Correct the table's ``wrong_deltas``, in every copy of a row, and return the corrections."""
-    corrections = materialize(wrong_deltas(table.read(), min_s))
+    corrections = materialize(wrong_deltas(table.require().read(), min_s))
     if parts := table.parts_of(corrections):
         right = corrections.select(*POLL_KEY, F.struct(*DELTAS).alias("_right"))
         deltas = F.coalesce("_right", F.struct(*DELTAS))

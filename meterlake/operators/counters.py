@@ -26,15 +26,17 @@ def with_deltas(rows: DataFrame, columns: Sequence[str], axis: Axis = BY_TIME) -
     return with_previous(rows, columns, axis).withColumns(changes_since("previous", columns))
 
 
-def bucket_counter_max(rows: DataFrame, counters: Sequence[str], *bucket: Column) -> DataFrame:
+def bucket_counter_max(rows: DataFrame, counters: Sequence[str], bucket: Column) -> DataFrame:
     """Each counter's highest reading per site and bucket."""
-    return rows.groupBy("site_id", *bucket).agg(*greatest_of(counters))
+    return rows.groupBy("site_id", bucket).agg(*greatest_of(counters))
 
 
-def bucket_counter_min(rows: DataFrame, counters: Sequence[str], *bucket: Column) -> DataFrame:
+def bucket_counter_min(
+    rows: DataFrame, counters: Sequence[str], bucket: Sequence[Column], *further: Column
+) -> DataFrame:
     """Per site and bucket, ``first_time`` and, independently of it, each counter's minimum."""
-    minima = (F.min(name).alias(name) for name in counters)
-    return rows.groupBy("site_id", *bucket).agg(F.min("time").alias("first_time"), *minima)
+    minima = [F.min("time").alias("first_time"), *(F.min(name).alias(name) for name in counters)]
+    return rows.groupBy("site_id", *bucket).agg(*minima, *further)
 
 
 def bucket_deltas_backward(

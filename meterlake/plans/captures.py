@@ -46,6 +46,17 @@ def parse_w1_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return captures.parse_w1_dumps(load(spark, folder, "w1_dumps"))
 
 
+def parse_w1_truncated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every thermometer text as logged and as stored, to find where the two archives differ."""
+    return captures.parse_w1_truncated(load(spark, folder, "w1_dumps"))
+
+
+def label_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured temperatures under the names in each site's list, also from rejected polls."""
+    named = captures.label_sensors(load(spark, folder, "w1_dumps"), load(spark, folder, "sensors"))
+    return named.dropna(subset="measurement")
+
+
 def thermometer_health(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable texts, checksum failures and power-on values per thermometer."""
     dumps = load(spark, folder, "w1_dumps")
@@ -58,6 +69,12 @@ def normalize_sensor_ids(spark: SparkSession, folder: str) -> DataFrame:
     return routing.normalize_sensor_ids(sensors, load(spark, folder, "route_rules"))
 
 
+def route_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored messages routed by today's rules, to backfill a series after a rule was fixed."""
+    messages = load(spark, folder, "sensor_messages")
+    return routing.route_by_sensor(messages, load(spark, folder, "route_rules"))
+
+
 def unrouted_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Topics whose messages are dropped because no rule matches them."""
     messages = load(spark, folder, "sensor_messages")

@@ -21,6 +21,16 @@ def hourly_phase_energy(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.hourly_phase_energy(load(spark, folder, "readings"))
 
 
+def bucket_counter_min(spark: SparkSession, folder: str) -> DataFrame:
+    """The household counters at the start of each hour: a meter reading list for billing."""
+    return consumption.hourly_meter_readings(load(spark, folder, "readings"))
+
+
+def bucket_counter_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Both total counters at the end of each hour, with the energy that the profile averages."""
+    return consumption.hourly_consumption(load(spark, folder, "readings"))
+
+
 def hourly_consumption_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean energy of heat pump and household by local hour of day."""
     return consumption.hourly_consumption_profile(load(spark, folder, "readings"))
@@ -37,6 +47,11 @@ def daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.daily_consumption(load(spark, folder, "readings"))
 
 
+def unpivot_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy with a labelled row per meter, for grouped bar charts."""
+    return consumption.unpivot_meters(daily_consumption(spark, folder))
+
+
 def monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Energy per meter and month, unharmed by outages, false zeros and replaced meters."""
     return consumption.monthly_consumption(load(spark, folder, "readings"))

@@ -8,7 +8,7 @@ from meterlake.analyses import dashboard
 from meterlake.jobs import dashboard as stored
 from meterlake.operators.ordered import latest
 from meterlake.session import new_workspace
-from meterlake.sources.tables import load
+from meterlake.sources.tables import DEFAULT_COLUMNS, load
 
 # These queries show a fixed moment unless given another, so that they can be repeated.
 AS_OF = datetime(2025, 3, 31, 23, tzinfo=UTC)
@@ -56,6 +56,16 @@ def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return latest(load(spark, folder, "readings"))
 
 
+def latest_row(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest row of the whole fleet, which shows how fresh the table is."""
+    return latest(load(spark, folder, "readings"), keys=[])
+
+
+def with_local_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The supply temperature with local time, date, hour and day of month."""
+    return dashboard.with_local_calendar(load(spark, folder, "readings").select(*DEFAULT_COLUMNS))
+
+
 def downsample_panel_series(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures and heat pump power in hourly and daily buckets, for long time ranges."""
     return dashboard.downsample_series(load(spark, folder, "readings"))

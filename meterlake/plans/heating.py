@@ -6,6 +6,11 @@ from meterlake.analyses import faults, forecasts, heating, weather
 from meterlake.sources.tables import load
 
 
+def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's temperature means and counter range, before the trend filters any out."""
+    return weather.daily_stats(load(spark, folder, "readings"))
+
+
 def temperature_vs_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Daily heat pump energy against outdoor and boiler room temperature, with the trend."""
     return weather.temperature_vs_consumption(load(spark, folder, "readings"))
@@ -52,6 +57,11 @@ def predict_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.predict_daily_consumption(load(spark, folder, "readings"))
 
 
+def derivative(spark: SparkSession, folder: str) -> DataFrame:
+    """The supply temperature's change per minute from each reading to the next."""
+    return heating.derivative(load(spark, folder, "readings"))
+
+
 def hot_water_cooling_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Slopes of supply and hot water temperature, smoothed to show the tank cooling."""
     return heating.hot_water_cooling_rate(load(spark, folder, "readings"))

@@ -10,7 +10,8 @@ from meterlake.sources.catalog import Catalog
 from meterlake.sources.tables import load, readings_table
 
 
-def _captured_polls(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every captured poll as a wide row, with the values that a rejected one did read."""
     return collector.captured_polls(
         load(spark, folder, "register_frames"),
         load(spark, folder, "w1_dumps"),
@@ -25,13 +26,13 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     table = readings_table(spark, f"{workspace}/readings")
     quarantine = collector.quarantine_table(spark, f"{workspace}/quarantine")
     archive = load(spark, folder, "readings")
-    collector.ingest_polls(_captured_polls(spark, folder), table, quarantine, archive)
+    collector.ingest_polls(assemble_readings(spark, folder), table, quarantine, archive)
     return table.read()
 
 
 def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The polls that the collector does not store, with the reads that failed."""
-    return collector.rejected_polls(_captured_polls(spark, folder))
+    return collector.rejected_polls(assemble_readings(spark, folder))
 
 
 def attach_previous_row(spark: SparkSession, folder: str) -> DataFrame:

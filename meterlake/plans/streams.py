@@ -11,6 +11,7 @@ from meterlake.session import new_workspace
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.tables import load, readings_table
 from meterlake.streaming import flows, ingest, messages, panels, sequences
+from meterlake.streaming.collector import Collector
 from meterlake.streaming.replay import ALL_COLUMNS, replay
 
 _FRAMES = {"register_frames": ALL_COLUMNS}
@@ -24,7 +25,7 @@ def _readings(*columns: str) -> dict[str, tuple[str, ...]]:
 def stream_collector(spark: SparkSession, folder: str) -> DataFrame:
     """Turn streams of meter responses and thermometer texts into wide rows with deltas."""
     workspace = new_workspace(spark, "collector")
-    collector = ingest.Collector(
+    collector = Collector(
         Catalog.load(spark, folder),
         load(spark, folder, "sensors"),
         readings_table(spark, f"{workspace}/readings"),

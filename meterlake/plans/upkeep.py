@@ -17,7 +17,7 @@ def _working_copy(spark: SparkSession, folder: str) -> Table:
 def repair_short_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the readings, then blank the deltas of rows under 30 s from their predecessor."""
     table = _working_copy(spark, folder)
-    repair.repair_short_intervals(table, readings_table(spark, new_workspace(spark, "backup")))
+    repair.repair_short_intervals(table, repair.backup_table(spark, new_workspace(spark, "backup")))
     return table.read()
 
 

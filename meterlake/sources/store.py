@@ -27,6 +27,8 @@ from meterlake.operators.reshape import conform
 # well and a filter on the site can skip pages.
 _STORED_ORDER = ("site_id", "time")
 
+_ONLY_PART = "all"
+
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query. A table takes each batch only once."""
@@ -126,7 +128,8 @@ class Table:
     ):
         self.spark = spark
         self.schema = schema
-        self.part = F.lit("all") if part is None else part
+        self._is_divided = part is not None
+        self.part = part if self._is_divided else F.lit(_ONLY_PART)
         self._states = States(spark, path)
         self.path = self._states.path
 
@@ -139,11 +142,19 @@ class Table:
             self._states.publish({"parts": {}}, based_on={})
         return self
 
+    def require(self) -> "Table":
+        """Guard against taking a mistyped path for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def parts(self) -> list[str]:
         return sorted(self._states.current().get("parts", {}))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in. Labels are dates or names, so they are few."""
+        if not self._is_divided:
+            return [_ONLY_PART]
         return sorted(row[0] for row in rows.select(self.part).distinct().collect())
 
     def read(self, parts: Iterable[str] | None = None, before: Batch | None = None) -> DataFrame:
@@ -170,23 +181,23 @@ class Table:
         replacing: Iterable[str] = (),
         batch: Batch | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        clustered: bool = False,
     ) -> None:
         """In one step, empty the parts in ``replacing`` and add ``rows``, matched by name.
 
         ``check`` sees the table as it would become and can stop the change by raising.
+        ``clustered`` saves the shuffle for rows that already lie together by part, such as
+        those just read from a table.
         """
         state = self._states.current()
         if batch and batch.is_in(state):
             return
         folder = self._states.new_folder()
-        (
-            conform(rows, self.schema)
-            .withColumn("part", self.part)
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *(c for c in _STORED_ORDER if c in self.schema.names))
-            .write.partitionBy("part")
-            .parquet(f"{self.path}/{folder}")
-        )
+        labelled = conform(rows, self.schema).withColumn("part", self.part)
+        if not clustered:
+            order = (name for name in _STORED_ORDER if name in self.schema.names)
+            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", *order)
+        labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         emptied = set(replacing)
         parts = {p: folders for p, folders in state.get("parts", {}).items() if p not in emptied}
         for name in self._states.names_in(folder):

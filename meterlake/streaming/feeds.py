@@ -16,15 +16,15 @@ DEFAULT_PERIOD_S = 60
 class Schedule:
     """Where a query records its progress, and how often it looks for new files.
 
-    Without a period it works off what has arrived and stops.
+    With a period of 0 it works off what has arrived and stops.
     """
 
     checkpoint: str
-    period_s: int | None = DEFAULT_PERIOD_S
+    period_s: int = DEFAULT_PERIOD_S
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
-        if self.period_s is None:
+        if not self.period_s:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.period_s} seconds").start()
 

@@ -1,43 +1,24 @@
-"""Continuous ingest of uploaded wide rows and of raw captures.
+"""Continuous ingest of uploaded wide rows and of meter responses.
 
 A repeat or a poll's last frame can come days late. Streaming state for that would grow as
-large as the table, so the stored tables serve as the state, and each batch opens only the
-days that it touches.
+large as the table, so the stored table serves as the state, and each batch opens only the
+parts that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.analyses.captures import label_registers
 from meterlake.functions.values import null_columns
-from meterlake.jobs import collector
-from meterlake.jobs.collector import MEASURED
 from meterlake.operators.reshape import greatest_of, spread
-from meterlake.schema import (
-    BOOLEAN,
-    CHANNELS,
-    INT,
-    LONG,
-    POLL,
-    POLL_KEY,
-    STRING,
-    TIMESTAMP,
-    TOTAL_COUNTERS,
-    doubles,
-    record,
-)
+from meterlake.schema import CHANNELS, INT, POLL, POLL_KEY, doubles, record
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.store import Batch, Table, cached, daily
+from meterlake.sources.store import Batch, Table, daily
 from meterlake.streaming.feeds import Schedule
 
 METER_POLLS = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
 
-_SPANS = record(
-    {"site_id": LONG, "day": STRING, "stored": BOOLEAN, "min_seq": LONG, "max_seq": LONG},
-    last=record({}, time=TIMESTAMP, seq=LONG, **doubles(TOTAL_COUNTERS)),
-)
-
 
 def stream_readings(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append uploaded wide rows, each poll once. Copies share a time, and so a part."""
@@ -63,88 +44,3 @@ def stream_meter_polls(
         table.merge(values.groupBy(*POLL).agg(*spread(CHANNELS)), combined)
 
     return schedule.for_each_batch(label_registers(frames, catalog), absorb)
-
-
-def _days(spans: DataFrame) -> list[str]:
-    return [row.day for row in spans.select("day").distinct().collect()]
-
-
-def _combined(pieces: DataFrame, *further: Column) -> DataFrame:
-    earliest = F.min("time").alias("time")
-    return pieces.groupBy(*POLL_KEY).agg(earliest, *greatest_of(MEASURED), *further)
-
-
-class Collector:
-    """The collector on streams. Its tables end as if all captures had come at once.
-
-    A poll waits in ``quarantine`` until it is complete and then moves to ``table``. A late
-    capture can still change a stored poll, and with it the next poll's deltas. An index of
-    ``poll_spans`` per site and day tells which days that concerns. Polls that come in order
-    concern none: they are appended, and take their predecessor from the index.
-
-    The collector must be the only job that adds rows to its tables.
-    """
-
-    def __init__(
-        self, catalog: Catalog, sensors: DataFrame, table: Table, quarantine: Table, index_path: str
-    ):
-        self._catalog, self._sensors = catalog, sensors
-        self.table, self.quarantine = table, quarantine
-        self._index = Table(table.spark, index_path, _SPANS, F.col("day"))
-
-    def follow(self, frames: DataFrame, dumps: DataFrame, schedule: Schedule) -> StreamingQuery:
-        if not self._index.exists():
-            self._index.write(self._spans_of(self.table.read(), self.quarantine.read()))
-        values = collector.label_captures(frames, dumps, self._catalog, self._sensors)
-        return schedule.for_each_batch(values, self._absorb)
-
-    def _spans_of(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
-        def placed(polls: DataFrame, table: Table) -> DataFrame:
-            place = table.part.alias("day"), F.lit(table is self.table).alias("stored")
-            return polls.select(*POLL, *TOTAL_COUNTERS, *place)
-
-        polls = placed(stored, self.table).union(placed(waiting, self.quarantine))
-        return collector.poll_spans(polls, "day", "stored")
-
-    @staticmethod
-    def _days_to_redo(stored_spans: DataFrame, polls: DataFrame) -> list[str]:
-        """The stored days that may hold one of these polls, or the successor of one."""
-        by_day = Window.partitionBy("site_id").orderBy("last.time")
-        ends_later = F.col("last.time") >= F.col("polls_from")
-        shielded = F.coalesce(F.lag("last.time").over(by_day) > F.col("polls_until"), F.lit(False))
-        redo = F.col("may_hold") | F.lag("may_hold").over(by_day) | (ends_later & ~shielded)
-        return _days(collector.with_overlap(stored_spans, polls).withColumn("redo", redo).where("redo"))
-
-    def _absorb(self, values: DataFrame, batch: Batch) -> None:
-        spans, stored, day = self._index.read(before=batch), F.col("stored"), F.col("day")
-        key = list(POLL_KEY)
-
-        waiting_days = _days(collector.with_overlap(spans.where(~stored), values).where("may_hold"))
-        waiting = self.quarantine.read(waiting_days, before=batch)
-        arrived = collector.quantize_readings(collector.assemble_readings(values))
-        pieces = arrived.withColumn("arrived", F.lit(True)).unionByName(waiting, True)
-        touched = _combined(pieces, F.max("arrived").alias("arrived")).where("arrived")
-
-        with cached(touched):
-            redone_days = self._days_to_redo(spans.where(stored), touched)
-            redone = self.table.read(redone_days, before=batch).withColumn("stored", F.lit(True))
-            polls = _combined(touched.unionByName(redone, True), (F.count(stored) > 0).alias("stored"))
-            with cached(collector.with_missing(polls, self._catalog, self._sensors)) as polls:
-                accepted = stored | collector.is_complete()
-                complete = polls.where(accepted).drop("stored", "missing")
-                incomplete = waiting.join(touched, key, "left_anti").unionByName(
-                    polls.where(~accepted).drop("stored")
-                )
-                kept = spans.where(
-                    F.when(stored, ~day.isin(redone_days)).otherwise(~day.isin(waiting_days))
-                )
-                last_rows = kept.where(stored).select("site_id", "last.*")
-                self.table.write(collector.with_stored_deltas(complete, last_rows), redone_days, batch)
-                self.quarantine.write(incomplete, waiting_days, batch)
-
-                days = {*redone_days, *waiting_days, *self.table.parts_of(polls)}
-                changed = kept.where(day.isin(days)).unionByName(self._spans_of(complete, incomplete))
-                merged = changed.groupBy("site_id", "day", "stored").agg(
-                    F.min("min_seq").alias("min_seq"), *greatest_of(["max_seq", "last"])
-                )
-                self._index.write(merged, days, batch)

@@ -40,9 +40,9 @@ def latest_values_table(spark: SparkSession, path: str) -> Table:
 
 
 def stream_latest_values(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep each site's newest row. The streaming state is one row per site."""
+    """Keep each site's newest row. Its streaming state is bounded: one row per site."""
     newest = latest(select_series(readings, *CURRENT_VALUES))
-    return schedule.for_each_batch(newest, lambda rows, _: table.upsert(rows, ["site_id"]), "update")
+    return schedule.for_each_batch(newest, lambda rows, _: table.merge(rows, latest), "update")
 
 
 def daily_extremes_table(spark: SparkSession, path: str) -> Table:

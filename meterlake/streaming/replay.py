@@ -37,7 +37,7 @@ def replay(
     batch and resumes from its checkpoint, so it never sees half a delivery.
     """
     workspace = new_workspace(spark, "replay")
-    schedule = Schedule(f"{workspace}/checkpoint", period_s=None)
+    schedule = Schedule(f"{workspace}/checkpoint", period_s=0)
     deliveries = {name: _deliveries(load(spark, folder, name), arrival, batches) for name in feeds}
     for step in range(batches):
         for name, columns in feeds.items():

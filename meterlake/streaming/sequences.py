@@ -34,7 +34,7 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Batch, Table, daily, monthly
+from meterlake.sources.store import Batch, Table, monthly
 from meterlake.streaming.feeds import Schedule
 
 WATCHED_TEMPERATURES = (SUPPLY, HOT_WATER)
@@ -61,7 +61,7 @@ class Deltas:
         self._counters = counters
         deltas = doubles(f"delta_{name}" for name in counters)
         result = record(POLL | {"late": BOOLEAN}, gap_s=LONG, **deltas)
-        self.table = Table(spark, f"{path}/deltas", result, daily())
+        self.table = Table(spark, f"{path}/deltas", result, monthly(utc_date("time")))
         remembered = record(POLL | {"seen_seq": LONG}, **doubles(counters))
         self._memory = Table(spark, f"{path}/memory", remembered)
 
