@@ -89,5 +89,5 @@ def wall_clock_repeats(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column
     epoch = F.unix_seconds(moment)
     tomorrow = F.timestamp_seconds(epoch + DAY)
     put_back = utc_offset_seconds(moment, zone) - utc_offset_seconds(tomorrow, zone)
-    again = F.from_utc_timestamp(F.timestamp_seconds(epoch + put_back), zone)
-    return (put_back > 0) & (again == F.from_utc_timestamp(moment, zone))
+    offset_by_then = utc_offset_seconds(F.timestamp_seconds(epoch + put_back), zone)
+    return (put_back > 0) & (offset_by_then == utc_offset_seconds(tomorrow, zone))

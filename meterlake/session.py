@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for each expression is slow on 42-column projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming batch runs more than the default 100 generated classes, over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

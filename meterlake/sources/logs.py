@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE
 from meterlake.functions.thermometers import DEVICE_ID, LOGGED_CELSIUS, logged_celsius
+from meterlake.operators.reshape import conform
+from meterlake.schema import DATE, LONG, STRING, record
 
 SEPARATOR = "  "
 
+_LOGS = record({}, site_id=LONG, local_date=DATE, line=STRING)
+
 _STAMP = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})--([0-9]{2})-([0-9]{2})-([0-9]{2})\z"
 
 # Older loggers wrote zero as "0" and left out the zero before the point.
@@ -49,18 +53,14 @@ def write_daily_logs(dumps: DataFrame, folder: str, zone: str = DEFAULT_ZONE) ->
 
 def scan_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that ``write_daily_logs`` wrote, with its device and value."""
-    schema = "line string, site_id bigint, local_date date"
+    lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
     fields = rf"(?s)\A[^ ]*{SEPARATOR}(.*){SEPARATOR}([^ ]*)\z"
-    return (
-        spark.read.schema(schema)
-        .text(folder, lineSep="\n")
-        .select(
-            "site_id",
-            "local_date",
-            F.regexp_extract("line", fields, 1).alias("device_id"),
-            F.regexp_extract("line", fields, 2).try_cast(LOGGED_CELSIUS).alias("celsius"),
-            "line",
-        )
+    return conform(lines, _LOGS).select(
+        "site_id",
+        "local_date",
+        F.regexp_extract("line", fields, 1).alias("device_id"),
+        F.regexp_extract("line", fields, 2).try_cast(LOGGED_CELSIUS).alias("celsius"),
+        "line",
     )
 
 
