@@ -27,7 +27,6 @@ from meterlake.schema import (
     HEAT_PUMP_ENERGY,
     HOUSE_ENERGY,
     HOUSE_PHASE_COUNTERS,
-    METERS,
     PHASES,
     TOTAL_COUNTERS,
 )
@@ -147,16 +146,11 @@ def monthly_consumption(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
     polls = distinct_polls(readings, *TOTAL_COUNTERS).withColumns(
         {counter: F.nullif(counter, F.lit(0.0)) for counter in TOTAL_COUNTERS}
     )
-    stepped = with_known_neighbours(polls, TOTAL_COUNTERS, BY_SEQ).withColumns(
-        {
-            f"step_{meter}": F.col(counter) - F.col(f"{counter}_before")
-            for meter, counter in zip(METERS, TOTAL_COUNTERS)
-        }
-    )
+    paired = with_known_neighbours(polls, TOTAL_COUNTERS, BY_SEQ)
     month = F.trunc(clock.local_date("time", zone), "month").alias("month_start")
-    step = F.col("step")
+    step = F.col("now") - F.col("before")
     return (
-        by_meter(stepped, ["site_id", month], step="step")
+        by_meter(paired, ["site_id", month], now="total_energy_{}", before="total_energy_{}_before")
         .where(step.isNotNull())
         .groupBy("site_id", "meter", "month_start")
         .agg(
@@ -170,7 +164,7 @@ def monthly_consumption(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
 def quarter_hour_consumption(readings: DataFrame, max_gap_s: int = 2 * HOUR) -> DataFrame:
     """Energy per meter and UTC quarter hour, interpolating across gaps up to ``max_gap_s``."""
     instants = bucket_counter_max(readings, TOTAL_COUNTERS, F.col("time"))
-    points = by_meter(instants, ["site_id", "time"], counter="total_energy").dropna()
+    points = by_meter(instants, ["site_id", "time"], counter="total_energy_{}").dropna()
     quarters = resample_counter(points, ["site_id", "meter"], HOUR // 4, max_gap_s)
     return quarters.withColumnRenamed("period_start", "quarter_start")
 

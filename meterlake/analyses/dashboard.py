@@ -3,6 +3,7 @@
 Panels are sorted by ranges of site and time, which spreads a busy site over many tasks.
 """
 
+from collections.abc import Callable
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from meterlake.functions import clock
 from meterlake.functions.clock import DAY, DEFAULT_ZONE, HOUR
 from meterlake.functions.values import level
 from meterlake.operators.ordered import latest
-from meterlake.operators.reshape import select_series, stack_labelled
+from meterlake.operators.reshape import melt, select_series
 from meterlake.operators.thinning import thin_by_day
 from meterlake.schema import BOILER_ROOM, HEAT_PUMP_POWER, OUTDOOR, TEMPERATURES
 
@@ -92,9 +93,7 @@ def _per_measurement(summary: DataFrame, keys: list[str], series: tuple[str, ...
 
     Stacking after the aggregate keeps the raw rows from being multiplied.
     """
-    variants = {name: {"figures": name} for name in series}
-    stacked = stack_labelled(summary, keys, "measurement", variants)
-    return stacked.select(*keys, "measurement", "figures.*")
+    return melt(summary, keys, series).select(*keys, "measurement", "value.*")
 
 
 def classify_thresholds(readings: DataFrame) -> DataFrame:
@@ -120,27 +119,32 @@ def downsample_series(
 ) -> DataFrame:
     """Count, extremes and mean per UTC hour and day. Days are rolled up from the hours."""
 
-    def figures(name: str) -> Column:
-        return F.struct(
-            F.count(name).alias("n"),
-            F.min(name).alias("lowest"),
-            F.max(name).alias("highest"),
-            F.sum(name).alias("total"),
-        ).alias(name)
+    def of_rows(name: str) -> Column:
+        figures = f"count({name}) n, min({name}) lowest, max({name}) highest, sum({name}) total"
+        return F.expr(f"struct({figures}) as {name}")
+
+    def of_hours(name: str) -> Column:
+        extremes = f"min({name}.lowest) lowest, max({name}.highest) highest"
+        return F.expr(f"struct(sum({name}.n) n, {extremes}, sum({name}.total) total) as {name}")
+
+    def buckets(rows: DataFrame, grain: str, seconds: int, figures: Callable) -> DataFrame:
+        grouped = rows.groupBy("site_id", clock.floor_time("time", seconds).alias("time"))
+        return grouped.agg(F.lit(grain).alias("grain"), *map(figures, series))
 
-    hour_start = clock.floor_time("time", HOUR).alias("hour")
-    wide_hours = readings.groupBy("site_id", hour_start).agg(*map(figures, series))
-    hours = _per_measurement(wide_hours, ["site_id", "hour"], series).where(F.col("n") > 0)
-    hours = hours.withColumn("day", clock.floor_time("hour", DAY))
-    grains = {grain: {"bucket_start": grain} for grain in ("hour", "day")}
+    hours = buckets(readings, "hour", HOUR, of_rows)
+    both = hours.union(buckets(hours, "day", DAY, of_hours))
     return (
-        stack_labelled(hours, ["*"], "grain", grains)
-        .groupBy("site_id", "measurement", "grain", "bucket_start")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("lowest").alias("min_value"),
-            F.max("highest").alias("max_value"),
-            (F.sum("total") / F.sum("n")).alias("mean_value"),
+        _per_measurement(both, ["site_id", "grain", "time"], series)
+        .where(F.col("n") > 0)
+        .select(
+            "site_id",
+            "measurement",
+            "grain",
+            F.col("time").alias("bucket_start"),
+            "n",
+            F.col("lowest").alias("min_value"),
+            F.col("highest").alias("max_value"),
+            F.try_divide("total", "n").alias("mean_value"),
         )
     )
 

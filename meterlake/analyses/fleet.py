@@ -34,7 +34,7 @@ def load_curve(readings: DataFrame, max_hourly_kwh: float = 50.0) -> DataFrame:
         .where(F.col("gap_s") == HOUR)
     )
     return (
-        by_meter(unbroken, ["site_id", "hour_start"], kwh="kwh")
+        by_meter(unbroken, ["site_id", "hour_start"], kwh="kwh_{}")
         .where(F.col("kwh").between(0, max_hourly_kwh))
         .groupBy("meter", "hour_start")
         .agg(
@@ -52,7 +52,7 @@ def load_quantiles(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     hourly = readings.withColumn("hour", clock.local_hour("time", zone))
     sketch = F.percentile_approx("kw", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        by_meter(hourly, ["hour"], kw="total_power")
+        by_meter(hourly, ["hour"], kw="total_power_{}")
         .dropna()
         .groupBy("meter", "hour")
         .agg(F.count("*").alias("n"), *(sketch[i].alias(name) for i, name in enumerate(QUANTILES)))

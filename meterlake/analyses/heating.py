@@ -57,7 +57,9 @@ def hot_water_cooling_rate(
             name: per_minute(F.col(column) - F.lag(column).over(window), gap)
             for name, column in {"supply_slope": SUPPLY, "water_slope": HOT_WATER}.items()
         }
-        standing_loss = centred_mean("water_slope_masked", window, slope_rows, min_slopes)
+        standing_loss = centred_mean(
+            "water_slope_masked", window, slope_rows, min_slopes, bounded=True
+        )
         return (
             rows.withColumns({"water_smooth": centred_mean(HOT_WATER, window, water_rows)} | slopes)
             .withColumn("water_slope_masked", mask_outliers(F.col("water_slope"), limit))

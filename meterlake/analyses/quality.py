@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE, HOUR
 from meterlake.functions.thermometers import POWER_ON_CELSIUS
 from meterlake.functions.values import any_null
-from meterlake.operators.counters import with_deltas
+from meterlake.operators.counters import changes_since, with_deltas
 from meterlake.operators.joins import salted_join
 from meterlake.operators.ordered import (
     BY_DISTINCT_TIME,
     BY_SEQ,
     BY_TIME,
+    last_known,
     with_earlier_max,
     with_known_neighbours,
 )
@@ -26,6 +27,7 @@ from meterlake.schema import (
     COUNTERS,
     HEAT_PUMP_POWER,
     HOUSE_POWER,
+    METERS,
     PHASES,
     POLL,
     TEMPERATURES,
@@ -115,19 +117,15 @@ def counter_drops(readings: DataFrame, counters: Sequence[str] = COUNTERS) -> Da
     )
 
 
-def _series_by_day(readings: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Non-null values as rows. They are shuffled while still wide, which is several times less."""
-    wide = BY_TIME.cut(distinct_polls(readings, *columns)).repartition(*BY_TIME.chunk_keys)
-    return melt(wide, [*POLL, BY_TIME.chunk], columns, label)
-
-
 def stuck_thermometers(
     readings: DataFrame, min_rows: int = 10, min_duration_s: int = 3 * HOUR
 ) -> DataFrame:
     """Long spells in which a thermometer repeats exactly the same value."""
     lasting = clock.seconds_between("first_time", "last_time") >= min_duration_s
+    # Shuffled while still wide, a poll's identity travels once and not six times.
+    polls = BY_TIME.cut(distinct_polls(readings, *TEMPERATURES)).repartition(*BY_TIME.chunk_keys)
     return find_runs(
-        _series_by_day(readings, TEMPERATURES, "measurement"),
+        melt(polls, [*POLL, BY_TIME.chunk], TEMPERATURES),
         "value",
         keep=(F.col("n") >= min_rows) & lasting,
         axis=BY_TIME.per("measurement"),
@@ -138,7 +136,16 @@ def voltage_excursions(readings: DataFrame, max_gap_s: int = 900) -> DataFrame:
     """Spells in which a phase's voltage is too ``low`` or too ``high``."""
     lowest, highest = VOLTAGE_BAND
     value, kind = F.col("value"), F.col("kind")
-    voltages = _series_by_day(readings, VOLTAGES, "channel").withColumn(
+
+    def unless_uneventful(name: str) -> Column:
+        """Nearly all values are normal, and of a stretch of those only the first ends a spell."""
+        before = last_known(name, BY_TIME.within_chunk)
+        uneventful = F.col(name).between(*VOLTAGE_BAND) & before.between(*VOLTAGE_BAND)
+        return F.when(uneventful, None).otherwise(F.col(name))
+
+    polls = BY_TIME.cut(distinct_polls(readings, *VOLTAGES))
+    polls = polls.withColumns({name: unless_uneventful(name) for name in VOLTAGES})
+    voltages = melt(polls, [*POLL, BY_TIME.chunk], VOLTAGES, "channel").withColumn(
         "kind", F.when(value < lowest, "low").when(value > highest, "high").otherwise("normal")
     )
     extremes = {"lowest": (F.min, value), "highest": (F.max, value)}
@@ -154,9 +161,18 @@ def power_vs_counter(
     readings: DataFrame, zone: str = DEFAULT_ZONE, max_gap_s: int = 900
 ) -> DataFrame:
     """Per meter and local day, power integrated by trapezoids against the counter's growth."""
-    wide = BY_TIME.cut(distinct_polls(readings, HEAT_PUMP_POWER, HOUSE_POWER, *TOTAL_COUNTERS))
-    meters = by_meter(wide, [*POLL, BY_TIME.chunk], kw="total_power", kwh="total_energy").dropna()
-    intervals = with_deltas(meters, ["kw", "kwh"], BY_TIME.per("meter"))
+    samples = {}
+    for meter in METERS:
+        kw, kwh = F.col(f"total_power_{meter}"), F.col(f"total_energy_{meter}")
+        sample = F.struct("time", kw.alias("kw"), kwh.alias("kwh"))
+        samples[f"sample_{meter}"] = F.when(kw.isNotNull() & kwh.isNotNull(), sample)
+    polls = distinct_polls(readings, HEAT_PUMP_POWER, HOUSE_POWER, *TOTAL_COUNTERS)
+    paired = with_known_neighbours(polls.withColumns(samples), list(samples), BY_TIME)
+    intervals = (
+        by_meter(paired, ["site_id"], current="sample_{}", previous="sample_{}_before")
+        .select("site_id", "meter", "current.*", "previous")
+        .withColumns(changes_since("previous", ["kwh"]))
+    )
     trapezoid = (F.col("kw") + F.col("previous.kw")) / 2 * F.col("gap_s") / HOUR
     return (
         intervals.where(F.col("gap_s").between(1, max_gap_s) & (F.col("delta_kwh") >= 0))

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "Europe/Berlin"
 MINUTE, HOUR, DAY = 60, 3600, 86400
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A naive ``moment`` is read as UTC, never in the machine's zone."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal. A naive ``moment`` is read as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit((in_utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -77,9 +81,11 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_STAMP), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def parse_local(text: Column, zone: str = DEFAULT_ZONE) -> Column:
-    """Like ``parse_utc`` for a wall clock. Skipped times give null, repeated ones the earlier."""
-    wall = parse_utc(text)
+def from_wall_clock(wall: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """The instant of a local time that was parsed as if it were UTC.
+
+    A time that the clocks skip gives null, and one that they repeat gives the earlier instant.
+    """
     moment = F.to_utc_timestamp(wall, zone)
     return F.when(F.from_utc_timestamp(moment, zone) == wall, moment)
 

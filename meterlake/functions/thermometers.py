@@ -59,7 +59,7 @@ def topic_of(device_id: Column | str) -> Column:
 
     A malformed id gives null.
     """
-    serial = F.upper(F.substring_index(device_id, "-", -1))
+    serial = F.translate(F.substring_index(device_id, "-", -1), "abcdef", "ABCDEF")
     serial_bytes = F.regexp_extract_all(serial, F.lit("(..)"))
     well_formed = F.regexp_like(device_id, F.lit(rf"(?i)\A{DEVICE_ID}\z"))
     return F.when(well_formed, F.array_join(F.reverse(serial_bytes), ""))

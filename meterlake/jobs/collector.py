@@ -59,9 +59,9 @@ def with_missing(polls: DataFrame, catalog: Catalog, sensors: DataFrame) -> Data
     """Add ``missing``: the unread channels and listed thermometers; empty for a complete poll."""
     listed = sensors.groupBy("site_id").agg(F.collect_set("measurement").alias("_listed"))
     thermometers = F.array_intersect(F.coalesce("_listed", F.array()), null_columns(TEMPERATURES))
-    missing = F.array_join(F.sort_array(F.concat(null_columns(catalog.channels), thermometers)), ",")
+    missing = F.sort_array(F.concat(null_columns(catalog.channels), thermometers))
     with_list = salted_join(polls, listed, ["site_id"], "left", salt_by="seq")
-    return with_list.withColumn("missing", missing).drop("_listed")
+    return with_list.withColumn("missing", F.array_join(missing, ",")).drop("_listed")
 
 
 def is_complete() -> Column:
@@ -109,16 +109,22 @@ def with_overlap(spans: DataFrame, polls: DataFrame) -> DataFrame:
 def history_near(polls: DataFrame, history: DataFrame) -> DataFrame:
     """The stored rows that could be one of these polls or come directly before one.
 
-    History is far larger than a day's captures, so it is only scanned, never shuffled. The
-    days that the polls touch, by time or by number, are kept whole. Of any other day, only
-    a site's last row can matter.
+    History is far larger than a day's captures, so it is only scanned, never shuffled. A
+    site's day is kept whole if the polls reach into it, by time or by number. Of any other
+    day, only the last row can matter.
     """
-    day_start = F.unix_seconds(floor_time("time", DAY)).alias("day_start")
-    spans = materialize(poll_spans(history, day_start))
-    by_number = with_overlap(spans, polls).where("may_hold").select("day_start")
-    days = [row[0] for row in by_number.union(polls.select(day_start)).distinct().collect()]
-    not_too_old = F.col("time") >= F.timestamp_seconds(F.lit(min(days, default=0)))
-    whole_days = select_series(history, *TOTAL_COUNTERS).where(not_too_old & day_start.isin(days))
+    day_start = floor_time("time", DAY).alias("day_start")
+    spans = materialize(with_overlap(poll_spans(history, day_start), polls))
+    by_time = F.expr("day_start <= polls_until and last.time >= polls_from")
+    reached = spans.where(F.col("may_hold") | by_time).select("site_id", "day_start")
+    # As a literal, the first such day lets the scan skip everything older.
+    since = F.timestamp_seconds(F.lit(reached.agg(F.unix_seconds(F.min("day_start"))).first()[0]))
+    whole_days = (
+        history.where(F.col("time") >= since)
+        .select(*POLL, *TOTAL_COUNTERS, day_start)
+        .join(reached, reached.columns, "left_semi")
+        .drop("day_start")
+    )
     return materialize(whole_days.unionByName(spans.select("site_id", "last.*")).distinct())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses import dashboard
-from meterlake.sources.store import States
+from meterlake.sources.states import States
 
 
 def refresh_dashboard(readings: DataFrame, target: str, now: datetime) -> None:
@@ -46,7 +46,9 @@ def read_dashboard(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 def describe_panels(panels: dict[str, DataFrame]) -> DataFrame:
     """Per site and panel, the number of rows and the time they cover."""
     times = (
-        rows.withColumnRenamed("day_start", "time").select("site_id", "time", F.lit(name).alias("panel"))
+        rows.withColumnRenamed("day_start", "time")
+        .withColumn("panel", F.lit(name))
+        .select("site_id", "panel", "time")
         for name, rows in panels.items()
     )
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses.routing import route_by_sensor, rules_from_sensors
@@ -42,15 +42,21 @@ DAILY_STATS = record(
 )
 
 
+def _month() -> Column:
+    return monthly(clock.utc_date("time"))
+
+
 def points_table(spark: SparkSession, path: str) -> Table:
     """The long store, with a part per measurement and month."""
-    return Table(spark, path, POINTS, F.concat_ws(".", "measurement", monthly(clock.utc_date("time"))))
+    return Table(spark, path, POINTS, F.concat_ws(".", "measurement", _month()))
 
 
 def write_measurements(readings: DataFrame, table: Table, signals: Sequence[str] = SIGNALS) -> None:
     """Store each non-null value of each poll as a point, unless it is stored already."""
-    points = melt(distinct_polls(readings, *signals), list(POLL), signals)
-    table.insert_new(points, [*POLL_KEY, "measurement"])
+    # Months are brought together while a poll is still one row and not 36.
+    polls = distinct_polls(readings, *signals).withColumn("month", _month())
+    points = melt(polls.hint("rebalance", "month"), list(POLL), signals)
+    table.insert_new(points, [*POLL_KEY, "measurement"], clustered=True)
 
 
 def read_measurement(table: Table, measurement: str) -> DataFrame:
@@ -93,7 +99,8 @@ def merge_temperatures(feed: DataFrame, table: Table) -> None:
 
     Picking a maximum gives the same table in whatever order, and however often, feeds come.
     """
-    table.merge(feed.withColumn("minute_start", clock.floor_time("time", MINUTE)), _best_per_minute)
+    candidates = feed.withColumn("minute_start", clock.floor_time("time", MINUTE))
+    table.merge(candidates, list(_MINUTE_KEY), _best_per_minute)
 
 
 class DailyStats:

@@ -65,10 +65,26 @@ def centred_reach(width: int) -> tuple[int, int]:
 
 
 def centred_mean(
-    value: Column | str, window: WindowSpec, width: int, min_values: int | None = None
+    value: Column | str,
+    window: WindowSpec,
+    width: int,
+    min_values: int | None = None,
+    bounded: bool = False,
 ) -> Column:
-    """Mean over ``width`` rows; null with fewer than ``min_values`` values, by default all."""
+    """Mean over ``width`` rows; null with fewer than ``min_values`` values, by default all.
+
+    Spark adds up a sliding frame anew for every row. If the values are ``bounded``, so that
+    no huge one can swallow the digits of later ones, two running totals replace that.
+    """
     before, after = centred_reach(width)
-    frame = window.rowsBetween(-before, after)
-    enough = F.count(value).over(frame) >= (width if min_values is None else min_values)
-    return F.when(enough, F.avg(value).over(frame))
+
+    def in_frame(total: Column) -> Column:
+        if not bounded:
+            return total.over(window.rowsBetween(-before, after))
+        up_to_end = total.over(window.rowsBetween(Window.unboundedPreceding, after))
+        up_to_start = total.over(window.rowsBetween(Window.unboundedPreceding, -before - 1))
+        return up_to_end - F.zeroifnull(up_to_start)
+
+    count = in_frame(F.count(value))
+    enough = count >= (width if min_values is None else min_values)
+    return F.when(enough, F.try_divide(in_frame(F.sum(value)), count))

@@ -165,9 +165,16 @@ def latest(
 ) -> DataFrame:
     """The last row of each series, nulls and all. Without keys, the last row overall.
 
-    This is an aggregate, so each task passes on one row per series, and it works on streams.
+    Rows that tie in ``order`` must be copies. A task passes on just one row per series.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    last_rows = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-    found = last_rows.where(F.col("_last").isNotNull())
-    return found.select(*keys, "_last.*").select(*rows.columns)
+    newest_first = [F.desc(name) for name in order]
+    if not keys:
+        # One narrow pass finds a bound that lets the wide scan skip almost everything.
+        at_end = F.col(order[0]) == rows.select(F.max(order[0])).scalar()
+        return rows.where(at_end).orderBy(newest_first).limit(1)
+    if rows.isStreaming:
+        others = [name for name in rows.columns if name not in (*keys, *order)]
+        last_rows = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
+        return last_rows.select(*keys, "_last.*").select(*rows.columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(newest_first))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

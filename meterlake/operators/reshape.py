@@ -52,10 +52,10 @@ def melt(
     return rows.select(*keep, stacked).where(F.col("value").isNotNull())
 
 
-def by_meter(rows: DataFrame, keep: Sequence[Column | str], **quantities: str) -> DataFrame:
-    """One row per input row and ``meter``: ``kw="total_power"`` reads ``total_power_1`` and 2."""
+def by_meter(rows: DataFrame, keep: Sequence[Column | str], **patterns: str) -> DataFrame:
+    """One row per input row and ``meter``; ``kw="total_power_{}"`` takes that meter's power."""
     variants = {
-        meter: {name: f"{quantity}_{meter}" for name, quantity in quantities.items()}
+        meter: {name: pattern.format(meter) for name, pattern in patterns.items()}
         for meter in METERS
     }
     stacked = stack_labelled(rows, keep, "meter", variants)

@@ -8,7 +8,7 @@ from meterlake.analyses import dashboard
 from meterlake.jobs import dashboard as stored
 from meterlake.operators.ordered import latest
 from meterlake.session import new_workspace
-from meterlake.sources.tables import DEFAULT_COLUMNS, load
+from meterlake.sources.tables import DEFAULT_COLUMNS, load, readings_around
 
 # These queries show a fixed moment unless given another, so that they can be repeated.
 AS_OF = datetime(2025, 3, 31, 23, tzinfo=UTC)
@@ -16,7 +16,9 @@ AS_OF = datetime(2025, 3, 31, 23, tzinfo=UTC)
 
 def panel_outdoor_trend(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Outdoor temperature in the six hours up to ``now``."""
-    return dashboard.outdoor_trend(load(spark, folder, "readings"), now)
+    start = now - dashboard.DEFAULT_SPAN
+    readings = readings_around(spark, f"{folder}/readings.parquet", start, now)
+    return dashboard.outdoor_trend(readings, now)
 
 
 def panel_temperatures_power(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,7 @@ def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_row(spark: SparkSession, folder: str) -> DataFrame:
     """The newest row of the whole fleet, which shows how fresh the table is."""
-    return latest(load(spark, folder, "readings"), keys=[])
+    return latest(load(spark, folder, "readings"), keys=[], order=["time", "seq", "site_id"])
 
 
 def with_local_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def robust_consumption_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heating_limit_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's base load, energy per degree of cold, and the temperature where heating starts."""
+    """Each site's base load, energy per degree of cold, and the limit where heating starts."""
     return weather.heating_limit_fit(load(spark, folder, "readings"))
 
 

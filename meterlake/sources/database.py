@@ -16,24 +16,25 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import format_time
 from meterlake.operators.reshape import conform
-from meterlake.schema import READINGS, VALUES
+from meterlake.schema import POLL_KEY, READINGS, VALUES
 from meterlake.session import materialize
 from meterlake.sources.tables import DEFAULT_COLUMNS, require_reading_columns, with_default_time
 
 SETTING_PREFIX = "spark.meterlake.database."
 
-_COLUMN_DEFINITIONS = ", ".join(
-    [
-        "site_id BIGINT NOT NULL",
-        "seq BIGINT NOT NULL",
-        # An explicit default also keeps MariaDB from restamping rows on every update.
-        "time TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP",
-        *(f"{name} DOUBLE" for name in VALUES),
-    ]
-)
+# An explicit default also keeps MariaDB from restamping a row whenever it is updated.
+_STORED_TIME = "TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP"
+
+# Built from a date and a time of day, a timestamp does not pass through any zone.
+_TIME_FROM_TEXT = "TIMESTAMP(SUBSTR(time, 1, 10), SUBSTR(time, 12, 8))"
 _TIME_FIELDS = ("year", "month", "day", "hour", "minute", "second")
 
 
+def _column_definitions(time_type: str) -> str:
+    values = ", ".join(f"{name} DOUBLE" for name in VALUES)
+    return f"site_id BIGINT NOT NULL, seq BIGINT NOT NULL, time {time_type}, {values}"
+
+
 @dataclass(frozen=True)
 class Database:
     spark: SparkSession
@@ -94,7 +95,7 @@ class Database:
 
     def create_table(self) -> None:
         if not self._table_exists():
-            self.execute(f"CREATE TABLE {self.table} ({_COLUMN_DEFINITIONS})")
+            self.execute(f"CREATE TABLE {self.table} ({_column_definitions(_STORED_TIME)})")
 
     def append(self, readings: DataFrame) -> None:
         """Append all rows or none, matching columns by name. Time defaults to now.
@@ -102,10 +103,12 @@ class Database:
         A task that is lost just after its commit runs again. Rows are therefore numbered and
         loaded into a staging table first, from which one statement takes each number once.
         """
-        rows = conform(with_default_time(readings), READINGS).withColumn("time", format_time("time"))
-        numbered = materialize(rows.withColumn("load_number", F.monotonically_increasing_id()))
+        rows = conform(with_default_time(readings), READINGS)
+        staged = {"time": format_time("time"), "load_number": F.monotonically_increasing_id()}
+        numbered = materialize(rows.withColumns(staged))
         staging = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
-        self.execute(f"CREATE TABLE {staging} ({_COLUMN_DEFINITIONS}, load_number BIGINT)")
+        columns = _column_definitions("CHAR(19)")
+        self.execute(f"CREATE TABLE {staging} ({columns}, load_number BIGINT)")
         try:
             writer = numbered.write.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, staging, "append", self.properties)
@@ -116,23 +119,26 @@ class Database:
     def _take_over(self, staging: str, expected_rows: int) -> None:
         staged_rows = self._query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0]
         source = staging if staged_rows == expected_rows else f"(SELECT DISTINCT * FROM {staging})"
-        columns = ", ".join(READINGS.names)
-        self.execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {source} staged")
+        others = ", ".join([*POLL_KEY, *VALUES])
+        self.execute(
+            f"INSERT INTO {self.table} (time, {others})"
+            f" SELECT {_TIME_FROM_TEXT}, {others} FROM {source} staged"
+        )
 
     def scan(self, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
-        """Fetch only these columns, over several connections that each take a range of time."""
+        """Fetch only these columns.
+
+        Connections divide the rows by hour of day, which is even however sites are skewed.
+        """
         require_reading_columns(columns)
         fetched = [name for name in columns if name != "time"]
-        fetched += ["time", *(f"{unit.upper()}(time) AS time_{unit}" for unit in _TIME_FIELDS)]
-        ends = self._query(f"SELECT MIN(time) AS lowest, MAX(time) AS highest FROM {self.table}")
-        lowest, highest = ends.select([F.col(end).cast("string") for end in ends.columns]).first()
-        ranges = {
-            "partitionColumn": "time",
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": self.connections,
-        }
-        select = f"SELECT {', '.join(fetched)} FROM {self.table}"
-        rows = self._query(select, **(ranges if lowest else {}))
+        fetched += [f"{unit.upper()}(time) AS time_{unit}" for unit in _TIME_FIELDS]
+        rows = self._query(
+            f"SELECT {', '.join(fetched)} FROM {self.table}",
+            partitionColumn="time_hour",
+            lowerBound=0,
+            upperBound=24,
+            numPartitions=self.connections,
+        )
         time = F.make_timestamp(*(f"time_{unit}" for unit in _TIME_FIELDS), F.lit("UTC"))
         return rows.withColumn("time", time).select([F.col(name).alias(name) for name in columns])

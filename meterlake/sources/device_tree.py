@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.thermometers import celsius
+from meterlake.sources.states import hadoop_path
 
 THERMOMETER_FILE = "w1_slave"
 
@@ -13,14 +14,13 @@ def scan_device_tree(spark: SparkSession, root: str) -> DataFrame:
 
     ``site_id`` is null for files under a top folder whose name is not a number.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    root_depth = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).depth()
+    qualified_root, _ = hadoop_path(spark, root)
     files = spark.read.text(
         root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=THERMOMETER_FILE
     )
     folders = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
     return files.select(
-        F.get(folders, root_depth + 1).try_cast("long").alias("site_id"),
+        F.get(folders, qualified_root.depth() + 1).try_cast("long").alias("site_id"),
         F.element_at(folders, -2).alias("device_id"),
         F.col("value").alias("payload"),
         celsius("value").alias("celsius"),

@@ -74,7 +74,7 @@ def parse_log_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     stamp, device, value = (F.get("_fields", place) for place in range(3))
     wall_clock = F.when(stamp.rlike(_STAMP), F.regexp_replace(stamp, _STAMP, "$1 $2:$3:$4"))
     reason = (
-        F.when(text == "", "empty")
+        F.when(F.col("line").isin("", "\r"), "empty")
         .when(F.size("_fields") != 3, "field_count")
         .when(F.col("time").isNull(), "bad_time")
         .when(~device.rlike(rf"\A{DEVICE_ID}\z"), "bad_device")
@@ -83,8 +83,8 @@ def parse_log_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
     return (
         lines.withColumn("_fields", F.split(text, SEPARATOR))
-        .withColumn("_wall_clock", wall_clock)
-        .withColumn("time", clock.parse_local(F.col("_wall_clock"), zone))
+        .withColumn("_wall_clock", clock.parse_utc(wall_clock))
+        .withColumn("time", clock.from_wall_clock(F.col("_wall_clock"), zone))
         .select(
             *lines.columns,
             clock.local_time("time", zone).alias("local_time"),

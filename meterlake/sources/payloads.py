@@ -21,10 +21,11 @@ _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "U
 def meter_messages(frames: DataFrame, catalog: Catalog) -> DataFrame:
     """One message per poll and meter that gave any number. Of retries the greatest counts."""
     quantities = list(catalog.addresses)
-    decoded = frames.withColumns({"measurement": catalog.quantity(), "value": decode_float("words")})
+    decoded = {"measurement": catalog.quantity(), "value": decode_float("words")}
     entries = F.map_from_arrays(F.lit(quantities), F.array(*quantities))
     return (
-        decoded.dropna(subset=["measurement", "value"])
+        frames.withColumns(decoded)
+        .dropna(subset=list(decoded))
         .groupBy(*POLL_KEY, "meter")
         .agg(F.min("time").alias("time"), *spread(quantities))
         .withColumn("payload", F.map_filter(entries, lambda _, value: value.isNotNull()))

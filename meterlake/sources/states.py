@@ -1,0 +1,98 @@
+"""Switching a folder of Parquet files from one content to the next in a single step.
+
+Overwriting a Parquet folder deletes the old files before the new ones are in place, so a
+failure in between loses data. Here every write goes to a folder of its own, and takes effect
+when a small, numbered state file that names the live folders is renamed into place::
+
+    TABLE/data/5f0c.../part=2025-03-31/*.parquet
+    TABLE/_states/0000000007.json
+"""
+
+import json
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+
+# How long a reader may go on using files that a later write has replaced.
+GRACE_S = 6 * 3600
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A fully qualified Hadoop path and its file system, so that any URI works."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(given), file_system
+
+
+class States:
+    """The state files of one folder. There may be one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._root, self._fs = hadoop_path(spark, self.path)
+        # What this object has made, and since when each has been out of use.
+        self._made: dict[str, float | None] = {}
+
+    def _at(self, relative: str):
+        return self._root.suffix(f"/{relative}")
+
+    @staticmethod
+    def _file(number: int) -> str:
+        return f"_states/{number:010}.json"
+
+    def _read(self, file) -> dict:
+        stream = self._fs.open(file)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def names_in(self, relative: str) -> list[str]:
+        folder = self._at(relative)
+        if not self._fs.isDirectory(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+
+    def current(self) -> dict:
+        """The newest state; empty if none was published."""
+        if not self._fs.isDirectory(self._root):
+            return {}
+        files = self._fs.globStatus(self._at("_states/*.json"))
+        return self._read(files[-1].getPath()) if files else {}
+
+    def preceding(self, state: dict) -> dict:
+        number = state["number"] - 1
+        return self._read(self._at(self._file(number))) if number else {}
+
+    def new_folder(self) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        self._made[folder] = None
+        return folder
+
+    def publish(self, state: dict, based_on: dict) -> None:
+        """Make ``state`` the successor of ``based_on``, unless another writer came first."""
+        number = based_on.get("number", 0) + 1
+        draft = self._at(f"_states/{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(json.dumps({**state, "number": number}).encode())
+        finally:
+            stream.close()
+        if self.current() != based_on or not self._fs.rename(draft, self._at(self._file(number))):
+            raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
+        self._made[self._file(number)] = None
+
+    def expire_own(self, live_folders: set[str]) -> None:
+        """Delete what this very object made and has been out of use for the grace period.
+
+        This keeps a long-running stream from piling up the versions it has replaced. Whatever
+        an earlier run or anyone else wrote is never touched.
+        """
+        now, in_use = time.monotonic(), live_folders | {self._file(self.current()["number"])}
+        for name in self._made.keys() - in_use:
+            if self._made[name] is None:
+                self._made[name] = now
+            elif now - self._made[name] >= GRACE_S:
+                self._fs.delete(self._at(name), True)
+                del self._made[name]

@@ -1,17 +1,9 @@
-"""Parquet tables that a failed job cannot damage.
+"""Stored tables that a failed job cannot damage.
 
-Overwriting a Parquet folder deletes the old files before the new ones are in place. Here
-every write goes to a folder of its own and takes effect when a small, numbered state file
-that lists the live folders is renamed into place::
-
-    TABLE/data/5f0c.../part=2025-03-31/*.parquet
-    TABLE/_states/0000000007.json
-
-Readers see a table wholly before or wholly after a write. A table has one writer at a time.
+Readers see a table wholly before or wholly after a write. Inserts and upserts are ordinary
+joins and aggregates over the parts that the new rows touch.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -20,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.clock import utc_date
+from meterlake.functions.clock import HOUR, utc_date
 from meterlake.operators.reshape import conform
+from meterlake.sources.states import States
 
 # Rows are stored in this order, as far as a table has the columns, so that series compress
 # well and a filter on the site can skip pages.
 _STORED_ORDER = ("site_id", "time")
 
-_ONLY_PART = "all"
+ONLY_PART = "all"
 
 
 class Batch(NamedTuple):
@@ -40,6 +33,11 @@ class Batch(NamedTuple):
         return state.get("batches", {}).get(self.query_id, -1) >= self.number
 
 
+def hourly(column: str = "time") -> Column:
+    """Part label: whole hours since the epoch."""
+    return F.floor(F.unix_seconds(column) / HOUR).cast("string")
+
+
 def daily(column: str = "time") -> Column:
     """Part label: the UTC date of a timestamp."""
     return utc_date(column).cast("string")
@@ -62,60 +60,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class States:
-    """The numbered state files of a folder on any Hadoop file system."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._fs = self._hadoop.Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _at(self, relative: str):
-        return self._hadoop.Path(f"{self.path}/{relative}")
-
-    def names_in(self, relative: str) -> list[str]:
-        folder = self._at(relative)
-        if not self._fs.isDirectory(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
-
-    def current(self) -> dict:
-        """The newest state; empty if none was published."""
-        files = self._fs.globStatus(self._at("_states/*.json"))
-        return self._read(files[-1].getPath()) if files else {}
-
-    def preceding(self, state: dict) -> dict:
-        number = state["number"] - 1
-        return self._read(self._numbered(number)) if number else {}
-
-    def _numbered(self, number: int):
-        return self._at(f"_states/{number:010}.json")
-
-    def _read(self, file) -> dict:
-        stream = self._fs.open(file)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def publish(self, state: dict, based_on: dict) -> None:
-        """Make ``state`` the successor of ``based_on``. Fails if it already has one."""
-        number = based_on.get("number", 0) + 1
-        draft = self._at(f"_states/{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(json.dumps({**state, "number": number}).encode())
-        finally:
-            stream.close()
-        final = self._numbered(number)
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
-
-    @staticmethod
-    def new_folder() -> str:
-        return f"data/{uuid.uuid4().hex[:16]}"
-
-
 class Table:
     """A table with a declared schema, divided into parts that are replaced independently.
 
@@ -129,7 +73,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._is_divided = part is not None
-        self.part = part if self._is_divided else F.lit(_ONLY_PART)
+        self.part = part if self._is_divided else F.lit(ONLY_PART)
         self._states = States(spark, path)
         self.path = self._states.path
 
@@ -154,9 +98,13 @@ class Table:
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in. Labels are dates or names, so they are few."""
         if not self._is_divided:
-            return [_ONLY_PART]
+            return [ONLY_PART]
         return sorted(row[0] for row in rows.select(self.part).distinct().collect())
 
+    def _stored_parts_of(self, rows: DataFrame) -> list[str]:
+        stored = set(self.parts())
+        return [part for part in self.parts_of(rows) if part in stored] if stored else []
+
     def read(self, parts: Iterable[str] | None = None, before: Batch | None = None) -> DataFrame:
         """The table as it is now, or some parts of it. Later writes do not affect the result.
 
@@ -208,30 +156,36 @@ class Table:
             check(self._scan(parts))
         batches = state.get("batches", {}) | ({batch.query_id: batch.number} if batch else {})
         self._states.publish({"parts": parts, "batches": batches}, based_on=state)
+        self._states.expire_own({folder for folders in parts.values() for folder in folders})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.write(rows, replacing=self.parts(), batch=batch)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_new(self, rows: DataFrame, key: Sequence[str], clustered: bool = False) -> None:
         """Add the rows whose key is not stored yet. Equal keys must share a part."""
-        if self.parts():
-            stored = self.read(self.parts_of(rows)).select(*key).distinct()
-            rows = rows.join(stored, list(key), "left_anti")
-        self.write(rows)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``rows`` touch with ``combine`` of their old and the new rows."""
-        parts = self.parts_of(rows) if self.parts() else []
+        if parts := self._stored_parts_of(rows):
+            stored = self.read(parts).select(*key).distinct()
+            self.write(rows.join(stored, list(key), "left_anti"))
+        else:
+            self.write(rows, clustered=clustered)
+
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add ``rows``, letting ``combine`` reduce old and new rows to one per key.
+
+        A part is rewritten only if it holds one of the keys; otherwise it is appended to.
+        """
+        if parts := self._stored_parts_of(rows):
+            new_keys = rows.select(*key).distinct()
+            parts = self.parts_of(self.read(parts).join(new_keys, list(key), "left_semi"))
         together = self.read(parts).unionByName(rows, allowMissingColumns=True)
         self.write(combine(together), replacing=parts)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with their keys, in the same parts."""
-        if not self.parts():
-            self.write(rows)
-            return
         with cached(rows):
-            parts = self.parts_of(rows)
+            parts = self._stored_parts_of(rows)
             others = self.read(parts).join(rows.select(*key), list(key), "left_anti")
             self.write(others.unionByName(rows, allowMissingColumns=True), replacing=parts)
 
@@ -242,7 +196,7 @@ class Table:
             self.write(self.read(scattered), replacing=scattered)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced parts and failed writes, for a retention policy to expire.
+        """Replaced parts and failed writes that runs have left, for a retention policy to expire.
 
         Nothing is deleted here, since a reader or a writer may still be at work in them.
         """

@@ -1,14 +1,15 @@
 """The input tables and the wide table of readings."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.clock import floor_time
+from meterlake.functions.clock import floor_time, in_utc
 from meterlake.schema import INPUTS, READINGS, SUPPLY
-from meterlake.sources.store import Table, daily
+from meterlake.sources.store import ONLY_PART, Table, daily
 
 DEFAULT_COLUMNS = ("site_id", "seq", "time", SUPPLY)
 
@@ -46,6 +47,15 @@ def readings_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, READINGS, daily())
 
 
+def readings_around(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """At least the readings of a time range. Of a stored table, only those days are opened."""
+    table = readings_table(spark, path)
+    if not table.exists():
+        return scan(spark, path, READINGS)
+    first, last = (in_utc(moment).date().isoformat() for moment in (start, end))
+    return table.read(day for day in table.parts() if day == ONLY_PART or first <= day <= last)
+
+
 def with_default_time(rows: DataFrame) -> DataFrame:
     """Stamp rows that come without a time with the present second."""
     now = floor_time(F.current_timestamp())

@@ -14,7 +14,7 @@ from meterlake.functions.values import null_columns
 from meterlake.operators.reshape import greatest_of, spread
 from meterlake.schema import CHANNELS, INT, POLL, POLL_KEY, doubles, record
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.store import Batch, Table, daily
+from meterlake.sources.store import Batch, Table, hourly
 from meterlake.streaming.feeds import Schedule
 
 METER_POLLS = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
@@ -28,7 +28,8 @@ def stream_readings(readings: DataFrame, table: Table, schedule: Schedule) -> St
 
 
 def meter_polls_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, METER_POLLS, daily())
+    """Nearly every batch completes polls of the one before, so parts are kept short."""
+    return Table(spark, path, METER_POLLS, hourly())
 
 
 def stream_meter_polls(
@@ -41,6 +42,6 @@ def stream_meter_polls(
         return polls.withColumn("channels_read", len(CHANNELS) - F.size(null_columns(CHANNELS)))
 
     def absorb(values: DataFrame, _: Batch) -> None:
-        table.merge(values.groupBy(*POLL).agg(*spread(CHANNELS)), combined)
+        table.merge(values.groupBy(*POLL).agg(*spread(CHANNELS)), list(POLL), combined)
 
     return schedule.for_each_batch(label_registers(frames, catalog), absorb)

@@ -9,7 +9,7 @@ from meterlake.functions.clock import MINUTE, floor_time, utc_date
 from meterlake.operators.reshape import greatest_of
 from meterlake.operators.runs import merge_intervals
 from meterlake.schema import DOUBLE, LONG, RETURN_SERIES, STRING, SUPPLY_SERIES, TIMESTAMP, record
-from meterlake.sources.store import Batch, Table, daily
+from meterlake.sources.store import Batch, Table, daily, hourly
 from meterlake.streaming.feeds import Schedule
 
 # One lost message of a minutely feed does not end a spell; two do.
@@ -63,7 +63,7 @@ def stream_sensor_uptime(
 
 def circuit_table(spark: SparkSession, path: str) -> Table:
     """Each minute's last supply and return message. A lone one waits here for its partner."""
-    return Table(spark, path, CIRCUIT_MINUTES, daily("minute_start"))
+    return Table(spark, path, CIRCUIT_MINUTES, hourly("minute_start"))
 
 
 def stream_circuit_minutes(
@@ -81,7 +81,9 @@ def stream_circuit_minutes(
     )
     minute_start = floor_time("time", MINUTE).alias("minute_start")
     candidates = route_by_sensor(messages, circuit_rules).select("site_id", minute_start, *sides)
-    return schedule.for_each_batch(candidates, lambda rows, _: table.merge(rows, newest))
+    return schedule.for_each_batch(
+        candidates, lambda rows, _: table.merge(rows, list(_MINUTE_KEY), newest)
+    )
 
 
 def supply_return_spread(circuit_minutes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Sites upload days late, and a watermark would drop those rows. Tables keyed by d
 hold no streaming state: each batch is reduced and merged into the parts that it touches.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.analyses.consumption import HEAT_PUMP_LABEL, HOUSE_LABEL
 from meterlake.analyses.dashboard import CURRENT_VALUES, DEFAULT_SPAN, outdoor_extremes
 from meterlake.functions import clock
-from meterlake.functions.clock import DEFAULT_ZONE, HOUR
+from meterlake.functions.clock import DEFAULT_ZONE
 from meterlake.operators.counters import bucket_counter_max, bucket_deltas_backward
 from meterlake.operators.ordered import latest
 from meterlake.operators.reshape import select_series, stack_labelled
@@ -31,7 +31,7 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Batch, Table, monthly
+from meterlake.sources.store import Batch, Table, hourly, monthly
 from meterlake.streaming.feeds import Schedule
 
 
@@ -42,7 +42,9 @@ def latest_values_table(spark: SparkSession, path: str) -> Table:
 def stream_latest_values(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep each site's newest row. Its streaming state is bounded: one row per site."""
     newest = latest(select_series(readings, *CURRENT_VALUES))
-    return schedule.for_each_batch(newest, lambda rows, _: table.merge(rows, latest), "update")
+    return schedule.for_each_batch(
+        newest, lambda rows, _: table.overwrite(latest(table.read().unionByName(rows))), "update"
+    )
 
 
 def daily_extremes_table(spark: SparkSession, path: str) -> Table:
@@ -53,14 +55,15 @@ def daily_extremes_table(spark: SparkSession, path: str) -> Table:
 
 def stream_daily_extremes(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep each UTC day's outdoor extremes. Merging a batch twice changes nothing."""
+    key = ["site_id", "day_start"]
 
     def widest(days: DataFrame) -> DataFrame:
-        return days.groupBy("site_id", "day_start").agg(
+        return days.groupBy(key).agg(
             F.min("outdoor_min").alias("outdoor_min"), F.max("outdoor_max").alias("outdoor_max")
         )
 
     def absorb(rows: DataFrame, _: Batch) -> None:
-        table.merge(outdoor_extremes(rows), widest)
+        table.merge(outdoor_extremes(rows), key, widest)
 
     return schedule.for_each_batch(select_series(readings, OUTDOOR), absorb)
 
@@ -113,20 +116,18 @@ class TrailingRange:
     """
 
     def __init__(self, spark: SparkSession, path: str, span: timedelta = DEFAULT_SPAN):
-        self._span_s = int(span.total_seconds())
-        hour_start = F.unix_seconds(clock.floor_time("time", HOUR)).cast("string")
-        self.table = Table(spark, path, record(POLL, **doubles([OUTDOOR])), hour_start)
+        self._span = span
+        self.table = Table(spark, path, record(POLL, **doubles([OUTDOOR])), hourly())
 
-    def _start(self, rows: DataFrame) -> int | None:
-        """Epoch second at which the span begins, given these rows."""
-        return rows.agg(F.unix_seconds(F.max("time")) - self._span_s).first()[0]
+    def _start(self, rows: DataFrame) -> datetime | None:
+        newest = rows.agg(F.unix_micros(F.max("time"))).first()[0]
+        return None if newest is None else clock.EPOCH + timedelta(microseconds=newest) - self._span
 
     def _absorb(self, rows: DataFrame, batch: Batch) -> None:
         hours = sorted(self.table.parts(), key=int)
-        start = self._start(rows.unionByName(self.table.read(hours[-1:])))
-        if start is not None:
-            passed = [hour for hour in hours if int(hour) + HOUR <= start]
-            self.table.write(rows.where(F.unix_seconds("time") >= start), passed, batch)
+        if start := self._start(rows.unionByName(self.table.read(hours[-1:]))):
+            passed = [hour for hour in hours if int(hour) < start.timestamp() // clock.HOUR]
+            self.table.write(rows.where(F.col("time") >= clock.instant(start)), passed, batch)
 
     def follow(self, readings: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.for_each_batch(select_series(readings, OUTDOOR), self._absorb)
@@ -134,4 +135,5 @@ class TrailingRange:
     def current(self) -> DataFrame:
         """The range as of the last finished batch, both ends included."""
         rows = self.table.read()
-        return rows.where(F.unix_seconds("time") >= F.lit(self._start(rows)))
+        start = self._start(rows)
+        return rows.where(F.col("time") >= clock.instant(start)) if start else rows

@@ -57,7 +57,9 @@ class Deltas:
     predecessor.
     """
 
-    def __init__(self, spark: SparkSession, path: str, counters: Sequence[str] = HOUSE_PHASE_COUNTERS):
+    def __init__(
+        self, spark: SparkSession, path: str, counters: Sequence[str] = HOUSE_PHASE_COUNTERS
+    ):
         self._counters = counters
         deltas = doubles(f"delta_{name}" for name in counters)
         result = record(POLL | {"late": BOOLEAN}, gap_s=LONG, **deltas)
@@ -91,7 +93,9 @@ class Deltas:
 class ThresholdAlerts:
     """A row whenever a temperature turns red or green again. Every series starts green."""
 
-    def __init__(self, spark: SparkSession, path: str, watched: Sequence[str] = WATCHED_TEMPERATURES):
+    def __init__(
+        self, spark: SparkSession, path: str, watched: Sequence[str] = WATCHED_TEMPERATURES
+    ):
         self._watched = watched
         point = {"site_id": LONG, "measurement": STRING, "seq": LONG, "time": TIMESTAMP}
         alert = record(point | {"level": STRING, "value": DOUBLE})

@@ -17,7 +17,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         connection.sql("SET TimeZone = 'Asia/Kolkata'")
         for name in INPUTS:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from meterlake.sources.store import States
+from meterlake.sources.states import States
 
 
 @contextmanager
@@ -19,6 +19,6 @@ def stopped_at_commit(number: int = 1, after: bool = False):
         if len(commits) >= number:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
         patch.setattr(States, "publish", publish_or_stop)
         yield

@@ -125,10 +125,13 @@ def _captures(rng: random.Random, readings: list[dict]) -> tuple[list[dict], lis
         stray = rng.choice([{"meter": 3}, {"address": 2, "words": [40_000]}, {}])
         frames += [*answers, rng.choice(answers) | retry, answers[0] | stray]
         for number in [*range(6), rng.randrange(8)]:
-            texts = rng.choices([[dump_text(rng.randrange(-9999, 99999))], DAMAGED_TEXTS, UNUSUAL_TEXTS], [20, 2, 5])[0]
-            dumps += [poll | {"device_id": _device(site, number), "payload": rng.choice(texts)}] * rng.choice([1, 1, 2])
+            sound = [dump_text(rng.randrange(-9999, 99999))]
+            texts = rng.choices([sound, DAMAGED_TEXTS, UNUSUAL_TEXTS], [20, 2, 5])[0]
+            dump = poll | {"device_id": _device(site, number), "payload": rng.choice(texts)}
+            dumps += [dump] * rng.choice([1, 1, 2])
     lone = {"site_id": SILENT_SITE, "time": at("2024-10-27 01:30"), "device_id": "not  listed"}
-    dumps += [lone | {"seq": i, "payload": text} for i, text in enumerate(DAMAGED_TEXTS + UNUSUAL_TEXTS)]
+    for seq, text in enumerate(DAMAGED_TEXTS + UNUSUAL_TEXTS):
+        dumps.append(lone | {"seq": seq, "payload": text})
     return frames, dumps
 
 
@@ -168,7 +171,8 @@ def _export_lines(stored_time: str) -> list[str]:
         return ",".join([time, first, *(f"{place}.25" for place in range(2, fields))])
 
     numbers = (r"\N", "-0", "1e-3", "2E+2", "1e999", "nan", "inf", "", " 1", "1.", ".5", "+1", "1d")
-    times = ("0000-00-00 00:00:00", "2025-02-30 00:00:00", "2025-03-01 24:00:00", r"\N", "2025-3-1 00:00:00")
+    times = ("0000-00-00 00:00:00", "2025-02-30 00:00:00", "2025-03-01 24:00:00")
+    times += (r"\N", "2025-3-1 00:00:00")
     return [
         *(line(f"2025-03-01 00:00:{second:02}", text) for second, text in enumerate(numbers)),
         *(line(text) for text in times),
@@ -185,12 +189,15 @@ def tables(seed: int) -> dict[str, list[dict]]:
     """The input tables, with their rows in random order."""
     rng = random.Random(seed)
     readings = [row for history in HISTORIES for row in _history(rng, *history)]
-    readings += [{"site_id": SILENT_SITE, "seq": i, "time": at("2025-03-31 17:00", i * 3600)} for i in range(3)]
+    for seq, hour in enumerate((17, 18, 19)):
+        readings.append({"site_id": SILENT_SITE, "seq": seq, "time": at(f"2025-03-31 {hour}:00")})
     frames, dumps = _captures(rng, readings)
-    stored_time = next(f"{row['time']:%Y-%m-%d %H:%M:%S}" for row in readings if row["site_id"] == 0)
+    stored_time = next(row["time"] for row in readings if row["site_id"] == 0)
+    exports = _export_lines(f"{stored_time:%Y-%m-%d %H:%M:%S}")
 
+    mistyped = [f" {_device(-3, 2)}", "broken", _device(-3, 4) + "\n"]
     devices = {
-        -3: [_device(-3, 0).upper(), _device(-3, 1), f" {_device(-3, 2)}", "broken", _device(-3, 4) + "\n"],
+        -3: [_device(-3, 0).upper(), _device(-3, 1), *mistyped],
         0: [_device(0, number) for number in range(6)],
         7: [_device(7, number) for number in (0, 1, 1)],
     }
@@ -220,7 +227,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "w1_dumps": dumps,
         "sensor_messages": _messages(rng),
         "log_lines": [{"site_id": 0, "line": line} for line in _log_lines()],
-        "export_lines": [{"site_id": site, "line": line} for site in (0, 1) for line in _export_lines(stored_time)],
+        "export_lines": [{"site_id": site, "line": line} for site in (0, 1) for line in exports],
         "sensors": [
             {"site_id": site, "device_id": device, "measurement": name}
             for site, listed in devices.items()

@@ -31,7 +31,8 @@ def run(spark, rough, tmp_path):
 
 def test_list_names_every_query(capsys):
     cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == sorted(all_queries())
 
 
 @pytest.mark.parametrize("line", ["", "query --name nothing --tables x", "lookup --tables x"])
@@ -44,7 +45,8 @@ def test_results_are_shown_or_written(spark, run, rough, tmp_path, capsys):
     run("lookup --tables {in} --quantity frequency --meter 2")
     assert "frequency_2" in capsys.readouterr().out
     run("query --name daily_consumption --tables {in} --output {out}/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), rough, plain_sql("daily_consumption"))
+    written = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(written, rough, plain_sql("daily_consumption"))
 
 
 def test_collect_repair_and_refresh_share_one_table(spark, run, rough, tmp_path, capsys):
@@ -65,7 +67,8 @@ def test_collect_repair_and_refresh_share_one_table(spark, run, rough, tmp_path,
 
 def test_text_commands(spark, run, rough, tmp_path):
     run("write-logs --dumps {out}/w1_dumps --target {out}/logs --zone Europe/Berlin")
-    assert_matches_sql(scan_daily_logs(spark, f"{tmp_path}/logs"), rough, plain_sql("write_daily_logs"))
+    written = scan_daily_logs(spark, f"{tmp_path}/logs")
+    assert_matches_sql(written, rough, plain_sql("write_daily_logs"))
     run("load-logs --source {in}/log_lines.parquet --target {out}/a --quarantine {out}/b")
     run("load-exports --source {in}/export_lines.parquet --target {out}/c --quarantine {out}/d")
     assert all(any((tmp_path / name).rglob("*.parquet")) for name in "abcd")

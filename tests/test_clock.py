@@ -59,7 +59,7 @@ def test_calendar_agrees_with_zoneinfo(spark, zone):
     ],
 )
 def test_parsing_a_wall_clock(spark, text, moment):
-    assert evaluate(spark, clock.parse_local(F.lit(text))) == (moment,)
+    assert evaluate(spark, clock.from_wall_clock(clock.parse_utc(F.lit(text)))) == (moment,)
 
 
 def test_naive_literals_are_utc(spark):

@@ -19,7 +19,8 @@ NOON = at("2025-01-01 12:00")
 def on_words(spark, word_lists, *columns):
     frames = [{"time": NOON, "meter": 1, "address": 20, "words": w} for w in word_lists]
     named = (column.alias(f"c{i}") for i, column in enumerate(columns))
-    return [row[1:] for row in tuples(table(spark, "register_frames", frames).select("seq", *named))]
+    decoded = table(spark, "register_frames", frames).select("seq", *named)
+    return [row[1:] for row in tuples(decoded)]
 
 
 def on_texts(spark, texts, *functions):

@@ -169,7 +169,8 @@ def test_feeds_merge_alike_in_any_order(spark, tmp_path, order):
 
 @pytest.mark.parametrize("commit", [1, 2])
 def test_daily_stats_count_overlapping_deliveries_once(spark, tmp_path, commit):
-    polls = [{"time": at("2025-01-30 06:00", i * 43_200), OUTDOOR: i, HEAT_PUMP_ENERGY: i} for i in range(6)]
+    times = (at("2025-01-30 06:00", half_day * 43_200) for half_day in range(6))
+    polls = [{"time": time, OUTDOOR: i, HEAT_PUMP_ENERGY: i} for i, time in enumerate(times)]
     rows, stats = readings(spark, polls), series.DailyStats(spark, str(tmp_path))
 
     def days():

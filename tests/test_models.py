@@ -115,7 +115,8 @@ def test_no_cluster_is_empty(spark, vectors, k):
 def least_mean_deviation(x, y):
     """A best line passes through two of the points, so trying all pairs finds it."""
     pairs = ((i, j) for i, j in itertools.combinations(range(len(x)), 2) if x[i] != x[j])
-    return min(np.abs(y - y[i] - (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i])).mean() for i, j in pairs)
+    lines = (y[i] + (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i]) for i, j in pairs)
+    return min(np.abs(y - line).mean() for line in lines)
 
 
 def assert_least_deviations(fit, x, y):
@@ -161,7 +162,8 @@ def test_heating_limit_is_the_best_on_the_grid(rows):
         model = fit.base_kwh + fit.kwh_per_kelvin * np.maximum(fit.heating_limit - days.x, 0)
         assert fit.n == len(days) and 0 <= fit.kwh_per_kelvin <= 50
         assert fit.rmse == approx(np.sqrt(np.mean((days.y - model) ** 2)), abs=1e-6)
-        assert fit.rmse == approx(min(best_error(days, t) for t in np.arange(8, 22.5, 0.5)), abs=1e-6)
+        least = min(best_error(days, limit) for limit in np.arange(8, 22.5, 0.5))
+        assert fit.rmse == approx(least, abs=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -295,4 +297,4 @@ def test_room_estimates_far_from_any_known_value_follow_the_weather(spark):
     ]
     old = [{"time": at("2024-12-01"), OUTDOOR: -8}, {"time": at("2024-12-02"), OUTDOOR: 85}]
     result = forecasts.impute_boiler_room(readings(spark, old + known), hold_out_every_hours=None)
-    assert tuples(result, "seq", "estimate") == [(0, approx(13, abs=0.1)), (1, approx(17.3, abs=0.1))]
+    assert dict(tuples(result, "seq", "estimate")) == approx({0: 13, 1: 17.3}, abs=0.1)

@@ -36,7 +36,8 @@ def random_series(spark, seed, rows_per_site=150):
         for seq in rng.sample(range(-200, 200), rows_per_site):
             seconds += rng.choices([0, 30, 60, 120, 20_000, 400_000], [4, 10, 10, 4, 2, 1])[0]
             value = rng.choice([None, None, 1.0, 1.0, 1.0, 1.0, 2.0, 3.0])
-            rows.append({"site_id": site, "seq": seq, "time": at("1969-12-20", seconds), OUTDOOR: value})
+            time = at("1969-12-20", seconds)
+            rows.append({"site_id": site, "seq": seq, "time": time, OUTDOOR: value})
     series = readings(spark, rows).select("site_id", "seq", "time", F.col(OUTDOOR).alias("x"))
     return series.repartition(5)
 
@@ -94,9 +95,10 @@ def test_latest_keeps_the_nulls_of_the_newest_row(spark):
 
 
 @pytest.mark.parametrize("width, min_values, tile_rows", [(5, None, 4), (60, 44, 16), (6, 1, 500)])
-def test_centred_mean_agrees_with_pandas(spark, width, min_values, tile_rows):
+@pytest.mark.parametrize("bounded", [False, True])
+def test_centred_mean_agrees_with_pandas(spark, width, min_values, tile_rows, bounded):
     def smooth(rows, window):
-        return rows.withColumn("mean", centred_mean("x", window, width, min_values))
+        return rows.withColumn("mean", centred_mean("x", window, width, min_values, bounded))
 
     rows = random_series(spark, 4)
     result = over_nearby_rows(rows, *centred_reach(width), smooth, tile_rows=tile_rows)
@@ -120,9 +122,9 @@ def test_runs_agree_with_a_single_pass(spark, cuts, max_gap_s, min_rows):
         else:
             runs.append([row])
     expected = [
-        (run[0]["site_id"], run[0]["seq"], run[-1]["seq"], run[0]["time"], run[-1]["time"], len(run))
-        for run in runs
-        if len(run) >= min_rows
+        (first["site_id"], first["seq"], last["seq"], first["time"], last["time"], n)
+        for first, last, n in ((run[0], run[-1], len(run)) for run in runs)
+        if n >= min_rows
     ]
     ends = {"start": (first_value, "seq"), "end": (last_value, "seq")}
     actual = find_runs(rows, "x", ends, max_gap_s, F.col("n") >= min_rows, AXES[cuts])
@@ -134,10 +136,11 @@ def test_an_interval_inside_another_does_not_end_it(spark):
     def interval(first, last, n):
         return "a", at("2025-01-01", first), at("2025-01-01", last), n
 
-    rows = [interval(0, 900, 1), interval(10, 20, 2), interval(960, 970, 4), interval(1030.001, 1040, 8)]
+    apart = interval(1030.001, 1040, 8)
+    rows = [interval(0, 900, 1), interval(10, 20, 2), interval(960, 970, 4), apart]
     intervals = spark.createDataFrame(rows, ["key", "first_time", "last_time", "n"])
     merged = merge_intervals(intervals, ["key"], 60, "n")
-    assert tuples(merged) == [interval(0, 970, 7), interval(1030.001, 1040, 8)]
+    assert tuples(merged) == [interval(0, 970, 7), apart]
 
 
 def test_asof_join_takes_the_last_fact_strictly_before(spark):
@@ -159,7 +162,8 @@ def test_nearest_join_prefers_the_earlier_fact(spark, tolerance_s):
     times, joined = tuples(facts), records(nearest_join(series, facts, "fact", tolerance_s))
     assert len(joined) == series.count()
     for row in joined:
-        apart = ((abs((t - row["time"]).total_seconds()), t) for s, t in times if s == row["site_id"])
+        candidates = (time for site, time in times if site == row["site_id"])
+        apart = ((abs((time - row["time"]).total_seconds()), time) for time in candidates)
         _, nearest = min((pair for pair in apart if pair[0] <= tolerance_s), default=(0, None))
         assert (row["fact"] and row["fact"]["time"]) == nearest
 

@@ -32,7 +32,8 @@ def results(request, spark, folders):
     def run(name, data):
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(p["name"], p["data"]): pool.submit(run, **p) for p in selected}
     pool.shutdown(cancel_futures=True)

@@ -128,9 +128,9 @@ def test_display_values_round_halves_away_from_zero(spark):
 
 def test_equal_quotients_share_a_rank(spark):
     rows = [
-        {"site_id": site, "time": at("2025-01-10", end * 72_000), OUTDOOR: 0, HEAT_PUMP_ENERGY: kwh * end}
+        {"site_id": site, "time": at(f"2025-01-10 {time}"), OUTDOOR: 0, HEAT_PUMP_ENERGY: counter}
         for site, kwh in enumerate([10, 40, 40, 20])
-        for end in (0, 1)
+        for time, counter in [("00:00", 0), ("20:00", kwh)]
     ]
     ranking = weather.degree_day_ranking(readings(spark, rows))
     assert tuples(ranking, "site_id", "fleet_rank") == [(0, 4), (1, 1), (2, 1), (3, 3)]

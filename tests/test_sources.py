@@ -21,7 +21,8 @@ DEVICE = "28-0123456789ab"
 def test_mixed_layouts_read_as_one_table(spark, tmp_path, layouts):
     row = {"time": at("2025-01-01"), SUPPLY: 30.0, BOILER_ROOM: 17.0}
     for seq, layout in enumerate(layouts):
-        rows = readings(spark, [row | {"seq": seq}]).drop(*(ADDED_VALUES if layout == "old" else ()))
+        absent = ADDED_VALUES if layout == "old" else ()
+        rows = readings(spark, [row | {"seq": seq}]).drop(*absent)
         rows.write.mode("append").parquet(str(tmp_path))
     chosen = scan_readings(spark, str(tmp_path), ["seq", SUPPLY, BOILER_ROOM])
     assert tuples(chosen) == [(i, 30, 17 if x == "new" else None) for i, x in enumerate(layouts)]
@@ -106,7 +107,8 @@ def test_invalid_export_lines_say_why(spark):
 
 
 def test_a_message_is_one_line_of_json(spark, tmp_path):
-    frames = table(spark, "register_frames", poll_frames(5, at("2025-01-01 00:00:00.000007"), 230.1)[:1])
+    poll = poll_frames(5, at("2025-01-01 00:00:00.000007"), 230.1)
+    frames = table(spark, "register_frames", poll[:1])
     payloads.write_messages(payloads.meter_messages(frames, CATALOG), str(tmp_path / "out"))
     (line,) = (line for f in tmp_path.glob("out/*.json") for line in f.read_text().splitlines())
     assert json.loads(line) == {

@@ -5,10 +5,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from meterlake.operators.ordered import latest
 from meterlake.schema import OUTDOOR, POLL_KEY, READINGS
 from meterlake.session import materialize, new_workspace
+from meterlake.sources import states
 from meterlake.sources.store import Batch
-from meterlake.sources.tables import append_readings, readings_table, scan
+from meterlake.sources.tables import append_readings, readings_around, readings_table, scan
 from tests.building import at, readings, tuples
 from tests.failing import stopped_at_commit
 
@@ -47,6 +49,35 @@ def test_insert_new_leaves_stored_rows_alone(spark, table):
     assert content(table) == [(1, 0), (2, 9)]
 
 
+def test_merge_appends_unless_a_key_is_stored(spark, table):
+    def merge(rows):
+        table.merge(rows, POLL_KEY, lambda both: latest(both, POLL_KEY, [OUTDOOR]))
+        return table.unused_folders()
+
+    table.write(days(spark, 1))
+    assert not merge(days(spark, 1).withColumn("seq", F.lit(5)))
+    assert merge(days(spark, 1, value=9.0))
+    assert content(table) == [(1, 9), (5, 0)]
+
+
+def test_a_time_range_opens_only_its_days(spark, table):
+    table.write(days(spark, 1, 2, 3, 4))
+    rows = readings_around(spark, table.path, at("2025-01-02 23:00"), at("2025-01-03 05:00"))
+    assert tuples(rows, "seq") == [(2,), (3,)] and len(rows.inputFiles()) == 2
+
+
+def test_a_writer_expires_its_own_old_versions_and_nothing_else(spark, table, monkeypatch):
+    monkeypatch.setattr(states, "GRACE_S", 0)
+    readings_table(spark, table.path).write(days(spark, 1))
+    from_an_earlier_run = table.read()
+    for number in range(2, 7):
+        table.overwrite(days(spark, number), Batch("a", number))
+    assert tuples(from_an_earlier_run, "seq") == [(1,)]
+    assert tuples(table.read(before=Batch("a", 6)), "seq") == [(5,)]
+    assert content(table) == [(6, 0)] and len(table.unused_folders()) == 2
+    assert len(list(Path(table.path).glob("_states/*.json"))) == 3
+
+
 def test_a_reader_keeps_the_state_it_started_from(spark, table):
     table.write(days(spark, 1))
     earlier = scan(spark, table.path, READINGS)

@@ -104,7 +104,8 @@ def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_
 
 def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path, uploads, once):
     deltas = sequences.Deltas(spark, str(tmp_path / "out"))
-    polls = [{"seq": i, "time": at(START, s), "l1_energy_2": i} for i, s in enumerate([0, 60, 30, 60])]
+    times = (at(START, seconds) for seconds in (0, 60, 30, 60))
+    polls = [{"seq": seq, "time": time, "l1_energy_2": seq} for seq, time in enumerate(times)]
     for batch in (polls[:3], polls[2:], polls[:1]):
         deltas.follow(uploads.add(batch), once).awaitTermination()
     assert tuples(deltas.table.read(), "seq", "late", "gap_s", "delta_l1_energy_2") == [
@@ -165,7 +166,8 @@ def test_a_late_message_joins_two_spells_across_midnight(spark, tmp_path, once):
 def test_one_series_is_read_from_its_own_folder(spark, tmp_path, once):
     names, target = ["Süd/OG", "Söd/OG", "x" * 400], str(tmp_path / "out")
     rules = table(spark, "route_rules", [{"topic": "A", "measurement": name} for name in names])
-    stream = Inbox(spark, tmp_path, "sensor_messages").add([{"time": at(START), "topic": "A", "payload": 1}])
+    inbox = Inbox(spark, tmp_path, "sensor_messages")
+    stream = inbox.add([{"time": at(START), "topic": "A", "payload": 1}])
     flows.stream_temperatures(stream, rules, target, once).awaitTermination()
     assert len(list((tmp_path / "out").glob("series=*"))) == 3
     for name in names:
