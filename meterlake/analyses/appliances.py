@@ -8,13 +8,14 @@ Only large, resistive loads show this way, such as the heating element of a dish
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE, HOUR, MINUTE
-from meterlake.operators.counters import with_deltas
-from meterlake.operators.neighbourhood import over_nearby_times
+from meterlake.operators.counters import changes_since
+from meterlake.operators.neighbourhood import over_nearby_times, with_recent_previous
+from meterlake.operators.ordered import BY_TIME
 from meterlake.operators.reshape import distinct_polls, stack_labelled
 from meterlake.schema import PHASES, POLL
 
@@ -39,37 +40,48 @@ MULTI_PHASE_APPLIANCE = "cooker"
 
 POWERS = tuple(f"{phase}_power_2" for phase in PHASES)
 MIN_STEP_KW = 0.6
-SIZE_TOLERANCE = 0.25
 MAX_GAP_S = 16 * MINUTE
 MAX_ON_S = 3 * HOUR
 
+# Step sizes fall into classes this factor apart. Steps in adjacent classes are of like size.
+SIZE_CLASS_FACTOR = 1.15
+
 
 def _switchings(intervals: DataFrame) -> DataFrame:
-    """Large steps per phase. An outage is a step of unknown (null) size on every phase."""
-    seen = F.col("gap_s") <= MAX_GAP_S
-    steps = {phase: F.when(seen, F.col(f"delta_{name}")) for phase, name in zip(PHASES, POWERS)}
-    phases_up = sum((step >= MIN_STEP_KW).cast("int") for step in steps.values())
-    wide = intervals.withColumns(steps | {"phases_up": phases_up})
-    variants = {phase: {"step": phase} for phase in PHASES}
-    stacked = stack_labelled(wide, [*POLL, "phases_up"], "phase", variants)
-    return stacked.where(F.col("step").isNull() | (F.abs("step") >= MIN_STEP_KW))
+    """The large steps of each phase, with the time at which the last outage ended."""
+    steps = dict(zip(PHASES, (f"delta_{name}" for name in POWERS)))
+    phases_up = sum((F.col(step) >= MIN_STEP_KW).cast("int") for step in steps.values())
+    variants = {phase: {"step": step} for phase, step in steps.items()}
+    stacked = stack_labelled(intervals, [*POLL, phases_up.alias("phases_up")], "phase", variants)
+    after_outage, large = F.col("step").isNull(), F.abs("step") >= MIN_STEP_KW
+
+    def note_outages(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("resumed", F.max(F.when(after_outage, F.col("time"))).over(window))
+
+    events = stacked.where(after_outage | large)
+    return over_nearby_times(events, MAX_ON_S, 0, note_outages).where(large)
 
 
-def _pair_up(switchings: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``partner``: the latest earlier switching of like size, or outage, within reach."""
-    in_reach = window.orderBy(F.unix_seconds("time")).rangeBetween(-MAX_ON_S, -1)
-    earlier = F.collect_list(F.struct("time", "seq", "step", "phases_up")).over(in_reach)
-    size = F.abs("step")
+def _with_partner(switchings: DataFrame) -> DataFrame:
+    """Add ``partner``: the phase's latest earlier step of like size, unless an outage came since.
+
+    A step is copied into the adjacent size classes, where its partner is the row before it.
+    """
+    own_class = F.floor(F.log(SIZE_CLASS_FACTOR, F.abs("step")))
+    copies = switchings.withColumn("size", F.explode(F.sequence(own_class - 1, own_class + 1)))
 
-    def alike(other: Column) -> Column:
-        return other.step.isNull() | (F.abs(F.abs(other.step) - size) <= SIZE_TOLERANCE * size)
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        step = F.struct("time", "seq", "step", "phases_up")
+        return rows.withColumn("partner", F.lag(step).over(window))
 
-    partner = F.array_max(F.filter("earlier", alike))
-    return switchings.withColumn("earlier", earlier).withColumn("partner", partner)
+    paired = over_nearby_times(copies, MAX_ON_S, 0, look_back, BY_TIME.per("phase", "size"))
+    in_reach = clock.seconds_between("partner.time", "time") <= MAX_ON_S
+    unbroken = F.col("resumed").isNull() | (F.col("partner.time") >= F.col("resumed"))
+    return paired.where((F.col("size") == own_class) & in_reach & unbroken)
 
 
 def _activations(intervals: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    paired = over_nearby_times(_switchings(intervals), ["site_id", "phase"], MAX_ON_S, 0, _pair_up)
+    paired = _with_partner(_switchings(intervals))
     appliance = F.when(F.col("partner.phases_up") > 1, MULTI_PHASE_APPLIANCE)
     for name, phases, kw, minutes in signatures:
         fits = F.col("kw").between(*kw) & F.col("minutes").between(*minutes)
@@ -98,10 +110,12 @@ def disaggregate_appliances(
     site that polls less often has no rows. A use belongs to the day it began. What no
     appliance explains is ``background``.
     """
-    intervals = with_deltas(distinct_polls(readings.dropna(subset=list(POWERS)), *POWERS), POWERS)
+    polls = distinct_polls(readings.dropna(subset=list(POWERS)), *POWERS)
+    intervals = with_recent_previous(polls, POWERS, MAX_GAP_S)
+    intervals = intervals.withColumns(changes_since("previous", POWERS))
     held_kw = sum(F.col("previous")[name] for name in POWERS)
     days = (
-        intervals.where(F.col("gap_s").between(1, MAX_GAP_S))
+        intervals.where(F.col("gap_s") > 0)
         .groupBy("site_id", clock.local_date("previous.time", zone).alias("local_date"))
         .agg(F.sum(held_kw * F.col("gap_s") / HOUR).alias("measured"))
     )

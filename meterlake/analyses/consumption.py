@@ -165,7 +165,7 @@ def quarter_hour_consumption(readings: DataFrame, max_gap_s: int = 2 * HOUR) ->
     """Energy per meter and UTC quarter hour, interpolating across gaps up to ``max_gap_s``."""
     instants = bucket_counter_max(readings, TOTAL_COUNTERS, F.col("time"))
     points = by_meter(instants, ["site_id", "time"], counter="total_energy_{}").dropna()
-    quarters = resample_counter(points, ["site_id", "meter"], HOUR // 4, max_gap_s)
+    quarters = resample_counter(points, HOUR // 4, max_gap_s, per=["meter"])
     return quarters.withColumnRenamed("period_start", "quarter_start")
 
 

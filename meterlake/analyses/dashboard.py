@@ -43,7 +43,8 @@ def with_local_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def order_by_time(rows: DataFrame) -> DataFrame:
-    return rows.orderBy("site_id", "time", "seq")
+    # The last key lets the sort divide even a flood of copies of one poll among tasks.
+    return rows.orderBy("site_id", "time", "seq", F.spark_partition_id())
 
 
 def outdoor_trend(readings: DataFrame, now: datetime, span: timedelta = DEFAULT_SPAN) -> DataFrame:

@@ -16,7 +16,7 @@ from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE, HOUR, MINUTE
 from meterlake.functions.thermometers import believable
 from meterlake.functions.values import span
-from meterlake.operators.ordered import with_previous
+from meterlake.operators.neighbourhood import with_recent_previous
 from meterlake.operators.reshape import distinct_polls, melt
 from meterlake.schema import (
     CIRCULATION,
@@ -66,8 +66,7 @@ def daily_signals(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         | {"running": F.col(HEAT_PUMP_POWER) > RUNNING_ABOVE_KW}
     )
     running, gap = F.col("running"), clock.seconds_between("previous.time", "time")
-    watched = running & (gap <= MAX_CYCLING_GAP_S)
-    starts = F.count_if(watched & ~F.col("previous.running"))
+    starts = F.count_if(running & ~F.col("previous.running"))
     spread = F.when(running, F.col(SUPPLY) - F.col(RETURN))
     lag_behind_tank = F.col(HOT_WATER) - F.col(CIRCULATION)
     flowing = F.when(
@@ -76,7 +75,7 @@ def daily_signals(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     by_day = F.when(clock.in_daily_band("time", *PUMP_ON, zone), flowing)
     by_night = F.when(clock.in_daily_band("time", *PUMP_OFF, zone), flowing)
     return (
-        with_previous(polls, ["running"])
+        with_recent_previous(polls, ["running"], MAX_CYCLING_GAP_S)
         .groupBy("site_id", clock.local_date("time", zone).alias("local_date"))
         .agg(
             (span(F.unix_seconds("time")) / HOUR).alias("hours"),
@@ -84,7 +83,7 @@ def daily_signals(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             span(HEAT_PUMP_ENERGY).alias("kwh"),
             F.avg(running.cast("int")).alias("duty"),
             starts.alias("starts"),
-            F.try_divide(F.sum(F.when(watched, gap)) / MINUTE, starts).alias("minutes_per_start"),
+            F.try_divide(F.sum(F.when(running, gap)) / MINUTE, starts).alias("minutes_per_start"),
             F.count(spread).alias("running_polls"),
             F.avg(spread).alias("spread"),
             F.avg((spread <= -1).cast("int")).alias("reversed_share"),

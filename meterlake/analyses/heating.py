@@ -7,8 +7,13 @@ from meterlake.analyses.dashboard import DAYTIME
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE, HOUR
 from meterlake.functions.values import RED_FROM_CELSIUS, mask_outliers, per_minute
-from meterlake.operators.counters import with_deltas
-from meterlake.operators.neighbourhood import centred_mean, centred_reach, over_nearby_rows
+from meterlake.operators.counters import changes_since, with_deltas
+from meterlake.operators.neighbourhood import (
+    centred_mean,
+    centred_reach,
+    over_nearby_rows,
+    with_recent_previous,
+)
 from meterlake.operators.regression import least_squares
 from meterlake.operators.reshape import distinct_polls
 from meterlake.operators.runs import find_runs, first_value, last_value
@@ -76,10 +81,11 @@ def cooling_rate_by_band(
     readings: DataFrame, zone: str = DEFAULT_ZONE, max_gap_s: int = 2 * HOUR
 ) -> DataFrame:
     """The tank's standing loss in K/h per local day, inside and outside the daytime band."""
-    steps = with_derivative(distinct_polls(readings, HOT_WATER), HOT_WATER)
-    gentle = F.col("gap_s").between(1, max_gap_s) & (F.abs("slope") <= STEEP_KELVIN_PER_MINUTE)
+    kelvin = F.col(f"delta_{HOT_WATER}")
     return (
-        steps.where(gentle)
+        with_recent_previous(distinct_polls(readings, HOT_WATER), [HOT_WATER], max_gap_s)
+        .withColumns(changes_since("previous", [HOT_WATER]))
+        .where(F.abs(per_minute(kelvin, F.col("gap_s"))) <= STEEP_KELVIN_PER_MINUTE)
         .groupBy(
             "site_id",
             clock.local_date("time", zone).alias("local_date"),
@@ -88,7 +94,7 @@ def cooling_rate_by_band(
         .agg(
             F.count("*").alias("n"),
             F.sum("gap_s").alias("covered_s"),
-            (F.sum(f"delta_{HOT_WATER}") / (F.sum("gap_s") / HOUR)).alias("kelvin_per_hour"),
+            (F.sum(kelvin) / (F.sum("gap_s") / HOUR)).alias("kelvin_per_hour"),
         )
     )
 

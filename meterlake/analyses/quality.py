@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
@@ -11,10 +11,11 @@ from meterlake.functions.thermometers import POWER_ON_CELSIUS
 from meterlake.functions.values import any_null
 from meterlake.operators.counters import changes_since, with_deltas
 from meterlake.operators.joins import salted_join
+from meterlake.operators.neighbourhood import over_nearby_times
 from meterlake.operators.ordered import (
-    BY_DISTINCT_TIME,
     BY_SEQ,
     BY_TIME,
+    BY_TIME_ALONE,
     last_known,
     with_earlier_max,
     with_known_neighbours,
@@ -56,7 +57,7 @@ def row_deltas(readings: DataFrame, counters: Sequence[str] = PHASE_COUNTERS) ->
 def sampling_gaps(readings: DataFrame, factor: float = 2.5) -> DataFrame:
     """Gaps longer than ``factor`` times the site's median gap, and the polls they cost."""
     times = readings.select("site_id", "time").distinct()
-    gaps = with_deltas(times, [], BY_DISTINCT_TIME).where(F.col("gap_s").isNotNull())
+    gaps = with_deltas(times, [], BY_TIME_ALONE).where(F.col("gap_s").isNotNull())
     usual = lower_median(gaps, ["site_id"], "gap_s", "usual_s")
     return (
         salted_join(gaps, usual, ["site_id"])
@@ -166,8 +167,12 @@ def power_vs_counter(
         kw, kwh = F.col(f"total_power_{meter}"), F.col(f"total_energy_{meter}")
         sample = F.struct("time", kw.alias("kw"), kwh.alias("kwh"))
         samples[f"sample_{meter}"] = F.when(kw.isNotNull() & kwh.isNotNull(), sample)
+
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({f"{name}_before": last_known(name, window) for name in samples})
+
     polls = distinct_polls(readings, HEAT_PUMP_POWER, HOUSE_POWER, *TOTAL_COUNTERS)
-    paired = with_known_neighbours(polls.withColumns(samples), list(samples), BY_TIME)
+    paired = over_nearby_times(polls.withColumns(samples), max_gap_s, 0, look_back)
     intervals = (
         by_meter(paired, ["site_id"], current="sample_{}", previous="sample_{}_before")
         .select("site_id", "meter", "current.*", "previous")

@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from meterlake.functions.clock import DEFAULT_ZONE, utc_date
 from meterlake.functions.thermometers import LOGGED_CELSIUS
 from meterlake.schema import BOOLEAN, LONG, STRING, TIMESTAMP, VALUES, doubles, record
+from meterlake.session import materialize
 from meterlake.sources.exports import parse_export_lines
 from meterlake.sources.logs import parse_log_lines
-from meterlake.sources.store import Table, cached, monthly
+from meterlake.sources.store import Table, monthly
 
 _LINE = {"line_id": LONG, "site_id": LONG}
 
@@ -57,9 +58,9 @@ def _quarantine_invalid(parsed: DataFrame, quarantine: Table) -> None:
 
 
 def _load(parsed: DataFrame, table: Table, quarantine: Table) -> None:
-    with cached(parsed):
-        table.insert_new(_valid(parsed).select(table.schema.names), ["line_id"])
-        _quarantine_invalid(parsed, quarantine)
+    parsed = materialize(parsed)
+    table.insert_new(_valid(parsed).select(table.schema.names), ["line_id"])
+    _quarantine_invalid(parsed, quarantine)
 
 
 def load_table_exports(lines: DataFrame, table: Table, quarantine: Table) -> None:
@@ -83,9 +84,9 @@ def merge_exported_history(
     stored = readings.distinct().withColumnRenamed("seq", "origin_id")
     stored = stored.withColumn("origin", F.lit("stored"))
     history.insert_new(stored, ["site_id", "origin", "origin_id"])
-    with cached(parse_export_lines(lines)) as parsed:
-        first_line = F.min_by(F.struct(F.col("line_id").alias("origin_id"), *VALUES), "line_id")
-        samples = _valid(parsed).groupBy("site_id", "time").agg(first_line.alias("line"))
-        exported = samples.select("site_id", "time", F.lit("export").alias("origin"), "line.*")
-        history.insert_new(exported, ["site_id", "time"])
-        _quarantine_invalid(parsed, quarantine)
+    parsed = materialize(parse_export_lines(lines))
+    first_line = F.min_by(F.struct(F.col("line_id").alias("origin_id"), *VALUES), "line_id")
+    samples = _valid(parsed).groupBy("site_id", "time").agg(first_line.alias("line"))
+    exported = samples.select("site_id", "time", F.lit("export").alias("origin"), "line.*")
+    history.insert_new(exported, ["site_id", "time"])
+    _quarantine_invalid(parsed, quarantine)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import HOUR, seconds_between
 from meterlake.operators.neighbourhood import over_nearby_times
-from meterlake.operators.ordered import BY_TIME, Axis, with_previous
+from meterlake.operators.ordered import BY_TIME, BY_TIME_ALONE, Axis, with_previous
 from meterlake.operators.reshape import greatest_of
 
 
@@ -71,12 +71,13 @@ def is_regular(gap: Column, nominal_s: int = HOUR, tolerance_s: int = 5) -> Colu
 
 
 def resample_counter(
-    points: DataFrame, keys: Sequence[str], step_s: int, max_gap_s: int
+    points: DataFrame, step_s: int, max_gap_s: int, per: Sequence[str] = ()
 ) -> DataFrame:
     """Growth ``kwh`` of ``counter`` in each regular period, named by ``period_start``.
 
     The counter at a period's ends is read off or interpolated between points at most
-    ``max_gap_s`` apart. Periods with an unknown end are left out. Times are distinct.
+    ``max_gap_s`` apart. Periods with an unknown end are left out. A site has a series
+    for each value of the ``per`` columns, and times are distinct within it.
     """
 
     def growth(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -100,7 +101,7 @@ def resample_counter(
         )
 
     # A period's start may be interpolated one gap earlier than its end.
-    periods = over_nearby_times(points, keys, 2 * max_gap_s + step_s, 0, growth)
+    periods = over_nearby_times(points, 2 * max_gap_s + step_s, 0, growth, BY_TIME_ALONE.per(*per))
     period_start = F.timestamp_seconds((F.col("_mark") - 1) * step_s)
     known = periods.where(F.col("kwh").isNotNull())
-    return known.select(*keys, period_start.alias("period_start"), "kwh")
+    return known.select("site_id", *per, period_start.alias("period_start"), "kwh")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.operators.neighbourhood import over_nearby_times
-from meterlake.operators.ordered import BY_TIME, Axis, last_known, next_known, with_earlier_max
+from meterlake.operators.ordered import (
+    BY_TIME,
+    BY_TIME_ALONE,
+    Axis,
+    last_known,
+    next_known,
+    with_earlier_max,
+)
 
 SALTS = 8
 
@@ -46,18 +53,14 @@ def asof_join(probes: DataFrame, facts: DataFrame, name: str, axis: Axis = BY_TI
 
 
 def nearest_join(
-    probes: DataFrame,
-    facts: DataFrame,
-    name: str,
-    tolerance_s: int,
-    keys: Sequence[str] = BY_TIME.keys,
+    probes: DataFrame, facts: DataFrame, name: str, tolerance_s: int, axis: Axis = BY_TIME_ALONE
 ) -> DataFrame:
     """Add to each probe the fact nearest in ``time``, as a struct; null beyond the tolerance.
 
     The earlier fact wins a tie. A series has at most one fact per time.
     """
-    fact = F.struct(*(column for column in facts.columns if column not in keys))
-    packed = facts.select(*keys, "time", fact.alias("_fact"))
+    fact = F.struct(*(column for column in facts.columns if column not in axis.keys))
+    packed = facts.select(*axis.keys, "time", fact.alias("_fact"))
     limit = tolerance_s * 1_000_000
 
     def choose(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -69,5 +72,5 @@ def nearest_join(
         return rows.withColumns(around).withColumn(name, nearest)
 
     together = probes.unionByName(packed, allowMissingColumns=True)
-    matched = over_nearby_times(together, keys, tolerance_s, tolerance_s, choose)
+    matched = over_nearby_times(together, tolerance_s, tolerance_s, choose, axis)
     return matched.where(F.col("_fact").isNull()).select(*probes.columns, name)

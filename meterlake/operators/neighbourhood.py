@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import DAY
+from meterlake.functions.clock import DAY, seconds_between
 from meterlake.operators.ordered import BY_TIME, Axis, with_earlier_sum
 
 TILE_ROWS = 8192
@@ -20,7 +20,7 @@ Step = Callable[[DataFrame, WindowSpec], DataFrame]
 def _over_tiles(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     place: Column,
     width: int,
     reach: tuple[int, int],
@@ -30,18 +30,30 @@ def _over_tiles(
     tiles = F.sequence(F.floor((place - after) / width), F.floor((place + before) / width))
     home = F.floor(place / width)
     tiled = rows.select("*", home.alias("_home"), F.explode(tiles).alias("_tile"))
-    result = step(tiled, Window.partitionBy(*keys, "_tile").orderBy(order))
+    result = step(tiled, Window.partitionBy(*keys, "_tile").orderBy(*order))
     return result.where(F.col("_tile") == F.col("_home")).drop("_tile", "_home")
 
 
 def over_nearby_times(
-    rows: DataFrame, keys: Sequence[str], before_s: int, after_s: int, step: Step
+    rows: DataFrame, before_s: int, after_s: int, step: Step, axis: Axis = BY_TIME
 ) -> DataFrame:
     """Apply ``step(rows, window)``, whose result for a row depends on the given seconds around it.
 
-    The window is ordered by ``time``. The step must pass on the columns it does not know.
+    The window follows the axis. The step must pass on the columns that it does not know.
     """
-    return _over_tiles(rows, keys, "time", F.unix_seconds("time"), DAY, (before_s, after_s), step)
+    reach = (before_s, after_s)
+    return _over_tiles(rows, axis.keys, axis.order, F.unix_seconds("time"), DAY, reach, step)
+
+
+def with_recent_previous(rows: DataFrame, columns: Sequence[str], max_gap_s: int) -> DataFrame:
+    """Like ``with_previous``, but null beyond ``max_gap_s``. That limit saves it a second scan."""
+
+    def look_back(tiled: DataFrame, window: WindowSpec) -> DataFrame:
+        recent = F.when(seconds_between("previous.time", "time") <= max_gap_s, F.col("previous"))
+        previous = F.lag(F.struct(*BY_TIME.order, *columns)).over(window)
+        return tiled.withColumn("previous", previous).withColumn("previous", recent)
+
+    return over_nearby_times(rows, max_gap_s, 0, look_back)
 
 
 def over_nearby_rows(
@@ -55,7 +67,7 @@ def over_nearby_rows(
     """Like ``over_nearby_times`` for a reach in rows, whatever time lies between them."""
     numbered = with_earlier_sum(rows, "_row", F.lit(1), axis).drop(axis.chunk)
     reach = (before, after)
-    result = _over_tiles(numbered, axis.keys, "_row", F.col("_row"), tile_rows, reach, step)
+    result = _over_tiles(numbered, axis.keys, ["_row"], F.col("_row"), tile_rows, reach, step)
     return result.drop("_row")
 
 

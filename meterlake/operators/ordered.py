@@ -62,7 +62,7 @@ class Axis:
 # A site polls at most once a second, so neither kind of chunk reaches 100,000 polls.
 BY_TIME = Axis(("site_id",), ("time", "seq"), "_day", f"unix_seconds(time) div {DAY}")
 BY_SEQ = Axis(("site_id",), ("seq",), "_block", "seq div 65536")
-BY_DISTINCT_TIME = replace(BY_TIME, order=("time",))
+BY_TIME_ALONE = replace(BY_TIME, order=("time",))
 
 
 class _Stitch(NamedTuple):

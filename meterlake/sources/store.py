@@ -4,8 +4,7 @@ Readers see a table wholly before or wholly after a write. Inserts and upserts a
 joins and aggregates over the parts that the new rows touch.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 
 from meterlake.functions.clock import HOUR, utc_date
 from meterlake.operators.reshape import conform
+from meterlake.session import materialize
 from meterlake.sources.states import States
 
 # Rows are stored in this order, as far as a table has the columns, so that series compress
@@ -48,18 +48,6 @@ def monthly(date: Column | str) -> Column:
     return F.trunc(date, "month").cast("string")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Lineage stays, so lost blocks are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Table:
     """A table with a declared schema, divided into parts that are replaced independently.
 
@@ -184,10 +172,10 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with their keys, in the same parts."""
-        with cached(rows):
-            parts = self._stored_parts_of(rows)
-            others = self.read(parts).join(rows.select(*key), list(key), "left_anti")
-            self.write(others.unionByName(rows, allowMissingColumns=True), replacing=parts)
+        rows = materialize(rows)
+        parts = self._stored_parts_of(rows)
+        others = self.read(parts).join(rows.select(*key), list(key), "left_anti")
+        self.write(others.unionByName(rows, allowMissingColumns=True), replacing=parts)
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the parts made up of more than ``max_writes`` writes into few, large files."""

@@ -23,7 +23,7 @@ METER_POLLS = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
 def stream_readings(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append uploaded wide rows, each poll once. Copies share a time, and so a part."""
     return schedule.for_each_batch(
-        readings, lambda rows, _: table.insert_new(rows.dropDuplicates(list(POLL_KEY)), POLL_KEY)
+        readings, lambda rows, _: table.insert_new(rows.distinct(), POLL_KEY)
     )
 
 
@@ -32,16 +32,36 @@ def meter_polls_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, METER_POLLS, hourly())
 
 
+def _with_count(polls: DataFrame) -> DataFrame:
+    return polls.withColumn("channels_read", len(CHANNELS) - F.size(null_columns(CHANNELS)))
+
+
 def stream_meter_polls(
     frames: DataFrame, catalog: Catalog, table: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Fold meter responses into one row per poll and time, complete or not."""
 
     def combined(pieces: DataFrame) -> DataFrame:
-        polls = pieces.groupBy(*POLL).agg(*greatest_of(CHANNELS))
-        return polls.withColumn("channels_read", len(CHANNELS) - F.size(null_columns(CHANNELS)))
+        return _with_count(pieces.groupBy(*POLL).agg(*greatest_of(CHANNELS)))
 
     def absorb(values: DataFrame, _: Batch) -> None:
         table.merge(values.groupBy(*POLL).agg(*spread(CHANNELS)), list(POLL), combined)
 
     return schedule.for_each_batch(label_registers(frames, catalog), absorb)
+
+
+def stream_punctual_meter_polls(
+    frames: DataFrame,
+    catalog: Catalog,
+    table: Table,
+    schedule: Schedule,
+    lateness: str = "2 minutes",
+) -> StreamingQuery:
+    """``stream_meter_polls`` for a feed that is never later than ``lateness``.
+
+    Polls wait in streaming state and are appended once the watermark has passed them, so
+    nothing stored is read or rewritten. Later frames are lost, and the newest polls lag.
+    """
+    values = label_registers(frames, catalog).withWatermark("time", lateness)
+    polls = _with_count(values.groupBy(*POLL).agg(*spread(CHANNELS)))
+    return schedule.for_each_batch(polls, lambda rows, batch: table.write(rows, batch=batch))

@@ -43,11 +43,11 @@ WATCHED_TEMPERATURES = (SUPPLY, HOT_WATER)
 def _continue_from(memory: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows beyond each series' ``seen_seq``, after its remembered row as context."""
     new = (
-        salted_join(rows, memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
+        salted_join(rows.distinct(), memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
         .where(F.col("seen_seq").isNull() | (F.col("seq") > F.col("seen_seq")))
         .select(*rows.columns, F.lit(True).alias("is_new"))
     )
-    return new.unionByName(memory.select(*rows.columns, F.lit(False).alias("is_new"))).distinct()
+    return new.unionByName(memory.select(*rows.columns, F.lit(False).alias("is_new")))
 
 
 class Deltas:

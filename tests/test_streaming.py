@@ -102,6 +102,20 @@ def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_
     assert deliver(poll(2, 25)[20:]) == ({0: None, 1: 5, 2: 15, 3: 15}, [])
 
 
+def test_punctual_polls_are_appended_once_the_watermark_has_passed(spark, tmp_path, once):
+    inbox = Inbox(spark, tmp_path, "register_frames")
+    polls = ingest.meter_polls_table(spark, str(tmp_path / "out"))
+    first, second, third = (poll_frames(seq, at(START, seq * 300), 1) for seq in (1, 2, 3))
+
+    def deliver(rows):
+        ingest.stream_punctual_meter_polls(inbox.add(rows), CATALOG, polls, once).awaitTermination()
+        return tuples(polls.read(), "seq", "channels_read")
+
+    assert deliver(first[:20]) == []
+    assert deliver(first[20:29] + second) == [(1, 29)]
+    assert deliver(first[29:] + third) == [(1, 29), (2, 30)]
+
+
 def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path, uploads, once):
     deltas = sequences.Deltas(spark, str(tmp_path / "out"))
     times = (at(START, seconds) for seconds in (0, 60, 30, 60))
