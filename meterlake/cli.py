@@ -14,17 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake import plans
 from meterlake.analyses import captures
 from meterlake.functions.clock import DEFAULT_ZONE
-from meterlake.jobs import archives, collector, dashboard, repair
-from meterlake.schema import INPUTS, READINGS
+from meterlake.jobs import archives, collector, dashboard, repair, series
+from meterlake.schema import INPUTS, POLL_KEY, READINGS
 from meterlake.session import build_session
 from meterlake.sources import logs
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.database import Database
 from meterlake.sources.tables import DEFAULT_COLUMNS, load, readings_table, scan
-from meterlake.streaming import flows, ingest
+from meterlake.streaming import flows, ingest, messages, panels, sequences
 from meterlake.streaming.collector import Collector
 from meterlake.streaming.feeds import DEFAULT_PERIOD_S, Schedule, read_feed
 
+LIVE_TABLES = {
+    "readings": ingest.UploadedReadings,
+    "meter-polls": ingest.MeterPolls,
+    "deltas": sequences.Deltas,
+    "threshold-alerts": sequences.ThresholdAlerts,
+    "latest-values": panels.LatestValues,
+    "daily-extremes": panels.DailyExtremes,
+    "daily-consumption": panels.DailyConsumption,
+    "trailing-range": panels.TrailingRange,
+    "sensor-uptime": messages.SensorUptime,
+    "supply-return-spread": messages.SupplyReturnSpread,
+}
+
 OPTIONS = {
     "tables": {"help": "folder with the input tables as NAME.parquet"},
     "source": {"help": "file or folder to read"},
@@ -42,6 +55,7 @@ OPTIONS = {
     "zone": {"help": "time zone of the sites"},
     "now": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise"},
     "name": {"choices": sorted(plans.all_queries()), "metavar": "NAME", "help": "see 'list'"},
+    "kind": {"choices": list(LIVE_TABLES)},
     "quantity": {"help": "such as total_power"},
     "meter": {"type": int, "help": "1 is the heat pump, 2 the household"},
     "columns": {"nargs": "+", "help": "columns of the wide table"},
@@ -113,6 +127,41 @@ def load_exports(spark: SparkSession, *, source: str, target: str, quarantine: s
     archives.load_table_exports(lines, archives.exports_table(spark, target), invalid)
 
 
+def merge_exports(spark: SparkSession, *, tables: str, target: str, quarantine: str) -> None:
+    """Merge the readings and the samples that only exports hold into one history."""
+    archives.merge_exported_history(
+        load(spark, tables, "readings"),
+        load(spark, tables, "export_lines"),
+        archives.history_table(spark, target),
+        archives.invalid_lines_table(spark, quarantine),
+    )
+
+
+def load_readings(spark: SparkSession, *, source: str, target: str) -> None:
+    """Add the polls in plain Parquet files to the wide table, unless it has them."""
+    readings_table(spark, target).insert_new(scan(spark, source, READINGS).distinct(), POLL_KEY)
+
+
+def write_series(spark: SparkSession, *, source: str, target: str) -> None:
+    """Copy wide rows into the long store, one series per signal."""
+    series.write_measurements(scan(spark, source, READINGS), series.points_table(spark, target))
+
+
+def merge_temperatures(spark: SparkSession, *, tables: str, target: str) -> None:
+    """Merge collector and message feed into one value per thermometer and minute."""
+    inputs = (load(spark, tables, name) for name in ("readings", "sensor_messages", "sensors"))
+    series.merge_temperature_feeds(*inputs, series.minute_values_table(spark, target))
+
+
+def update_daily_stats(
+    spark: SparkSession, *, source: str, target: str, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Apply a delivery of wide rows to the table of daily figures."""
+    stats = series.DailyStats(spark, target, zone)
+    stats.apply(scan(spark, source, READINGS))
+    return stats.days.read()
+
+
 def repair_intervals(spark: SparkSession, *, target: str, backup: str) -> None:
     """Back up the wide table and blank the deltas of double polls."""
     repair.repair_short_intervals(readings_table(spark, target), repair.backup_table(spark, backup))
@@ -178,20 +227,26 @@ def stream_collect(
     )
 
 
-def stream_readings(
+def stream_table(
     spark: SparkSession,
     *,
+    kind: str,
     source: str,
     target: str,
     checkpoint: str,
     period: int = DEFAULT_PERIOD_S,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    tables: str = ".",
 ) -> StreamingQuery:
-    """Continuously load uploaded wide rows, each poll once."""
-    uploads = read_feed(spark, source, "readings", file_format, files_per_batch)
-    table = readings_table(spark, target)
-    return ingest.stream_readings(uploads, table, Schedule(checkpoint, period))
+    """Keep a table up to date from uploads: the wide table itself, or a live view."""
+    lookups = {
+        "meter-polls": lambda: [Catalog.load(spark, tables)],
+        "supply-return-spread": lambda: [load(spark, tables, "route_rules")],
+    }
+    live = LIVE_TABLES[kind](spark, target, *lookups.get(kind, list)())
+    feed = read_feed(spark, source, live.feed, file_format, files_per_batch)
+    return live.follow(feed, Schedule(checkpoint, period))
 
 
 def stream_temperatures(
@@ -206,9 +261,9 @@ def stream_temperatures(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Continuously route thermometer messages into named series."""
-    messages = read_feed(spark, source, "sensor_messages", file_format, files_per_batch)
+    feed = read_feed(spark, source, "sensor_messages", file_format, files_per_batch)
     routes = scan(spark, rules, INPUTS["route_rules"])
-    return flows.stream_temperatures(messages, routes, target, Schedule(checkpoint, period))
+    return flows.stream_temperatures(feed, routes, target, Schedule(checkpoint, period))
 
 
 def stream_electrical(
@@ -233,6 +288,11 @@ COMMANDS = (
     write_logs,
     load_logs,
     load_exports,
+    merge_exports,
+    load_readings,
+    write_series,
+    merge_temperatures,
+    update_daily_stats,
     repair_intervals,
     rebuild_deltas,
     compact,
@@ -240,7 +300,7 @@ COMMANDS = (
     database_append,
     database_scan,
     stream_collect,
-    stream_readings,
+    stream_table,
     stream_temperatures,
     stream_electrical,
 )

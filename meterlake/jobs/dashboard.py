@@ -24,7 +24,7 @@ def refresh_dashboard(readings: DataFrame, target: str, now: datetime) -> None:
         "temperature_graph": dashboard.temperature_graph(readings),
     }
     states = States(readings.sparkSession, target)
-    shown, folder = states.current(), states.new_folder()
+    shown, folder = states.current_for_writing(), states.new_folder()
     for name, rows in panels.items():
         rows.write.parquet(f"{states.path}/{folder}/{name}")
     schemas = {name: rows.schema.toDDL() for name, rows in panels.items()}

@@ -103,6 +103,13 @@ def merge_temperatures(feed: DataFrame, table: Table) -> None:
     table.merge(candidates, list(_MINUTE_KEY), _best_per_minute)
 
 
+def merge_temperature_feeds(
+    readings: DataFrame, messages: DataFrame, sensors: DataFrame, table: Table
+) -> None:
+    merge_temperatures(flow_temperatures(messages, sensors), table)
+    merge_temperatures(collector_temperatures(readings), table)
+
+
 class DailyStats:
     """A table of ``daily_stats`` that follows overlapping deliveries of readings.
 

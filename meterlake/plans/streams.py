@@ -4,22 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.analyses.dashboard import CURRENT_VALUES
 from meterlake.jobs.collector import quarantine_table
-from meterlake.schema import HOUSE_PHASE_COUNTERS, OUTDOOR, POLL, TOTAL_COUNTERS
 from meterlake.session import new_workspace
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.tables import load, readings_table
 from meterlake.streaming import flows, ingest, messages, panels, sequences
 from meterlake.streaming.collector import Collector
-from meterlake.streaming.replay import ALL_COLUMNS, replay
-
-_FRAMES = {"register_frames": ALL_COLUMNS}
-_MESSAGES = {"sensor_messages": ALL_COLUMNS}
-
-
-def _readings(*columns: str) -> dict[str, tuple[str, ...]]:
-    return {"readings": (*POLL, *columns)}
+from meterlake.streaming.replay import backfill, replay
 
 
 def stream_collector(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,94 +23,73 @@ def stream_collector(spark: SparkSession, folder: str) -> DataFrame:
         quarantine_table(spark, f"{workspace}/quarantine"),
         f"{workspace}/index",
     )
-    replay(spark, folder, _FRAMES | {"w1_dumps": ALL_COLUMNS}, collector.follow)
+    replay(spark, folder, ["register_frames", "w1_dumps"], collector.follow)
     return collector.table.read()
 
 
 def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Load uploaded wide rows into the central table, storing each poll once."""
-    table = readings_table(spark, new_workspace(spark, "readings"))
-    replay(spark, folder, {"readings": ALL_COLUMNS}, partial(ingest.stream_readings, table=table))
-    return table.read()
+    return backfill(ingest.UploadedReadings(spark, new_workspace(spark, "readings")), folder)
 
 
 def stream_assemble_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the stream of meter responses into one row per poll, incomplete ones included."""
-    table = ingest.meter_polls_table(spark, new_workspace(spark, "polls"))
-    job = partial(ingest.stream_meter_polls, catalog=Catalog.load(spark, folder), table=table)
-    replay(spark, folder, _FRAMES, job)
-    return table.read()
+    catalog = Catalog.load(spark, folder)
+    return backfill(ingest.MeterPolls(spark, new_workspace(spark, "polls"), catalog), folder)
 
 
 def stream_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Route thermometer messages by topic and store them as named series."""
     rules, target = load(spark, folder, "route_rules"), new_workspace(spark, "temperatures")
-    replay(spark, folder, _MESSAGES, partial(flows.stream_temperatures, rules=rules, target=target))
+    flow = partial(flows.stream_temperatures, rules=rules, target=target)
+    replay(spark, folder, ["sensor_messages"], flow)
     return flows.read_series(spark, target, flows.TEMPERATURE_POINTS)
 
 
 def stream_electrical(spark: SparkSession, folder: str) -> DataFrame:
     """Decode grid frequency and voltage from the stream of frames and store them as series."""
     target = new_workspace(spark, "electrical")
-    replay(spark, folder, _FRAMES, partial(flows.stream_electrical, target=target))
+    replay(spark, folder, ["register_frames"], partial(flows.stream_electrical, target=target))
     return flows.read_series(spark, target, flows.ELECTRICAL_POINTS)
 
 
 def stream_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Difference each arriving reading against the one before, flagging clocks that are behind."""
-    deltas = sequences.Deltas(spark, new_workspace(spark, "deltas"))
-    replay(spark, folder, _readings(*HOUSE_PHASE_COUNTERS), deltas.follow, arrival="seq")
-    return deltas.table.read()
+    return backfill(sequences.Deltas(spark, new_workspace(spark, "deltas")), folder, arrival="seq")
 
 
 def stream_threshold_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Raise and clear an alert whenever supply or hot water crosses 80 degrees."""
     alerts = sequences.ThresholdAlerts(spark, new_workspace(spark, "alerts"))
-    replay(spark, folder, _readings(*sequences.WATCHED_TEMPERATURES), alerts.follow, arrival="seq")
-    return alerts.table.read()
+    return backfill(alerts, folder, arrival="seq")
 
 
 def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each site's current values up to date."""
-    table = panels.latest_values_table(spark, new_workspace(spark, "latest"))
-    job = partial(panels.stream_latest_values, table=table)
-    replay(spark, folder, _readings(*CURRENT_VALUES), job)
-    return table.read()
+    return backfill(panels.LatestValues(spark, new_workspace(spark, "latest")), folder)
 
 
 def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each day's lowest and highest outdoor temperature up to date."""
-    table = panels.daily_extremes_table(spark, new_workspace(spark, "extremes"))
-    replay(spark, folder, _readings(OUTDOOR), partial(panels.stream_daily_extremes, table=table))
-    return table.read()
+    return backfill(panels.DailyExtremes(spark, new_workspace(spark, "extremes")), folder)
 
 
 def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily energy up to date, correcting the following day too after late readings."""
-    table = panels.daily_consumption_table(spark, new_workspace(spark, "consumption"))
-    job = partial(panels.stream_daily_consumption, table=table)
-    replay(spark, folder, _readings(*TOTAL_COUNTERS), job)
-    return table.read()
+    return backfill(panels.DailyConsumption(spark, new_workspace(spark, "consumption")), folder)
 
 
 def stream_trailing_range(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the last six hours of outdoor temperature as the stream moves on."""
-    trailing = panels.TrailingRange(spark, new_workspace(spark, "trailing"))
-    replay(spark, folder, _readings(OUTDOOR), trailing.follow)
-    return trailing.current()
+    return backfill(panels.TrailingRange(spark, new_workspace(spark, "trailing")), folder)
 
 
 def stream_sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """Track the unbroken spells in which each thermometer keeps sending."""
-    table = messages.spells_table(spark, new_workspace(spark, "uptime"))
-    replay(spark, folder, _MESSAGES, partial(messages.stream_sensor_uptime, table=table))
-    return table.read()
+    return backfill(messages.SensorUptime(spark, new_workspace(spark, "uptime")), folder)
 
 
 def stream_supply_return_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Pair live supply and return temperatures minute by minute."""
-    table = messages.circuit_table(spark, new_workspace(spark, "circuit"))
-    rules = load(spark, folder, "route_rules")
-    job = partial(messages.stream_circuit_minutes, rules=rules, table=table)
-    replay(spark, folder, _MESSAGES, job)
-    return messages.supply_return_spread(table.read())
+    rules, target = load(spark, folder, "route_rules"), new_workspace(spark, "spread")
+    return backfill(messages.SupplyReturnSpread(spark, target, rules), folder)

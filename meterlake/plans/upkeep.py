@@ -36,7 +36,6 @@ def write_measurement_series(spark: SparkSession, folder: str) -> DataFrame:
 def merge_temperature_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Merge collector and message feed into one value per thermometer and minute."""
     table = series.minute_values_table(spark, new_workspace(spark, "minutes"))
-    messages, sensors = load(spark, folder, "sensor_messages"), load(spark, folder, "sensors")
-    series.merge_temperatures(series.flow_temperatures(messages, sensors), table)
-    series.merge_temperatures(series.collector_temperatures(load(spark, folder, "readings")), table)
+    inputs = (load(spark, folder, name) for name in ("readings", "sensor_messages", "sensors"))
+    series.merge_temperature_feeds(*inputs, table)
     return table.read()

@@ -65,6 +65,13 @@ class States:
         number = state["number"] - 1
         return self._read(self._at(self._file(number))) if number else {}
 
+    def current_for_writing(self) -> dict:
+        """Like ``current``, but refuses to start in a folder whose files a state would hide."""
+        state = self.current()
+        if not state and (others := set(self.names_in("")) - {"data", "_states"}):
+            raise FileExistsError(f"{self.path} holds other files, such as {min(others)}")
+        return state
+
     def new_folder(self) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         self._made[folder] = None

@@ -70,8 +70,8 @@ class Table:
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._states.publish({"parts": {}}, based_on={})
+        if not self._states.current_for_writing():
+            self._states.publish({"columns": self.schema.names, "parts": {}}, based_on={})
         return self
 
     def require(self) -> "Table":
@@ -111,6 +111,19 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _write_files(self, rows: DataFrame, clustered: bool) -> str:
+        folder = self._states.new_folder()
+        labelled = conform(rows, self.schema).withColumn("part", self.part)
+        if not clustered:
+            order = (name for name in _STORED_ORDER if name in self.schema.names)
+            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", *order)
+        labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = self._states.names_in(folder)
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
     def write(
         self,
         rows: DataFrame,
@@ -125,25 +138,20 @@ class Table:
         ``clustered`` saves the shuffle for rows that already lie together by part, such as
         those just read from a table.
         """
-        state = self._states.current()
+        state = self._states.current_for_writing()
+        if lost := sorted(set(state.get("columns", [])) - set(self.schema.names)):
+            raise ValueError(f"{self.path} is a different kind of table: it has columns {lost}")
         if batch and batch.is_in(state):
             return
-        folder = self._states.new_folder()
-        labelled = conform(rows, self.schema).withColumn("part", self.part)
-        if not clustered:
-            order = (name for name in _STORED_ORDER if name in self.schema.names)
-            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", *order)
-        labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        emptied = set(replacing)
+        folder, emptied = self._write_files(rows, clustered), set(replacing)
         parts = {p: folders for p, folders in state.get("parts", {}).items() if p not in emptied}
-        for name in self._states.names_in(folder):
-            if name.startswith("part="):
-                part = name.removeprefix("part=")
-                parts[part] = [*parts.get(part, []), folder]
+        for part in self._parts_in(folder):
+            parts[part] = [*parts.get(part, []), folder]
         if check:
             check(self._scan(parts))
         batches = state.get("batches", {}) | ({batch.query_id: batch.number} if batch else {})
-        self._states.publish({"parts": parts, "batches": batches}, based_on=state)
+        successor = {"columns": self.schema.names, "parts": parts, "batches": batches}
+        self._states.publish(successor, based_on=state)
         self._states.expire_own({folder for folders in parts.values() for folder in folders})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -189,13 +197,9 @@ class Table:
         Nothing is deleted here, since a reader or a writer may still be at work in them.
         """
         live = self._states.current().get("parts", {})
-        in_use = {(folder, f"part={part}") for part in live for folder in live[part]}
-        live_folders = {folder for folder, _ in in_use}
         unused = []
         for folder in (f"data/{name}" for name in self._states.names_in("data")):
-            if folder not in live_folders:
-                unused.append(folder)
-                continue
-            parts = (name for name in self._states.names_in(folder) if name.startswith("part="))
-            unused += [f"{folder}/{part}" for part in parts if (folder, part) not in in_use]
+            parts = self._parts_in(folder)
+            dead = [part for part in parts if folder not in live.get(part, [])]
+            unused += [folder] if dead == parts else [f"{folder}/part={part}" for part in dead]
         return [f"{self.path}/{folder}" for folder in unused]

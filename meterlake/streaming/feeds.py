@@ -29,7 +29,7 @@ class Schedule:
         return writer.trigger(processingTime=f"{self.period_s} seconds").start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None]
     ) -> StreamingQuery:
         """Start a query that hands on each batch. After a failure the last one comes again."""
 
@@ -38,7 +38,7 @@ class Schedule:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, Batch(query_id or self.checkpoint, number))
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(identified))
+        return self.start(stream.writeStream.foreachBatch(identified))
 
 
 def read_feed(

@@ -1,9 +1,4 @@
-"""Continuous ingest of uploaded wide rows and of meter responses.
-
-A repeat or a poll's last frame can come days late. Streaming state for that would grow as
-large as the table, so the stored table serves as the state, and each batch opens only the
-parts that it touches.
-"""
+"""Continuous ingest of uploaded wide rows and of meter responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,53 +10,53 @@ from meterlake.operators.reshape import greatest_of, spread
 from meterlake.schema import CHANNELS, INT, POLL, POLL_KEY, doubles, record
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.store import Batch, Table, hourly
+from meterlake.sources.tables import readings_table
 from meterlake.streaming.feeds import Schedule
-
-METER_POLLS = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
+from meterlake.streaming.live import LiveTable
 
 
-def stream_readings(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Append uploaded wide rows, each poll once. Copies share a time, and so a part."""
-    return schedule.for_each_batch(
-        readings, lambda rows, _: table.insert_new(rows.distinct(), POLL_KEY)
-    )
+class UploadedReadings(LiveTable):
+    """The wide table, with each uploaded poll once. Copies share a time, and so a part."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = readings_table(spark, path)
 
-def meter_polls_table(spark: SparkSession, path: str) -> Table:
-    """Nearly every batch completes polls of the one before, so parts are kept short."""
-    return Table(spark, path, METER_POLLS, hourly())
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.insert_new(rows.distinct(), POLL_KEY)
 
 
 def _with_count(polls: DataFrame) -> DataFrame:
     return polls.withColumn("channels_read", len(CHANNELS) - F.size(null_columns(CHANNELS)))
 
 
-def stream_meter_polls(
-    frames: DataFrame, catalog: Catalog, table: Table, schedule: Schedule
-) -> StreamingQuery:
-    """Fold meter responses into one row per poll and time, complete or not."""
+def _combined(pieces: DataFrame) -> DataFrame:
+    return _with_count(pieces.groupBy(*POLL).agg(*greatest_of(CHANNELS)))
+
+
+class MeterPolls(LiveTable):
+    """Meter responses folded into one row per poll and time, complete or not."""
 
-    def combined(pieces: DataFrame) -> DataFrame:
-        return _with_count(pieces.groupBy(*POLL).agg(*greatest_of(CHANNELS)))
+    feed = "register_frames"
 
-    def absorb(values: DataFrame, _: Batch) -> None:
-        table.merge(values.groupBy(*POLL).agg(*spread(CHANNELS)), list(POLL), combined)
+    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+        self._catalog = catalog
+        # Nearly every batch completes polls of the one before, so parts are kept short.
+        schema = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
+        self.table = Table(spark, path, schema, hourly())
 
-    return schedule.for_each_batch(label_registers(frames, catalog), absorb)
+    def _folded(self, frames: DataFrame) -> DataFrame:
+        return label_registers(frames, self._catalog).groupBy(*POLL).agg(*spread(CHANNELS))
 
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.merge(self._folded(rows), list(POLL), _combined)
 
-def stream_punctual_meter_polls(
-    frames: DataFrame,
-    catalog: Catalog,
-    table: Table,
-    schedule: Schedule,
-    lateness: str = "2 minutes",
-) -> StreamingQuery:
-    """``stream_meter_polls`` for a feed that is never later than ``lateness``.
+    def follow_punctual(
+        self, stream: DataFrame, schedule: Schedule, lateness: str = "2 minutes"
+    ) -> StreamingQuery:
+        """A cheaper ``follow`` for a feed that is never later than ``lateness``.
 
-    Polls wait in streaming state and are appended once the watermark has passed them, so
-    nothing stored is read or rewritten. Later frames are lost, and the newest polls lag.
-    """
-    values = label_registers(frames, catalog).withWatermark("time", lateness)
-    polls = _with_count(values.groupBy(*POLL).agg(*spread(CHANNELS)))
-    return schedule.for_each_batch(polls, lambda rows, batch: table.write(rows, batch=batch))
+        Polls wait in streaming state and are appended once the watermark has passed them, so
+        nothing stored is read or rewritten. Later frames are lost, and the newest polls lag.
+        """
+        polls = _with_count(self._folded(stream.withWatermark("time", lateness)))
+        return schedule.for_each_batch(polls, lambda rows, batch: self.table.write(rows, (), batch))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.analyses.routing import TOPIC_KEY, route_by_sensor
 from meterlake.functions.clock import MINUTE, floor_time, utc_date
@@ -10,90 +9,80 @@ from meterlake.operators.reshape import greatest_of
 from meterlake.operators.runs import merge_intervals
 from meterlake.schema import DOUBLE, LONG, RETURN_SERIES, STRING, SUPPLY_SERIES, TIMESTAMP, record
 from meterlake.sources.store import Batch, Table, daily, hourly
-from meterlake.streaming.feeds import Schedule
+from meterlake.streaming.live import LiveTable
 
 # One lost message of a minutely feed does not end a spell; two do.
 MAX_SILENCE_S = 150
 
-SPELLS = record(
-    {"site_id": LONG, "topic": STRING}
-    | {"first_time": TIMESTAMP, "last_time": TIMESTAMP, "messages": LONG}
-)
 
-_MINUTE_KEY = {"site_id": LONG, "minute_start": TIMESTAMP}
-_SIDES = {"last_supply": SUPPLY_SERIES, "last_return": RETURN_SERIES}
-CIRCUIT_MINUTES = record(
-    _MINUTE_KEY, **dict.fromkeys(_SIDES, record({}, time=TIMESTAMP, value=DOUBLE))
-)
+class SensorUptime(LiveTable):
+    """The unbroken spells in which each topic sends values. A late message can join two."""
 
+    feed = "sensor_messages"
 
-def spells_table(spark: SparkSession, path: str) -> Table:
-    """Spells by the day they end on, so that those a batch can extend are in the last parts."""
-    return Table(spark, path, SPELLS, daily("last_time"))
+    def __init__(self, spark: SparkSession, path: str, max_silence_s: int = MAX_SILENCE_S):
+        self._silence_s = max_silence_s
+        spell = {"first_time": TIMESTAMP, "last_time": TIMESTAMP, "messages": LONG}
+        schema = record({"site_id": LONG, "topic": STRING} | spell)
+        # Filed by their end, the spells that a batch can extend are in the last parts.
+        self.table = Table(spark, path, schema, daily("last_time"))
 
+    def _spells_per_day(self, messages: DataFrame) -> DataFrame:
+        # Messages in one slot of that length always share a spell, so they combine map-side.
+        slots = messages.groupBy(*TOPIC_KEY, floor_time("time", self._silence_s).alias("slot")).agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.count("*").alias("messages"),
+        )
+        by_day = slots.withColumn("day", utc_date("slot"))
+        return merge_intervals(by_day, [*TOPIC_KEY, "day"], self._silence_s, "messages").drop("day")
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        messages = rows.dropna(subset=["topic", "payload"])
+        reach = F.timestamp_seconds(F.unix_seconds("time") - self._silence_s)
+        if not (reached := self.table.parts_of(messages.select(reach.alias("last_time")))):
+            return
+        days = [day for day in self.table.parts() if day >= reached[0]]
+        pieces = self.table.read(days).unionByName(self._spells_per_day(messages))
+        spells = merge_intervals(pieces, TOPIC_KEY, self._silence_s, "messages")
+        self.table.write(spells, days, batch)
 
-def _spells_per_day(messages: DataFrame, max_silence_s: int) -> DataFrame:
-    # Messages in one slot of that length always share a spell, so they combine map-side.
-    slots = messages.groupBy(*TOPIC_KEY, floor_time("time", max_silence_s).alias("slot")).agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.count("*").alias("messages"),
-    )
-    by_day = slots.withColumn("day", utc_date("slot"))
-    return merge_intervals(by_day, [*TOPIC_KEY, "day"], max_silence_s, "messages").drop("day")
 
+class SupplyReturnSpread(LiveTable):
+    """Each minute's last supply and return temperature, and the difference between them.
 
-def stream_sensor_uptime(
-    messages: DataFrame, table: Table, schedule: Schedule, max_silence_s: int = MAX_SILENCE_S
-) -> StreamingQuery:
-    """Keep the unbroken spells in which each topic sends values. A late one can join two."""
+    Pairing is an aggregate, not a join, so a lone value can wait for its partner for ever.
+    """
 
-    def absorb(rows: DataFrame, batch: Batch) -> None:
-        reach = F.timestamp_seconds(F.unix_seconds(F.min("time")) - max_silence_s)
-        (first_day,) = table.parts_of(rows.agg(reach.alias("last_time")))
-        if first_day is None:
-            return
-        days = [day for day in table.parts() if day >= first_day]
-        spells = table.read(days).unionByName(_spells_per_day(rows, max_silence_s))
-        table.write(merge_intervals(spells, TOPIC_KEY, max_silence_s, "messages"), days, batch)
-
-    with_values = messages.dropna(subset=["topic", "payload"]).select(*TOPIC_KEY, "time")
-    return schedule.for_each_batch(with_values, absorb)
-
-
-def circuit_table(spark: SparkSession, path: str) -> Table:
-    """Each minute's last supply and return message. A lone one waits here for its partner."""
-    return Table(spark, path, CIRCUIT_MINUTES, hourly("minute_start"))
-
-
-def stream_circuit_minutes(
-    messages: DataFrame, rules: DataFrame, table: Table, schedule: Schedule
-) -> StreamingQuery:
-    """Keep the ``circuit_table``. Pairing by aggregate needs no join and no waiting time."""
-
-    def newest(minutes: DataFrame) -> DataFrame:
-        return minutes.groupBy(*_MINUTE_KEY).agg(*greatest_of(list(_SIDES)))
-
-    circuit_rules = rules.where(F.col("measurement").isin(*_SIDES.values())).distinct()
-    sides = (
-        F.when(F.col("measurement") == series, F.struct("time", "value")).alias(side)
-        for side, series in _SIDES.items()
-    )
-    minute_start = floor_time("time", MINUTE).alias("minute_start")
-    candidates = route_by_sensor(messages, circuit_rules).select("site_id", minute_start, *sides)
-    return schedule.for_each_batch(
-        candidates, lambda rows, _: table.merge(rows, list(_MINUTE_KEY), newest)
-    )
-
-
-def supply_return_spread(circuit_minutes: DataFrame) -> DataFrame:
-    """The minutes that have both temperatures, and the difference between them."""
-    return (
-        circuit_minutes.select(
-            *_MINUTE_KEY,
-            F.col("last_supply.value").alias("supply_celsius"),
-            F.col("last_return.value").alias("return_celsius"),
+    feed = "sensor_messages"
+    _KEY = {"site_id": LONG, "minute_start": TIMESTAMP}
+    _SIDES = {"last_supply": SUPPLY_SERIES, "last_return": RETURN_SERIES}
+
+    def __init__(self, spark: SparkSession, path: str, rules: DataFrame):
+        self._rules = rules.where(F.col("measurement").isin(*self._SIDES.values())).distinct()
+        sides = dict.fromkeys(self._SIDES, record({}, time=TIMESTAMP, value=DOUBLE))
+        self.table = Table(spark, path, record(self._KEY, **sides), hourly("minute_start"))
+
+    def _newest(self, minutes: DataFrame) -> DataFrame:
+        return minutes.groupBy(*self._KEY).agg(*greatest_of(list(self._SIDES)))
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        sides = (
+            F.when(F.col("measurement") == series, F.struct("time", "value")).alias(side)
+            for side, series in self._SIDES.items()
+        )
+        minute_start = floor_time("time", MINUTE).alias("minute_start")
+        candidates = route_by_sensor(rows, self._rules).select("site_id", minute_start, *sides)
+        self.table.merge(candidates, list(self._KEY), self._newest)
+
+    def current(self) -> DataFrame:
+        return (
+            self.table.read()
+            .select(
+                *self._KEY,
+                F.col("last_supply.value").alias("supply_celsius"),
+                F.col("last_return.value").alias("return_celsius"),
+            )
+            .dropna()
+            .withColumn("spread", F.col("supply_celsius") - F.col("return_celsius"))
         )
-        .dropna()
-        .withColumn("spread", F.col("supply_celsius") - F.col("return_celsius"))
-    )

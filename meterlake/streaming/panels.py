@@ -1,14 +1,9 @@
-"""Keeping the dashboard's tables current as readings arrive.
-
-Sites upload days late, and a watermark would drop those rows. Tables keyed by day therefore
-hold no streaming state: each batch is reduced and merged into the parts that it touches.
-"""
+"""The dashboard's tables, kept current as readings arrive."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.analyses.consumption import HEAT_PUMP_LABEL, HOUSE_LABEL
 from meterlake.analyses.dashboard import CURRENT_VALUES, DEFAULT_SPAN, outdoor_extremes
@@ -16,7 +11,7 @@ from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE
 from meterlake.operators.counters import bucket_counter_max, bucket_deltas_backward
 from meterlake.operators.ordered import latest
-from meterlake.operators.reshape import select_series, stack_labelled
+from meterlake.operators.reshape import stack_labelled
 from meterlake.schema import (
     DATE,
     DOUBLE,
@@ -32,89 +27,90 @@ from meterlake.schema import (
     record,
 )
 from meterlake.sources.store import Batch, Table, hourly, monthly
-from meterlake.streaming.feeds import Schedule
+from meterlake.streaming.live import LiveTable
+
 
+class LatestValues(LiveTable):
+    """Each site's newest row. Nearly every site is in every batch, so the table is one part."""
 
-def latest_values_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, record(POLL, **doubles(CURRENT_VALUES)))
+    columns = (*POLL, *CURRENT_VALUES)
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, record(POLL, **doubles(CURRENT_VALUES)))
 
-def stream_latest_values(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep each site's newest row. Its streaming state is bounded: one row per site."""
-    newest = latest(select_series(readings, *CURRENT_VALUES))
-    return schedule.for_each_batch(
-        newest, lambda rows, _: table.overwrite(latest(table.read().unionByName(rows))), "update"
-    )
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.overwrite(latest(self.table.read().unionByName(rows)))
 
 
-def daily_extremes_table(spark: SparkSession, path: str) -> Table:
-    key = {"site_id": LONG, "day_start": TIMESTAMP}
-    schema = record(key, outdoor_min=DOUBLE, outdoor_max=DOUBLE)
-    return Table(spark, path, schema, monthly(clock.utc_date("day_start")))
+class DailyExtremes(LiveTable):
+    """Each UTC day's lowest and highest outdoor temperature."""
 
+    columns = ("site_id", "time", OUTDOOR)
+    _KEY = {"site_id": LONG, "day_start": TIMESTAMP}
 
-def stream_daily_extremes(readings: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep each UTC day's outdoor extremes. Merging a batch twice changes nothing."""
-    key = ["site_id", "day_start"]
+    def __init__(self, spark: SparkSession, path: str):
+        schema = record(self._KEY, outdoor_min=DOUBLE, outdoor_max=DOUBLE)
+        self.table = Table(spark, path, schema, monthly(clock.utc_date("day_start")))
 
-    def widest(days: DataFrame) -> DataFrame:
-        return days.groupBy(key).agg(
+    def _widest(self, days: DataFrame) -> DataFrame:
+        return days.groupBy(*self._KEY).agg(
             F.min("outdoor_min").alias("outdoor_min"), F.max("outdoor_max").alias("outdoor_max")
         )
 
-    def absorb(rows: DataFrame, _: Batch) -> None:
-        table.merge(outdoor_extremes(rows), key, widest)
-
-    return schedule.for_each_batch(select_series(readings, OUTDOOR), absorb)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.merge(outdoor_extremes(rows), list(self._KEY), self._widest)
 
 
-def daily_consumption_table(spark: SparkSession, path: str) -> Table:
-    key = {"site_id": LONG, "local_date": DATE, "loc": STRING}
-    return Table(spark, path, record(key, counter_max=DOUBLE, kwh=DOUBLE), monthly("local_date"))
+class DailyConsumption(LiveTable):
+    """Both meters' energy per local day. A late reading also corrects the day after it."""
 
-
-def stream_daily_consumption(
-    readings: DataFrame, table: Table, schedule: Schedule, zone: str = DEFAULT_ZONE
-) -> StreamingQuery:
-    """Keep both meters' energy per local day. A late reading also corrects the day after."""
-    series, key = ["site_id", "loc"], ["site_id", "loc", "local_date"]
-    figures = F.struct("counter_max", "kwh")
-    meters = {
+    columns = ("site_id", "time", *TOTAL_COUNTERS)
+    _KEY = {"site_id": LONG, "local_date": DATE, "loc": STRING}
+    _SERIES = ("site_id", "loc")
+    _METERS = {
         HEAT_PUMP_LABEL: {"counter_max": HEAT_PUMP_ENERGY},
         HOUSE_LABEL: {"counter_max": HOUSE_ENERGY},
     }
 
-    def absorb(rows: DataFrame, _: Batch) -> None:
-        date = clock.local_date("time", zone).alias("local_date")
-        maxima = bucket_counter_max(rows, TOTAL_COUNTERS, date)
-        arrived = stack_labelled(maxima, ["site_id", "local_date"], "loc", meters)
-        if not (touched := table.parts_of(arrived)):
+    def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
+        self._date = clock.local_date("time", zone).alias("local_date")
+        schema = record(self._KEY, counter_max=DOUBLE, kwh=DOUBLE)
+        self.table = Table(spark, path, schema, monthly("local_date"))
+
+    def _stored_from(self, first_month: str) -> DataFrame:
+        """The days from that month on, and each series' last day before it."""
+        months = self.table.parts()
+        recent = self.table.read(month for month in months if month >= first_month)
+        earlier = self.table.read(month for month in months if month < first_month)
+        return recent.unionByName(latest(earlier, self._SERIES, ["local_date"]))
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        if not (months := self.table.parts_of(rows.select(self._date))):
             return
-        months = table.parts()
-        recent = table.read(month for month in months if month >= touched[0])
-        # Of the months before, only a series' last day can be another day's predecessor.
-        earlier = table.read(month for month in months if month < touched[0])
-        stored = recent.unionByName(latest(earlier, series, ["local_date"]))
+        maxima = bucket_counter_max(rows, TOTAL_COUNTERS, self._date)
+        arrived = stack_labelled(maxima, ["site_id", "local_date"], "loc", self._METERS)
+        figures = F.struct("counter_max", "kwh")
+        stored = self._stored_from(months[0]).withColumn("was", figures)
         days = (
-            arrived.unionByName(stored.withColumn("was", figures), allowMissingColumns=True)
-            .repartition(*series)
-            .groupBy(key)
+            arrived.unionByName(stored, allowMissingColumns=True)
+            .repartition(*self._SERIES)
+            .groupBy(*self._KEY)
             .agg(F.max("counter_max").alias("counter_max"), F.max("was").alias("was"))
         )
-        days = bucket_deltas_backward(days, "local_date", {"kwh": "counter_max"}, series)
-        changed = days.where((table.part >= touched[0]) & ~F.col("was").eqNullSafe(figures))
-        table.upsert(changed.drop("was"), key)
-
-    return schedule.for_each_batch(select_series(readings, *TOTAL_COUNTERS), absorb)
+        days = bucket_deltas_backward(days, "local_date", {"kwh": "counter_max"}, self._SERIES)
+        changed = days.where((self.table.part >= months[0]) & ~F.col("was").eqNullSafe(figures))
+        self.table.upsert(changed.drop("was"), list(self._KEY))
 
 
-class TrailingRange:
+class TrailingRange(LiveTable):
     """The outdoor temperature over the span up to the newest reading of any site.
 
     Rows are appended to hourly parts, and parts that the span has left are dropped whole, so
     a batch never rewrites the rows before it.
     """
 
+    columns = (*POLL, OUTDOOR)
+
     def __init__(self, spark: SparkSession, path: str, span: timedelta = DEFAULT_SPAN):
         self._span = span
         self.table = Table(spark, path, record(POLL, **doubles([OUTDOOR])), hourly())
@@ -123,17 +119,13 @@ class TrailingRange:
         newest = rows.agg(F.unix_micros(F.max("time"))).first()[0]
         return None if newest is None else clock.EPOCH + timedelta(microseconds=newest) - self._span
 
-    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
         hours = sorted(self.table.parts(), key=int)
         if start := self._start(rows.unionByName(self.table.read(hours[-1:]))):
             passed = [hour for hour in hours if int(hour) < start.timestamp() // clock.HOUR]
             self.table.write(rows.where(F.col("time") >= clock.instant(start)), passed, batch)
 
-    def follow(self, readings: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(select_series(readings, OUTDOOR), self._absorb)
-
     def current(self) -> DataFrame:
-        """The range as of the last finished batch, both ends included."""
         rows = self.table.read()
         start = self._start(rows)
         return rows.where(F.col("time") >= clock.instant(start)) if start else rows

@@ -1,6 +1,6 @@
 """Running a streaming job over stored tables, to backfill its output or to rehearse it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.session import new_workspace
 from meterlake.sources.tables import load
 from meterlake.streaming.feeds import Schedule, read_feed
+from meterlake.streaming.live import LiveTable
 
 # Rows lie in their files as they arrived, so replaying by position keeps late rows late.
 STORED_ORDER = "_metadata.row_index"
-ALL_COLUMNS = ("*",)
 
 
 def _deliveries(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:
@@ -26,22 +26,29 @@ def _deliveries(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:
 def replay(
     spark: SparkSession,
     folder: str,
-    feeds: Mapping[str, Sequence[str]],
+    feeds: Sequence[str],
     job: Callable[..., StreamingQuery],
+    columns: Sequence[str] = ("*",),
     arrival: str = STORED_ORDER,
     batches: int = 3,
 ) -> None:
     """Feed whole tables of ``folder`` to ``job(*streams, schedule=...)`` in several batches.
 
-    ``feeds`` maps each table to the columns that the job needs. The job stops after every
+    Only the ``columns`` that the job needs are copied to its inbox. It stops after every
     batch and resumes from its checkpoint, so it never sees half a delivery.
     """
     workspace = new_workspace(spark, "replay")
     schedule = Schedule(f"{workspace}/checkpoint", period_s=0)
     deliveries = {name: _deliveries(load(spark, folder, name), arrival, batches) for name in feeds}
     for step in range(batches):
-        for name, columns in feeds.items():
+        for name in feeds:
             delivery = deliveries[name][step].select(*columns)
             delivery.write.mode("append").parquet(f"{workspace}/{name}")
         streams = [read_feed(spark, f"{workspace}/{name}", name) for name in feeds]
         job(*streams, schedule=schedule).awaitTermination()
+
+
+def backfill(live: LiveTable, folder: str, arrival: str = STORED_ORDER) -> DataFrame:
+    """Replay a live table's feed from ``folder`` and return the result."""
+    replay(live.table.spark, folder, [live.feed], live.follow, live.columns, arrival)
+    return live.current()

@@ -13,14 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.clock import utc_date
 from meterlake.functions.values import level
 from meterlake.operators.counters import changes_since
 from meterlake.operators.joins import salted_join
 from meterlake.operators.ordered import BY_SEQ, latest, with_earlier_max, with_previous
-from meterlake.operators.reshape import melt, select_series
+from meterlake.operators.reshape import melt
 from meterlake.schema import (
     BOOLEAN,
     DOUBLE,
@@ -35,7 +34,7 @@ from meterlake.schema import (
     record,
 )
 from meterlake.sources.store import Batch, Table, monthly
-from meterlake.streaming.feeds import Schedule
+from meterlake.streaming.live import LiveTable
 
 WATCHED_TEMPERATURES = (SUPPLY, HOT_WATER)
 
@@ -50,7 +49,7 @@ def _continue_from(memory: DataFrame, rows: DataFrame, keys: Sequence[str]) -> D
     return new.unionByName(memory.select(*rows.columns, F.lit(False).alias("is_new")))
 
 
-class Deltas:
+class Deltas(LiveTable):
     """Counter growth against the site's newest earlier arrival.
 
     A row whose clock is behind that one is ``late``: it gets no deltas and is skipped as a
@@ -60,14 +59,14 @@ class Deltas:
     def __init__(
         self, spark: SparkSession, path: str, counters: Sequence[str] = HOUSE_PHASE_COUNTERS
     ):
-        self._counters = counters
+        self._counters, self.columns = counters, (*POLL, *counters)
         deltas = doubles(f"delta_{name}" for name in counters)
         result = record(POLL | {"late": BOOLEAN}, gap_s=LONG, **deltas)
         self.table = Table(spark, f"{path}/deltas", result, monthly(utc_date("time")))
         remembered = record(POLL | {"seen_seq": LONG}, **doubles(counters))
         self._memory = Table(spark, f"{path}/memory", remembered)
 
-    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
         memory = self._memory.read(before=batch)
         row = F.struct("time", "seq", *self._counters)
         late = F.coalesce(F.col("time") < F.col("newest.time"), F.lit(False))
@@ -86,23 +85,20 @@ class Deltas:
         )
         self._memory.overwrite(sites.select("site_id", "seen_seq", "newest.*"), batch)
 
-    def follow(self, readings: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(select_series(readings, *self._counters), self._absorb)
 
-
-class ThresholdAlerts:
+class ThresholdAlerts(LiveTable):
     """A row whenever a temperature turns red or green again. Every series starts green."""
 
     def __init__(
         self, spark: SparkSession, path: str, watched: Sequence[str] = WATCHED_TEMPERATURES
     ):
-        self._watched = watched
+        self._watched, self.columns = watched, (*POLL, *watched)
         point = {"site_id": LONG, "measurement": STRING, "seq": LONG, "time": TIMESTAMP}
         alert = record(point | {"level": STRING, "value": DOUBLE})
         self.table = Table(spark, f"{path}/alerts", alert, monthly(utc_date("time")))
         self._memory = Table(spark, f"{path}/memory", record(point | {"value": DOUBLE}))
 
-    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
         axis = BY_SEQ.per("measurement")
         values = melt(rows, list(POLL), self._watched)
         memory = self._memory.read(before=batch)
@@ -115,6 +111,3 @@ class ThresholdAlerts:
         )
         self.table.write(alerts.select(self.table.schema.names), batch=batch)
         self._memory.overwrite(latest(memory.unionByName(values), axis.keys, axis.order), batch)
-
-    def follow(self, readings: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(select_series(readings, *self._watched), self._absorb)

@@ -74,10 +74,32 @@ def test_text_commands(spark, run, rough, tmp_path):
     assert all(any((tmp_path / name).rglob("*.parquet")) for name in "abcd")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "merge-exports --tables {in} --quarantine {out}/invalid",
+        "load-readings --source {out}/readings",
+        "write-series --source {out}/readings",
+        "merge-temperatures --tables {in}",
+        "update-daily-stats --source {out}/readings",
+        "stream-table --kind supply-return-spread --source {out}/sensor_messages --tables {in}"
+        " --checkpoint {out}/checkpoint --period 0",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_commands_fill_their_target(run, tmp_path, line):
+    run(line + " --target {out}/target")
+    assert any((tmp_path / "target").rglob("*.parquet"))
+
+
 @pytest.mark.parametrize(
     "line, query, schema",
     [
-        ("stream-readings --source {out}/readings", "stream_ingest_readings", READINGS),
+        (
+            "stream-table --kind readings --source {out}/readings",
+            "stream_ingest_readings",
+            READINGS,
+        ),
         (
             "stream-collect --frames {out}/register_frames --dumps {out}/w1_dumps --tables {in}"
             " --quarantine {out}/rejected",

@@ -6,10 +6,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterlake.operators.ordered import latest
-from meterlake.schema import OUTDOOR, POLL_KEY, READINGS
+from meterlake.schema import OUTDOOR, POLL, POLL_KEY, READINGS, record
 from meterlake.session import materialize, new_workspace
 from meterlake.sources import states
-from meterlake.sources.store import Batch
+from meterlake.sources.store import Batch, Table
 from meterlake.sources.tables import append_readings, readings_around, readings_table, scan
 from tests.building import at, readings, tuples
 from tests.failing import stopped_at_commit
@@ -92,6 +92,23 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert content(table) == [(1, 0)] and len(table.unused_folders()) == 1
 
 
+def test_a_folder_of_plain_files_is_not_taken_over(spark, table):
+    days(spark, 1).write.parquet(table.path)
+    for attempt in (table.create, lambda: table.write(days(spark, 2))):
+        with pytest.raises(FileExistsError):
+            attempt()
+    assert tuples(scan(spark, table.path, READINGS), "seq") == [(1,)]
+
+
+def test_a_table_may_gain_columns_but_not_lose_them(spark, table):
+    narrow = Table(spark, table.path, record(POLL), table.part)
+    narrow.write(days(spark, 1).select(*POLL))
+    table.write(days(spark, 2))
+    assert content(table) == [(1, None), (2, 0)]
+    with pytest.raises(ValueError, match="different kind"):
+        narrow.overwrite(narrow.read())
+
+
 def test_a_second_writer_is_refused(spark, table):
     with pytest.raises(RuntimeError, match="another writer"):
         table.write(days(spark, 1), check=lambda _: table.write(days(spark, 2)))

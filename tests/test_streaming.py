@@ -1,13 +1,15 @@
 """Streams that are stopped at a commit and resumed, and what they show between batches."""
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from meterlake.jobs.collector import quarantine_table
-from meterlake.plans import all_queries, plain_sql, streams
+from meterlake.plans import all_queries, plain_sql
 from meterlake.schema import HEAT_PUMP_ENERGY, OUTDOOR, SUPPLY
+from meterlake.sources.store import Batch
 from meterlake.sources.tables import readings_table
 from meterlake.streaming import flows, ingest, messages, panels, sequences
 from meterlake.streaming.collector import Collector
@@ -19,42 +21,87 @@ from tests.failing import stopped_at_commit
 
 START = "2025-01-31 12:00"
 
+# The two flows write through Spark's own sink; all other streams handle batches themselves.
+BATCH_HANDLERS = sorted(
+    {name for name in all_queries() if name.startswith("stream_")}
+    - {"stream_electrical", "stream_temperatures"}
+)
+
+
+class DyingSchedule(Schedule):
+    """Fails once a batch is stored, before Spark has recorded it as done."""
+
+    def for_each_batch(self, stream, handle):
+        def handle_and_die(rows, batch):
+            handle(rows, batch)
+            raise RuntimeError("stopped by the test")
+
+        return super().for_each_batch(stream, handle_and_die)
+
+
+def interrupt_replays(patch, failed_attempt):
+    """Make every replay call ``failed_attempt(run, schedule)`` before its second batch."""
+
+    def interrupted(spark, folder, feeds, job, *options):
+        starts = itertools.count()
+
+        def unlucky(*streams, schedule):
+            if next(starts) == 1:
+                failed_attempt(lambda s: job(*streams, schedule=s).awaitTermination(), schedule)
+            return job(*streams, schedule=schedule)
+
+        replay(spark, folder, feeds, unlucky, *options)
+
+    patch.setattr("meterlake.plans.streams.replay", interrupted)
+    patch.setattr("meterlake.streaming.replay.replay", interrupted)
+
+
+@pytest.fixture(scope="module")
+def resumed_results(spark, folders):
+    def die_after_storing(run, schedule):
+        with pytest.raises(Exception, match="stopped by the test"):
+            run(DyingSchedule(schedule.checkpoint, schedule.period_s))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        interrupt_replays(patch, die_after_storing)
+        return {n: pool.submit(all_queries()[n], spark, folders["rough"]) for n in BATCH_HANDLERS}
+
+
+@pytest.mark.parametrize("name", BATCH_HANDLERS)
+def test_a_batch_that_is_run_again_counts_once(resumed_results, folders, name):
+    assert_matches_sql(resumed_results[name].result(), folders["rough"], plain_sql(name))
+
 
 @pytest.mark.parametrize(
     "name, commit",
     [
-        ("stream_assemble_polls", 1),
         ("stream_collector", 1),
         ("stream_collector", 2),
-        ("stream_daily_consumption", 1),
-        ("stream_daily_extremes", 1),
         ("stream_deltas", 1),
-        ("stream_deltas", 2),
-        ("stream_ingest_readings", 1),
-        ("stream_latest_values", 1),
-        ("stream_sensor_uptime", 1),
-        ("stream_supply_return_spread", 1),
         ("stream_threshold_changes", 1),
-        ("stream_trailing_range", 1),
     ],
 )
-def test_a_batch_that_is_run_again_counts_once(spark, folders, monkeypatch, name, commit):
-    def replay_with_a_stop(spark, folder, feeds, job, **options):
-        starts = itertools.count()
-
-        def unlucky(*streams, schedule):
-            if next(starts) == 1:
-                with stopped_at_commit(commit, after=True):
-                    job(*streams, schedule=schedule).awaitTermination()
-            return job(*streams, schedule=schedule)
-
-        replay(spark, folder, feeds, unlucky, **options)
+def test_a_stop_between_two_tables_is_made_good(spark, folders, monkeypatch, name, commit):
+    def die_after_commit(run, schedule):
+        with stopped_at_commit(commit, after=True):
+            run(schedule)
 
-    monkeypatch.setattr(streams, "replay", replay_with_a_stop)
+    interrupt_replays(monkeypatch, die_after_commit)
     folder = folders["rough"]
     assert_matches_sql(all_queries()[name](spark, folder), folder, plain_sql(name))
 
 
+def feeder(spark, live):
+    """A function that hands rows to a live table as its next batch and returns the result."""
+    numbers = itertools.count()
+
+    def feed(rows):
+        live.absorb(table(spark, live.feed, rows).select(*live.columns), Batch("a", next(numbers)))
+        return live.current()
+
+    return feed
+
+
 class Inbox:
     """A folder of uploads for one input table."""
 
@@ -75,11 +122,6 @@ def once(tmp_path):
     return Schedule(str(tmp_path / "checkpoint"), period_s=0)
 
 
-@pytest.fixture
-def uploads(spark, tmp_path):
-    return Inbox(spark, tmp_path, "readings")
-
-
 def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_path, once):
     frames, dumps = Inbox(spark, tmp_path, "register_frames"), Inbox(spark, tmp_path, "w1_dumps")
     wide = readings_table(spark, str(tmp_path / "wide"))
@@ -104,25 +146,24 @@ def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_
 
 def test_punctual_polls_are_appended_once_the_watermark_has_passed(spark, tmp_path, once):
     inbox = Inbox(spark, tmp_path, "register_frames")
-    polls = ingest.meter_polls_table(spark, str(tmp_path / "out"))
+    polls = ingest.MeterPolls(spark, str(tmp_path / "out"), CATALOG)
     first, second, third = (poll_frames(seq, at(START, seq * 300), 1) for seq in (1, 2, 3))
 
     def deliver(rows):
-        ingest.stream_punctual_meter_polls(inbox.add(rows), CATALOG, polls, once).awaitTermination()
-        return tuples(polls.read(), "seq", "channels_read")
+        polls.follow_punctual(inbox.add(rows), once).awaitTermination()
+        return tuples(polls.current(), "seq", "channels_read")
 
     assert deliver(first[:20]) == []
     assert deliver(first[20:29] + second) == [(1, 29)]
     assert deliver(first[29:] + third) == [(1, 29), (2, 30)]
 
 
-def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path, uploads, once):
-    deltas = sequences.Deltas(spark, str(tmp_path / "out"))
+def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path):
+    feed = feeder(spark, sequences.Deltas(spark, str(tmp_path)))
     times = (at(START, seconds) for seconds in (0, 60, 30, 60))
     polls = [{"seq": seq, "time": time, "l1_energy_2": seq} for seq, time in enumerate(times)]
-    for batch in (polls[:3], polls[2:], polls[:1]):
-        deltas.follow(uploads.add(batch), once).awaitTermination()
-    assert tuples(deltas.table.read(), "seq", "late", "gap_s", "delta_l1_energy_2") == [
+    *_, deltas = map(feed, (polls[:3], polls[2:], polls[:1]))
+    assert tuples(deltas, "seq", "late", "gap_s", "delta_l1_energy_2") == [
         (0, False, None, None),
         (1, False, 60, 1),
         (2, True, None, None),
@@ -130,33 +171,31 @@ def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path, uplo
     ]
 
 
-def test_an_alert_is_remembered_through_batches_without_values(spark, tmp_path, uploads, once):
-    alerts = sequences.ThresholdAlerts(spark, str(tmp_path / "out"))
+def test_an_alert_is_remembered_through_batches_without_values(spark, tmp_path):
+    feed = feeder(spark, sequences.ThresholdAlerts(spark, str(tmp_path)))
     polls = [{"seq": i, "time": at(START), SUPPLY: c} for i, c in enumerate([80, None, 90, 79.9])]
-    for batch in (polls[:1], polls[:2], polls[2:]):
-        alerts.follow(uploads.add(batch), once).awaitTermination()
-    assert tuples(alerts.table.read(), "seq", "level") == [(0, "red"), (3, "green")]
+    *_, alerts = map(feed, (polls[:1], polls[:2], polls[2:]))
+    assert tuples(alerts, "seq", "level") == [(0, "red"), (3, "green")]
 
 
-def test_a_late_reading_corrects_the_next_day_months_later(spark, tmp_path, uploads, once):
-    days = panels.daily_consumption_table(spark, str(tmp_path / "out"))
+def test_a_late_reading_corrects_the_next_day_months_later(spark, tmp_path):
+    feed = feeder(spark, panels.DailyConsumption(spark, str(tmp_path)))
 
     def deliver(*points):
-        rows = [{"time": at(day), HEAT_PUMP_ENERGY: kwh} for day, kwh in points]
-        panels.stream_daily_consumption(uploads.add(rows), days, once).awaitTermination()
-        return [kwh for _, kwh in tuples(days.read().where("loc = 'wp'"), "local_date", "kwh")]
+        days = feed([{"time": at(day), HEAT_PUMP_ENERGY: kwh} for day, kwh in points])
+        return [kwh for _, kwh in tuples(days.where("loc = 'wp'"), "local_date", "kwh")]
 
     assert deliver(("2024-11-05", 1), ("2024-11-06", 2), ("2025-03-05", 50)) == [None, 1, 48]
     assert deliver(("2025-01-05", 20)) == [None, 1, 18, 30]
 
 
-def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path, uploads, once):
-    trailing = panels.TrailingRange(spark, str(tmp_path / "out"))
+def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path):
+    trailing = panels.TrailingRange(spark, str(tmp_path))
+    feed = feeder(spark, trailing)
 
     def deliver(*minutes):
-        rows = [{"seq": minute, "time": at(START, minute * 60)} for minute in minutes]
-        trailing.follow(uploads.add(rows), once).awaitTermination()
-        return [seq for (seq,) in tuples(trailing.current(), "seq")]
+        rows = feed([{"seq": minute, "time": at(START, minute * 60)} for minute in minutes])
+        return [seq for (seq,) in tuples(rows, "seq")]
 
     assert deliver(0, 89, 90) == [0, 89, 90]
     assert deliver(450) == [90, 450]
@@ -164,14 +203,12 @@ def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path, uploads, o
     assert len(trailing.table.parts()) == 2
 
 
-def test_a_late_message_joins_two_spells_across_midnight(spark, tmp_path, once):
-    inbox = Inbox(spark, tmp_path, "sensor_messages")
-    spells = messages.spells_table(spark, str(tmp_path / "out"))
+def test_a_late_message_joins_two_spells_across_midnight(spark, tmp_path):
+    feed = feeder(spark, messages.SensorUptime(spark, str(tmp_path)))
 
     def deliver(*seconds):
-        rows = [{"time": at("2025-01-01", s), "topic": "", "payload": 1} for s in seconds]
-        messages.stream_sensor_uptime(inbox.add(rows), spells, once).awaitTermination()
-        return [count for _, count in tuples(spells.read(), "first_time", "messages")]
+        spells = feed([{"time": at("2025-01-01", s), "topic": "", "payload": 1} for s in seconds])
+        return [count for _, count in tuples(spells, "first_time", "messages")]
 
     assert deliver(-100, 200, 350, 500.001) == [1, 2, 1]
     assert deliver(50, 50) == [5, 1]
@@ -189,15 +226,16 @@ def test_one_series_is_read_from_its_own_folder(spark, tmp_path, once):
         assert tuples(points, "measurement") == [(name,)]
 
 
-def test_a_periodic_query_picks_up_new_files(spark, tmp_path, uploads):
-    wide = readings_table(spark, str(tmp_path / "out"))
+def test_a_periodic_query_picks_up_new_files(spark, tmp_path):
+    uploads = Inbox(spark, tmp_path, "readings")
+    wide = ingest.UploadedReadings(spark, str(tmp_path / "out"))
     first, second = ({"seq": seq, "time": at(START), OUTDOOR: 1} for seq in (1, 2))
     schedule = Schedule(str(tmp_path / "checkpoint"), period_s=1)
-    query = ingest.stream_readings(uploads.add([first, first]), wide, schedule)
+    query = wide.follow(uploads.add([first, first]), schedule)
     try:
         query.processAllAvailable()
         uploads.add([first, second])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(wide.read(), "seq") == [(1,), (2,)]
+    assert tuples(wide.current(), "seq") == [(1,), (2,)]
