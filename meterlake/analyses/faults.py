@@ -1,14 +1,14 @@
 """Rule-based detection of failing heating systems.
 
-Signals are summarised per site and local day, each rule is checked on each day, and
-consecutive days with the same fault form an episode. Rules ask for most of a day's polls to
-agree, so a single false reading raises nothing.
+Signals are summarised per site and local day, and each rule is checked on each day that has
+the polls for it. Rules ask for most of a day's polls to agree, so a single false reading
+raises nothing.
 """
 
 from datetime import time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.analyses.heating import RUNNING_ABOVE_KW
@@ -30,21 +30,22 @@ from meterlake.schema import (
 
 
 class Rule(NamedTuple):
-    """Two SQL expressions over ``daily_signals``: when it fires, and the figure to show."""
+    """SQL over ``daily_signals``: if a day can be judged, if it fails, and the figure to show."""
 
-    condition: str
+    applies: str
+    fails: str
     evidence: str
 
 
 RULES = {
-    "short_cycling": Rule("starts >= 6 and minutes_per_start < 10", "minutes_per_start"),
-    "swapped_thermometers": Rule("running_polls >= 6 and reversed_share >= 0.8", "spread"),
-    "no_heat_delivered": Rule("running_polls >= 6 and level_share >= 0.8", "spread"),
-    "circulation_stuck_on": Rule("night_polls >= 4 and night_flow >= 0.9", "night_flow"),
-    "circulation_stuck_off": Rule("day_polls >= 8 and day_flow <= 0.1", "day_flow"),
-    "tank_not_heated": Rule("hours >= 20 and tank_max < 40", "tank_max"),
-    "idle_in_cold": Rule("hours >= 20 and outdoor < 5 and kwh < 1", "kwh"),
-    "nonstop_in_mild_weather": Rule("hours >= 20 and outdoor > 10 and duty >= 0.95", "duty"),
+    "short_cycling": Rule("starts >= 6", "minutes_per_start < 10", "minutes_per_start"),
+    "swapped_thermometers": Rule("running_polls >= 6", "reversed_share >= 0.8", "spread"),
+    "no_heat_delivered": Rule("running_polls >= 6", "level_share >= 0.8", "spread"),
+    "circulation_stuck_on": Rule("night_polls >= 4", "night_flow >= 0.9", "night_flow"),
+    "circulation_stuck_off": Rule("day_polls >= 8", "day_flow <= 0.1", "day_flow"),
+    "tank_not_heated": Rule("hours >= 20", "tank_max < 40", "tank_max"),
+    "idle_in_cold": Rule("hours >= 20 and outdoor < 5", "kwh < 1", "kwh"),
+    "nonstop_in_mild_weather": Rule("hours >= 20", "duty >= 0.95 and outdoor > 10", "duty"),
 }
 
 # The circulation pump runs from 04:00 to 20:00; the pipe needs a while to follow.
@@ -104,26 +105,30 @@ def detect_heating_faults(
     rules: dict[str, Rule] = RULES,
     look_back_days: int = 3,
 ) -> DataFrame:
-    """One row per episode of a fault, with the mean of its rule's ``evidence``.
+    """Per site and fault, the spells of checked days that were all ``failing``, or all not.
 
-    ``change_id`` is the last change of settings up to ``look_back_days`` before the episode
-    began, if any: the owner may have caused it, or even wanted it.
+    A site without rows for a fault could not be checked for it. ``evidence`` is the mean of
+    the rule's figure. ``change_id`` is the last change of settings up to ``look_back_days``
+    before the spell began: it may have caused the fault, or cured it.
     """
-    evidence = {
-        fault: F.when(F.expr(rule.condition), F.expr(rule.evidence).cast("double"))
-        for fault, rule in rules.items()
-    }
-    days = daily_signals(readings, zone).withColumns(evidence)
-    findings = melt(days, ["site_id", "local_date"], list(rules), "fault")
-    nth = F.row_number().over(Window.partitionBy("site_id", "fault").orderBy("local_date"))
-    episodes = (
-        findings.withColumn("episode", F.date_sub("local_date", nth))
-        .groupBy("site_id", "fault", "episode")
+
+    def verdict(rule: Rule) -> Column:
+        fails, evidence = F.expr(rule.fails), F.expr(rule.evidence).cast("double")
+        outcome = F.struct(fails.alias("failing"), evidence.alias("evidence"))
+        return F.when(F.expr(rule.applies) & fails.isNotNull(), outcome)
+
+    days = daily_signals(readings, zone).withColumns(dict(zip(rules, map(verdict, rules.values()))))
+    checks = melt(days, ["site_id", "local_date"], list(rules), "fault").select("*", "value.*")
+    by_date = Window.partitionBy("site_id", "fault").orderBy("local_date")
+    spells = (
+        checks.withColumn("turns", F.col("failing") != F.lag("failing").over(by_date))
+        .withColumn("spell", F.count_if("turns").over(by_date))
+        .groupBy("site_id", "fault", "spell", "failing")
         .agg(
             F.min("local_date").alias("first_date"),
             F.max("local_date").alias("last_date"),
             F.count("*").alias("days"),
-            F.avg("value").alias("evidence"),
+            F.avg("evidence").alias("evidence"),
         )
     )
     recent_changes = (
@@ -131,6 +136,6 @@ def detect_heating_faults(
         .groupBy("site_id", F.date_add("valid_from", F.col("age")).alias("first_date"))
         .agg(F.max(F.struct("valid_from", "change_id"))["change_id"].alias("change_id"))
     )
-    return episodes.join(recent_changes, ["site_id", "first_date"], "left").select(
-        "site_id", "fault", "first_date", "last_date", "days", "evidence", "change_id"
+    return spells.join(recent_changes, ["site_id", "first_date"], "left").select(
+        "site_id", "fault", "failing", "first_date", "last_date", "days", "evidence", "change_id"
     )

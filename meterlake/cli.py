@@ -20,6 +20,7 @@ from meterlake.session import build_session
 from meterlake.sources import logs
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.database import Database
+from meterlake.sources.site_files import scan_device_tree, scan_log_files
 from meterlake.sources.tables import DEFAULT_COLUMNS, load, readings_table, scan
 from meterlake.streaming import flows, ingest, messages, panels, sequences
 from meterlake.streaming.collector import Collector
@@ -55,6 +56,8 @@ OPTIONS = {
     "zone": {"help": "time zone of the sites"},
     "now": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise"},
     "name": {"choices": sorted(plans.all_queries()), "metavar": "NAME", "help": "see 'list'"},
+    "raw": {"action": "store_true", "help": "the source is a tree of SITE_ID/.../DATE.txt"},
+    "site_id": {"type": int, "help": "the id to give the site"},
     "kind": {"choices": list(LIVE_TABLES)},
     "quantity": {"help": "such as total_power"},
     "meter": {"type": int, "help": "1 is the heat pump, 2 the household"},
@@ -73,6 +76,11 @@ def lookup(spark: SparkSession, *, tables: str, quantity: str, meter: int) -> Da
     return captures.lookup_quantity(frames, Catalog.load(spark, tables), quantity, meter)
 
 
+def scan_devices(spark: SparkSession, *, source: str) -> DataFrame:
+    """Read the thermometer files in a tree of SITE_ID/.../DEVICE_ID/w1_slave."""
+    return scan_device_tree(spark, source)
+
+
 def collect(
     spark: SparkSession,
     *,
@@ -112,10 +120,16 @@ def write_logs(
 
 
 def load_logs(
-    spark: SparkSession, *, source: str, target: str, quarantine: str, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    quarantine: str,
+    zone: str = DEFAULT_ZONE,
+    raw: bool = False,
 ) -> None:
     """Load archived log lines into a typed table."""
-    lines = scan(spark, source, INPUTS["log_lines"])
+    lines = scan_log_files(spark, source) if raw else scan(spark, source, INPUTS["log_lines"])
     invalid = archives.invalid_lines_table(spark, quarantine)
     archives.load_daily_logs(lines, archives.logs_table(spark, target), invalid, zone)
 
@@ -199,6 +213,11 @@ def database_scan(spark: SparkSession, *, columns: Sequence[str] = DEFAULT_COLUM
     return Database.from_settings(spark).scan(columns)
 
 
+def database_import(spark: SparkSession, *, site_id: int) -> DataFrame:
+    """Read a single site's own database table as rows of the wide table."""
+    return Database.from_settings(spark).scan_single_site(site_id)
+
+
 def stream_collect(
     spark: SparkSession,
     *,
@@ -284,6 +303,7 @@ def stream_electrical(
 COMMANDS = (
     query,
     lookup,
+    scan_devices,
     collect,
     write_logs,
     load_logs,
@@ -299,6 +319,7 @@ COMMANDS = (
     refresh_dashboard,
     database_append,
     database_scan,
+    database_import,
     stream_collect,
     stream_table,
     stream_temperatures,

@@ -1,8 +1,8 @@
 """Loading old text archives: table exports and daily logs.
 
 Every line ends either in a typed table or, with a reason, in a quarantine table. Lines are
-known by ``line_id``, so loading them again adds nothing. Archives are loaded in bulk and
-never rewritten, so their tables are divided by month.
+known by site and ``line_id``, so loading them again adds nothing. Archives are loaded in
+bulk and never rewritten, so their tables are divided by month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +54,12 @@ def _valid(parsed: DataFrame) -> DataFrame:
 
 def _quarantine_invalid(parsed: DataFrame, quarantine: Table) -> None:
     invalid = parsed.where(F.col("reason").isNotNull())
-    quarantine.insert_new(invalid.select(quarantine.schema.names), ["line_id"])
+    quarantine.insert_new(invalid.select(quarantine.schema.names), list(_LINE))
 
 
 def _load(parsed: DataFrame, table: Table, quarantine: Table) -> None:
     parsed = materialize(parsed)
-    table.insert_new(_valid(parsed).select(table.schema.names), ["line_id"])
+    table.insert_new(_valid(parsed).select(table.schema.names), list(_LINE))
     _quarantine_invalid(parsed, quarantine)
 
 

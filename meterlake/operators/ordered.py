@@ -75,7 +75,11 @@ class _Stitch(NamedTuple):
 
 
 def _stitched(rows: DataFrame, axis: Axis, outputs: dict[str, _Stitch]) -> DataFrame:
+    # Spark would infer this filter for the summaries alone. With it on both branches they
+    # stay identical, and a shuffle below them runs once.
     rows = axis.cut(rows)
+    for key in axis.chunk_keys:
+        rows = rows.where(F.col(key).isNotNull())
     carried = {name: f"_carried_{name}" for name in outputs}
     summaries = rows.groupBy(*axis.chunk_keys).agg(
         *(how.summary.alias(name) for name, how in outputs.items())
@@ -160,6 +164,12 @@ def with_earlier_sum(rows: DataFrame, name: str, value: Column, axis: Axis) -> D
     return _stitched(rows, axis, {name: total})
 
 
+def number_polls(rows: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    """Add ``seq`` to rows that come without poll numbers, counting from 0 in order of time."""
+    axis = replace(BY_TIME, order=("time", *tie_breakers))
+    return with_earlier_sum(rows, "seq", F.lit(1), axis).drop(axis.chunk)
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str] = BY_TIME.keys, order: Sequence[str] = BY_TIME.order
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.jobs import archives, collector
 from meterlake.schema import BOILER_ROOM, OUTDOOR, TOTAL_COUNTERS
 from meterlake.session import new_workspace
-from meterlake.sources import logs
+from meterlake.sources import exports, logs
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.tables import load, readings_table
 
@@ -50,6 +50,11 @@ def load_table_exports(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def exports_as_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Text exports as numbered rows of the wide table, ready for every report."""
+    return exports.exports_as_readings(load(spark, folder, "export_lines"))
+
+
 def merge_exported_history(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a copy of the readings with the samples that only old exports hold."""
     workspace = new_workspace(spark, "history")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import format_time
+from meterlake.operators.ordered import number_polls
 from meterlake.operators.reshape import conform
 from meterlake.schema import POLL_KEY, READINGS, VALUES
 from meterlake.session import materialize
@@ -125,12 +126,8 @@ class Database:
             f" SELECT {_TIME_FROM_TEXT}, {others} FROM {source} staged"
         )
 
-    def scan(self, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
-        """Fetch only these columns.
-
-        Connections divide the rows by hour of day, which is even however sites are skewed.
-        """
-        require_reading_columns(columns)
+    def _fetch(self, columns: Sequence[str]) -> DataFrame:
+        """Connections divide the rows by hour of day, which is even however sites are skewed."""
         fetched = [name for name in columns if name != "time"]
         fetched += [f"{unit.upper()}(time) AS time_{unit}" for unit in _TIME_FIELDS]
         rows = self._query(
@@ -142,3 +139,16 @@ class Database:
         )
         time = F.make_timestamp(*(f"time_{unit}" for unit in _TIME_FIELDS), F.lit("UTC"))
         return rows.withColumn("time", time).select([F.col(name).alias(name) for name in columns])
+
+    def scan(self, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
+        """Read only these columns from the database."""
+        require_reading_columns(columns)
+        return self._fetch(columns)
+
+    def scan_single_site(self, site_id: int) -> DataFrame:
+        """Wide rows from a site's own table, in either layout, which has no site and no ``seq``."""
+        present = {name.lower() for name in self._query(f"SELECT * FROM {self.table}").columns}
+        values = [name for name in VALUES if name in present]
+        # Numbering reads its input twice, and the table may be growing meanwhile.
+        rows = materialize(self._fetch(["time", *values]).withColumn("site_id", F.lit(site_id)))
+        return conform(number_polls(rows, values), READINGS)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import parse_utc
-from meterlake.schema import ORIGINAL_VALUES, VALUES
+from meterlake.operators.ordered import number_polls
+from meterlake.schema import ORIGINAL_VALUES, READINGS, VALUES
+from meterlake.session import materialize
 
 FIELD_COUNTS = (1 + len(ORIGINAL_VALUES), 1 + len(VALUES))
 
@@ -29,3 +31,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     values = (F.get("_numbers", place).alias(name) for place, name in enumerate(VALUES, start=1))
     split = lines.withColumns({"time": time, "_numbers": numbers})
     return split.select(*lines.columns, "time", *values, reason.alias("reason"))
+
+
+def exports_as_readings(lines: DataFrame) -> DataFrame:
+    """The valid lines as rows of the wide table, so that every report can run on an export.
+
+    A site's identical lines are one poll, and polls are numbered in order of time.
+    """
+    polls = lines.groupBy("site_id", "line").agg(F.min("line_id").alias("line_id"))
+    valid = materialize(parse_export_lines(polls).drop("line")).where(F.col("reason").isNull())
+    return number_polls(valid, ["line_id"]).select(READINGS.names)

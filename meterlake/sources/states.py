@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 GRACE_S = 6 * 3600
 
 
+class ConcurrentWrite(RuntimeError):
+    def __init__(self, path: str):
+        super().__init__(f"{path} was changed by another writer; run the job again")
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A fully qualified Hadoop path and its file system, so that any URI works."""
     given = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -87,7 +92,7 @@ class States:
         finally:
             stream.close()
         if self.current() != based_on or not self._fs.rename(draft, self._at(self._file(number))):
-            raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
+            raise ConcurrentWrite(self.path)
         self._made[self._file(number)] = None
 
     def expire_own(self, live_folders: set[str]) -> None:

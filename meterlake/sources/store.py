@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from meterlake.functions.clock import HOUR, utc_date
 from meterlake.operators.reshape import conform
 from meterlake.session import materialize
-from meterlake.sources.states import States
+from meterlake.sources.states import ConcurrentWrite, States
 
 # Rows are stored in this order, as far as a table has the columns, so that series compress
 # well and a filter on the site can skip pages.
@@ -64,6 +64,7 @@ class Table:
         self.part = part if self._is_divided else F.lit(ONLY_PART)
         self._states = States(spark, path)
         self.path = self._states.path
+        self._as_read: dict[str, list[str] | None] = {}
 
     def exists(self) -> bool:
         return bool(self._states.current())
@@ -103,6 +104,7 @@ class Table:
             state = self._states.preceding(state)
         live = state.get("parts", {})
         wanted = live if parts is None else set(parts)
+        self._as_read |= {part: live.get(part) for part in wanted}
         return self._scan({part: folders for part, folders in live.items() if part in wanted})
 
     def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
@@ -141,10 +143,14 @@ class Table:
         state = self._states.current_for_writing()
         if lost := sorted(set(state.get("columns", [])) - set(self.schema.names)):
             raise ValueError(f"{self.path} is a different kind of table: it has columns {lost}")
+        live, emptied = state.get("parts", {}), set(replacing)
+        as_read, self._as_read = self._as_read, {}
         if batch and batch.is_in(state):
             return
-        folder, emptied = self._write_files(rows, clustered), set(replacing)
-        parts = {p: folders for p, folders in state.get("parts", {}).items() if p not in emptied}
+        if any(as_read[part] != live.get(part) for part in emptied & as_read.keys()):
+            raise ConcurrentWrite(self.path)
+        folder = self._write_files(rows, clustered)
+        parts = {part: folders for part, folders in live.items() if part not in emptied}
         for part in self._parts_in(folder):
             parts[part] = [*parts.get(part, []), folder]
         if check:

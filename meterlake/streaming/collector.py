@@ -27,6 +27,7 @@ from meterlake.session import materialize
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.store import Batch, Table
 from meterlake.streaming.feeds import Schedule
+from meterlake.streaming.live import MAX_SCATTERED_WRITES
 
 _SPAN_KEY = {"site_id": LONG, "day": STRING, "stored": BOOLEAN}
 _SPANS = record(
@@ -59,7 +60,7 @@ def _spans_to_redo(stored_spans: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 class Collector:
-    """While it runs, no other job may write to its tables. A new index is built from them."""
+    """If another job has added rows to its tables, give it a new checkpoint and index path."""
 
     def __init__(
         self, catalog: Catalog, sensors: DataFrame, table: Table, quarantine: Table, index_path: str
@@ -109,3 +110,5 @@ class Collector:
         pieces = kept.where(day.isin(days)).unionByName(self._spans_of(complete, incomplete))
         widest = F.min("min_seq").alias("min_seq"), *greatest_of(["max_seq", "last"])
         self._index.write(pieces.groupBy(*_SPAN_KEY).agg(*widest), days, batch)
+        self.table.compact(MAX_SCATTERED_WRITES)
+        self.quarantine.compact(MAX_SCATTERED_WRITES)

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.sources.store import Batch, Table
 from meterlake.streaming.feeds import Schedule
 
+# Every batch adds small files. At one batch a minute, a part is compacted about hourly.
+MAX_SCATTERED_WRITES = 64
+
 
 class LiveTable(ABC):
     """A ``table`` kept up to date from some ``columns`` of the input table named ``feed``."""
@@ -27,7 +30,11 @@ class LiveTable(ABC):
         """Take one batch into the table. Taking the same batch again must change nothing."""
 
     def follow(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(stream.select(*self.columns), self.absorb)
+        def step(rows: DataFrame, batch: Batch) -> None:
+            self.absorb(rows, batch)
+            self.table.compact(MAX_SCATTERED_WRITES)
+
+        return schedule.for_each_batch(stream.select(*self.columns), step)
 
     def current(self) -> DataFrame:
         """The result as of the last finished batch."""

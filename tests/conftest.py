@@ -15,8 +15,7 @@ def spark(tmp_path_factory):
     java_options = [
         "-Duser.timezone=Europe/Berlin",
         f"-Dderby.stream.error.file={scratch / 'derby.log'}",
-        # Tests are too short for the optimizing compiler to pay off.
-        "-XX:TieredStopAtLevel=1",
+        "-XX:+UseParallelGC",
         "-XX:ReservedCodeCacheSize=1g",
     ]
     session = build_session(

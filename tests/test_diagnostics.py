@@ -55,7 +55,10 @@ def test_each_fault_is_found_on_its_days_and_nowhere_else(spark):
     faults = [None, *RULES]
     rows = [row for site, f in enumerate(faults) for row in heating_history(site, f, {2, 3, 5})]
     found = detect_heating_faults(readings(spark, rows), table(spark, "setting_changes", []))
-    assert tuples(found, "site_id", "fault", "first_date", "last_date", "days") == [
+    healthy = tuples(found.where("site_id = 0"), "fault", "failing", "days")
+    assert healthy == [(fault, False, 5) for fault in sorted(RULES)]
+    failing = found.where("failing")
+    assert tuples(failing, "site_id", "fault", "first_date", "last_date", "days") == [
         (site, fault, date(2025, 1, first), date(2025, 1, last), last - first + 1)
         for site, fault in enumerate(faults)
         for first, last in [(2, 3), (5, 5)]
@@ -69,7 +72,7 @@ def test_a_fault_names_the_last_change_shortly_before_it(spark):
     rows = readings(spark, heating_history(1, "short_cycling", {1, 5}))
     found = detect_heating_faults(rows, table(spark, "setting_changes", changes))
     expected = [(date(2025, 1, 1), 5, 1), (date(2025, 1, 5), 5, None)]
-    assert tuples(found, "first_date", "evidence", "change_id") == expected
+    assert tuples(found.where("failing"), "first_date", "evidence", "change_id") == expected
 
 
 def household(spark, loads, minutes=range(1440)):

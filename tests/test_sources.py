@@ -1,5 +1,6 @@
 import json
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrameWriter
 from meterlake.schema import ADDED_VALUES, BOILER_ROOM, INPUTS, READINGS, SUPPLY
 from meterlake.sources import logs, payloads
 from meterlake.sources.database import SETTING_PREFIX, Database
-from meterlake.sources.device_tree import scan_device_tree
 from meterlake.sources.exports import parse_export_lines
+from meterlake.sources.site_files import scan_device_tree, scan_log_files
 from meterlake.sources.tables import load, scan, scan_readings
 from tests.building import CATALOG, at, dump_text, poll_frames, readings, records, table, tuples
 from tests.comparing import assert_same_table
@@ -58,6 +59,18 @@ def test_device_files_are_found_at_any_depth(spark, tmp_path):
     ]
 
 
+def test_log_lines_keep_their_ids_when_the_file_grows(spark, tmp_path):
+    log = tmp_path / "7" / "home" / "2025-01-15.txt"
+    log.parent.mkdir(parents=True)
+    log.with_name("notes.txt").write_text("not a log\n")
+    log.write_text("a\na\n")
+    before = set(tuples(scan_log_files(spark, str(tmp_path))))
+    log.write_text("a\na\n\nb")
+    after = set(tuples(scan_log_files(spark, str(tmp_path))))
+    assert len(before) == 2 and before < after
+    assert sorted(row[1:] for row in after - before) == [(7, log.name, ""), (7, log.name, "b")]
+
+
 def test_logs_are_plain_text_and_grow_with_each_run(spark, tmp_path):
     def dumps(*texts):
         row = {"time": at("2025-01-14 23:05:09.9"), "device_id": DEVICE}
@@ -152,6 +165,16 @@ def test_database_append_survives_tasks_that_run_twice(spark, database, monkeypa
     assert database.scan().count() == 2
 
 
+def test_a_single_sites_old_table_becomes_wide_rows(database):
+    database.execute(f"CREATE TABLE house (time TIMESTAMP, {SUPPLY} DOUBLE)")
+    times = ["2025-01-02 00:00:00", "2025-01-01 12:00:00", "2025-01-01 12:00:00"]
+    for value, time in enumerate(times):
+        database.execute(f"INSERT INTO house VALUES ('{time}', {value})")
+    rows = replace(database, table="house").scan_single_site(9)
+    assert rows.columns == READINGS.names
+    assert tuples(rows, "site_id", "seq", SUPPLY) == [(9, 0, 1), (9, 1, 2), (9, 2, 0)]
+
+
 def test_database_time_is_never_null(database):
     database.execute("INSERT INTO readings (site_id, seq) VALUES (1, 1)")
     assert database.scan(["time"]).first().time is not None

@@ -115,6 +115,15 @@ def test_a_second_writer_is_refused(spark, table):
     assert content(table) == [(2, 0)]
 
 
+def test_a_rewrite_from_a_stale_read_is_refused(spark, table):
+    table.write(days(spark, 1))
+    stale = table.read()
+    readings_table(spark, table.path).write(days(spark, 1, value=9.0))
+    with pytest.raises(states.ConcurrentWrite):
+        table.overwrite(stale)
+    assert content(table) == [(1, 0), (1, 9)]
+
+
 def test_a_batch_is_taken_once_and_sees_the_same_table_again(spark, table):
     table.write(days(spark, 1), batch=Batch("a", 0))
     for _ in range(2):

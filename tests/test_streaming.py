@@ -226,7 +226,8 @@ def test_one_series_is_read_from_its_own_folder(spark, tmp_path, once):
         assert tuples(points, "measurement") == [(name,)]
 
 
-def test_a_periodic_query_picks_up_new_files(spark, tmp_path):
+def test_a_periodic_query_picks_up_new_files_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterlake.streaming.live.MAX_SCATTERED_WRITES", 1)
     uploads = Inbox(spark, tmp_path, "readings")
     wide = ingest.UploadedReadings(spark, str(tmp_path / "out"))
     first, second = ({"seq": seq, "time": at(START), OUTDOOR: 1} for seq in (1, 2))
@@ -238,4 +239,4 @@ def test_a_periodic_query_picks_up_new_files(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(wide.current(), "seq") == [(1,), (2,)]
+    assert tuples(wide.current(), "seq") == [(1,), (2,)] and len(wide.current().inputFiles()) == 1
