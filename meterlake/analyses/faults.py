@@ -30,7 +30,7 @@ from meterlake.schema import (
 
 
 class Rule(NamedTuple):
-    """SQL over ``daily_signals``: if a day can be judged, if it fails, and the figure to show."""
+    """SQL over ``daily_signals``: if a day can be checked, if it fails, and what to show."""
 
     applies: str
     fails: str

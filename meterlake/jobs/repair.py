@@ -36,8 +36,6 @@ def backup_table(spark: SparkSession, path: str) -> Table:
 
 def snapshot_table(table: Table, backup: Table) -> None:
     """Replace the backup's content with a full copy of the table."""
-    if backup.path == table.path:
-        raise ValueError("the backup needs a path of its own")
     backup.write(table.require().read(), replacing=backup.parts(), clustered=True)
 
 

@@ -11,6 +11,9 @@ from meterlake.session import materialize
 
 Vector = list[float]
 
+# Rows that differ only by rounding could otherwise change sides for ever.
+ROUNDING_NOISE = 1e-12
+
 
 def _squared_distance(vector: str, centre: Column) -> Column:
     squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
@@ -64,24 +67,26 @@ def k_means(
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     mean = F.array(*(F.avg(F.col(vector)[i]) for i in range(len(centres[0]))))
 
-    # ``centres`` are the means of the clusters that ``earlier`` centres define, once set.
+    # Once set, ``earlier`` defines clusters whose means are ``centres``.
     earlier = None
     for _ in range(max_passes):
-        was = _nearest(vector, earlier)["cluster"] if earlier else F.lit(-1)
+        labelled = rows.withColumn("cluster", _nearest(vector, earlier or centres)["cluster"])
+        own_centre = _literal(centres)[F.col("cluster")]
+        labelled = labelled.withColumn("distance", F.sqrt(_squared_distance(vector, own_centre)))
+        gain = F.col("distance") - F.sqrt("best.squared")
         clusters = (
-            rows.withColumn("cluster", _nearest(vector, centres)["cluster"])
-            .groupBy("cluster")
+            labelled.withColumn("best", _nearest(vector, centres))
+            .groupBy("best.cluster")
             .agg(
                 mean.alias("mean"),
                 F.count("*").alias("members"),
-                F.count_if(F.col("cluster") != was).alias("moved"),
+                F.count_if(gain > ROUNDING_NOISE).alias("moved"),
             )
             .collect()
         )
-        if sum(c.moved for c in clusters) <= max_moving_share * sum(c.members for c in clusters):
-            own_centre = _literal(centres)[F.col("cluster")]
-            labelled = rows.withColumn("cluster", was)
-            return labelled.withColumn("distance", F.sqrt(_squared_distance(vector, own_centre)))
+        moved, members = sum(c.moved for c in clusters), sum(c.members for c in clusters)
+        if earlier and moved <= max_moving_share * members:
+            return labelled
         means = [cluster.mean for cluster in sorted(clusters)]
         if len(means) == len(centres):
             earlier, centres = centres, means

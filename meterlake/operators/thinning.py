@@ -17,6 +17,9 @@ def thin_by_day(points: DataFrame, keys: Sequence[str], value: str, tolerance: f
     day has at most 86,400 points. Every line reaches as far as any line from its start can,
     which means that no kept point could be dropped as well.
     """
+    # Sensor values come in binary steps, so points often lie exactly at the tolerance.
+    # Rounding must not decide those.
+    tolerance += 1e-10
 
     def farthest(times: np.ndarray, values: np.ndarray, start: int) -> int:
         # Each point passed narrows the cone of slopes that a longer line may have.

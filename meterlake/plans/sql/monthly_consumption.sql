@@ -3,7 +3,8 @@ WITH counters AS (
     UNION
     SELECT site_id, seq, time, 2, total_energy_2 FROM readings
 ), steps AS (
-    SELECT site_id, meter, date_trunc('month', timezone('Europe/Berlin', time))::DATE AS month_start,
+    SELECT site_id, meter,
+           date_trunc('month', timezone('Europe/Berlin', time))::DATE AS month_start,
            kwh - lag(kwh) OVER (PARTITION BY site_id, meter ORDER BY seq) AS step
     FROM counters
     WHERE kwh <> 0

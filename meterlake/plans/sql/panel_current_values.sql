@@ -1,4 +1,4 @@
--- Going through text rounds the shortest decimal form, not the binary value.
+-- Going through text makes the shortest decimal form decide, not the binary value.
 SELECT site_id, time,
        round(aussentemperatur::VARCHAR::DECIMAL(38, 20), 1)::VARCHAR::DOUBLE
            AS aussentemperatur,

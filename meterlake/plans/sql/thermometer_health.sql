@@ -3,7 +3,8 @@ WITH texts AS (
            split_part(split_part(payload, chr(10), 2), ' ', 10)[3:] AS digits
     FROM (SELECT DISTINCT * FROM w1_dumps)
 ), parsed AS (
-    SELECT *, CASE WHEN regexp_full_match(digits, '-?[0-9]{1,8}') THEN digits::INT / 1000 END AS value
+    SELECT *,
+           CASE WHEN regexp_full_match(digits, '-?[0-9]{1,8}') THEN digits::INT / 1000 END AS value
     FROM texts
 ), listed AS (
     SELECT site_id, device_id, string_agg(measurement, ',' ORDER BY measurement) AS names

@@ -113,6 +113,14 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _state_for_writing(self) -> dict:
+        state = self._states.current_for_writing()
+        if lost := sorted(set(state.get("columns", [])) - set(self.schema.names)):
+            raise ValueError(f"{self.path} is a different kind of table: it has columns {lost}")
+        if state.get("parts") and (ONLY_PART in state["parts"]) == self._is_divided:
+            raise ValueError(f"{self.path} is a different kind of table: it has other parts")
+        return state
+
     def _write_files(self, rows: DataFrame, clustered: bool) -> str:
         folder = self._states.new_folder()
         labelled = conform(rows, self.schema).withColumn("part", self.part)
@@ -140,9 +148,7 @@ class Table:
         ``clustered`` saves the shuffle for rows that already lie together by part, such as
         those just read from a table.
         """
-        state = self._states.current_for_writing()
-        if lost := sorted(set(state.get("columns", [])) - set(self.schema.names)):
-            raise ValueError(f"{self.path} is a different kind of table: it has columns {lost}")
+        state = self._state_for_writing()
         live, emptied = state.get("parts", {}), set(replacing)
         as_read, self._as_read = self._as_read, {}
         if batch and batch.is_in(state):

@@ -92,10 +92,14 @@ class Collector:
         waiting_days = _days(collector.with_overlap(spans.where(~stored), polls).where("may_hold"))
         waiting = self.quarantine.read(waiting_days, before=batch)
         still_waiting = waiting.join(polls, list(POLL_KEY), "left_anti")
-        polls = _combined(waiting, polls, "arrived").where("arrived")
+        if waiting_days:
+            polls = _combined(waiting, polls, "arrived").where("arrived").drop("arrived")
 
         redone_days = _days(_spans_to_redo(spans.where(stored), polls))
-        polls = _combined(polls, self.table.read(redone_days, before=batch), "stored")
+        if redone_days:
+            polls = _combined(polls, self.table.read(redone_days, before=batch), "stored")
+        else:
+            polls = polls.withColumn("stored", F.lit(False))
         polls = materialize(collector.with_missing(polls, self._catalog, self._sensors))
 
         accepted = stored | collector.is_complete()

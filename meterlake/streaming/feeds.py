@@ -48,8 +48,9 @@ def read_feed(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Files arriving in ``inbox``, as a stream with the schema of the input table ``name``."""
-    reader = spark.readStream.schema(INPUTS[name]).format(file_format).option("timeZone", "UTC")
+    """Files arriving anywhere below ``inbox``, with the schema of the input table ``name``."""
+    reader = spark.readStream.schema(INPUTS[name]).format(file_format)
+    reader = reader.options(timeZone="UTC", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(inbox)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import new_workspace
+from meterlake.sources.states import hadoop_path
 from meterlake.sources.tables import load
 from meterlake.streaming.feeds import Schedule, read_feed
 from meterlake.streaming.live import LiveTable
@@ -15,12 +16,12 @@ from meterlake.streaming.live import LiveTable
 STORED_ORDER = "_metadata.row_index"
 
 
-def _deliveries(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Split a table into consecutive ranges of about equal size."""
-    fractions = [step / count for step in range(1, count)]
+def _stage(table: DataFrame, columns: Sequence[str], arrival: str, count: int, path: str) -> None:
+    """Write a table as ``path/delivery=N``: consecutive ranges of about equal size."""
+    fractions = [step / count for step in range(1, count + 1)]
     cuts = table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    number = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    return [table.where(number == step) for step in range(count)]
+    number = sum(((F.col(arrival) > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    table.select(*columns, number.alias("delivery")).write.partitionBy("delivery").parquet(path)
 
 
 def replay(
@@ -39,12 +40,17 @@ def replay(
     """
     workspace = new_workspace(spark, "replay")
     schedule = Schedule(f"{workspace}/checkpoint", period_s=0)
-    deliveries = {name: _deliveries(load(spark, folder, name), arrival, batches) for name in feeds}
+    root, file_system = hadoop_path(spark, workspace)
+    for name in feeds:
+        _stage(load(spark, folder, name), columns, arrival, batches, f"{workspace}/staged/{name}")
+        file_system.mkdirs(root.suffix(f"/inbox/{name}"))
+    streams = [read_feed(spark, f"{workspace}/inbox/{name}", name) for name in feeds]
     for step in range(batches):
         for name in feeds:
-            delivery = deliveries[name][step].select(*columns)
-            delivery.write.mode("append").parquet(f"{workspace}/{name}")
-        streams = [read_feed(spark, f"{workspace}/{name}", name) for name in feeds]
+            staged = root.suffix(f"/staged/{name}/delivery={step}")
+            arrived = root.suffix(f"/inbox/{name}/{step}")
+            if file_system.exists(staged) and not file_system.rename(staged, arrived):
+                raise OSError(f"could not deliver {staged}")
         job(*streams, schedule=schedule).awaitTermination()
 
 

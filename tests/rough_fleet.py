@@ -155,6 +155,7 @@ def _log_lines() -> list[str]:
         *("2024-10-27--03-00-00", "2025-03-30--02-00-00", "2025-03-30--03-00-00"),
         *("2025-03-09--02-30-00", "2025-02-29--00-00-00", "2025-01-15--24-00-00"),
         *("2025-01-15--23-59-60", "2025-1-15--13-05-09", "2025-01-15 13:05:09"),
+        *("1970-01-01--00-00-05", "9999-12-31--23-59-59"),
     )
     values = ("0", "-0", "0.00", "-.06", ".06", "99999.99", "100000.00", "1.5", "1,50", "", "+1.50")
     line = f"{stamp}  {device}  21.50"
@@ -177,7 +178,7 @@ def _export_lines(stored_time: str) -> list[str]:
         *(line(f"2025-03-01 00:00:{second:02}", text) for second, text in enumerate(numbers)),
         *(line(text) for text in times),
         *(line("2025-03-30 02:30:00", str(count), count) for count in (33, 34, 35, 39, 40, 41)),
-        line("2025-03-09 02:30:00"),
+        *map(line, ("2025-03-09 02:30:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59")),
         line("2025-03-02 00:00:00") + "\n",
         line(stored_time),
         ",".join(["time", *VALUES]),

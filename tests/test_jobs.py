@@ -133,6 +133,11 @@ def test_a_mistyped_table_does_not_empty_the_backup(spark, tmp_path, unrepaired,
     assert backup.read().count() == 4
 
 
+def test_a_backup_is_not_written_over_a_wide_table(spark, unrepaired):
+    with pytest.raises(ValueError, match="different kind"):
+        repair.snapshot_table(unrepaired, repair.backup_table(spark, f"file:{unrepaired.path}"))
+
+
 def test_rebuilt_deltas_need_no_second_correction(spark, folders, wide):
     original = load(spark, folders["rough"], "readings")
     wide.write(original)

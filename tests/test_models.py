@@ -103,9 +103,10 @@ def test_households_are_clustered_by_profile(rows):
         ([[0.1, 0.7]] * 9, 1),
         ([[0.1, 0.7]] * 50 + [[0.3, 0.3]], 2),
         ([[0.0, 0.0]] * 50 + [[1e-9, 0.0], [5.0, 5.0], [9.0, 9.0]], 4),
+        ([[0.1 + ulps * 2**-56, 0.7] for ulps in range(5)] * 37, 4),
         (np.random.default_rng(1).random((600, 2)).tolist(), 4),
     ],
-    ids=["one point", "two points", "a near copy", "no structure"],
+    ids=["one point", "two points", "a near copy", "rounding noise", "no structure"],
 )
 def test_no_cluster_is_empty(spark, vectors, k):
     points = spark.createDataFrame(list(enumerate(vectors)), "id long, profile array<double>")
@@ -199,7 +200,7 @@ def assert_thinned_well(rows):
         assert kept.t.is_unique and (kept.t.min(), kept.t.max()) == (day.t.min(), day.t.max())
         assert set(zip(kept.t, kept[OUTDOOR])) <= set(zip(day.t, day[OUTDOOR]))
         assert worst_error(day, kept) <= 0.5 + 1e-9
-        assert all(worst_error(day, kept.drop(index=i)) > 0.5 - 1e-9 for i in kept.index[1:-1])
+        assert all(worst_error(day, kept.drop(index=i)) > 0.5 + 1e-11 for i in kept.index[1:-1])
 
 
 def test_thinning_keeps_the_line_and_no_needless_point(rows):
