@@ -164,7 +164,8 @@ def ingest_polls(
     """Append the complete ``captured_polls`` that are new to ``table``; quarantine the incomplete.
 
     ``archive`` is earlier history kept elsewhere. Its polls count as stored, and deltas
-    continue from it. A quarantined poll is released once it is captured completely.
+    continue from it. A quarantined poll is released once it is captured completely. Stored
+    rows never change; after late polls, ``rebuild_stored_deltas`` corrects their successors.
     """
     polls = materialize(polls)
     history = table.create().read()

@@ -6,6 +6,8 @@ span per site and day tells which days that concerns. Polls that come in order c
 they are appended, and take their predecessor from the index without reading the table.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +38,26 @@ _SPANS = record(
 )
 
 
-def _days(spans: DataFrame) -> list[str]:
-    return [row.day for row in spans.select("day").distinct().collect()]
+class _Reopened(NamedTuple):
+    """Spans that a batch may change, and the days they lie in.
+
+    ``rows`` are the polls in the spans. ``others`` are those of other sites on the same days,
+    which are written back untouched.
+    """
+
+    spans: DataFrame
+    days: list[str]
+    rows: DataFrame
+    others: DataFrame
+
+
+def _reopen(table: Table, spans: DataFrame, batch: Batch) -> _Reopened:
+    spans = spans.select(*_SPAN_KEY)
+    spans = materialize(spans) if table.exists() else spans.limit(0)
+    days = [row.day for row in spans.select("day").distinct().collect()]
+    rows = table.read(days, before=batch).withColumn("day", table.part)
+    inside, others = (rows.join(spans, ["site_id", "day"], how) for how in ("semi", "anti"))
+    return _Reopened(spans, days, inside.drop("day"), others.drop("day"))
 
 
 def _combined(pieces: DataFrame, flagged: DataFrame, flag: str) -> DataFrame:
@@ -86,18 +106,18 @@ class Collector:
 
     def _absorb(self, values: DataFrame, batch: Batch) -> None:
         """Reads see the tables as before the batch, so a rerun just makes the missing writes."""
-        spans, stored, day = self._index.read(before=batch), F.col("stored"), F.col("day")
+        spans, stored = self._index.read(before=batch), F.col("stored")
         polls = materialize(collector.quantize_readings(collector.assemble_readings(values)))
 
-        waiting_days = _days(collector.with_overlap(spans.where(~stored), polls).where("may_hold"))
-        waiting = self.quarantine.read(waiting_days, before=batch)
-        still_waiting = waiting.join(polls, list(POLL_KEY), "left_anti")
-        if waiting_days:
-            polls = _combined(waiting, polls, "arrived").where("arrived").drop("arrived")
+        holders = collector.with_overlap(spans.where(~stored), polls).where("may_hold")
+        waiting = _reopen(self.quarantine, holders, batch)
+        still_waiting = waiting.rows.join(polls, list(POLL_KEY), "left_anti")
+        if waiting.days:
+            polls = _combined(waiting.rows, polls, "arrived").where("arrived").drop("arrived")
 
-        redone_days = _days(_spans_to_redo(spans.where(stored), polls))
-        if redone_days:
-            polls = _combined(polls, self.table.read(redone_days, before=batch), "stored")
+        redone = _reopen(self.table, _spans_to_redo(spans.where(stored), polls), batch)
+        if redone.days:
+            polls = _combined(polls, redone.rows, "stored")
         else:
             polls = polls.withColumn("stored", F.lit(False))
         polls = materialize(collector.with_missing(polls, self._catalog, self._sensors))
@@ -105,14 +125,18 @@ class Collector:
         accepted = stored | collector.is_complete()
         complete = polls.where(accepted).drop("stored", "missing")
         incomplete = polls.where(~accepted).drop("stored").unionByName(still_waiting)
-        kept = spans.where(~F.when(stored, day.isin(redone_days)).otherwise(day.isin(waiting_days)))
-        last_rows = kept.where(stored).select("site_id", "last.*")
-        self.table.write(collector.with_stored_deltas(complete, last_rows), redone_days, batch)
-        self.quarantine.write(incomplete, waiting_days, batch)
-
-        days = [*redone_days, *waiting_days, *self.table.parts_of(polls)]
-        pieces = kept.where(day.isin(days)).unionByName(self._spans_of(complete, incomplete))
-        widest = F.min("min_seq").alias("min_seq"), *greatest_of(["max_seq", "last"])
-        self._index.write(pieces.groupBy(*_SPAN_KEY).agg(*widest), days, batch)
+        closed = spans.join(redone.spans.union(waiting.spans), list(_SPAN_KEY), "left_anti")
+        last_rows = closed.where(stored).select("site_id", "last.*")
+        with_deltas = collector.with_stored_deltas(complete, last_rows)
+        self.table.write(with_deltas.unionByName(redone.others), redone.days, batch)
+        self.quarantine.write(incomplete.unionByName(waiting.others), waiting.days, batch)
+
+        days = [*redone.days, *waiting.days, *self.table.parts_of(polls)]
+        self._update_index(closed.unionByName(self._spans_of(complete, incomplete)), days, batch)
         self.table.compact(MAX_SCATTERED_WRITES)
         self.quarantine.compact(MAX_SCATTERED_WRITES)
+
+    def _update_index(self, pieces: DataFrame, days: list[str], batch: Batch) -> None:
+        widest = F.min("min_seq").alias("min_seq"), *greatest_of(["max_seq", "last"])
+        spans = pieces.where(F.col("day").isin(days)).groupBy(*_SPAN_KEY).agg(*widest)
+        self._index.write(spans, days, batch)

@@ -125,7 +125,8 @@ def once(tmp_path):
 def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_path, once):
     frames, dumps = Inbox(spark, tmp_path, "register_frames"), Inbox(spark, tmp_path, "w1_dumps")
     wide = readings_table(spark, str(tmp_path / "wide"))
-    wide.write(readings(spark, [{"time": at(START), HEAT_PUMP_ENERGY: 5}]))
+    bystander = {"site_id": 2, "time": at(START), "delta_time": 61.5}
+    wide.write(readings(spark, [{"time": at(START), HEAT_PUMP_ENERGY: 5}, bystander]))
     waiting = quarantine_table(spark, str(tmp_path / "waiting"))
     collector = Collector(CATALOG, table(spark, "sensors", []), wide, waiting, f"{tmp_path}/index")
 
@@ -134,7 +135,7 @@ def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_
 
     def deliver(rows):
         collector.follow(frames.add(rows), dumps.stream, once).awaitTermination()
-        deltas = dict(tuples(wide.read(), "seq", "delta_total_energy_1"))
+        deltas = dict(tuples(wide.read().where("site_id = 1"), "seq", "delta_total_energy_1"))
         return deltas, [seq for (seq,) in tuples(waiting.read(), "seq")]
 
     files = set(wide.read().inputFiles())
@@ -142,6 +143,7 @@ def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_
     assert files < set(wide.read().inputFiles())
     assert deliver(poll(2, 20)[9:]) == ({0: None, 1: 5, 2: 10, 3: 20}, [])
     assert deliver(poll(2, 25)[20:]) == ({0: None, 1: 5, 2: 15, 3: 15}, [])
+    assert tuples(wide.read().where("site_id = 2"), "delta_time") == [(61.5,)]
 
 
 def test_punctual_polls_are_appended_once_the_watermark_has_passed(spark, tmp_path, once):
