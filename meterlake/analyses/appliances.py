@@ -21,6 +21,8 @@ from meterlake.schema import PHASES, POLL
 
 
 class Signature(NamedTuple):
+    """The phases an appliance may be on, and the ranges of its power and running time."""
+
     appliance: str
     phases: tuple[str, ...]
     kw: tuple[float, float]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import thermometers
 from meterlake.functions.clock import floor_time
 from meterlake.functions.registers import decode_float, decode_int, float_status
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.reshape import melt, spread
 from meterlake.schema import POLL, POLL_KEY
 from meterlake.sources.catalog import Catalog
@@ -78,7 +78,7 @@ def label_registers(frames: DataFrame, catalog: Catalog) -> DataFrame:
 def label_sensors(dumps: DataFrame, sensors: DataFrame) -> DataFrame:
     """Like ``label_registers`` for thermometer texts, named by the site's own list."""
     values = dumps.select(*POLL, "device_id", thermometers.celsius("payload").alias("value"))
-    named = salted_join(values, sensors, ["site_id", "device_id"], "left")
+    named = lookup_join(values, sensors, ["site_id", "device_id"], "left")
     return named.select(*POLL, "measurement", "value")
 
 

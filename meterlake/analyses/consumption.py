@@ -53,6 +53,7 @@ def _on_wall_clock(readings: DataFrame, zone: str) -> DataFrame:
 
 
 def mean_by_hour_of_day(hours: DataFrame, hour: Column, columns: list[str]) -> DataFrame:
+    """Average single hours across days, into up to 24 rows per site."""
     means = (F.avg(name).alias(name) for name in columns)
     return hours.groupBy("site_id", hour.alias("hour")).agg(*means)
 

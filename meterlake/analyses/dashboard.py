@@ -43,15 +43,18 @@ def with_local_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def order_by_time(rows: DataFrame) -> DataFrame:
+    """Sort by site and time. Filter before this, not after: no filter passes the sort."""
     # The last key lets the sort divide even a flood of copies of one poll among tasks.
     return rows.orderBy("site_id", "time", "seq", F.spark_partition_id())
 
 
 def outdoor_trend(readings: DataFrame, now: datetime, span: timedelta = DEFAULT_SPAN) -> DataFrame:
+    """Outdoor temperature over the ``span`` up to ``now``."""
     return order_by_time(select_series(filter_time_range(readings, now - span, now), OUTDOOR))
 
 
 def temperatures_power(readings: DataFrame) -> DataFrame:
+    """All six temperatures and the heat pump's power, unchanged."""
     return order_by_time(select_series(readings, *TEMPERATURES, heat_pump_kw=HEAT_PUMP_POWER))
 
 
@@ -75,6 +78,7 @@ def outdoor_extremes(readings: DataFrame) -> DataFrame:
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
+    """``outdoor_extremes`` in the order in which they are drawn."""
     return outdoor_extremes(readings).orderBy("site_id", "day_start")
 
 

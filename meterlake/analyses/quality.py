@@ -10,7 +10,7 @@ from meterlake.functions.clock import DEFAULT_ZONE, HOUR
 from meterlake.functions.thermometers import POWER_ON_CELSIUS
 from meterlake.functions.values import any_null
 from meterlake.operators.counters import changes_since, with_deltas
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.neighbourhood import over_nearby_times
 from meterlake.operators.ordered import (
     BY_SEQ,
@@ -60,7 +60,7 @@ def sampling_gaps(readings: DataFrame, factor: float = 2.5) -> DataFrame:
     gaps = with_deltas(times, [], BY_TIME_ALONE).where(F.col("gap_s").isNotNull())
     usual = lower_median(gaps, ["site_id"], "gap_s", "usual_s")
     return (
-        salted_join(gaps, usual, ["site_id"])
+        lookup_join(gaps, usual, ["site_id"])
         .where(F.col("gap_s") > factor * F.col("usual_s"))
         .select(
             "site_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import utc_date
 from meterlake.functions.thermometers import topic_of
-from meterlake.operators.joins import nearest_join, salted_join
+from meterlake.operators.joins import nearest_join, lookup_join
 from meterlake.operators.reshape import distinct_polls
 from meterlake.schema import OUTDOOR, OUTDOOR_SERIES
 
@@ -16,7 +16,7 @@ TOPIC_KEY = ["site_id", "topic"]
 
 def route_by_sensor(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """One point per message and matching rule; every rule fires. Works on streams."""
-    routed = salted_join(messages.where(F.col("payload").isNotNull()), rules, TOPIC_KEY)
+    routed = lookup_join(messages.where(F.col("payload").isNotNull()), rules, TOPIC_KEY)
     return routed.select("site_id", "measurement", "time", F.col("payload").alias("value"))
 
 

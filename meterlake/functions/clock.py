@@ -38,10 +38,12 @@ def floor_time(moment: Column | str, seconds: int = 1) -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY).cast("int"))
 
 
 def local_date(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """The date on the zone's calendar."""
     return utc_date(F.from_utc_timestamp(moment, zone))
 
 
@@ -51,6 +53,7 @@ def seconds_of_day(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def local_hour(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """The hour on the wall clock, 0 to 23."""
     return (seconds_of_day(moment, zone) / HOUR).cast("int")
 
 
@@ -61,6 +64,7 @@ def local_time(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def utc_offset_seconds(moment: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """How far the wall clock is ahead of UTC."""
     return seconds_between(moment, F.from_utc_timestamp(moment, zone))
 
 

@@ -34,6 +34,7 @@ def span(column: Column | str) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
+    """Whether one of those columns is null in this row."""
     return F.expr(" or ".join(f"`{name}` is null" for name in names))
 
 

@@ -32,10 +32,12 @@ INVALID_LINES = record(_LINE | {"line": STRING, "reason": STRING})
 
 
 def exports_table(spark: SparkSession, path: str) -> Table:
+    """Wide rows known by the line they came from."""
     return Table(spark, path, EXPORTED_READINGS, monthly(utc_date("time")))
 
 
 def logs_table(spark: SparkSession, path: str) -> Table:
+    """Logged temperatures with both their wall clock and their UTC time."""
     return Table(spark, path, LOGGED_TEMPERATURES, monthly(utc_date("time")))
 
 
@@ -45,6 +47,7 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def invalid_lines_table(spark: SparkSession, path: str) -> Table:
+    """Lines that could not be loaded, whole and with the reason."""
     return Table(spark, path, INVALID_LINES)
 
 
@@ -64,12 +67,14 @@ def _load(parsed: DataFrame, table: Table, quarantine: Table) -> None:
 
 
 def load_table_exports(lines: DataFrame, table: Table, quarantine: Table) -> None:
+    """Load export lines of either layout; the old one leaves the last six columns null."""
     _load(parse_export_lines(lines), table.create(), quarantine)
 
 
 def load_daily_logs(
     lines: DataFrame, table: Table, quarantine: Table, zone: str = DEFAULT_ZONE
 ) -> None:
+    """Load log lines whose times are wall clock times of ``zone``."""
     _load(parse_log_lines(lines, zone), table.create(), quarantine)
 
 

@@ -9,7 +9,7 @@ from meterlake.analyses.captures import label_registers, label_sensors
 from meterlake.functions.clock import DAY, floor_time
 from meterlake.functions.values import null_columns
 from meterlake.operators.counters import with_deltas
-from meterlake.operators.joins import asof_join, salted_join
+from meterlake.operators.joins import asof_join, lookup_join
 from meterlake.operators.ordered import BY_TIME, with_previous
 from meterlake.operators.reshape import select_series, spread
 from meterlake.schema import (
@@ -60,11 +60,12 @@ def with_missing(polls: DataFrame, catalog: Catalog, sensors: DataFrame) -> Data
     listed = sensors.groupBy("site_id").agg(F.collect_set("measurement").alias("_listed"))
     thermometers = F.array_intersect(F.coalesce("_listed", F.array()), null_columns(TEMPERATURES))
     missing = F.sort_array(F.concat(null_columns(catalog.channels), thermometers))
-    with_list = salted_join(polls, listed, ["site_id"], "left", salt_by="seq")
+    with_list = lookup_join(polls, listed, ["site_id"], "left", salt_by="seq")
     return with_list.withColumn("missing", F.array_join(missing, ",")).drop("_listed")
 
 
 def is_complete() -> Column:
+    """Whether a poll lacks nothing. A single failed read keeps it out of the wide table."""
     return F.col("missing") == ""
 
 

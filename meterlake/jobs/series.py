@@ -77,14 +77,17 @@ def list_series(points: DataFrame) -> DataFrame:
 
 
 def minute_values_table(spark: SparkSession, path: str) -> Table:
+    """One value per site, thermometer and minute, with the feed it came from."""
     return Table(spark, path, MINUTE_VALUES, daily("minute_start"))
 
 
 def collector_temperatures(readings: DataFrame) -> DataFrame:
+    """The wide table's temperatures, as a feed for ``merge_temperatures``."""
     return melt(readings, ["site_id", "time", F.lit(COLLECTOR).alias("origin")], TEMPERATURES)
 
 
 def flow_temperatures(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The messages of listed thermometers, as a feed for ``merge_temperatures``."""
     return route_by_sensor(messages, rules_from_sensors(sensors)).withColumn("origin", F.lit(FLOW))
 
 
@@ -106,6 +109,7 @@ def merge_temperatures(feed: DataFrame, table: Table) -> None:
 def merge_temperature_feeds(
     readings: DataFrame, messages: DataFrame, sensors: DataFrame, table: Table
 ) -> None:
+    """Upsert both feeds, one after the other."""
     merge_temperatures(flow_temperatures(messages, sensors), table)
     merge_temperatures(collector_temperatures(readings), table)
 
@@ -125,6 +129,7 @@ class DailyStats:
         self._polls = Table(spark, f"{path}/polls", polls, self._date.cast("string"))
 
     def apply(self, delivery: DataFrame) -> None:
+        """Take in a delivery of wide rows, some of which may have been delivered before."""
         self._polls.insert_new(distinct_polls(delivery, *_DAILY_INPUTS), POLL_KEY)
         # Every delivered day counts as touched, new or not, so a rerun finishes a stopped one.
         key = ["site_id", "local_date"]

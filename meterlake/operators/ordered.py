@@ -37,6 +37,7 @@ class Axis:
         return replace(self, keys=self.keys + keys)
 
     def cut(self, rows: DataFrame) -> DataFrame:
+        """Add the chunk column, unless an earlier operator has."""
         if self.chunk in rows.columns:
             return rows
         return rows.withColumn(self.chunk, F.expr(self.chunk_sql))
@@ -47,6 +48,7 @@ class Axis:
 
     @property
     def position(self) -> Column:
+        """One column that sorts like the order."""
         # A lone column is left bare, which lets Spark aggregate it in a hash table.
         return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
 

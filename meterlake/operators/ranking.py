@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import Axis, with_earlier_sum
 
 
@@ -23,7 +23,7 @@ def with_rank(
     ranks = with_earlier_sum(ties, "_above", F.col("count"), axis).select(
         *keys, "_descending", (F.col("_above") + 1).alias(name)
     )
-    ranked = salted_join(scored, ranks, [*keys, "_descending"], salt_by=salt_by)
+    ranked = lookup_join(scored, ranks, [*keys, "_descending"], salt_by=salt_by)
     return ranked.select(*rows.columns, name)
 
 

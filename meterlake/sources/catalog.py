@@ -14,11 +14,14 @@ MAX_ENTRIES = 256
 
 @dataclass(frozen=True)
 class Catalog:
+    """Each quantity's register address, and the bus numbers of a site's meters."""
+
     addresses: dict[str, int]
     meters: tuple[int, ...]
 
     @classmethod
     def from_tables(cls, registers: DataFrame, meters: DataFrame) -> "Catalog":
+        """Read both tables in one small job; too many entries are an error."""
         entries = registers.select("quantity", "address").unionByName(
             meters.select("meter"), allowMissingColumns=True
         )

@@ -38,6 +38,8 @@ def _column_definitions(time_type: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
+    """One table of one database. Address and login are kept out of its ``repr``."""
+
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
@@ -95,6 +97,7 @@ class Database:
         return False
 
     def create_table(self) -> None:
+        """Create the wide table unless it exists."""
         if not self._table_exists():
             self.execute(f"CREATE TABLE {self.table} ({_column_definitions(_STORED_TIME)})")
 

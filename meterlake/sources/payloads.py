@@ -39,9 +39,11 @@ def write_messages(messages: DataFrame, folder: str) -> None:
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what ``write_messages`` wrote. A malformed line is an error, not a row of nulls."""
     return spark.read.schema(MESSAGE).options(mode="FAILFAST", **_OPTIONS).json(folder)
 
 
 def payload_entries(messages: DataFrame) -> DataFrame:
+    """One row per message and quantity."""
     entry = F.explode("payload").alias("quantity", "value")
     return messages.select(*POLL_KEY, "meter", "time", entry)

@@ -19,6 +19,8 @@ GRACE_S = 6 * 3600
 
 
 class ConcurrentWrite(RuntimeError):
+    """A write was based on a state that is no longer the newest, and had no effect."""
+
     def __init__(self, path: str):
         super().__init__(f"{path} was changed by another writer; run the job again")
 

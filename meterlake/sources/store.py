@@ -82,6 +82,7 @@ class Table:
         return self
 
     def parts(self) -> list[str]:
+        """The labels of the parts that hold rows."""
         return sorted(self._states.current().get("parts", {}))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -167,6 +168,7 @@ class Table:
         self._states.expire_own({folder for folders in parts.values() for folder in folders})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace the whole content."""
         self.write(rows, replacing=self.parts(), batch=batch)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], clustered: bool = False) -> None:

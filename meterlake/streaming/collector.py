@@ -90,6 +90,7 @@ class Collector:
         self._index = Table(table.spark, index_path, _SPANS, F.col("day"))
 
     def follow(self, frames: DataFrame, dumps: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start collecting from both streams. Rows already in the tables are indexed first."""
         if not self._index.exists() and (self.table.parts() or self.quarantine.parts()):
             self._index.write(self._spans_of(self.table.read(), self.quarantine.read()))
         self._index.create()

@@ -30,6 +30,7 @@ class LiveTable(ABC):
         """Take one batch into the table. Taking the same batch again must change nothing."""
 
     def follow(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start keeping the table up to date from a stream of the feed."""
         def step(rows: DataFrame, batch: Batch) -> None:
             self.absorb(rows, batch)
             self.table.compact(MAX_SCATTERED_WRITES)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import utc_date
 from meterlake.functions.values import level
 from meterlake.operators.counters import changes_since
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import BY_SEQ, latest, with_earlier_max, with_previous
 from meterlake.operators.reshape import melt
 from meterlake.schema import (
@@ -42,7 +42,7 @@ WATCHED_TEMPERATURES = (SUPPLY, HOT_WATER)
 def _continue_from(memory: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows beyond each series' ``seen_seq``, after its remembered row as context."""
     new = (
-        salted_join(rows.distinct(), memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
+        lookup_join(rows.distinct(), memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
         .where(F.col("seen_seq").isNull() | (F.col("seq") > F.col("seen_seq")))
         .select(*rows.columns, F.lit(True).alias("is_new"))
     )

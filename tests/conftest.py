@@ -36,6 +36,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: a sample of a fleet, a small hostile fleet, and no rows at all."""

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.operators import ordered
-from meterlake.operators.joins import asof_join, nearest_join, salted_join
+from meterlake.operators.joins import asof_join, nearest_join, lookup_join
 from meterlake.operators.neighbourhood import centred_mean, centred_reach, over_nearby_rows
 from meterlake.operators.ordered import BY_SEQ, BY_TIME
 from meterlake.operators.ranking import lower_median, with_rank
@@ -169,10 +169,15 @@ def test_nearest_join_prefers_the_earlier_fact(spark, tolerance_s):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, how):
+@pytest.mark.parametrize("session, method", [("spark", "BroadcastHashJoin"), ("large", "_salt")])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(request, capsys, session, method, how):
+    spark = request.getfixturevalue(session)
     rows = random_series(spark, 9)
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (5, "d")], ["site_id", "name"])
-    assert_same(salted_join(rows, lookup, ["site_id"], how), rows.join(lookup, "site_id", how))
+    lookup = spark.sql("from values (1L, 'a'), (1L, 'b'), (2L, 'c'), (5L, 'd') t(site_id, name)")
+    joined = lookup_join(rows, lookup, ["site_id"], how)
+    joined.explain()
+    assert method in capsys.readouterr().out
+    assert_same(joined, rows.join(lookup, "site_id", how))
 
 
 def test_rank_is_shared_by_ties(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.analyses import quality
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import lookup_join
 from meterlake.plans import all_queries
 from meterlake.schema import COUNTERS
 
@@ -33,17 +33,6 @@ OVER_SINGLE_POLLS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session that plans as if no table were small."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
-    return session
-
-
 @pytest.fixture
 def plan_of(large, folders, capsys):
     def plan_of(name):
@@ -110,7 +99,10 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     assert {field.split(":")[0] for schema in schemas for field in schema.split(",")} == columns
 
 
-def test_a_fleet_of_one_site_is_still_spread_over_all_tasks(large):
+def test_a_fleet_of_one_site_is_still_spread_over_all_tasks(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     polls = large.range(80_000).select(
         F.floor(F.col("id") / 1e9).alias("site_id"),
         F.col("id").alias("seq"),
@@ -118,6 +110,6 @@ def test_a_fleet_of_one_site_is_still_spread_over_all_tasks(large):
         *(F.col("id").cast("double").alias(name) for name in COUNTERS),
     )
     sites = large.range(3).toDF("site_id")
-    for result in (quality.row_deltas(polls), salted_join(polls, sites, ["site_id"])):
+    for result in (quality.row_deltas(polls), lookup_join(polls, sites, ["site_id"])):
         sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 80_000 and max(sizes) < 0.4 * 80_000

@@ -26,11 +26,11 @@ WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, large, folders):
     """The selected queries, started ahead. One small query alone leaves most cores idle."""
 
     def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return QUERIES[name](large if data == "rough" else spark, folders[data]).toArrow()
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if test.module is request.module]

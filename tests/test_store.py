@@ -1,5 +1,6 @@
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -169,3 +170,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     before = set(Path(shared).glob("*/rdd-*"))
     kept = materialize(spark.range(3).withColumn("noise", F.rand()))
     assert set(Path(shared).glob("*/rdd-*")) - before and kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_temporary_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_workspace(SimpleNamespace(sparkContext=context, conf={}), "x")
