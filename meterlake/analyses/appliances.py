@@ -112,7 +112,10 @@ def disaggregate_appliances(
     site that polls less often has no rows. A use belongs to the day it began. What no
     appliance explains is ``background``.
     """
-    polls = distinct_polls(readings.dropna(subset=list(POWERS)), *POWERS)
+    # Spark would infer the filter on the site for one use of ``intervals`` alone. Stated here,
+    # it lets both uses share one scan.
+    usable = readings.where(F.col("site_id").isNotNull()).dropna(subset=list(POWERS))
+    polls = distinct_polls(usable, *POWERS)
     intervals = with_recent_previous(polls, POWERS, MAX_GAP_S)
     intervals = intervals.withColumns(changes_since("previous", POWERS))
     held_kw = sum(F.col("previous")[name] for name in POWERS)

@@ -17,6 +17,7 @@ from meterlake.operators.ordered import (
     BY_TIME,
     BY_TIME_ALONE,
     last_known,
+    next_known,
     with_earlier_max,
     with_known_neighbours,
 )
@@ -122,15 +123,28 @@ def stuck_thermometers(
     readings: DataFrame, min_rows: int = 10, min_duration_s: int = 3 * HOUR
 ) -> DataFrame:
     """Long spells in which a thermometer repeats exactly the same value."""
+
+    def unless_isolated(name: str) -> Column:
+        """Most values differ from both neighbours, and need not become rows of their own."""
+        value, in_day = F.col(name), BY_TIME.within_chunk
+        changed = value != last_known(name, in_day)
+        isolated = changed & (value != next_known(name, in_day)) & F.lit(min_rows > 1)
+        point = F.struct(value.alias("celsius"), changed.alias("changed"))
+        return F.when(isolated | value.isNull(), None).otherwise(point)
+
+    polls = BY_TIME.cut(distinct_polls(readings, *TEMPERATURES))
+    polls = polls.withColumns({name: unless_isolated(name) for name in TEMPERATURES})
+    points = melt(polls, [*POLL, BY_TIME.chunk], TEMPERATURES).select("*", "value.*")
     lasting = clock.seconds_between("first_time", "last_time") >= min_duration_s
-    # Shuffled while still wide, a poll's identity travels once and not six times.
-    polls = BY_TIME.cut(distinct_polls(readings, *TEMPERATURES)).repartition(*BY_TIME.chunk_keys)
-    return find_runs(
-        melt(polls, [*POLL, BY_TIME.chunk], TEMPERATURES),
-        "value",
+    spells = find_runs(
+        points,
+        "celsius",
         keep=(F.col("n") >= min_rows) & lasting,
         axis=BY_TIME.per("measurement"),
-    ).select("site_id", "measurement", "first_seq", "first_time", "last_time", "n", "value")
+        starts=F.col("changed"),
+    )
+    columns = "site_id", "measurement", "first_seq", "first_time", "last_time", "n"
+    return spells.select(*columns, F.col("celsius").alias("value"))
 
 
 def voltage_excursions(readings: DataFrame, max_gap_s: int = 900) -> DataFrame:

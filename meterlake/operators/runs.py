@@ -33,13 +33,17 @@ def find_runs(
     max_gap_s: int | None = None,
     keep: Column | None = None,
     axis: Axis = BY_TIME,
+    starts: Column | None = None,
 ) -> DataFrame:
     """One row per longest run of consecutive rows that are equal in the ``label`` column.
 
-    A gap of more than ``max_gap_s`` also ends a run. The result has the axis's keys, the
-    label, ``first_seq``, ``first_time``, ``last_time``, ``n`` and the ``measures``, and
-    holds the runs for which ``keep`` is true. A measure's aggregate is applied to rows and
-    again to partial results: use ``min``, ``max``, ``sum``, ``first_value`` or ``last_value``.
+    A gap of more than ``max_gap_s`` also ends a run. So does a row for which ``starts`` is
+    true, which lets a caller leave out rows from inside a chunk.
+
+    The result has the axis's keys, the label, ``first_seq``, ``first_time``, ``last_time``,
+    ``n`` and the ``measures``, for the runs where ``keep`` is true. A measure's aggregate is
+    applied to rows and again to partial results: use ``min``, ``max``, ``sum``,
+    ``first_value`` or ``last_value``.
 
     Runs are found per chunk. Only a chunk's first and last piece can continue elsewhere, so
     at most two rows per chunk meet in a window over the whole series.
@@ -60,11 +64,14 @@ def find_runs(
         return alike & (seconds_between(F.lag(end).over(window), start) <= max_gap_s)
 
     in_chunk = axis.within_chunk
+    goes_on = continues("time", "time", in_chunk)
+    if starts is not None:
+        goes_on &= ~starts
     numbered = axis.cut(rows).select(
         "*",
         F.row_number().over(in_chunk).alias("_place"),
         F.lead("time").over(in_chunk).isNull().alias("_closes"),
-        _run_number(continues("time", "time", in_chunk), in_chunk).alias("_piece"),
+        _run_number(goes_on, in_chunk).alias("_piece"),
     )
     pieces = numbered.groupBy(*axis.chunk_keys, "_piece", label).agg(
         F.max("_closes").alias("_closes"),
