@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses.routing import route_by_sensor, rules_from_sensors
@@ -42,20 +42,18 @@ DAILY_STATS = record(
 )
 
 
-def _month() -> Column:
-    return monthly(clock.utc_date("time"))
-
-
 def points_table(spark: SparkSession, path: str) -> Table:
     """The long store, with a part per measurement and month."""
-    return Table(spark, path, POINTS, F.concat_ws(".", "measurement", _month()))
+    part = F.concat_ws(".", "measurement", monthly(clock.utc_date("time")))
+    return Table(spark, path, POINTS, part)
 
 
 def write_measurements(readings: DataFrame, table: Table, signals: Sequence[str] = SIGNALS) -> None:
     """Store each non-null value of each poll as a point, unless it is stored already."""
-    # Months are brought together while a poll is still one row and not 36.
-    polls = distinct_polls(readings, *signals).withColumn("month", _month())
-    points = melt(polls.hint("rebalance", "month"), list(POLL), signals)
+    # Polls are shuffled while each is one row and not 36. Ranges of time give every task few
+    # months to write, and divide a busy month evenly.
+    polls = distinct_polls(readings, *signals).repartitionByRange("time", *POLL_KEY)
+    points = melt(polls.sortWithinPartitions("site_id", "time"), list(POLL), signals)
     table.insert_new(points, [*POLL_KEY, "measurement"], clustered=True)
 
 
