@@ -47,10 +47,18 @@ def large(spark):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
+def sample() -> str:
+    """The folder of sample tables. Tests that need it are skipped where none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def folders(sample, tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: a sample of a fleet, a small hostile fleet, and no rows at all."""
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "sample": sample,
         "rough": write_inputs(tmp_path_factory.mktemp("rough"), **rough_fleet.tables(seed=1)),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
