@@ -4,11 +4,16 @@
 Where an operator returns texts or token ids, its query reports their checksums instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import fingerprints, mixing
+from meterlake.llm import fingerprints, mixing, quality, toxicity
+from meterlake.llm.classifier import Classifier
+from meterlake.llm.main_text import main_text
+from meterlake.llm.neighbours import build_index, nearest_neighbours
 from meterlake.llm.packing import pack
+from meterlake.llm.secret_scan import BASE_RULES, find_secrets
+from meterlake.llm.simhash import near_duplicates
 from meterlake.llm.token_shards import write_token_shards
 from meterlake.llm.tokens import tokenizer_file
 from meterlake.session import new_workspace
@@ -23,6 +28,16 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not held out."""
+    return load(spark, folder, "labels").where(~is_held_out())
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
     return fingerprints.fingerprint_edits(load(spark, folder, "documents")).select(
@@ -36,6 +51,42 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    scanned = load(spark, folder, "documents").select("doc_id", find_secrets().alias("found"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def _predictions(docs: DataFrame, model: Classifier, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = load(spark, folder, "documents")
+    return _predictions(docs, toxicity.fit(docs, training_labels(spark, folder)), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen the held-out labels."""
+    docs = load(spark, folder, "documents")
+    return _predictions(docs, quality.fit(docs, training_labels(spark, folder)), quality.THRESHOLD)
+
+
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids as wavelet matrix files, and list the documents read back from them."""
     docs, path = load(spark, folder, "documents"), new_workspace(spark, "token-shards")
@@ -60,3 +111,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return describe_sequences(sequences).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "batch_id"
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows of largest inner product for each vector whose id is divisible by 20."""
+    rows = load(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(rows), rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and its group under links of up to 3 bits."""
+    groups = near_duplicates(load(spark, folder, "documents"), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    texts = load(spark, folder, "pages").select("page_id", "url", main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
