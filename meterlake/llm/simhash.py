@@ -109,7 +109,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, max_bucket: int) ->
 
     keyed = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
     buckets = reduce(DataFrame.union, _buckets(keyed, max_distance, max_bucket))
-    return buckets.select("members").mapInArrow(verify, EDGES)
+    # A task that runs again may choose another forest, and parts of two are not a whole one.
+    return materialize(buckets.select("members").mapInArrow(verify, EDGES))
 
 
 def _classes(signed: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
