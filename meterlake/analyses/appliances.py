@@ -8,20 +8,21 @@ Only large, resistive loads show this way, such as the heating element of a dish
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.clock import DEFAULT_ZONE, HOUR, MINUTE
+from meterlake.functions.clock import DAY, DEFAULT_ZONE, HOUR, MINUTE
 from meterlake.operators.counters import changes_since
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.neighbourhood import over_nearby_times, with_recent_previous
-from meterlake.operators.ordered import BY_TIME
+from meterlake.operators.ordered import BY_SEQ, BY_TIME, with_previous
 from meterlake.operators.reshape import distinct_polls, stack_labelled
-from meterlake.schema import PHASES, POLL
+from meterlake.schema import HOUSE_ENERGY, PHASES, POLL
 
 
 class Signature(NamedTuple):
-    """The phases an appliance may be on, and the ranges of its power and running time."""
+    """The phases an appliance is usually on, and the ranges of its power and running time."""
 
     appliance: str
     phases: tuple[str, ...]
@@ -29,21 +30,21 @@ class Signature(NamedTuple):
     minutes: tuple[float, float]
 
 
-# A usual wiring; the first match names a load. Pass other signatures for another wiring.
+# The first match names a load. One that is on several phases must switch two of them at once.
 SIGNATURES = (
-    Signature("dryer", ("l1",), (2.1, 3.2), (10, 180)),
-    Signature("dishwasher", ("l1",), (1.5, 2.1), (8, 45)),
-    Signature("washing_machine", ("l2",), (1.7, 2.4), (8, 45)),
-    Signature("cooker", PHASES, (0.8, 3.5), (5, 120)),
+    Signature("cooker", PHASES, (0.8, 2.1), (0, 120)),
+    Signature("dryer", ("l1",), (2.35, 3.2), (0, 180)),
+    Signature("dishwasher", ("l1",), (1.6, 2.35), (7, 22)),
+    Signature("washing_machine", ("l2",), (1.6, 2.35), (12, 50)),
+    Signature("dishwasher", ("l1",), (1.6, 2.35), (22, 50)),
 )
 
-# The cooker is the only appliance that can switch several phases at once.
-MULTI_PHASE_APPLIANCE = "cooker"
-
 POWERS = tuple(f"{phase}_power_2" for phase in PHASES)
 MIN_STEP_KW = 0.6
+# An appliance can come and go unseen in a longer gap, so that gap's energy is unattributed.
 MAX_GAP_S = 16 * MINUTE
-MAX_ON_S = 3 * HOUR
+# What stays on for more than a day is background.
+MAX_ON_S = DAY
 
 # Step sizes fall into classes this factor apart. Steps in adjacent classes are of like size.
 SIZE_CLASS_FACTOR = 1.15
@@ -82,71 +83,119 @@ def _with_partner(switchings: DataFrame) -> DataFrame:
     return paired.where((F.col("size") == own_class) & in_reach & unbroken)
 
 
-def _activations(intervals: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    paired = _with_partner(_switchings(intervals))
-    appliance = F.when(F.col("partner.phases_up") > 1, MULTI_PHASE_APPLIANCE)
-    for name, phases, kw, minutes in signatures:
-        fits = F.col("kw").between(*kw) & F.col("minutes").between(*minutes)
-        appliance = appliance.when(F.col("phase").isin(*phases) & fits, name)
+def _activations(intervals: DataFrame) -> DataFrame:
+    """Each load that was switched on and off: ``time``, ``kw``, ``seconds`` and ``phases_up``."""
     return (
-        paired.where((F.col("step") < 0) & (F.col("partner.step") > 0))
+        _with_partner(_switchings(intervals))
+        .where((F.col("step") < 0) & (F.col("partner.step") > 0))
         .groupBy("site_id", "phase", "partner")
         .agg(F.min(F.struct("time", "seq", "step")).alias("off"))
-        .withColumns(
-            {
-                "time": F.col("partner.time"),
-                "kw": F.least(F.col("partner.step"), -F.col("off.step")),
-                "minutes": clock.seconds_between("partner.time", "off.time") / MINUTE,
-            }
+        .select(
+            *("site_id", "phase", "partner.time", "partner.phases_up"),
+            F.least(F.col("partner.step"), -F.col("off.step")).alias("kw"),
+            clock.seconds_between("partner.time", "off.time").alias("seconds"),
+        )
+    )
+
+
+def _named(loads: DataFrame, wiring: DataFrame | None, signatures: Sequence[Signature]) -> DataFrame:
+    """Add ``appliance``. A site without notes, or a note without a phase, has the usual wiring."""
+    if wiring is None:
+        loads = loads.withColumn("notes", F.lit(None).cast("array<string>"))
+    else:
+        notes = F.collect_set(F.concat_ws(" ", "appliance", F.lower("phase"))).alias("notes")
+        loads = lookup_join(loads, wiring.groupBy("site_id").agg(notes), ["site_id"], "left")
+    appliance = F.lit("other_large_load")
+    for name, phases, kw, minutes in reversed(signatures):
+        as_usual = F.coalesce(F.array_contains("notes", name), F.lit(True))
+        noted = F.array_contains("notes", F.concat_ws(" ", F.lit(name), "phase"))
+        fits = F.col("kw").between(*kw) & (F.col("seconds") / MINUTE).between(*minutes)
+        fits &= F.col("phases_up") >= min(len(phases), 2)
+        wired = noted | (as_usual & F.col("phase").isin(*phases))
+        appliance = F.when(wired & fits, name).otherwise(appliance)
+    return loads.withColumn("appliance", appliance)
+
+
+def _by_day(loads: DataFrame, zone: str) -> DataFrame:
+    """The energy of each load on the day it ``began``, and on the next if it ran past midnight."""
+    first_day = F.least("seconds", DAY - clock.seconds_of_day("time", zone))
+    later = F.explode(F.sequence(F.lit(0), (F.col("seconds") > first_day).cast("int")))
+    seconds = F.when(F.col("later") == 0, first_day).otherwise(F.col("seconds") - first_day)
+    return loads.withColumn("later", later).select(
+        "site_id",
+        F.date_add(clock.local_date("time", zone), F.col("later")).alias("local_date"),
+        "appliance",
+        F.when(F.col("later") == 0, F.col("time")).alias("began"),
+        (F.col("kw") * seconds / HOUR).alias("explained"),
+    )
+
+
+def _day_totals(readings: DataFrame, intervals: DataFrame, zone: str) -> DataFrame:
+    """Per site and day, the ``counted`` energy, and that ``observed`` in ``covered_s`` seconds.
+
+    The counter's upward steps are summed by poll number, which leaves out false zeros and restarts.
+    """
+    day = clock.local_date("time", zone).alias("local_date")
+    counters = distinct_polls(readings.where(F.col(HOUSE_ENERGY) != 0), HOUSE_ENERGY)
+    growth = F.col(HOUSE_ENERGY) - F.col("previous")[HOUSE_ENERGY]
+    counted = with_previous(counters, ["time", HOUSE_ENERGY], BY_SEQ).select(
+        "site_id", day, F.when(growth >= 0, growth).alias("counted")
+    )
+    held_kw = F.greatest(sum(F.col("previous")[name] for name in POWERS), F.lit(0))
+    observed = intervals.select("site_id", day, "gap_s", held_kw.alias("kw"))
+    return (
+        counted.unionByName(observed, allowMissingColumns=True)
+        .groupBy("site_id", "local_date")
+        .agg(
+            F.sum("counted").alias("counted"),
+            F.zeroifnull(F.sum(F.col("kw") * F.col("gap_s") / HOUR)).alias("observed"),
+            F.zeroifnull(F.sum("gap_s")).alias("covered_s"),
         )
-        .withColumn("appliance", appliance.otherwise("other_large_load"))
     )
 
 
 def disaggregate_appliances(
-    readings: DataFrame, zone: str = DEFAULT_ZONE, signatures: Sequence[Signature] = SIGNATURES
+    readings: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    wiring: DataFrame | None = None,
+    signatures: Sequence[Signature] = SIGNATURES,
 ) -> DataFrame:
-    """Per site, local day and appliance: its ``uses``, ``kwh`` and ``share`` of the day.
+    """Per site, local day with household data, and appliance: ``uses``, ``kwh`` and ``share``.
 
-    The day's energy is the power held from poll to poll, over gaps of up to 16 minutes; a
-    site that polls less often has no rows. A use belongs to the day it began. What no
-    appliance explains is ``background``.
+    A day's rows add up to its household counter's growth since the last reading before it, or,
+    without a counter, to the power held between polls. ``covered_s`` is how long the polls were
+    close enough to see steps. What no appliance explains in that time is ``background``, and the
+    rest is ``unattributed``. ``wiring`` may note an ``appliance`` and its ``phase`` per site.
     """
     # Spark would infer the filter on the site for one use of ``intervals`` alone. Stated here,
     # it lets both uses share one scan.
     usable = readings.where(F.col("site_id").isNotNull()).dropna(subset=list(POWERS))
-    polls = distinct_polls(usable, *POWERS)
-    intervals = with_recent_previous(polls, POWERS, MAX_GAP_S)
+    intervals = with_recent_previous(distinct_polls(usable, *POWERS), POWERS, MAX_GAP_S)
     intervals = intervals.withColumns(changes_since("previous", POWERS))
-    held_kw = sum(F.col("previous")[name] for name in POWERS)
-    days = (
-        intervals.where(F.col("gap_s") > 0)
-        .groupBy("site_id", clock.local_date("previous.time", zone).alias("local_date"))
-        .agg(F.sum(held_kw * F.col("gap_s") / HOUR).alias("measured"))
+    appliances = (
+        _by_day(_named(_activations(intervals), wiring, signatures), zone)
+        .groupBy("site_id", "local_date", "appliance")
+        .agg(F.count_distinct("began").alias("uses"), F.sum("explained").alias("explained"))
     )
-    explained = (
-        _activations(intervals, signatures)
-        .groupBy("site_id", clock.local_date("time", zone).alias("local_date"), "appliance")
-        .agg(
-            F.count_distinct("time").alias("uses"),
-            F.sum(F.col("kw") * F.col("minutes") / 60).alias("kwh"),
-        )
-        .groupBy("site_id", "local_date")
-        .agg(
-            F.collect_list(F.struct("appliance", "uses", "kwh")).alias("appliances"),
-            F.sum("kwh").alias("explained"),
-        )
+    remainders = _day_totals(readings, intervals, zone).withColumn(
+        "appliance", F.explode(F.lit(["background", "unattributed"]))
     )
-    total = F.greatest("measured", "explained")
-    background = F.struct(
-        F.lit("background").alias("appliance"),
-        F.lit(0).cast("long").alias("uses"),
-        (total - F.zeroifnull("explained")).alias("kwh"),
+
+    day = Window.partitionBy("site_id", "local_date")
+    observed, claimed = F.max("observed").over(day), F.sum("explained").over(day)
+    total = F.coalesce(F.max("counted").over(day), observed)
+    explained = F.least(F.zeroifnull(claimed), total)
+    seen = F.greatest(F.least(observed, total), explained)
+    kwh = (
+        F.when(F.col("appliance") == "background", seen - explained)
+        .when(F.col("appliance") == "unattributed", total - seen)
+        .otherwise(F.zeroifnull(F.try_divide(F.col("explained") * explained, claimed)))
     )
-    everything = F.coalesce(F.array_append("appliances", background), F.array(background))
-    return (
-        days.join(explained, ["site_id", "local_date"], "left")
-        .select("site_id", "local_date", total.alias("total"), F.inline(everything))
-        .withColumn("share", F.try_divide("kwh", "total"))
-        .drop("total")
+    rows = appliances.unionByName(remainders, allowMissingColumns=True).select(
+        *("site_id", "local_date", "appliance"),
+        F.zeroifnull("uses").alias("uses"),
+        kwh.alias("kwh"),
+        F.try_divide(kwh, total).alias("share"),
+        F.max("covered_s").over(day).alias("covered_s"),
     )
+    return rows.dropna(subset="covered_s")

@@ -1,10 +1,11 @@
 """The data behind the dashboard's five panels, and lighter series for long time ranges.
 
 Panels are sorted by ranges of site and time, which spreads a busy site over many tasks.
+A filter on a panel's site or time passes the sort and reaches the scan.
 """
 
 from collections.abc import Callable
-from datetime import datetime, time, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +14,20 @@ from meterlake.functions import clock
 from meterlake.functions.clock import DAY, DEFAULT_ZONE, HOUR
 from meterlake.functions.values import level
 from meterlake.operators.ordered import latest
-from meterlake.operators.reshape import melt, select_series
+from meterlake.operators.reshape import distinct_polls, melt, select_series
 from meterlake.operators.thinning import thin_by_day
-from meterlake.schema import BOILER_ROOM, HEAT_PUMP_POWER, OUTDOOR, TEMPERATURES
+from meterlake.schema import BOILER_ROOM, HEAT_PUMP_POWER, OUTDOOR, POLL, TEMPERATURES
+from meterlake.sources.tables import Scope
 
 DEFAULT_SPAN = timedelta(hours=6)
 DAYTIME = (time(4), time(20))
+DRAWING_ORDER = ("site_id", "time", "seq")
 
 GRAPH_TEMPERATURES = tuple(name for name in TEMPERATURES if name != BOILER_ROOM)
 GRID_FREQUENCY, GRID_VOLTAGE = "frequency_1", "l1_voltage_1"
 CURRENT_VALUES = (*GRAPH_TEMPERATURES, GRID_FREQUENCY, GRID_VOLTAGE)
 
 
-def filter_time_range(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Rows from ``start`` to ``end``, both included. The bounds reach the Parquet scan."""
-    return rows.where(F.col("time").between(clock.instant(start), clock.instant(end)))
-
-
 def with_local_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add the wall clock, date, hour and day of month of ``time``, for tools without zones."""
     return rows.withColumns(
@@ -43,14 +41,13 @@ def with_local_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def order_by_time(rows: DataFrame) -> DataFrame:
-    """Sort by site and time. Filter before this, not after: no filter passes the sort."""
-    # The last key lets the sort divide even a flood of copies of one poll among tasks.
-    return rows.orderBy("site_id", "time", "seq", F.spark_partition_id())
+    """Sort by site and time."""
+    return rows.orderBy(*DRAWING_ORDER)
 
 
-def outdoor_trend(readings: DataFrame, now: datetime, span: timedelta = DEFAULT_SPAN) -> DataFrame:
-    """Outdoor temperature over the ``span`` up to ``now``."""
-    return order_by_time(select_series(filter_time_range(readings, now - span, now), OUTDOOR))
+def outdoor_trend(readings: DataFrame, scope: Scope) -> DataFrame:
+    """Outdoor temperature within a ``shown_scope``."""
+    return order_by_time(select_series(scope.apply(readings), OUTDOOR))
 
 
 def temperatures_power(readings: DataFrame) -> DataFrame:
@@ -59,8 +56,13 @@ def temperatures_power(readings: DataFrame) -> DataFrame:
 
 
 def temperature_graph(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """``graph_points`` in the order in which they are drawn."""
+    return graph_points(order_by_time(readings), zone)
+
+
+def graph_points(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Five temperatures with the wall clock and the daytime band."""
-    return order_by_time(select_series(readings, *GRAPH_TEMPERATURES)).select(
+    return readings.select(
         "site_id",
         "seq",
         "time",
@@ -70,10 +72,10 @@ def temperature_graph(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
     )
 
 
-def outdoor_extremes(readings: DataFrame) -> DataFrame:
+def outdoor_extremes(readings: DataFrame, *further: Column) -> DataFrame:
     """Lowest and highest outdoor temperature per UTC day; the dashboard's days are not local."""
     return readings.groupBy("site_id", clock.floor_time("time", DAY).alias("day_start")).agg(
-        F.min(OUTDOOR).alias("outdoor_min"), F.max(OUTDOOR).alias("outdoor_max")
+        F.min(OUTDOOR).alias("outdoor_min"), F.max(OUTDOOR).alias("outdoor_max"), *further
     )
 
 
@@ -93,6 +95,47 @@ def current_values(readings: DataFrame) -> DataFrame:
     )
 
 
+def shown_scope(
+    site: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: datetime | None = None,
+) -> Scope:
+    """What an owner sees: without a range, the six hours up to ``now``, by default the present."""
+    end = end or now or datetime.now(UTC)
+    return Scope(site, start or end - DEFAULT_SPAN, end)
+
+
+def _drawn(points: DataFrame, **panels: tuple[str, ...]) -> DataFrame:
+    """A row per point, panel and series. Nulls stay, since they leave a hole in the line."""
+    cells = [f"'{panel}', '{name}', {name}" for panel, series in panels.items() for name in series]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) as (panel, series, value)"
+    return points.selectExpr(*POLL, stacked)
+
+
+def site_dashboard(readings: DataFrame, scope: Scope, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Everything that the five panels draw for a ``shown_scope``, each series by ascending time.
+
+    A day's extremes stand at its UTC midnight, under its greatest poll number.
+    """
+    polls = distinct_polls(scope.apply(readings), *CURRENT_VALUES, BOILER_ROOM, HEAT_PUMP_POWER)
+    lines = _drawn(
+        polls,
+        outdoor_trend=(OUTDOOR,),
+        temperatures_power=(*TEMPERATURES, HEAT_PUMP_POWER),
+        temperature_graph=GRAPH_TEMPERATURES,
+    )
+    days = outdoor_extremes(polls, F.max("seq").alias("seq")).withColumnRenamed("day_start", "time")
+    in_band = F.when(F.col("panel") == "temperature_graph", clock.in_daily_band("time", *DAYTIME, zone))
+    return (
+        lines.union(_drawn(latest(polls), current_values=CURRENT_VALUES))
+        .union(_drawn(days, daily_extremes=("outdoor_min", "outdoor_max")))
+        .orderBy("panel", "series", *DRAWING_ORDER)
+        .withColumns({"local_time": clock.local_time("time", zone), "in_band": in_band})
+        .select("site_id", "panel", "series", "seq", "time", "local_time", "value", "in_band")
+    )
+
+
 def _per_measurement(summary: DataFrame, keys: list[str], series: tuple[str, ...]) -> DataFrame:
     """Turn a struct column per series into a row per series.
 

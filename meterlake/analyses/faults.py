@@ -1,8 +1,8 @@
 """Rule-based detection of failing heating systems.
 
-Signals are summarised per site and local day, and each rule is checked on each day that has
-the polls for it. Rules ask for most of a day's polls to agree, so a single false reading
-raises nothing.
+Signals are summarised per site and local day, and a rule is checked on each day on which its
+own signals cover enough hours. Other days are reported as unchecked. Rules ask for most of a
+day's polls to agree, so a single false reading raises nothing.
 """
 
 from datetime import time
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from meterlake.analyses.heating import RUNNING_ABOVE_KW
 from meterlake.functions import clock
-from meterlake.functions.clock import DEFAULT_ZONE, HOUR, MINUTE
+from meterlake.functions.clock import DEFAULT_ZONE, HOUR
 from meterlake.functions.thermometers import believable
 from meterlake.functions.values import span
-from meterlake.operators.neighbourhood import with_recent_previous
+from meterlake.operators.ordered import BY_TIME, last_known
 from meterlake.operators.reshape import distinct_polls, melt
 from meterlake.schema import (
     CIRCULATION,
@@ -38,14 +38,26 @@ class Rule(NamedTuple):
 
 
 RULES = {
-    "short_cycling": Rule("starts >= 6", "minutes_per_start < 10", "minutes_per_start"),
-    "swapped_thermometers": Rule("running_polls >= 6", "reversed_share >= 0.8", "spread"),
-    "no_heat_delivered": Rule("running_polls >= 6", "level_share >= 0.8", "spread"),
-    "circulation_stuck_on": Rule("night_polls >= 4", "night_flow >= 0.9", "night_flow"),
-    "circulation_stuck_off": Rule("day_polls >= 8", "day_flow <= 0.1", "day_flow"),
-    "tank_not_heated": Rule("hours >= 20", "tank_max < 40", "tank_max"),
-    "idle_in_cold": Rule("hours >= 20 and outdoor < 5", "kwh < 1", "kwh"),
-    "nonstop_in_mild_weather": Rule("hours >= 20", "duty >= 0.95 and outdoor > 10", "duty"),
+    # An interval between polls can prove one start at most.
+    "short_cycling": Rule(
+        "power_hours >= 3 and power_polls >= 3 * power_hours",
+        "starts >= 2.2 * power_hours",
+        "starts / power_hours",
+    ),
+    "swapped_thermometers": Rule("spread_hours >= 4", "reversed_share >= 0.8", "spread"),
+    "no_heat_delivered": Rule("spread_hours >= 4", "level_share >= 0.8", "spread"),
+    "circulation_stuck_on": Rule("night_hours >= 4", "night_flow >= 0.9", "night_flow"),
+    "circulation_stuck_off": Rule("day_hours >= 8", "day_flow <= 0.1", "day_flow"),
+    "tank_not_heated": Rule("tank_hours >= 20", "tank_rise < 2 and tank_min < 40", "tank_min"),
+    # A pump that leaves the rooms cold may still heat the tank twice a day.
+    "idle_in_cold": Rule(
+        "least(power_hours, counter_hours, outdoor_hours) >= 18 and outdoor < 8",
+        "starts <= 4 and duty <= 0.1 and kwh < 5",
+        "kwh",
+    ),
+    "nonstop_in_mild_weather": Rule(
+        "least(power_hours, outdoor_hours) >= 20", "duty >= 0.95 and outdoor > 10", "duty"
+    ),
 }
 
 # The circulation pump runs from 04:00 to 20:00; the pipe needs a while to follow.
@@ -55,19 +67,37 @@ PUMP_ON, PUMP_OFF = (time(5), time(20)), (time(22), time(4))
 CIRCULATING_WITHIN_KELVIN = 10.0
 WARM_TANK_CELSIUS = 38.0
 
-# Polls further apart than this can miss whole runs, so they do not count starts.
-MAX_CYCLING_GAP_S = 330
+# The counter shows a run or a pause between two polls if it is off by this much, and by a fifth.
+HIDDEN_KWH = 0.04
+
+
+def _started(before: Column) -> Column:
+    """Whether the pump has started since the poll ``before``, even if both saw it in one state."""
+    kw, hours = F.col(HEAT_PUMP_POWER), clock.seconds_between(before["time"], "time") / HOUR
+    used, kw_before = F.col(HEAT_PUMP_ENERGY) - before[HEAT_PUMP_ENERGY], before[HEAT_PUMP_POWER]
+    paused = used < 0.8 * F.least(kw, kw_before) * hours - HIDDEN_KWH
+    ran = used > 1.2 * F.greatest(kw, kw_before) * hours + HIDDEN_KWH
+    running = kw > RUNNING_ABOVE_KW
+    return F.when(kw_before > RUNNING_ABOVE_KW, running & paused).when(
+        kw_before.isNotNull(), running | ran
+    )
 
 
 def daily_signals(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per site and local day, the figures that the rules refer to."""
+    """Per site and local day, the figures that the rules refer to.
+
+    ``NAME_hours`` counts the hours of the day in which that signal has a value.
+    """
     temperatures = OUTDOOR, SUPPLY, RETURN, HOT_WATER, CIRCULATION
-    polls = distinct_polls(readings, HEAT_PUMP_POWER, HEAT_PUMP_ENERGY, *temperatures).withColumns(
-        {name: believable(name) for name in temperatures}
-        | {"running": F.col(HEAT_PUMP_POWER) > RUNNING_ABOVE_KW}
+    in_day, running = BY_TIME.within_chunk, F.col(HEAT_PUMP_POWER) > RUNNING_ABOVE_KW
+    meter = F.when(running.isNotNull(), F.struct("time", HEAT_PUMP_POWER, HEAT_PUMP_ENERGY))
+    polls = (
+        distinct_polls(readings, HEAT_PUMP_POWER, HEAT_PUMP_ENERGY, *temperatures)
+        .withColumns({name: believable(name) for name in temperatures})
+        .withColumn(HEAT_PUMP_ENERGY, F.nullif(HEAT_PUMP_ENERGY, F.lit(0.0)))
+        .withColumns({BY_TIME.chunk: clock.local_date("time", zone), "meter": meter})
+        .withColumns({"before": last_known("meter", in_day), "low": F.min(HOT_WATER).over(in_day)})
     )
-    running, gap = F.col("running"), clock.seconds_between("previous.time", "time")
-    starts = F.count_if(running & ~F.col("previous.running"))
     spread = F.when(running, F.col(SUPPLY) - F.col(RETURN))
     lag_behind_tank = F.col(HOT_WATER) - F.col(CIRCULATION)
     flowing = F.when(
@@ -75,26 +105,26 @@ def daily_signals(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     ).cast("int")
     by_day = F.when(clock.in_daily_band("time", *PUMP_ON, zone), flowing)
     by_night = F.when(clock.in_daily_band("time", *PUMP_OFF, zone), flowing)
-    return (
-        with_recent_previous(polls, ["running"], MAX_CYCLING_GAP_S)
-        .groupBy("site_id", clock.local_date("time", zone).alias("local_date"))
-        .agg(
-            (span(F.unix_seconds("time")) / HOUR).alias("hours"),
-            F.avg(OUTDOOR).alias("outdoor"),
-            span(HEAT_PUMP_ENERGY).alias("kwh"),
-            F.avg(running.cast("int")).alias("duty"),
-            starts.alias("starts"),
-            F.try_divide(F.sum(F.when(running, gap)) / MINUTE, starts).alias("minutes_per_start"),
-            F.count(spread).alias("running_polls"),
-            F.avg(spread).alias("spread"),
-            F.avg((spread <= -1).cast("int")).alias("reversed_share"),
-            F.avg((F.abs(spread) < 1).cast("int")).alias("level_share"),
-            F.max(HOT_WATER).alias("tank_max"),
-            F.count(by_day).alias("day_polls"),
-            F.avg(by_day).alias("day_flow"),
-            F.count(by_night).alias("night_polls"),
-            F.avg(by_night).alias("night_flow"),
-        )
+    signals = {"power": running, "counter": HEAT_PUMP_ENERGY, "outdoor": OUTDOOR, "tank": HOT_WATER}
+    signals |= {"spread": spread, "day": by_day, "night": by_night}
+    hour_bit = F.call_function("shiftleft", F.lit(1), clock.local_hour("time", zone))
+    return polls.groupBy("site_id", F.col(BY_TIME.chunk).alias("local_date")).agg(
+        *(
+            F.bit_count(F.bit_or(F.nvl2(signal, hour_bit, F.lit(0)))).alias(f"{name}_hours")
+            for name, signal in signals.items()
+        ),
+        F.count(running).alias("power_polls"),
+        F.avg(OUTDOOR).alias("outdoor"),
+        span(HEAT_PUMP_ENERGY).alias("kwh"),
+        F.avg(running.cast("int")).alias("duty"),
+        F.count_if(_started(F.col("before"))).alias("starts"),
+        F.avg(spread).alias("spread"),
+        F.avg((spread <= -1).cast("int")).alias("reversed_share"),
+        F.avg((F.abs(spread) < 1).cast("int")).alias("level_share"),
+        F.min(HOT_WATER).alias("tank_min"),
+        F.max(F.col(HOT_WATER) - F.col("low")).alias("tank_rise"),
+        F.avg(by_day).alias("day_flow"),
+        F.avg(by_night).alias("night_flow"),
     )
 
 
@@ -105,25 +135,26 @@ def detect_heating_faults(
     rules: dict[str, Rule] = RULES,
     look_back_days: int = 3,
 ) -> DataFrame:
-    """Per site and fault, the spells of checked days that were all ``failing``, or all not.
+    """Per site and fault, the spells of days with one ``status``: failing, sound or unchecked.
 
-    A site without rows for a fault could not be checked for it. ``evidence`` is the mean of
-    the rule's figure. ``change_id`` is the last change of settings up to ``look_back_days``
-    before the spell began: it may have caused the fault, or cured it.
+    Every day with readings is in one spell of every fault. ``evidence`` is the mean of the
+    rule's figure. ``change_id`` is the last change of settings up to ``look_back_days`` before
+    the spell began: it may have caused the fault, or cured it.
     """
 
     def verdict(rule: Rule) -> Column:
-        fails, evidence = F.expr(rule.fails), F.expr(rule.evidence).cast("double")
-        outcome = F.struct(fails.alias("failing"), evidence.alias("evidence"))
-        return F.when(F.expr(rule.applies) & fails.isNotNull(), outcome)
+        applies, fails = F.expr(rule.applies), F.expr(rule.fails)
+        status = F.when(applies & fails, "failing").when(applies & ~fails, "sound")
+        evidence = F.when(applies, F.expr(rule.evidence).cast("double"))
+        return F.struct(status.otherwise("unchecked").alias("status"), evidence.alias("evidence"))
 
     days = daily_signals(readings, zone).withColumns(dict(zip(rules, map(verdict, rules.values()))))
     checks = melt(days, ["site_id", "local_date"], list(rules), "fault").select("*", "value.*")
     by_date = Window.partitionBy("site_id", "fault").orderBy("local_date")
     spells = (
-        checks.withColumn("turns", F.col("failing") != F.lag("failing").over(by_date))
+        checks.withColumn("turns", F.col("status") != F.lag("status").over(by_date))
         .withColumn("spell", F.count_if("turns").over(by_date))
-        .groupBy("site_id", "fault", "spell", "failing")
+        .groupBy("site_id", "fault", "spell", "status")
         .agg(
             F.min("local_date").alias("first_date"),
             F.max("local_date").alias("last_date"),
@@ -137,5 +168,5 @@ def detect_heating_faults(
         .agg(F.max(F.struct("valid_from", "change_id"))["change_id"].alias("change_id"))
     )
     return spells.join(recent_changes, ["site_id", "first_date"], "left").select(
-        "site_id", "fault", "failing", "first_date", "last_date", "days", "evidence", "change_id"
+        "site_id", "fault", "status", "first_date", "last_date", "days", "evidence", "change_id"
     )

@@ -10,7 +10,6 @@ from meterlake.functions.clock import DEFAULT_ZONE, HOUR
 from meterlake.functions.thermometers import POWER_ON_CELSIUS
 from meterlake.functions.values import any_null
 from meterlake.operators.counters import changes_since, with_deltas
-from meterlake.operators.joins import lookup_join
 from meterlake.operators.neighbourhood import over_nearby_times
 from meterlake.operators.ordered import (
     BY_SEQ,
@@ -59,9 +58,9 @@ def sampling_gaps(readings: DataFrame, factor: float = 2.5) -> DataFrame:
     """Gaps longer than ``factor`` times the site's median gap, and the polls they cost."""
     times = readings.select("site_id", "time").distinct()
     gaps = with_deltas(times, [], BY_TIME_ALONE).where(F.col("gap_s").isNotNull())
-    usual = lower_median(gaps, ["site_id"], "gap_s", "usual_s")
+    usual = lower_median(gaps, ["site_id"], "gap_s", "usual_s", per=[BY_TIME.chunk])
     return (
-        lookup_join(gaps, usual, ["site_id"])
+        gaps.join(usual, BY_TIME.chunk_keys)
         .where(F.col("gap_s") > factor * F.col("usual_s"))
         .select(
             "site_id",

@@ -5,25 +5,37 @@ Each command is a function below. Its keyword parameters are its options.
 
 import argparse
 import inspect
+import zlib
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake import plans
-from meterlake.analyses import captures
+from meterlake.analyses import appliances, captures
+from meterlake.analyses.dashboard import shown_scope, site_dashboard
 from meterlake.functions.clock import DEFAULT_ZONE
-from meterlake.jobs import archives, collector, dashboard, repair, series
-from meterlake.schema import INPUTS, POLL_KEY, READINGS
+from meterlake.jobs import archives, collector, compaction, dashboard, repair, series
+from meterlake.operators.neighbourhood import rolling_mean
+from meterlake.schema import INPUTS, POLL, POLL_KEY, READINGS
 from meterlake.session import build_session
 from meterlake.sources import logs
 from meterlake.sources.catalog import Catalog
 from meterlake.sources.database import Database
+from meterlake.sources.history import History
 from meterlake.sources.site_files import scan_device_tree, scan_log_files
-from meterlake.sources.tables import DEFAULT_COLUMNS, load, readings_table, scan
+from meterlake.sources.tables import (
+    DEFAULT_COLUMNS,
+    Excerpt,
+    Scope,
+    load,
+    readings_table,
+    scan,
+    scan_readings,
+)
 from meterlake.streaming import flows, ingest, messages, panels, sequences
-from meterlake.streaming.collector import Collector
+from meterlake.streaming.collector import StreamCollector
 from meterlake.streaming.feeds import DEFAULT_PERIOD_S, Schedule, read_feed
 
 LIVE_TABLES = {
@@ -39,6 +51,7 @@ LIVE_TABLES = {
     "supply-return-spread": messages.SupplyReturnSpread,
 }
 
+_TIME = {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise"}
 OPTIONS = {
     "tables": {"help": "folder with the input tables as NAME.parquet"},
     "source": {"help": "file or folder to read"},
@@ -54,9 +67,18 @@ OPTIONS = {
     "period": {"type": int, "help": "seconds between batches; 0 works off the backlog and stops"},
     "files_per_batch": {"type": int, "help": "split a backlog into batches of this many files"},
     "zone": {"help": "time zone of the sites"},
-    "now": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise"},
+    "now": _TIME,
+    "start": _TIME,
+    "end": _TIME,
+    "site": {"type": int, "help": "the site to show"},
+    "today": {"type": date.fromisoformat, "help": "the first UTC date that is not finished"},
+    "file_mb": {"type": int, "help": "target size of a file"},
+    "wiring": {"help": "Parquet table of each site's appliances and their phases"},
+    "column": {"help": "a numeric column of the wide table"},
+    "width": {"type": int, "help": "polls in each mean"},
+    "min_values": {"type": int, "help": "values that a mean needs; by default the width"},
     "name": {"choices": sorted(plans.all_queries()), "metavar": "NAME", "help": "see 'list'"},
-    "raw": {"action": "store_true", "help": "the source is a tree of SITE_ID/.../DATE.txt"},
+    "raw": {"action": "store_true", "help": "the source is the sites' own text files"},
     "site_id": {"type": int, "help": "the id to give the site"},
     "kind": {"choices": list(LIVE_TABLES)},
     "quantity": {"help": "such as total_power"},
@@ -65,9 +87,53 @@ OPTIONS = {
 }
 
 
-def query(spark: SparkSession, *, name: str, tables: str) -> DataFrame:
-    """Run a named query."""
-    return plans.all_queries()[name](spark, tables)
+def query(
+    spark: SparkSession,
+    *,
+    name: str,
+    tables: str,
+    site: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Run a named query, on the whole fleet and history or on a site and time range."""
+    function = plans.all_queries()[name]
+    settings = {"now": now or datetime.now(UTC), "zone": zone}
+    wanted = settings.keys() & inspect.signature(function).parameters.keys()
+    chosen = Excerpt(tables, Scope(site, start, end))
+    return function(spark, chosen, **{key: settings[key] for key in wanted})
+
+
+def show_dashboard(
+    spark: SparkSession,
+    *,
+    source: str,
+    site: int,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """All five panels of one site; without a range, of the six hours up to now."""
+    scope = shown_scope(site, start, end, now)
+    return site_dashboard(scan(spark, source, READINGS, scope=scope), scope, zone)
+
+
+def smooth(
+    spark: SparkSession, *, source: str, column: str, width: int, min_values: int | None = None
+) -> DataFrame:
+    """A column of the wide table with its centred rolling mean."""
+    return rolling_mean(scan_readings(spark, source, [*POLL, column]), column, width, min_values)
+
+
+def disaggregate(
+    spark: SparkSession, *, source: str, wiring: str, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Daily household energy by appliance, using the owners' notes on their fuse boxes."""
+    notes = scan(spark, wiring, INPUTS["appliance_wiring"])
+    return appliances.disaggregate_appliances(scan(spark, source, READINGS), zone, notes)
 
 
 def lookup(spark: SparkSession, *, tables: str, quantity: str, meter: int) -> DataFrame:
@@ -93,17 +159,16 @@ def collect(
     file_format: str = "parquet",
 ) -> None:
     """Turn captures into new rows of the wide table."""
-    polls = collector.captured_polls(
-        scan(spark, frames, INPUTS["register_frames"], file_format),
-        scan(spark, dumps, INPUTS["w1_dumps"], file_format),
+    archive_index = f"{target}/_archive-spans-{zlib.crc32(str(archive).encode()):x}"
+    collector.Collector(
         Catalog.load(spark, tables),
         load(spark, tables, "sensors"),
-    )
-    collector.ingest_polls(
-        polls,
         readings_table(spark, target),
         collector.quarantine_table(spark, quarantine),
-        scan(spark, archive, READINGS) if archive else None,
+        History(spark, archive, archive_index) if archive else None,
+    ).ingest(
+        scan(spark, frames, INPUTS["register_frames"], file_format),
+        scan(spark, dumps, INPUTS["w1_dumps"], file_format),
     )
 
 
@@ -134,11 +199,21 @@ def load_logs(
     archives.load_daily_logs(lines, archives.logs_table(spark, target), invalid, zone)
 
 
-def load_exports(spark: SparkSession, *, source: str, target: str, quarantine: str) -> None:
-    """Load lines of table exports into a wide table."""
-    lines = scan(spark, source, INPUTS["export_lines"])
-    invalid = archives.invalid_lines_table(spark, quarantine)
-    archives.load_table_exports(lines, archives.exports_table(spark, target), invalid)
+def load_exports(
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    quarantine: str,
+    raw: bool = False,
+    site_id: int | None = None,
+) -> None:
+    """Load a table of export lines, or raw files SITE_ID/NAME.csv, into a wide table."""
+    tables = archives.exports_table(spark, target), archives.invalid_lines_table(spark, quarantine)
+    if raw:
+        archives.load_export_files(source, *tables, site_id)
+    else:
+        archives.load_table_exports(scan(spark, source, INPUTS["export_lines"]), *tables)
 
 
 def merge_exports(spark: SparkSession, *, tables: str, target: str, quarantine: str) -> None:
@@ -153,7 +228,8 @@ def merge_exports(spark: SparkSession, *, tables: str, target: str, quarantine:
 
 def load_readings(spark: SparkSession, *, source: str, target: str) -> None:
     """Add the polls in plain Parquet files to the wide table, unless it has them."""
-    readings_table(spark, target).insert_new(scan(spark, source, READINGS).distinct(), POLL_KEY)
+    polls = scan(spark, source, READINGS).distinct()
+    readings_table(spark, target).open().insert_new(polls, POLL_KEY)
 
 
 def write_series(spark: SparkSession, *, source: str, target: str) -> None:
@@ -186,18 +262,29 @@ def rebuild_deltas(spark: SparkSession, *, target: str) -> DataFrame:
     return repair.rebuild_stored_deltas(readings_table(spark, target))
 
 
-def compact(spark: SparkSession, *, target: str) -> None:
-    """Merge the wide table's small files, and print the folders that it no longer uses."""
-    table = readings_table(spark, target).require()
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+def compact(
+    spark: SparkSession,
+    *,
+    target: str,
+    today: date | None = None,
+    file_mb: int = compaction.TARGET_FILE_BYTES >> 20,
+) -> None:
+    """Merge the small files of the wide table's finished days, and print those days."""
+    table, today = readings_table(spark, target), today or datetime.now(UTC).date()
+    print(*compaction.compact_wide_table(table, today, file_mb << 20), sep="\n")
 
 
 def refresh_dashboard(
-    spark: SparkSession, *, source: str, target: str, now: datetime | None = None
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    now: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Replace the five panel tables and report what they hold."""
-    dashboard.refresh_dashboard(scan(spark, source, READINGS), target, now or datetime.now(UTC))
+    readings = scan(spark, source, READINGS)
+    dashboard.refresh_dashboard(readings, target, now or datetime.now(UTC), zone)
     return dashboard.describe_panels(dashboard.read_dashboard(spark, target))
 
 
@@ -208,9 +295,16 @@ def database_append(spark: SparkSession, *, source: str) -> None:
     database.append(scan(spark, source, READINGS))
 
 
-def database_scan(spark: SparkSession, *, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
+def database_scan(
+    spark: SparkSession,
+    *,
+    columns: Sequence[str] = DEFAULT_COLUMNS,
+    site: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Read columns from the database named by spark.meterlake.database.*."""
-    return Database.from_settings(spark).scan(columns)
+    return Database.from_settings(spark).scan(columns, Scope(site, start, end))
 
 
 def database_import(spark: SparkSession, *, site_id: int) -> DataFrame:
@@ -232,18 +326,21 @@ def stream_collect(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Continuously turn arriving captures into rows of the wide table."""
-    job = Collector(
+    job = StreamCollector(
         Catalog.load(spark, tables),
         load(spark, tables, "sensors"),
         readings_table(spark, target),
         collector.quarantine_table(spark, quarantine),
-        f"{checkpoint}/index",
     )
-    return job.follow(
+    running = job.follow(
         read_feed(spark, frames, "register_frames", file_format, files_per_batch),
         read_feed(spark, dumps, "w1_dumps", file_format, files_per_batch),
         Schedule(checkpoint, period),
     )
+    if not period:
+        running.awaitTermination()
+        job.settle()
+    return running
 
 
 def stream_table(
@@ -302,6 +399,9 @@ def stream_electrical(
 
 COMMANDS = (
     query,
+    show_dashboard,
+    smooth,
+    disaggregate,
     lookup,
     scan_devices,
     collect,

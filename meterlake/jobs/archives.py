@@ -15,11 +15,14 @@ from meterlake.schema import BOOLEAN, LONG, STRING, TIMESTAMP, VALUES, doubles,
 from meterlake.session import materialize
 from meterlake.sources.exports import parse_export_lines
 from meterlake.sources.logs import parse_log_lines
+from meterlake.sources.site_files import scan_export_files
 from meterlake.sources.store import Table, monthly
 
 _LINE = {"line_id": LONG, "site_id": LONG}
+# Known for lines that were read from the sites' own files.
+ORIGIN = {"file_name": STRING, "line_no": LONG}
 
-EXPORTED_READINGS = record(_LINE | {"time": TIMESTAMP}, **doubles(VALUES))
+EXPORTED_READINGS = record(_LINE | {"time": TIMESTAMP}, **doubles(VALUES), **ORIGIN)
 LOGGED_TEMPERATURES = record(
     _LINE
     | {"local_time": T.TimestampNTZType(), "time": TIMESTAMP, "ambiguous": BOOLEAN}
@@ -28,7 +31,7 @@ LOGGED_TEMPERATURES = record(
 MERGED_HISTORY = record(
     {"site_id": LONG, "origin": STRING, "origin_id": LONG, "time": TIMESTAMP}, **doubles(VALUES)
 )
-INVALID_LINES = record(_LINE | {"line": STRING, "reason": STRING})
+INVALID_LINES = record(_LINE | {"line": STRING, "reason": STRING}, **ORIGIN)
 
 
 def exports_table(spark: SparkSession, path: str) -> Table:
@@ -55,27 +58,48 @@ def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
+def _insert(lines: DataFrame, table: Table) -> None:
+    columns = [name for name in lines.columns if name in table.schema.names]
+    table.open().insert_new(lines.select(columns), list(_LINE))
+
+
 def _quarantine_invalid(parsed: DataFrame, quarantine: Table) -> None:
-    invalid = parsed.where(F.col("reason").isNotNull())
-    quarantine.insert_new(invalid.select(quarantine.schema.names), list(_LINE))
+    _insert(parsed.where(F.col("reason").isNotNull()), quarantine)
 
 
 def _load(parsed: DataFrame, table: Table, quarantine: Table) -> None:
     parsed = materialize(parsed)
-    table.insert_new(_valid(parsed).select(table.schema.names), list(_LINE))
+    _insert(_valid(parsed), table)
     _quarantine_invalid(parsed, quarantine)
 
 
 def load_table_exports(lines: DataFrame, table: Table, quarantine: Table) -> None:
     """Load export lines of either layout; the old one leaves the last six columns null."""
-    _load(parse_export_lines(lines), table.create(), quarantine)
+    _load(parse_export_lines(lines), table, quarantine)
+
+
+def load_export_files(
+    source: str, table: Table, quarantine: Table, site_id: int | None = None
+) -> DataFrame:
+    """Load the files that ``scan_export_files`` finds, and account for every line of them.
+
+    Returns each line's origin, its number of ``fields``, whether it is ``loaded``, and the
+    values that the table holds for it.
+    """
+    lines = scan_export_files(table.spark, source, site_id)
+    load_table_exports(lines, table, quarantine)
+    fields = F.regexp_count("line", F.lit(",")) + 1
+    listed = lines.select(*_LINE, *ORIGIN, fields.alias("fields"))
+    return listed.join(table.read().drop(*ORIGIN), list(_LINE), "left").select(
+        "site_id", *ORIGIN, "fields", F.isnotnull("time").alias("loaded"), "time", *VALUES
+    )
 
 
 def load_daily_logs(
     lines: DataFrame, table: Table, quarantine: Table, zone: str = DEFAULT_ZONE
 ) -> None:
     """Load log lines whose times are wall clock times of ``zone``."""
-    _load(parse_log_lines(lines, zone), table.create(), quarantine)
+    _load(parse_log_lines(lines, zone), table, quarantine)
 
 
 def merge_exported_history(
@@ -88,7 +112,7 @@ def merge_exported_history(
     """
     stored = readings.distinct().withColumnRenamed("seq", "origin_id")
     stored = stored.withColumn("origin", F.lit("stored"))
-    history.insert_new(stored, ["site_id", "origin", "origin_id"])
+    history.open().insert_new(stored, ["site_id", "origin", "origin_id"])
     parsed = materialize(parse_export_lines(lines))
     first_line = F.min_by(F.struct(F.col("line_id").alias("origin_id"), *VALUES), "line_id")
     samples = _valid(parsed).groupBy("site_id", "time").agg(first_line.alias("line"))

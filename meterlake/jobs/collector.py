@@ -1,17 +1,18 @@
 """The collector: from captured meter responses and thermometer texts to wide rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses.captures import label_registers, label_sensors
-from meterlake.functions.clock import DAY, floor_time
+from meterlake.functions.clock import floor_time
 from meterlake.functions.values import null_columns
 from meterlake.operators.counters import with_deltas
 from meterlake.operators.joins import asof_join, lookup_join
 from meterlake.operators.ordered import BY_TIME, with_previous
-from meterlake.operators.reshape import select_series, spread
+from meterlake.operators.reshape import greatest_of, select_series, spread
 from meterlake.schema import (
     CHANNELS,
     POLL,
@@ -24,6 +25,7 @@ from meterlake.schema import (
 )
 from meterlake.session import materialize
 from meterlake.sources.catalog import Catalog
+from meterlake.sources.history import MAY_HOLD, History
 from meterlake.sources.store import Table, daily
 
 MEASURED = (*CHANNELS, *TEMPERATURES)
@@ -83,57 +85,12 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
     return polls.where(~is_complete()).select(*POLL, count, "missing")
 
 
-def poll_spans(rows: DataFrame, *group: Column | str) -> DataFrame:
-    """Per site and group: the range of poll numbers, and the ``last`` row with its counters."""
-    return rows.groupBy("site_id", *group).agg(
-        F.min("seq").alias("min_seq"),
-        F.max("seq").alias("max_seq"),
-        F.max(F.struct("time", "seq", *TOTAL_COUNTERS)).alias("last"),
-    )
-
-
-def with_overlap(spans: DataFrame, polls: DataFrame) -> DataFrame:
-    """The spans of these polls' sites, with ``may_hold`` for those that could contain one.
-
-    ``polls_from`` and ``polls_until`` are the times of the site's first and last poll.
-    """
-    ranges = polls.groupBy("site_id").agg(
-        F.min("seq").alias("_lowest"),
-        F.max("seq").alias("_highest"),
-        F.min("time").alias("polls_from"),
-        F.max("time").alias("polls_until"),
-    )
-    may_hold = (F.col("min_seq") <= F.col("_highest")) & (F.col("max_seq") >= F.col("_lowest"))
-    return spans.join(ranges, "site_id").withColumn("may_hold", may_hold)
-
-
-def history_near(polls: DataFrame, history: DataFrame) -> DataFrame:
-    """The stored rows that could be one of these polls or come directly before one.
-
-    History is far larger than a day's captures, so it is only scanned, never shuffled. A
-    site's day is kept whole if the polls reach into it, by time or by number. Of any other
-    day, only the last row can matter.
-    """
-    day_start = floor_time("time", DAY).alias("day_start")
-    spans = materialize(with_overlap(poll_spans(history, day_start), polls))
-    by_time = F.expr("day_start <= polls_until and last.time >= polls_from")
-    reached = spans.where(F.col("may_hold") | by_time).select("site_id", "day_start")
-    # As a literal, the first such day lets the scan skip everything older.
-    since = F.timestamp_seconds(F.lit(reached.agg(F.unix_seconds(F.min("day_start"))).first()[0]))
-    whole_days = (
-        history.where(F.col("time") >= since)
-        .select(*POLL, *TOTAL_COUNTERS, day_start)
-        .join(reached, reached.columns, "left_semi")
-        .drop("day_start")
-    )
-    return materialize(whole_days.unionByName(spans.select("site_id", "last.*")).distinct())
-
-
-def attach_previous(captures: DataFrame, history: DataFrame) -> DataFrame:
+def attach_previous(captures: DataFrame, history: History) -> DataFrame:
     """Pair each captured poll with the last stored row before it, other than its own."""
     earliest = floor_time(F.min("time")).alias("time")
     polls = materialize(captures.groupBy(*POLL_KEY).agg(earliest))
-    stored = with_previous(history_near(polls, history), TOTAL_COUNTERS).drop(BY_TIME.chunk)
+    near = materialize(history.near(polls).distinct())
+    stored = with_previous(near, TOTAL_COUNTERS).drop(BY_TIME.chunk)
     nearest = F.col("nearest")
     is_own = nearest["seq"] == F.col("seq")
     sources = dict(zip(("seq", "time", "energy_1", "energy_2"), ("seq", "time", *TOTAL_COUNTERS)))
@@ -159,23 +116,90 @@ def with_stored_deltas(polls: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def ingest_polls(
-    polls: DataFrame, table: Table, quarantine: Table, archive: DataFrame | None = None
-) -> None:
-    """Append the complete ``captured_polls`` that are new to ``table``; quarantine the incomplete.
+def combine_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per poll out of several: the earliest time, and the greatest of everything else."""
+    others = [name for name in pieces.columns if name not in POLL]
+    return pieces.groupBy(*POLL_KEY).agg(F.min("time").alias("time"), *greatest_of(others))
+
+
+def resume(polls: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The polls completed by their ``earlier`` pieces; those that had any are ``resumed``."""
+    pieces = earlier.join(polls, list(POLL_KEY), "left_semi").select(*POLL, *MEASURED)
+    both = polls.unionByName(pieces.withColumn("resumed", F.lit(True)), allowMissingColumns=True)
+    return materialize(combine_pieces(both))
+
+
+class Triage(NamedTuple):
+    """Polls with ``missing`` and ``stored``, the stored rows near them, and their quarantine days."""
+
+    polls: DataFrame
+    near: DataFrame
+    quarantine_days: list[str]
+
+
+class Collector:
+    """Stores complete polls in ``table``, once each, and keeps the others in ``quarantine``.
 
     ``archive`` is earlier history kept elsewhere. Its polls count as stored, and deltas
-    continue from it. A quarantined poll is released once it is captured completely. Stored
-    rows never change; after late polls, ``rebuild_stored_deltas`` corrects their successors.
+    continue from it. Both tables get an index of their rows in the subfolder ``_spans``.
     """
-    polls = materialize(polls)
-    history = table.create().read()
-    if archive is not None:
-        history = history.unionByName(archive, allowMissingColumns=True)
-    complete = polls.where(is_complete()).drop("missing")
-    stored = history_near(complete, history)
-    table.write(with_stored_deltas(complete.join(stored, list(POLL_KEY), "left_anti"), stored))
-
-    parts = quarantine.parts_of(polls) if quarantine.parts() else []
-    untouched = quarantine.read(parts).join(polls, list(POLL_KEY), "left_anti")
-    quarantine.write(untouched.unionByName(polls.where(~is_complete())), replacing=parts)
+
+    def __init__(
+        self,
+        catalog: Catalog,
+        sensors: DataFrame,
+        table: Table,
+        quarantine: Table,
+        archive: History | None = None,
+    ):
+        self._catalog, self._sensors, self._archive = catalog, sensors, archive
+        self.table, self.quarantine = table, quarantine
+        self._stored, self._waiting = (
+            History(table.spark, each.path, f"{each.path}/_spans") for each in (table, quarantine)
+        )
+
+    def ingest(self, frames: DataFrame, dumps: DataFrame) -> None:
+        """Take in one delivery of captures.
+
+        A poll's captures may be spread over any deliveries; it is released from the quarantine
+        by the one that completes it. Stored rows never change. After late polls,
+        ``rebuild_stored_deltas`` corrects their successors.
+        """
+        self._open()
+        values = label_captures(frames, dumps, self._catalog, self._sensors)
+        triage = self._triage(materialize(quantize_readings(assemble_readings(values))))
+        self._store(triage)
+        self._update_quarantine(triage)
+
+    def _open(self) -> None:
+        self.table.open()
+        self.quarantine.open()
+        for history in filter(None, (self._stored, self._waiting, self._archive)):
+            history.refresh()
+
+    def _triage(self, polls: DataFrame) -> Triage:
+        if days := self._waiting.reach(polls, MAY_HOLD).days:
+            polls = resume(polls, self.quarantine.read(days))
+        near = self._stored.near(polls)
+        if self._archive:
+            near = near.unionByName(self._archive.near(polls))
+        near = materialize(near.distinct())
+        stored = near.select(*POLL_KEY, F.lit(True).alias("stored"))
+        checked = with_missing(polls, self._catalog, self._sensors)
+        marked = checked.join(stored, list(POLL_KEY), "left").fillna(False, "stored")
+        return Triage(materialize(marked), near, days)
+
+    def _store(self, triage: Triage) -> None:
+        new = triage.polls.where(is_complete() & ~F.col("stored")).select(*POLL, *MEASURED)
+        self.table.append(with_stored_deltas(new, triage.near))
+
+    def _update_quarantine(self, triage: Triage) -> None:
+        waiting = triage.polls.where(~is_complete() & ~F.col("stored"))
+        waiting = waiting.select(QUARANTINED_POLLS.names)
+        if not triage.quarantine_days:
+            return self.quarantine.append(waiting)
+        key, quarantine = list(POLL_KEY), self.quarantine
+        resumed = quarantine.read(triage.quarantine_days).join(triage.polls, key, "left_semi")
+        if days := quarantine.parts_of(resumed.unionByName(waiting)):
+            others = quarantine.read(days).join(triage.polls, key, "left_anti")
+            quarantine.replace(others.unionByName(waiting), clear=days)

@@ -1,4 +1,8 @@
-"""The stored tables behind the dashboard, replaced together."""
+"""The stored tables behind the dashboard, replaced together.
+
+The target has two slots. A refresh overwrites the one that is not shown, and then numbers it
+higher than the other, which makes readers switch. So there are never more than two versions.
+"""
 
 from datetime import datetime
 from functools import reduce
@@ -7,40 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analyses import dashboard
-from meterlake.sources.states import States
+from meterlake.functions.clock import DEFAULT_ZONE
+from meterlake.sources.files import SharedPath
+
+_SLOTS = ("panels-a", "panels-b")
+_NUMBER = "_refresh"
+
 
+def _slots(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """The number and path of the spare slot and of the shown one. A slot never filled has 0."""
+    paths = (f"{target}/{slot}" for slot in _SLOTS)
+    return sorted((int((SharedPath(spark, p) / _NUMBER).read_bytes() or 0), p) for p in paths)
 
-def refresh_dashboard(readings: DataFrame, target: str, now: datetime) -> None:
-    """Write all five panel tables to a new folder and then switch readers over at once.
+
+def refresh_dashboard(
+    readings: DataFrame, target: str, now: datetime, zone: str = DEFAULT_ZONE
+) -> None:
+    """Write all five panel tables and then switch readers over at once.
 
     A file-based DataFrame keeps the file list it was created with, so all panels show one
     state of the wide table even while rows are being added to it.
     """
-    panels = {
-        "outdoor_trend": dashboard.outdoor_trend(readings, now),
-        "temperatures_power": dashboard.temperatures_power(readings),
-        "daily_extremes": dashboard.daily_extremes(readings),
-        "current_values": dashboard.current_values(readings),
-        "temperature_graph": dashboard.temperature_graph(readings),
-    }
-    states = States(readings.sparkSession, target)
-    shown, folder = states.current_for_writing(), states.new_folder()
-    for name, rows in panels.items():
-        rows.write.parquet(f"{states.path}/{folder}/{name}")
-    schemas = {name: rows.schema.toDDL() for name, rows in panels.items()}
-    states.publish({"folder": folder, "panels": schemas}, based_on=shown)
+    spark = readings.sparkSession
+    if others := set(SharedPath(spark, target).names()) - set(_SLOTS):
+        raise FileExistsError(f"{target} holds other data, such as {min(others)}")
+    (_, spare), (shown, _) = _slots(spark, target)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{spare}/{name}", "overwrite")
+        return spark.read.schema(rows.schema).parquet(f"{spare}/{name}")
+
+    # History is sorted once. The graph keeps that order, and the small panels read less there.
+    history = store("temperatures_power", dashboard.temperatures_power(readings))
+    graph = dashboard.graph_points(history, zone)
+    store("temperature_graph", graph.sortWithinPartitions(*dashboard.DRAWING_ORDER))
+    store("outdoor_trend", dashboard.outdoor_trend(history, dashboard.shown_scope(now=now)))
+    store("daily_extremes", dashboard.daily_extremes(history))
+    store("current_values", dashboard.current_values(readings))
+    (SharedPath(spark, spare) / _NUMBER).write_bytes(str(shown + 1).encode())
 
 
 def read_dashboard(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The panel tables of the last refresh that finished."""
-    states = States(spark, target)
-    shown = states.current()
-    if not shown:
+    """The panel tables of the last refresh that finished. They outlast one more refresh."""
+    _, (number, shown) = _slots(spark, target)
+    if not number:
         raise FileNotFoundError(f"no dashboard has been written to {target}")
-    return {
-        name: spark.read.schema(schema).parquet(f"{states.path}/{shown['folder']}/{name}")
-        for name, schema in shown["panels"].items()
-    }
+    names = (name for name in SharedPath(spark, shown).names() if name != _NUMBER)
+    return {name: spark.read.parquet(f"{shown}/{name}") for name in names}
 
 
 def describe_panels(panels: dict[str, DataFrame]) -> DataFrame:

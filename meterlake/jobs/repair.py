@@ -36,7 +36,8 @@ def backup_table(spark: SparkSession, path: str) -> Table:
 
 def snapshot_table(table: Table, backup: Table) -> None:
     """Replace the backup's content with a full copy of the table."""
-    backup.write(table.require().read(), replacing=backup.parts(), clustered=True)
+    rows = table.open(create=False).read()
+    backup.open().overwrite(rows, clear=backup.parts() if rows.isEmpty() else ())
 
 
 def repair_short_intervals(table: Table, backup: Table, min_s: float = MIN_INTERVAL_S) -> None:
@@ -46,14 +47,16 @@ def repair_short_intervals(table: Table, backup: Table, min_s: float = MIN_INTER
     """
     snapshot_table(table, backup)
     saved = backup.read()
+    parts = table.parts_of(saved.where(F.col("delta_time") < min_s))
 
     def agrees_with_backup(repaired: DataFrame) -> None:
-        if _fingerprint(repaired) != _fingerprint(saved):
+        untouched = table.read(set(table.parts()) - set(parts))
+        if _fingerprint(repaired.union(untouched)) != _fingerprint(saved):
             raise RuntimeError("the repair would change rows or times; the table is left as it was")
 
-    if parts := table.parts_of(saved.where(F.col("delta_time") < min_s)):
+    if parts:
         repaired = blank_short_intervals(table.read(parts), min_s)
-        table.write(repaired, replacing=parts, check=agrees_with_backup, clustered=True)
+        table.replace(repaired, check=agrees_with_backup, clustered=True)
 
 
 def wrong_deltas(readings: DataFrame, min_s: float = MIN_INTERVAL_S) -> DataFrame:
@@ -76,11 +79,11 @@ def wrong_deltas(readings: DataFrame, min_s: float = MIN_INTERVAL_S) -> DataFram
 
 def rebuild_stored_deltas(table: Table, min_s: float = MIN_INTERVAL_S) -> DataFrame:
     """Correct the table's ``wrong_deltas``, in every copy of a row, and return the corrections."""
-    corrections = materialize(wrong_deltas(table.require().read(), min_s))
+    corrections = materialize(wrong_deltas(table.open(create=False).read(), min_s))
     if parts := table.parts_of(corrections):
         right = corrections.select(*POLL_KEY, F.struct(*DELTAS).alias("_right"))
         deltas = F.coalesce("_right", F.struct(*DELTAS))
         matched = table.read(parts).join(right, list(POLL_KEY), "left")
         corrected = matched.withColumns({name: deltas[name] for name in DELTAS}).drop("_right")
-        table.write(corrected, replacing=parts)
+        table.replace(corrected)
     return corrections

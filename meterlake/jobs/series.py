@@ -26,7 +26,7 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Table, daily, monthly
+from meterlake.sources.store import Partitioning, Table, daily, monthly
 
 SIGNALS = (*CHANNELS, *TEMPERATURES)
 POINTS = record(POLL | {"measurement": STRING, "value": DOUBLE})
@@ -44,8 +44,8 @@ DAILY_STATS = record(
 
 def points_table(spark: SparkSession, path: str) -> Table:
     """The long store, with a part per measurement and month."""
-    part = F.concat_ws(".", "measurement", monthly(clock.utc_date("time")))
-    return Table(spark, path, POINTS, part)
+    label = F.concat_ws(".", "measurement", monthly(clock.utc_date("time")).label)
+    return Table(spark, path, POINTS, Partitioning("series", label))
 
 
 def write_measurements(readings: DataFrame, table: Table, signals: Sequence[str] = SIGNALS) -> None:
@@ -53,8 +53,8 @@ def write_measurements(readings: DataFrame, table: Table, signals: Sequence[str]
     # Polls are shuffled while each is one row and not 36. Ranges of time give every task few
     # months to write, and divide a busy month evenly.
     polls = distinct_polls(readings, *signals).repartitionByRange("time", *POLL_KEY)
-    points = melt(polls.sortWithinPartitions("site_id", "time"), list(POLL), signals)
-    table.insert_new(points, [*POLL_KEY, "measurement"], clustered=True)
+    points = melt(polls, list(POLL), signals)
+    table.open().insert_new(points, [*POLL_KEY, "measurement"], clustered=True)
 
 
 def read_measurement(table: Table, measurement: str) -> DataFrame:
@@ -101,7 +101,8 @@ def merge_temperatures(feed: DataFrame, table: Table) -> None:
     Picking a maximum gives the same table in whatever order, and however often, feeds come.
     """
     candidates = feed.withColumn("minute_start", clock.floor_time("time", MINUTE))
-    table.merge(candidates, list(_MINUTE_KEY), _best_per_minute)
+    rivals = table.open().read_beside(candidates)
+    table.upsert(_best_per_minute(rivals.unionByName(candidates)), list(_MINUTE_KEY))
 
 
 def merge_temperature_feeds(
@@ -124,13 +125,14 @@ class DailyStats:
         self.days = Table(spark, f"{path}/days", DAILY_STATS, monthly("local_date"))
         self._date = clock.local_date("time", zone)
         polls = record(POLL, **doubles(_DAILY_INPUTS))
-        self._polls = Table(spark, f"{path}/polls", polls, self._date.cast("string"))
+        by_date = Partitioning("local_date", self._date.cast("string"))
+        self._polls = Table(spark, f"{path}/polls", polls, by_date)
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in a delivery of wide rows, some of which may have been delivered before."""
-        self._polls.insert_new(distinct_polls(delivery, *_DAILY_INPUTS), POLL_KEY)
+        self._polls.open().insert_new(distinct_polls(delivery, *_DAILY_INPUTS), POLL_KEY)
         # Every delivered day counts as touched, new or not, so a rerun finishes a stopped one.
         key = ["site_id", "local_date"]
         touched = delivery.select("site_id", self._date.alias("local_date")).distinct()
-        days = daily_stats(self._polls.read(self._polls.parts_of(delivery)), self.zone)
-        self.days.upsert(days.join(touched, key, "left_semi"), key)
+        days = daily_stats(self._polls.read_beside(delivery), self.zone)
+        self.days.open().upsert(days.join(touched, key, "left_semi"), key)

@@ -3,7 +3,8 @@
 Vectors and output layer are trained together in NumPy, on a bounded sample of whole documents
 (after Joulin et al., 2017). With few labels, free vectors would memorise the sample. So only the
 buckets that go most clearly with the label get one, and each learns as fast as its evidence is
-strong; all others stay at zero.
+strong; all others stay at zero. Executors weigh that evidence and reduce the sample to those
+buckets, so no text leaves them.
 """
 
 from collections.abc import Iterator
@@ -11,27 +12,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.learning import bounded_sample, descend, softmax
 from meterlake.llm.shipping import ship_package
-from meterlake.llm.subwords import Bags, Subwords
+from meterlake.llm.subwords import Subwords
 from meterlake.llm.texts import or_empty
 from meterlake.session import materialize
 
+# Evidence is summed in whole multiples of this, so that the order of summing cannot matter.
+_UNIT = 1e-5
+
 
 @dataclass(frozen=True)
 class Training:
     """How a classifier is fitted.
 
-    The sample has at most ``max_rows`` documents, half from each class, and ``max_bytes`` of
-    text. Texts are never cut: one that would take an eighth of that alone is not sampled.
-    At most ``vocabulary`` buckets get a vector of ``dimensions`` numbers.
+    The sample has at most ``max_rows`` whole documents, half from each class. At most
+    ``vocabulary`` buckets get a vector of ``dimensions`` numbers. Training holds a matrix of
+    ``max_rows`` by ``vocabulary`` floats.
     """
 
     max_rows: int = 8000
-    max_bytes: int = 32 << 20
     vocabulary: int = 2048
     dimensions: int = 8
     steps: int = 1500
@@ -76,8 +79,8 @@ class Classifier:
         return probability(or_empty(text))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
-    """Distinct pairs of ``text`` and ``label``, within the bounds of ``training``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+    """Distinct pairs of ``text`` and ``label``, at most ``training.max_rows``.
 
     Labels other than 0 and 1, and those without a document, are ignored. A document with both
     labels counts for both.
@@ -90,65 +93,88 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Tr
         bounded_sample(known.where(chosen), F.xxhash64(seed, "doc_id"), training.max_rows // 2, total)
         for chosen, total in zip(classes, totals)
     )
-    size = F.octet_length("text")
-    used = F.sum(size).over(Window.orderBy(F.xxhash64(seed, "text"), "label"))
-    return (
+    return materialize(
         docs.select("doc_id", or_empty().alias("text"))
         .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .where(size <= training.max_bytes // 8)
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("text", "label")
         .distinct()
-        .withColumn("used", used)
-        .where(F.col("used") <= training.max_bytes)
-        .toArrow()
     )
 
 
-def _shares(bags: list[Bags], padding: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its buckets and their weights in the mean."""
-    for some in bags:
-        for bag, n_words in zip(some, some.n_words):
+def _shares(texts: pa.Array, subwords: Subwords, padding: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per text, its distinct buckets and their weights in the mean."""
+    for bags in subwords.bags(texts):
+        for bag, n_words in zip(bags, bags.n_words):
             buckets, counts = np.unique(bag, return_counts=True)
             yield buckets, counts / (n_words + padding)
 
 
-def _evidence(shares: Iterator, labels: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Per bucket, the squared correlation of the label with the root of the bucket's weight."""
-    seen, total, squares, product = np.zeros((4, n_buckets))
-    for (buckets, weights), centred in zip(shares, labels - labels.mean()):
-        roots = np.sqrt(weights)
-        seen[buckets] += 1
-        total[buckets] += roots
-        squares[buckets] += weights
-        product[buckets] += roots * centred
-    spread = np.maximum(squares - total**2 / len(labels), 1e-9)
+def _evidence(sample: DataFrame, subwords: Subwords, padding: int, sizes: list[int]) -> DataFrame:
+    """Per ``bucket``, how strongly the root of its weight correlates with the label, squared."""
+    names = ["seen", "total", "squares", "in_ones"]
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), 1 << subwords.bucket_bits), np.int64)
+        for batch in batches:
+            shares = _shares(batch["text"], subwords, padding)
+            for (buckets, weights), label in zip(shares, batch["label"].to_numpy()):
+                roots = np.rint(np.sqrt(weights) / _UNIT).astype(np.int64)
+                for row, terms in zip(sums, (1, roots, roots * roots, roots * label)):
+                    row[buckets] += terms
+        used = np.flatnonzero(sums[0])
+        yield pa.record_batch([used, *sums[:, used]], ["bucket", *names])
+
+    partial = sample.mapInArrow(sum_up, ", ".join(f"{name} long" for name in ["bucket", *names]))
+    seen, total, squares, in_ones = (F.sum(name).cast("double") for name in names)
+    product, spread = in_ones - total * sizes[1] / sum(sizes), squares - total**2 / sum(sizes)
     # What only a few texts hold is easily a coincidence.
-    return np.where(seen > 1, product**2 / spread * seen / (seen + 3), 0)
-
-
-def fit(sample: pa.Table, subwords: Subwords, padding: int, training: Training) -> Classifier:
+    evidence = F.when((seen > 1) & (spread > 1), product**2 / spread * seen / (seen + 3))
+    return partial.groupBy("bucket").agg(evidence.alias("evidence")).where("evidence > 1e-9")
+
+
+def _examples(
+    sample: DataFrame, subwords: Subwords, padding: int, buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In a fixed order, each text's weights of these ascending buckets, and its label."""
+
+    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, values = [], []
+            for own, weights in _shares(batch["text"], subwords, padding):
+                _, column, row = np.intersect1d(buckets, own, True, return_indices=True)
+                columns.append(column.astype(np.int32))
+                values.append(weights[row].astype(np.float32))
+            reduced = batch.select(["place", "label"]).append_column("columns", pa.array(columns))
+            yield reduced.append_column("weights", pa.array(values))
+
+    placed = sample.withColumn("place", F.xxhash64("text", "label"))
+    schema = "place long, label int, columns array<int>, weights array<float>"
+    rows = placed.mapInArrow(reduce_texts, schema).toArrow()
+    order, means = np.argsort(rows["place"]), np.zeros((len(rows), len(buckets)), np.float32)
+    for mean, row in zip(means, order):
+        mean[rows["columns"][row].values] = rows["weights"][row].values
+    return means, rows["label"].to_numpy()[order]
+
+
+def fit(sample: DataFrame, subwords: Subwords, padding: int, training: Training) -> Classifier:
     """Train on a ``labelled_sample``.
 
     If it lacks a class or offers no evidence, every text scores its smoothed share of ones,
     which is one half for an empty sample.
     """
-    labels, random = sample["label"].to_numpy(), np.random.default_rng(training.seed)
-    bags, n_buckets = list(subwords.bags(sample["text"].combine_chunks())), 1 << subwords.bucket_bits
-    evidence = _evidence(_shares(bags, padding), labels, n_buckets) if len(labels) else np.zeros(1)
-    buckets = np.flatnonzero(evidence > 1e-9)
-    buckets = buckets[np.argsort(-evidence[buckets], kind="stable")[: training.vocabulary]]
-
+    ship_package(sample.sparkSession)
+    sizes = list(sample.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
+    ranked = _evidence(sample, subwords, padding, sizes).orderBy(F.desc("evidence"), "bucket")
+    chosen = ranked.limit(training.vocabulary).toArrow().sort_by("bucket")
+    buckets, evidence = chosen["bucket"].to_numpy(), chosen["evidence"].to_numpy()
+    means, labels = _examples(sample, subwords, padding, buckets)
+
+    random = np.random.default_rng(training.seed)
     vectors = np.zeros((len(buckets), training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, 2), np.float32)
-    bias = np.log(np.bincount(labels, minlength=2) + 1, dtype=np.float32)
-    column_of = np.full(n_buckets, -1)
-    column_of[buckets] = np.arange(len(buckets))
-    means = np.zeros((len(labels), len(buckets)), np.float32)
-    for row, (own, weights) in zip(means, _shares(bags, padding)):
-        columns = column_of[own]
-        row[columns[columns >= 0]] = weights[columns >= 0]
+    bias = np.log1p(sizes, dtype=np.float32)
 
     def gradients() -> tuple[np.ndarray, ...]:
         rows = random.integers(len(labels), size=training.batch_size)
@@ -160,7 +186,7 @@ def fit(sample: pa.Table, subwords: Subwords, padding: int, training: Training)
         return weights.T @ (error @ output.T), hidden.T @ error, error.sum(0)
 
     if len(buckets):
-        trust = (evidence[buckets] / evidence.max()).astype(np.float32)[:, None]
+        trust = (evidence / evidence.max()).astype(np.float32)[:, None]
         rates = [training.rate * trust, training.rate, training.rate]
         descend([vectors, output, bias], rates, gradients, training.steps)
     return Classifier(subwords, padding, buckets, vectors, output, bias)

@@ -132,18 +132,18 @@ class Mix:
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, all columns, once for each time that at least half is taken."""
-        identity = ["key", "origin", "twin"]
-        twin = F.row_number().over(Window.partitionBy("key").orderBy("origin", "offset"))
-        origin = F.array("source").alias("origin")
-        copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
-        wanted = self._taken().where(F.col("size") > 0).select("key", origin, "offset", copies)
-        rows = docs.select(
-            document_key().alias("key"), origin, F.lit(0).alias("offset"), F.struct("*").alias("row")
-        )
+        identity, origin = ["key", "origin"], F.array("source").alias("origin")
+        copies = F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("copies")
+        taken = self._taken().where(F.col("size") > 0)
+        wanted = taken.groupBy("key", origin).agg(copies, F.count("*").alias("twins"))
+        # Repeated rows share their copies evenly. The window needs no shuffle after the join.
+        twin = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
+        own_copies = F.expr("array_repeat(0, int((copies + twins - twin) div twins))")
         return (
-            rows.withColumn("twin", twin)
-            .join(wanted.withColumn("twin", twin), identity)
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            docs.select(document_key().alias("key"), origin, F.struct("*").alias("row"))
+            .join(wanted, identity)
+            .withColumn("twin", twin)
+            .withColumn("copy", F.explode(own_copies))
             .select("row.*")
         )
 

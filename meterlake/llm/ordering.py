@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _CHUNKS_PER_PARTITION = 16
+_MAX_DRAWN_CHUNKS = 1 << 18
 
 
 def chunk_count(spark: SparkSession) -> int:
@@ -44,9 +45,11 @@ def with_total_before(
 
 
 def _chunk_starts(docs: DataFrame) -> list[int | None]:
-    """The first id and, on average, ``chunk_count`` further ones, in ascending order."""
+    """The first id and a bounded random sample of the others, in ascending order."""
+    # Ranges between drawn ids vary in size, so it takes more of them to even out.
+    wanted = min(8 * chunk_count(docs.sparkSession), _MAX_DRAWN_CHUNKS)
     count, first = docs.agg(F.count("*"), F.min(F.struct("doc_id"))["doc_id"]).first()
-    stride = count // chunk_count(docs.sparkSession) + 1
+    stride = count // wanted + 1
     drawn = docs.select("doc_id").dropna().where(F.xxhash64("doc_id") % stride == 0).distinct()
     return [first, *sorted({row.doc_id for row in drawn.collect()} - {first})]
 
@@ -59,6 +62,7 @@ def with_next(docs: DataFrame, describe: Callable[[Column], Column]) -> DataFram
     ``describe`` runs after that shuffle, so its results are never moved.
     """
     starts = _chunk_starts(docs)
+    # One constant that Spark folds into an array; a null first id fails the cast and stays null.
     table = F.split(F.lit(",".join(map(str, starts))), ",").try_cast("array<long>")
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
 

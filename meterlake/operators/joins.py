@@ -19,12 +19,6 @@ from meterlake.operators.ordered import (
 SALTS = 8
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -35,12 +29,10 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join with a table that grows with the fleet.
 
-    The lookup is broadcast only while it measures small enough. Beyond that a salt spreads a
+    Spark broadcasts the lookup while it measures small enough. Beyond that a salt spreads a
     hot key over several tasks. The salt also gives both sides a shuffle of their own, which
     adaptive execution needs to split what is still too large.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -1,39 +1,23 @@
 """Windows of limited reach over series that are too long for one task.
 
-Each series is cut into tiles, and rows near a cut are copied into the adjacent tile as
-context. Every tile can then be worked on alone.
+Each series is cut into tiles of time that are worked on alone. Only rows near a cut need more:
+they are copied into the adjacent tile as context, or worked on a second time together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, seconds_between
-from meterlake.operators.ordered import BY_TIME, Axis, with_earlier_sum
+from meterlake.operators.ordered import BY_TIME, Axis
 
-TILE_ROWS = 8192
+WEEK = 7 * DAY
 
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def _over_tiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    place: Column,
-    width: int,
-    reach: tuple[int, int],
-    step: Step,
-) -> DataFrame:
-    before, after = reach
-    tiles = F.sequence(F.floor((place - after) / width), F.floor((place + before) / width))
-    home = F.floor(place / width)
-    tiled = rows.select("*", home.alias("_home"), F.explode(tiles).alias("_tile"))
-    result = step(tiled, Window.partitionBy(*keys, "_tile").orderBy(*order))
-    return result.where(F.col("_tile") == F.col("_home")).drop("_tile", "_home")
-
-
 def over_nearby_times(
     rows: DataFrame, before_s: int, after_s: int, step: Step, axis: Axis = BY_TIME
 ) -> DataFrame:
@@ -41,12 +25,15 @@ def over_nearby_times(
 
     The window follows the axis. The step must pass on the columns that it does not know.
     """
-    reach = (before_s, after_s)
-    return _over_tiles(rows, axis.keys, axis.order, F.unix_seconds("time"), DAY, reach, step)
+    now = F.unix_seconds("time")
+    tiles = F.sequence(F.floor((now - after_s) / DAY), F.floor((now + before_s) / DAY))
+    tiled = rows.select("*", F.floor(now / DAY).alias("_home"), F.explode(tiles).alias("_tile"))
+    result = step(tiled, Window.partitionBy(*axis.keys, "_tile").orderBy(*axis.order))
+    return result.where(F.col("_tile") == F.col("_home")).drop("_tile", "_home")
 
 
 def with_recent_previous(rows: DataFrame, columns: Sequence[str], max_gap_s: int) -> DataFrame:
-    """Like ``with_previous``, but null beyond ``max_gap_s``. That limit saves it a second scan."""
+    """Like ``with_previous``, but null beyond ``max_gap_s``. That limit saves it a join."""
 
     def look_back(tiled: DataFrame, window: WindowSpec) -> DataFrame:
         recent = F.when(seconds_between("previous.time", "time") <= max_gap_s, F.col("previous"))
@@ -57,18 +44,24 @@ def with_recent_previous(rows: DataFrame, columns: Sequence[str], max_gap_s: int
 
 
 def over_nearby_rows(
-    rows: DataFrame,
-    before: int,
-    after: int,
-    step: Step,
-    axis: Axis = BY_TIME,
-    tile_rows: int = TILE_ROWS,
+    rows: DataFrame, before: int, after: int, step: Step, axis: Axis = BY_TIME, tile_s: int = WEEK
 ) -> DataFrame:
-    """Like ``over_nearby_times`` for a reach in rows, whatever time lies between them."""
-    numbered = with_earlier_sum(rows, "_row", F.lit(1), axis).drop(axis.chunk)
-    reach = (before, after)
-    result = _over_tiles(numbered, axis.keys, ["_row"], F.col("_row"), tile_rows, reach, step)
-    return result.drop("_row")
+    """Like ``over_nearby_times`` for a reach in rows, whatever time lies between them.
+
+    A tile's inner rows are done within it. For the rest, the ends of all a series' tiles are laid
+    side by side: at most ``2 * (before + after)`` rows a tile, however often the site polls.
+    """
+    in_tile = Window.partitionBy(*axis.keys, "_tile").orderBy(*axis.order)
+    whole_tile = in_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    number = F.row_number().over(in_tile)
+    placed = rows.withColumn("_tile", F.floor(F.unix_seconds("time") / tile_s)).withColumns(
+        {"_earlier": number - 1, "_later": F.count("*").over(whole_tile) - number}
+    )
+    is_inner = (F.col("_earlier") >= before) & (F.col("_later") >= after)
+    ends = placed.where(F.least("_earlier", "_later") < before + after)
+    at_cuts = step(ends, Window.partitionBy(*axis.keys).orderBy("_tile", "_earlier"))
+    together = step(placed, in_tile).where(is_inner).union(at_cuts.where(~is_inner))
+    return together.drop("_tile", "_earlier", "_later")
 
 
 def centred_reach(width: int) -> tuple[int, int]:
@@ -100,3 +93,35 @@ def centred_mean(
     count = in_frame(F.count(value))
     enough = count >= (width if min_values is None else min_values)
     return F.when(enough, F.try_divide(in_frame(F.sum(value)), count))
+
+
+class Mean(NamedTuple):
+    """A centred mean of a numeric column over ``width`` rows, of which ``min_values`` must count."""
+
+    column: str
+    width: int
+    min_values: int | None = None
+
+
+def rolling_means(rows: DataFrame, means: Mapping[str, Mean], axis: Axis = BY_TIME) -> DataFrame:
+    """Add several named means in one pass. No two rows of a series may tie in order."""
+    if any(not 1 <= (mean.min_values or mean.width) <= mean.width for mean in means.values()):
+        raise ValueError("a mean needs from 1 to width values")
+
+    def smooth(tiled: DataFrame, window: WindowSpec) -> DataFrame:
+        return tiled.withColumns(
+            {name: centred_mean(column, window, *sizes) for name, (column, *sizes) in means.items()}
+        )
+
+    widest = max(mean.width for mean in means.values())
+    return over_nearby_rows(rows, *centred_reach(widest), smooth, axis)
+
+
+def rolling_mean(
+    rows: DataFrame, column: str, width: int, min_values: int | None = None
+) -> DataFrame:
+    """Each distinct poll with ``COLUMN_mean``, centred on it as in pandas.
+
+    The mean is null with fewer than ``min_values`` values, by default ``width``.
+    """
+    return rolling_means(rows.distinct(), {f"{column}_mean": Mean(column, width, min_values)})

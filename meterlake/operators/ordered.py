@@ -123,6 +123,9 @@ def with_previous(rows: DataFrame, columns: Sequence[str], axis: Axis = BY_TIME)
         summary=F.max(row),
         outside=lambda last_row: F.lag(last_row).over(axis.across_chunks),
     )
+    if set(rows.columns) <= {*axis.chunk_keys, *axis.order, *columns}:
+        # The summaries need every column too, so they can read the window's shuffle.
+        rows = axis.cut(rows).repartition(*axis.chunk_keys)
     return _stitched(rows, axis, {"previous": previous})
 
 
@@ -184,9 +187,5 @@ def latest(
         # One narrow pass finds a bound that lets the wide scan skip almost everything.
         at_end = F.col(order[0]) == rows.select(F.max(order[0])).scalar()
         return rows.where(at_end).orderBy(newest_first).limit(1)
-    if rows.isStreaming:
-        others = [name for name in rows.columns if name not in (*keys, *order)]
-        last_rows = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-        return last_rows.select(*keys, "_last.*").select(*rows.columns)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(newest_first))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

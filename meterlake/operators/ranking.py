@@ -27,10 +27,15 @@ def with_rank(
     return ranked.select(*rows.columns, name)
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Each group's exact lower median, from a histogram. Meant for few distinct values."""
-    histogram = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's exact lower median, from a histogram. Meant for few distinct values.
+
+    It is repeated for each value of ``per``, to be joined to rows that already lie by those.
+    """
+    histogram = rows.where(F.col(column).isNotNull()).groupBy(*keys, *per, column).count()
     group = Window.partitionBy(*keys)
     past_middle = 2 * F.sum("count").over(group.orderBy(column)) >= F.sum("count").over(group)
-    upper_half = histogram.withColumn("_past_middle", past_middle).where("_past_middle")
-    return upper_half.groupBy(*keys).agg(F.min(column).alias(name))
+    halved = histogram.withColumn("_upper", F.when(past_middle, F.col(column)))
+    return halved.select(*keys, *per, F.min("_upper").over(group).alias(name)).distinct()

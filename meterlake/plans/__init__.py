@@ -1,6 +1,7 @@
 """Ready-to-run queries: each takes ``(spark, folder)`` and returns a DataFrame.
 
-``folder`` holds the input tables as ``NAME.parquet``. Queries that store something do so
+``folder`` holds the input tables as ``NAME.parquet``; an ``Excerpt`` of it limits them to a site
+or a time range. Queries by local time also take a ``zone``. Those that store something do so
 in a new folder under ``spark.checkpoint.dir`` and return what they stored.
 """
 

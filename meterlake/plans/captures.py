@@ -6,16 +6,16 @@ from meterlake.analyses import captures, routing
 from meterlake.session import new_workspace
 from meterlake.sources import payloads
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.tables import load
+from meterlake.sources.tables import Folder, load
 
 
-def decode_float_registers(spark: SparkSession, folder: str) -> DataFrame:
+def decode_float_registers(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every meter response as a 32-bit float, with its channel."""
     frames = load(spark, folder, "register_frames")
     return captures.decode_float_registers(frames, Catalog.load(spark, folder))
 
 
-def decode_int_registers(spark: SparkSession, folder: str) -> DataFrame:
+def decode_int_registers(spark: SparkSession, folder: Folder) -> DataFrame:
     """One-word meter responses as unsigned and signed integers."""
     return captures.decode_int_registers(load(spark, folder, "register_frames"))
 
@@ -28,60 +28,60 @@ def lookup_quantity(
     return captures.lookup_quantity(frames, Catalog.load(spark, folder), quantity, meter)
 
 
-def channel_read_rates(spark: SparkSession, folder: str) -> DataFrame:
+def channel_read_rates(spark: SparkSession, folder: Folder) -> DataFrame:
     """How reliably each meter channel of each site answers its polls."""
     frames = load(spark, folder, "register_frames")
     return captures.channel_read_rates(frames, Catalog.load(spark, folder))
 
 
-def export_meter_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def export_meter_payloads(spark: SparkSession, folder: Folder) -> DataFrame:
     """Export each meter's polls as JSON messages, and list the entries read back from them."""
     frames, target = load(spark, folder, "register_frames"), new_workspace(spark, "payloads")
     payloads.write_messages(payloads.meter_messages(frames, Catalog.load(spark, folder)), target)
     return payloads.payload_entries(payloads.read_messages(spark, target))
 
 
-def parse_w1_dumps(spark: SparkSession, folder: str) -> DataFrame:
+def parse_w1_dumps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every thermometer text in degrees, with its checksum verdict."""
     return captures.parse_w1_dumps(load(spark, folder, "w1_dumps"))
 
 
-def parse_w1_truncated(spark: SparkSession, folder: str) -> DataFrame:
+def parse_w1_truncated(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every thermometer text as logged and as stored, to find where the two archives differ."""
     return captures.parse_w1_truncated(load(spark, folder, "w1_dumps"))
 
 
-def label_sensors(spark: SparkSession, folder: str) -> DataFrame:
+def label_sensors(spark: SparkSession, folder: Folder) -> DataFrame:
     """Captured temperatures under the names in each site's list, also from rejected polls."""
     named = captures.label_sensors(load(spark, folder, "w1_dumps"), load(spark, folder, "sensors"))
     return named.dropna(subset="measurement")
 
 
-def thermometer_health(spark: SparkSession, folder: str) -> DataFrame:
+def thermometer_health(spark: SparkSession, folder: Folder) -> DataFrame:
     """Unreadable texts, checksum failures and power-on values per thermometer."""
     dumps = load(spark, folder, "w1_dumps")
     return captures.thermometer_health(dumps, load(spark, folder, "sensors"))
 
 
-def normalize_sensor_ids(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_sensor_ids(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each listed thermometer under both its spellings, with the series routed from it."""
     sensors = load(spark, folder, "sensors")
     return routing.normalize_sensor_ids(sensors, load(spark, folder, "route_rules"))
 
 
-def route_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+def route_by_sensor(spark: SparkSession, folder: Folder) -> DataFrame:
     """Stored messages routed by today's rules, to backfill a series after a rule was fixed."""
     messages = load(spark, folder, "sensor_messages")
     return routing.route_by_sensor(messages, load(spark, folder, "route_rules"))
 
 
-def unrouted_topics(spark: SparkSession, folder: str) -> DataFrame:
+def unrouted_topics(spark: SparkSession, folder: Folder) -> DataFrame:
     """Topics whose messages are dropped because no rule matches them."""
     messages = load(spark, folder, "sensor_messages")
     return routing.unrouted_topics(messages, load(spark, folder, "route_rules"))
 
 
-def flow_vs_collector(spark: SparkSession, folder: str) -> DataFrame:
+def flow_vs_collector(spark: SparkSession, folder: Folder) -> DataFrame:
     """How far the two ingest paths disagree about the outdoor temperature."""
     tables = (load(spark, folder, name) for name in ("readings", "sensor_messages", "route_rules"))
     return routing.flow_vs_collector(*tables)

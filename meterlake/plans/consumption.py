@@ -3,100 +3,117 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analyses import appliances, consumption, fleet, forecasts
-from meterlake.sources.tables import load
+from meterlake.functions.clock import DEFAULT_ZONE
+from meterlake.sources.tables import Folder, load
 
 
-def phase_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+def phase_load_profile(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Mean household energy on each phase by local hour of day."""
-    return consumption.phase_load_profile(load(spark, folder, "readings"))
+    return consumption.phase_load_profile(load(spark, folder, "readings"), zone)
 
 
-def phase_load_profile_compat(spark: SparkSession, folder: str) -> DataFrame:
+def phase_load_profile_compat(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The phase load profile grouped by day of month and wall clock, to match old reports."""
-    return consumption.phase_load_profile(load(spark, folder, "readings"), compat=True)
+    return consumption.phase_load_profile(load(spark, folder, "readings"), compat=True, zone=zone)
 
 
-def hourly_phase_energy(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_phase_energy(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Household energy per phase for each single hour, marking those the load profile uses."""
-    return consumption.hourly_phase_energy(load(spark, folder, "readings"))
+    return consumption.hourly_phase_energy(load(spark, folder, "readings"), zone)
 
 
-def bucket_counter_min(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_counter_min(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The household counters at the start of each hour: a meter reading list for billing."""
-    return consumption.hourly_meter_readings(load(spark, folder, "readings"))
+    return consumption.hourly_meter_readings(load(spark, folder, "readings"), zone)
 
 
-def bucket_counter_max(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_counter_max(spark: SparkSession, folder: Folder) -> DataFrame:
     """Both total counters at the end of each hour, with the energy that the profile averages."""
     return consumption.hourly_consumption(load(spark, folder, "readings"))
 
 
-def hourly_consumption_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_consumption_profile(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Mean energy of heat pump and household by local hour of day."""
-    return consumption.hourly_consumption_profile(load(spark, folder, "readings"))
+    return consumption.hourly_consumption_profile(load(spark, folder, "readings"), zone)
 
 
-def hourly_consumption_profile_compat(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_consumption_profile_compat(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The hourly profile by wall clock hours, with a labelled row per meter, as in old charts."""
-    profile = consumption.hourly_consumption_profile(load(spark, folder, "readings"), compat=True)
+    profile = consumption.hourly_consumption_profile(load(spark, folder, "readings"), compat=True, zone=zone)
     return consumption.unpivot_meters(profile)
 
 
-def daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def daily_consumption(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Energy of heat pump and household per local day."""
-    return consumption.daily_consumption(load(spark, folder, "readings"))
+    return consumption.daily_consumption(load(spark, folder, "readings"), zone)
 
 
-def unpivot_meters(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_meters(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Daily energy with a labelled row per meter, for grouped bar charts."""
-    return consumption.unpivot_meters(daily_consumption(spark, folder))
+    return consumption.unpivot_meters(daily_consumption(spark, folder, zone))
 
 
-def monthly_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_consumption(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Energy per meter and month, unharmed by outages, false zeros and replaced meters."""
-    return consumption.monthly_consumption(load(spark, folder, "readings"))
+    return consumption.monthly_consumption(load(spark, folder, "readings"), zone)
 
 
-def quarter_hour_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def quarter_hour_consumption(spark: SparkSession, folder: Folder) -> DataFrame:
     """Energy on a regular quarter-hour grid, whatever the site's polling period."""
     return consumption.quarter_hour_consumption(load(spark, folder, "readings"))
 
 
-def phase_shares(spark: SparkSession, folder: str) -> DataFrame:
+def phase_shares(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """How evenly each day's household energy is spread over the three phases."""
-    return consumption.phase_shares(load(spark, folder, "readings"))
+    return consumption.phase_shares(load(spark, folder, "readings"), zone)
 
 
-def compare_consumption_definitions(spark: SparkSession, folder: str) -> DataFrame:
+def compare_consumption_definitions(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The three definitions of daily consumption side by side, to explain why reports differ."""
-    return consumption.compare_consumption_definitions(load(spark, folder, "readings"))
+    return consumption.compare_consumption_definitions(load(spark, folder, "readings"), zone)
 
 
-def fleet_load_curve(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_load_curve(spark: SparkSession, folder: Folder) -> DataFrame:
     """Hourly energy of the whole fleet, with the site that drew most."""
     return fleet.load_curve(load(spark, folder, "readings"))
 
 
-def approx_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_load_quantiles(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Approximate spread of power over the fleet for each local hour of day."""
-    return fleet.load_quantiles(load(spark, folder, "readings"))
+    return fleet.load_quantiles(load(spark, folder, "readings"), zone)
 
 
-def approx_reporting_sites(spark: SparkSession, folder: str) -> DataFrame:
+def approx_reporting_sites(spark: SparkSession, folder: Folder) -> DataFrame:
     """Approximate number of sites that reported on each day and in the week up to it."""
     return fleet.reporting_sites(load(spark, folder, "readings"))
 
 
-def cluster_load_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_load_profiles(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Four types of household, by the shape of their daily load."""
-    return fleet.cluster_load_profiles(load(spark, folder, "readings"))
+    return fleet.cluster_load_profiles(load(spark, folder, "readings"), zone)
 
 
-def forecast_household_load(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_household_load(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Forecast and actual power for each household's latest 24 reported hours."""
-    return forecasts.forecast_household_load(load(spark, folder, "readings"))
+    return forecasts.forecast_household_load(load(spark, folder, "readings"), zone)
 
 
-def disaggregate_appliances(spark: SparkSession, folder: str) -> DataFrame:
+def disaggregate_appliances(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Daily household energy by appliance, from steps in the power of the three phases."""
-    return appliances.disaggregate_appliances(load(spark, folder, "readings"))
+    return appliances.disaggregate_appliances(load(spark, folder, "readings"), zone)

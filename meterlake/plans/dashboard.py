@@ -3,76 +3,110 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.analyses import dashboard
+from meterlake.functions.clock import DEFAULT_ZONE
 from meterlake.jobs import dashboard as stored
+from meterlake.operators.neighbourhood import Mean, rolling_means
 from meterlake.operators.ordered import latest
+from meterlake.operators.reshape import distinct_polls, stack_labelled
+from meterlake.schema import HEAT_PUMP_POWER, OUTDOOR, POLL, SUPPLY
 from meterlake.session import new_workspace
-from meterlake.sources.tables import DEFAULT_COLUMNS, load, readings_around
+from meterlake.sources.tables import DEFAULT_COLUMNS, Excerpt, Folder, Scope, excerpt, load
 
 # These queries show a fixed moment unless given another, so that they can be repeated.
 AS_OF = datetime(2025, 3, 31, 23, tzinfo=UTC)
+SHOWN_RANGE = datetime(2025, 3, 29, 6, tzinfo=UTC), datetime(2025, 3, 31, 18, tzinfo=UTC)
 
 
-def panel_outdoor_trend(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """Outdoor temperature in the six hours up to ``now``."""
-    start = now - dashboard.DEFAULT_SPAN
-    readings = readings_around(spark, f"{folder}/readings.parquet", start, now)
-    return dashboard.outdoor_trend(readings, now)
+def _narrowed(folder: Folder, start: datetime, end: datetime) -> Excerpt:
+    """The tables from ``start`` to ``end``, as far as the caller has not chosen the range."""
+    tables, scope = excerpt(folder)
+    length, end = end - start, scope.end or end
+    return Excerpt(tables, Scope(scope.site, scope.start or end - length, end))
 
 
-def panel_temperatures_power(spark: SparkSession, folder: str) -> DataFrame:
+def panel_outdoor_trend(spark: SparkSession, folder: Folder, now: datetime = AS_OF) -> DataFrame:
+    """Outdoor temperature over a time range, by default the six hours up to ``now``."""
+    shown = _narrowed(folder, now - dashboard.DEFAULT_SPAN, now)
+    return dashboard.outdoor_trend(load(spark, shown, "readings"), shown.scope)
+
+
+def site_dashboard(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """All five panels of one site over a time range; by default of the site with most readings."""
+    shown = _narrowed(folder, *SHOWN_RANGE)
+    readings = load(spark, shown, "readings")
+    polls = distinct_polls(readings).groupBy("site_id").count()
+    busiest = polls.orderBy(F.desc("count"), "site_id").first()
+    return dashboard.site_dashboard(readings, Scope(site=busiest and busiest.site_id), zone)
+
+
+def rolling_mean(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Outdoor and supply temperature and heat pump power, smoothed over 5 and over 60 polls."""
+    columns, sizes = (OUTDOOR, SUPPLY, HEAT_PUMP_POWER), {"mean_5": (5, 5), "mean_60": (60, 55)}
+    means = {f"{name}_{size}": Mean(name, *sizes[size]) for name in columns for size in sizes}
+    smoothed = rolling_means(distinct_polls(load(spark, folder, "readings"), *columns), means)
+    series = {name: {"value": name} | {size: f"{name}_{size}" for size in sizes} for name in columns}
+    return stack_labelled(smoothed, list(POLL), "measurement", series)
+
+
+def panel_temperatures_power(spark: SparkSession, folder: Folder) -> DataFrame:
     """All six temperatures and the heat pump's power over the whole history."""
     return dashboard.temperatures_power(load(spark, folder, "readings"))
 
 
-def panel_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def panel_daily_extremes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Lowest and highest outdoor temperature of each UTC day."""
     return dashboard.daily_extremes(load(spark, folder, "readings"))
 
 
-def panel_current_values(spark: SparkSession, folder: str) -> DataFrame:
+def panel_current_values(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each site's current temperatures, grid frequency and voltage, rounded for display."""
     return dashboard.current_values(load(spark, folder, "readings"))
 
 
-def panel_temperature_graph(spark: SparkSession, folder: str) -> DataFrame:
+def panel_temperature_graph(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Five temperatures over the whole history, with the band from 04:00 to 20:00 marked."""
-    return dashboard.temperature_graph(load(spark, folder, "readings"))
+    return dashboard.temperature_graph(load(spark, folder, "readings"), zone)
 
 
-def refresh_dashboard(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, folder: Folder, now: datetime = AS_OF, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Store all five panels from one state of the readings, and report what each holds."""
     target = new_workspace(spark, "dashboard")
-    stored.refresh_dashboard(load(spark, folder, "readings"), target, now)
+    stored.refresh_dashboard(load(spark, folder, "readings"), target, now, zone)
     return stored.describe_panels(stored.read_dashboard(spark, target))
 
 
-def classify_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def classify_thresholds(spark: SparkSession, folder: Folder) -> DataFrame:
     """How often each temperature is green, or red for reaching 80 degrees."""
     return dashboard.classify_thresholds(load(spark, folder, "readings"))
 
 
-def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
+def latest_rows(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each site's newest row with all its columns."""
     return latest(load(spark, folder, "readings"))
 
 
-def latest_row(spark: SparkSession, folder: str) -> DataFrame:
+def latest_row(spark: SparkSession, folder: Folder) -> DataFrame:
     """The newest row of the whole fleet, which shows how fresh the table is."""
     return latest(load(spark, folder, "readings"), keys=[], order=["time", "seq", "site_id"])
 
 
-def with_local_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def with_local_calendar(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The supply temperature with local time, date, hour and day of month."""
-    return dashboard.with_local_calendar(load(spark, folder, "readings").select(*DEFAULT_COLUMNS))
+    return dashboard.with_local_calendar(load(spark, folder, "readings").select(*DEFAULT_COLUMNS), zone=zone)
 
 
-def downsample_panel_series(spark: SparkSession, folder: str) -> DataFrame:
+def downsample_panel_series(spark: SparkSession, folder: Folder) -> DataFrame:
     """Temperatures and heat pump power in hourly and daily buckets, for long time ranges."""
     return dashboard.downsample_series(load(spark, folder, "readings"))
 
 
-def thin_outdoor_series(spark: SparkSession, folder: str) -> DataFrame:
+def thin_outdoor_series(spark: SparkSession, folder: Folder) -> DataFrame:
     """The points needed to draw the outdoor temperature to within half a degree."""
     return dashboard.thin_series(load(spark, folder, "readings"))

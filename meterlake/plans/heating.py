@@ -3,96 +3,115 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analyses import faults, forecasts, heating, weather
-from meterlake.sources.tables import load
+from meterlake.functions.clock import DEFAULT_ZONE
+from meterlake.sources.tables import Folder, load
 
 
-def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+def daily_stats(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every day's temperature means and counter range, before the trend filters any out."""
-    return weather.daily_stats(load(spark, folder, "readings"))
+    return weather.daily_stats(load(spark, folder, "readings"), zone)
 
 
-def temperature_vs_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_vs_consumption(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Daily heat pump energy against outdoor and boiler room temperature, with the trend."""
-    return weather.temperature_vs_consumption(load(spark, folder, "readings"))
+    return weather.temperature_vs_consumption(load(spark, folder, "readings"), zone)
 
 
-def temperature_consumption_fit(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_consumption_fit(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Correlation and trend line of daily heat pump energy on both temperatures."""
-    return weather.temperature_consumption_fit(load(spark, folder, "readings"))
+    return weather.temperature_consumption_fit(load(spark, folder, "readings"), zone)
 
 
-def robust_consumption_trend(spark: SparkSession, folder: str) -> DataFrame:
+def robust_consumption_trend(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The trend of daily energy on outdoor temperature, fitted so that faults cannot tilt it."""
-    return weather.robust_consumption_trend(load(spark, folder, "readings"))
+    return weather.robust_consumption_trend(load(spark, folder, "readings"), zone)
 
 
-def heating_limit_fit(spark: SparkSession, folder: str) -> DataFrame:
+def heating_limit_fit(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each site's base load, energy per degree of cold, and the limit where heating starts."""
-    return weather.heating_limit_fit(load(spark, folder, "readings"))
+    return weather.heating_limit_fit(load(spark, folder, "readings"), zone)
 
 
-def top_consumption_days(spark: SparkSession, folder: str) -> DataFrame:
+def top_consumption_days(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Each site's five days of highest heat pump energy, with their weather."""
-    return weather.top_consumption_days(load(spark, folder, "readings"))
+    return weather.top_consumption_days(load(spark, folder, "readings"), zone)
 
 
-def unusual_consumption_days(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_consumption_days(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Days whose heat pump energy the outdoor temperature does not explain."""
-    return weather.unusual_consumption_days(load(spark, folder, "readings"))
+    return weather.unusual_consumption_days(load(spark, folder, "readings"), zone)
 
 
-def degree_day_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def degree_day_ranking(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Sites ranked each month by energy per heating degree day, which removes the weather."""
-    return weather.degree_day_ranking(load(spark, folder, "readings"))
+    return weather.degree_day_ranking(load(spark, folder, "readings"), zone)
 
 
-def setting_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+def setting_change_effect(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Energy and weather in the two weeks before and after each change of settings."""
     changes = load(spark, folder, "setting_changes")
-    return weather.setting_change_effect(changes, load(spark, folder, "readings"))
+    return weather.setting_change_effect(changes, load(spark, folder, "readings"), zone)
 
 
-def predict_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def predict_daily_consumption(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Predicted and actual heat pump energy for each site's latest days."""
-    return forecasts.predict_daily_consumption(load(spark, folder, "readings"))
+    return forecasts.predict_daily_consumption(load(spark, folder, "readings"), zone)
 
 
-def derivative(spark: SparkSession, folder: str) -> DataFrame:
+def derivative(spark: SparkSession, folder: Folder) -> DataFrame:
     """The supply temperature's change per minute from each reading to the next."""
     return heating.derivative(load(spark, folder, "readings"))
 
 
-def hot_water_cooling_rate(spark: SparkSession, folder: str) -> DataFrame:
+def hot_water_cooling_rate(spark: SparkSession, folder: Folder) -> DataFrame:
     """Slopes of supply and hot water temperature, smoothed to show the tank cooling."""
     return heating.hot_water_cooling_rate(load(spark, folder, "readings"))
 
 
-def cooling_rate_by_band(spark: SparkSession, folder: str) -> DataFrame:
+def cooling_rate_by_band(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """How fast the tank cools inside and outside the band from 04:00 to 20:00."""
-    return heating.cooling_rate_by_band(load(spark, folder, "readings"))
+    return heating.cooling_rate_by_band(load(spark, folder, "readings"), zone)
 
 
-def hot_water_reheats(spark: SparkSession, folder: str) -> DataFrame:
+def hot_water_reheats(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each heating of the tank, with the energy it took."""
     return heating.hot_water_reheats(load(spark, folder, "readings"))
 
 
-def heat_pump_runs(spark: SparkSession, folder: str) -> DataFrame:
+def heat_pump_runs(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each run of the heat pump, with its length, energy and temperatures."""
     return heating.heat_pump_runs(load(spark, folder, "readings"))
 
 
-def heating_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
+def heating_curve_fit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each site's heating curve: supply temperature as a line in outdoor temperature."""
     return heating.heating_curve_fit(load(spark, folder, "readings"))
 
 
-def impute_boiler_room(spark: SparkSession, folder: str) -> DataFrame:
+def impute_boiler_room(spark: SparkSession, folder: Folder) -> DataFrame:
     """Estimates for missing boiler room temperatures, and for hidden ones to score them by."""
     return forecasts.impute_boiler_room(load(spark, folder, "readings"))
 
 
-def detect_heating_faults(spark: SparkSession, folder: str) -> DataFrame:
+def detect_heating_faults(
+    spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Episodes of short cycling, stuck circulation, swapped thermometers and other faults."""
     changes = load(spark, folder, "setting_changes")
-    return faults.detect_heating_faults(load(spark, folder, "readings"), changes)
+    return faults.detect_heating_faults(load(spark, folder, "readings"), changes, zone=zone)

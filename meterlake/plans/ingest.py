@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.clock import DEFAULT_ZONE
 from meterlake.jobs import archives, collector
 from meterlake.schema import BOILER_ROOM, OUTDOOR, TOTAL_COUNTERS
 from meterlake.session import new_workspace
 from meterlake.sources import exports, logs
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.tables import load, readings_table
+from meterlake.sources.history import History
+from meterlake.sources.tables import Folder, load, readings_table, table_path
 
 
-def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_readings(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every captured poll as a wide row, with the values that a rejected one did read."""
     return collector.captured_polls(
         load(spark, folder, "register_frames"),
@@ -20,42 +22,46 @@ def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_readings(spark: SparkSession, folder: Folder) -> DataFrame:
     """Turn captures into the wide rows that the readings lack, with deltas to the row before."""
     workspace = new_workspace(spark, "ingest")
-    table = readings_table(spark, f"{workspace}/readings")
-    quarantine = collector.quarantine_table(spark, f"{workspace}/quarantine")
-    archive = load(spark, folder, "readings")
-    collector.ingest_polls(assemble_readings(spark, folder), table, quarantine, archive)
-    return table.read()
+    job = collector.Collector(
+        Catalog.load(spark, folder),
+        load(spark, folder, "sensors"),
+        readings_table(spark, f"{workspace}/readings"),
+        collector.quarantine_table(spark, f"{workspace}/quarantine"),
+        archive=History(spark, table_path(folder, "readings")),
+    )
+    job.ingest(load(spark, folder, "register_frames"), load(spark, folder, "w1_dumps"))
+    return job.table.read()
 
 
-def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_polls(spark: SparkSession, folder: Folder) -> DataFrame:
     """The polls that the collector does not store, with the reads that failed."""
     return collector.rejected_polls(assemble_readings(spark, folder))
 
 
-def attach_previous_row(spark: SparkSession, folder: str) -> DataFrame:
+def attach_previous_row(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each captured poll with the last stored row before it."""
     frames = load(spark, folder, "register_frames")
-    return collector.attach_previous(frames, load(spark, folder, "readings"))
+    return collector.attach_previous(frames, History(spark, table_path(folder, "readings")))
 
 
-def load_table_exports(spark: SparkSession, folder: str) -> DataFrame:
+def load_table_exports(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load text exports of both layouts of the wide table; quarantine the invalid lines."""
     workspace = new_workspace(spark, "exports")
     table = archives.exports_table(spark, f"{workspace}/readings")
     quarantine = archives.invalid_lines_table(spark, f"{workspace}/quarantine")
     archives.load_table_exports(load(spark, folder, "export_lines"), table, quarantine)
-    return table.read()
+    return table.read().drop(*archives.ORIGIN)
 
 
-def exports_as_readings(spark: SparkSession, folder: str) -> DataFrame:
+def exports_as_readings(spark: SparkSession, folder: Folder) -> DataFrame:
     """Text exports as numbered rows of the wide table, ready for every report."""
     return exports.exports_as_readings(load(spark, folder, "export_lines"))
 
 
-def merge_exported_history(spark: SparkSession, folder: str) -> DataFrame:
+def merge_exported_history(spark: SparkSession, folder: Folder) -> DataFrame:
     """Backfill a copy of the readings with the samples that only old exports hold."""
     workspace = new_workspace(spark, "history")
     history = archives.history_table(spark, f"{workspace}/history")
@@ -66,17 +72,17 @@ def merge_exported_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read().select(*identity, OUTDOOR, BOILER_ROOM, *TOTAL_COUNTERS)
 
 
-def write_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
+def write_daily_logs(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Write every thermometer value to a text log per site and local day, and read them back."""
     target = new_workspace(spark, "logs")
-    logs.write_daily_logs(load(spark, folder, "w1_dumps"), target)
+    logs.write_daily_logs(load(spark, folder, "w1_dumps"), target, zone=zone)
     return logs.scan_daily_logs(spark, target)
 
 
-def read_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
+def read_daily_logs(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Load archived text logs into a typed table with UTC times; quarantine the invalid lines."""
     workspace = new_workspace(spark, "logged")
     table = archives.logs_table(spark, f"{workspace}/temperatures")
     quarantine = archives.invalid_lines_table(spark, f"{workspace}/quarantine")
-    archives.load_daily_logs(load(spark, folder, "log_lines"), table, quarantine)
+    archives.load_daily_logs(load(spark, folder, "log_lines"), table, quarantine, zone=zone)
     return table.read()

@@ -3,39 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analyses import quality
-from meterlake.sources.tables import load
+from meterlake.functions.clock import DEFAULT_ZONE
+from meterlake.sources.tables import Folder, load
 
 
-def row_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def row_deltas(spark: SparkSession, folder: Folder) -> DataFrame:
     """Growth of the six phase counters from each reading to the next."""
     return quality.row_deltas(load(spark, folder, "readings"))
 
 
-def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def sampling_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each site's outages, measured against its usual polling period."""
     return quality.sampling_gaps(load(spark, folder, "readings"))
 
 
-def daily_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+def daily_data_quality(spark: SparkSession, folder: Folder) -> DataFrame:
     """Repeats, short intervals, clock steps and missing values per site and day."""
     return quality.daily_data_quality(load(spark, folder, "readings"))
 
 
-def counter_drops(spark: SparkSession, folder: str) -> DataFrame:
+def counter_drops(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every fall of an energy counter, told apart into false readings and restarts."""
     return quality.counter_drops(load(spark, folder, "readings"))
 
 
-def stuck_thermometers(spark: SparkSession, folder: str) -> DataFrame:
+def stuck_thermometers(spark: SparkSession, folder: Folder) -> DataFrame:
     """Spells in which a thermometer reports exactly the same value for hours."""
     return quality.stuck_thermometers(load(spark, folder, "readings"))
 
 
-def voltage_excursions(spark: SparkSession, folder: str) -> DataFrame:
+def voltage_excursions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Spells in which a phase's voltage is more than ten percent from 230 V."""
     return quality.voltage_excursions(load(spark, folder, "readings"))
 
 
-def power_vs_counter(spark: SparkSession, folder: str) -> DataFrame:
+def power_vs_counter(spark: SparkSession, folder: Folder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each meter checked against itself: integrated power beside the growth of its counter."""
-    return quality.power_vs_counter(load(spark, folder, "readings"))
+    return quality.power_vs_counter(load(spark, folder, "readings"), zone)

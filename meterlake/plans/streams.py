@@ -7,38 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.jobs.collector import quarantine_table
 from meterlake.session import new_workspace
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.tables import load, readings_table
+from meterlake.sources.tables import Folder, load, readings_table
 from meterlake.streaming import flows, ingest, messages, panels, sequences
-from meterlake.streaming.collector import Collector
+from meterlake.streaming.collector import StreamCollector
 from meterlake.streaming.replay import backfill, replay
 
 
-def stream_collector(spark: SparkSession, folder: str) -> DataFrame:
+def stream_collector(spark: SparkSession, folder: Folder) -> DataFrame:
     """Turn streams of meter responses and thermometer texts into wide rows with deltas."""
     workspace = new_workspace(spark, "collector")
-    collector = Collector(
+    collector = StreamCollector(
         Catalog.load(spark, folder),
         load(spark, folder, "sensors"),
         readings_table(spark, f"{workspace}/readings"),
         quarantine_table(spark, f"{workspace}/quarantine"),
-        f"{workspace}/index",
     )
     replay(spark, folder, ["register_frames", "w1_dumps"], collector.follow)
+    collector.settle()
     return collector.table.read()
 
 
-def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_readings(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load uploaded wide rows into the central table, storing each poll once."""
     return backfill(ingest.UploadedReadings(spark, new_workspace(spark, "readings")), folder)
 
 
-def stream_assemble_polls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_assemble_polls(spark: SparkSession, folder: Folder) -> DataFrame:
     """Fold the stream of meter responses into one row per poll, incomplete ones included."""
     catalog = Catalog.load(spark, folder)
     return backfill(ingest.MeterPolls(spark, new_workspace(spark, "polls"), catalog), folder)
 
 
-def stream_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_temperatures(spark: SparkSession, folder: Folder) -> DataFrame:
     """Route thermometer messages by topic and store them as named series."""
     rules, target = load(spark, folder, "route_rules"), new_workspace(spark, "temperatures")
     flow = partial(flows.stream_temperatures, rules=rules, target=target)
@@ -46,50 +46,50 @@ def stream_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     return flows.read_series(spark, target, flows.TEMPERATURE_POINTS)
 
 
-def stream_electrical(spark: SparkSession, folder: str) -> DataFrame:
+def stream_electrical(spark: SparkSession, folder: Folder) -> DataFrame:
     """Decode grid frequency and voltage from the stream of frames and store them as series."""
     target = new_workspace(spark, "electrical")
     replay(spark, folder, ["register_frames"], partial(flows.stream_electrical, target=target))
     return flows.read_series(spark, target, flows.ELECTRICAL_POINTS)
 
 
-def stream_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deltas(spark: SparkSession, folder: Folder) -> DataFrame:
     """Difference each arriving reading against the one before, flagging clocks that are behind."""
     return backfill(sequences.Deltas(spark, new_workspace(spark, "deltas")), folder, arrival="seq")
 
 
-def stream_threshold_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_threshold_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Raise and clear an alert whenever supply or hot water crosses 80 degrees."""
     alerts = sequences.ThresholdAlerts(spark, new_workspace(spark, "alerts"))
     return backfill(alerts, folder, arrival="seq")
 
 
-def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_values(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep each site's current values up to date."""
     return backfill(panels.LatestValues(spark, new_workspace(spark, "latest")), folder)
 
 
-def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_extremes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep each day's lowest and highest outdoor temperature up to date."""
     return backfill(panels.DailyExtremes(spark, new_workspace(spark, "extremes")), folder)
 
 
-def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_consumption(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep daily energy up to date, correcting the following day too after late readings."""
     return backfill(panels.DailyConsumption(spark, new_workspace(spark, "consumption")), folder)
 
 
-def stream_trailing_range(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trailing_range(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep the last six hours of outdoor temperature as the stream moves on."""
     return backfill(panels.TrailingRange(spark, new_workspace(spark, "trailing")), folder)
 
 
-def stream_sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sensor_uptime(spark: SparkSession, folder: Folder) -> DataFrame:
     """Track the unbroken spells in which each thermometer keeps sending."""
     return backfill(messages.SensorUptime(spark, new_workspace(spark, "uptime")), folder)
 
 
-def stream_supply_return_spread(spark: SparkSession, folder: str) -> DataFrame:
+def stream_supply_return_spread(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pair live supply and return temperatures minute by minute."""
     rules, target = load(spark, folder, "route_rules"), new_workspace(spark, "spread")
     return backfill(messages.SupplyReturnSpread(spark, target, rules), folder)

@@ -5,35 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.jobs import repair, series
 from meterlake.session import new_workspace
 from meterlake.sources.store import Table
-from meterlake.sources.tables import append_readings, load, readings_table
+from meterlake.sources.tables import Folder, append_readings, load, readings_table
 
 
-def _working_copy(spark: SparkSession, folder: str) -> Table:
+def _working_copy(spark: SparkSession, folder: Folder) -> Table:
     table = readings_table(spark, new_workspace(spark, "readings"))
     append_readings(load(spark, folder, "readings"), table)
     return table
 
 
-def repair_short_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def repair_short_intervals(spark: SparkSession, folder: Folder) -> DataFrame:
     """Back up the readings, then blank the deltas of rows under 30 s from their predecessor."""
     table = _working_copy(spark, folder)
     repair.repair_short_intervals(table, repair.backup_table(spark, new_workspace(spark, "backup")))
     return table.read()
 
 
-def rebuild_stored_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_stored_deltas(spark: SparkSession, folder: Folder) -> DataFrame:
     """Correct the stored deltas that late rows have made wrong, and list the corrections."""
     return repair.rebuild_stored_deltas(_working_copy(spark, folder))
 
 
-def write_measurement_series(spark: SparkSession, folder: str) -> DataFrame:
+def write_measurement_series(spark: SparkSession, folder: Folder) -> DataFrame:
     """Copy the wide table into the long store, and list the series written."""
     table = series.points_table(spark, new_workspace(spark, "points"))
     series.write_measurements(load(spark, folder, "readings"), table)
     return series.list_series(table.read())
 
 
-def merge_temperature_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def merge_temperature_feeds(spark: SparkSession, folder: Folder) -> DataFrame:
     """Merge collector and message feed into one value per thermometer and minute."""
     table = series.minute_values_table(spark, new_workspace(spark, "minutes"))
     inputs = (load(spark, folder, name) for name in ("readings", "sensor_messages", "sensors"))

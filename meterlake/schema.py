@@ -88,6 +88,7 @@ INPUTS = {
     "sensors": record({"site_id": LONG, "device_id": STRING, "measurement": STRING}),
     "route_rules": record({"site_id": LONG, "topic": STRING, "measurement": STRING}),
     "setting_changes": record({"change_id": LONG, "site_id": LONG}, valid_from=DATE, note=STRING),
+    "appliance_wiring": record({"site_id": LONG, "appliance": STRING}, phase=STRING),
     "registers": record({"quantity": STRING, "address": INT, "size": INT}),
     "meters": record({"meter": LONG, "role": STRING}),
 }

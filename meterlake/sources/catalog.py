@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.sources.tables import load
+from meterlake.sources.tables import Folder, load
 
 # The catalogue describes a meter model, not the fleet. It is inlined into plans as
 # literals, so frames are named without a join; this bound keeps that safe.
@@ -34,7 +34,7 @@ class Catalog:
         return cls(addresses, tuple(row.meter for row in rows if row.meter is not None))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Catalog":
+    def load(cls, spark: SparkSession, folder: Folder) -> "Catalog":
         return cls.from_tables(load(spark, folder, "registers"), load(spark, folder, "meters"))
 
     @property

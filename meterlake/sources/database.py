@@ -10,16 +10,23 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import format_time
+from meterlake.functions.clock import format_time, in_utc
 from meterlake.operators.ordered import number_polls
 from meterlake.operators.reshape import conform
 from meterlake.schema import POLL_KEY, READINGS, VALUES
 from meterlake.session import materialize
-from meterlake.sources.tables import DEFAULT_COLUMNS, require_reading_columns, with_default_time
+from meterlake.sources.tables import (
+    DEFAULT_COLUMNS,
+    Scope,
+    require_reading_columns,
+    with_default_time,
+)
 
 SETTING_PREFIX = "spark.meterlake.database."
 
@@ -31,6 +38,18 @@ _TIME_FROM_TEXT = "TIMESTAMP(SUBSTR(time, 1, 10), SUBSTR(time, 12, 8))"
 _TIME_FIELDS = ("year", "month", "day", "hour", "minute", "second")
 
 
+def _time_fields(time: str, prefix: str) -> list[str]:
+    return [f"{unit.upper()}({time}) AS {prefix}_{unit}" for unit in _TIME_FIELDS]
+
+
+def _during(start: datetime | None, end: datetime | None) -> str:
+    """A condition on the bare column, so that an index can serve it. Fractions of seconds are cut."""
+    stamps = ((">=", start), ("<", end))
+    texts = ((sign, in_utc(moment).isoformat()) for sign, moment in stamps if moment)
+    limits = [f"time {sign} TIMESTAMP('{text[:10]}', '{text[11:19]}')" for sign, text in texts]
+    return " AND ".join(limits) or "1 = 1"
+
+
 def _column_definitions(time_type: str) -> str:
     values = ", ".join(f"{name} DOUBLE" for name in VALUES)
     return f"site_id BIGINT NOT NULL, seq BIGINT NOT NULL, time {time_type}, {values}"
@@ -84,9 +103,9 @@ class Database:
         with self._connection() as connection:
             connection.createStatement().execute(statement)
 
-    def _query(self, select: str, **options) -> DataFrame:
-        reader = self.spark.read.options(fetchsize=10_000, **options)
-        return reader.jdbc(self.url, f"({select}) chosen", properties=self.properties)
+    def _query(self, select: str, splits: list[str] | None = None) -> DataFrame:
+        reader, source = self.spark.read.option("fetchsize", 10_000), f"({select}) chosen"
+        return reader.jdbc(self.url, source, predicates=splits, properties=self.properties)
 
     def _table_exists(self) -> bool:
         with self._connection() as connection:
@@ -97,9 +116,10 @@ class Database:
         return False
 
     def create_table(self) -> None:
-        """Create the wide table unless it exists."""
+        """Create the wide table, with an index on its time, unless it exists."""
         if not self._table_exists():
             self.execute(f"CREATE TABLE {self.table} ({_column_definitions(_STORED_TIME)})")
+            self.execute(f"CREATE INDEX {self.table}_by_time ON {self.table} (time)")
 
     def append(self, readings: DataFrame) -> None:
         """Append all rows or none, matching columns by name. Time defaults to now.
@@ -129,24 +149,29 @@ class Database:
             f" SELECT {_TIME_FROM_TEXT}, {others} FROM {source} staged"
         )
 
-    def _fetch(self, columns: Sequence[str]) -> DataFrame:
-        """Connections divide the rows by hour of day, which is even however sites are skewed."""
-        fetched = [name for name in columns if name != "time"]
-        fetched += [f"{unit.upper()}(time) AS time_{unit}" for unit in _TIME_FIELDS]
-        rows = self._query(
-            f"SELECT {', '.join(fetched)} FROM {self.table}",
-            partitionColumn="time_hour",
-            lowerBound=0,
-            upperBound=24,
-            numPartitions=self.connections,
-        )
+    def _time_ranges(self, scope: Scope) -> list[str]:
+        """A condition per connection. Together they cover the scope in equal lengths of time."""
+        end = scope.end and scope.end + timedelta(seconds=1)
+        extremes = ", ".join(_time_fields("MIN(time)", "first") + _time_fields("MAX(time)", "last"))
+        select = f"SELECT {extremes} FROM {self.table} WHERE {_during(scope.start, end)}"
+        fields, cuts = self._query(select).first(), []
+        if fields[0]:
+            first, last = datetime(*fields[:6]), datetime(*fields[6:])
+            cuts = [first + (last - first) * n / self.connections for n in range(1, self.connections)]
+        return [_during(*ends) for ends in pairwise([scope.start, *cuts, end])]
+
+    def _fetch(self, columns: Sequence[str], scope: Scope = Scope()) -> DataFrame:
+        fetched = [*dict.fromkeys([*columns, "time"]), *_time_fields("time", "time")]
+        of_site = "" if scope.site is None else f" WHERE site_id = {scope.site:d}"
+        select = f"SELECT {', '.join(fetched)} FROM {self.table}{of_site}"
         time = F.make_timestamp(*(f"time_{unit}" for unit in _TIME_FIELDS), F.lit("UTC"))
-        return rows.withColumn("time", time).select([F.col(name).alias(name) for name in columns])
+        rows = self._query(select, self._time_ranges(scope)).withColumn("time", time)
+        return scope.apply(rows).select([F.col(name).alias(name) for name in columns])
 
-    def scan(self, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
-        """Read only these columns from the database."""
+    def scan(self, columns: Sequence[str] = DEFAULT_COLUMNS, scope: Scope = Scope()) -> DataFrame:
+        """Read only these columns from the database, and only the rows in the scope."""
         require_reading_columns(columns)
-        return self._fetch(columns)
+        return self._fetch(columns, scope)
 
     def scan_single_site(self, site_id: int) -> DataFrame:
         """Wide rows from a site's own table, in either layout, which has no site and no ``seq``."""

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,16 +23,30 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def depth(self) -> int:
+        return self._path.depth()
+
+    def size(self) -> int:
+        """The bytes of the file, or of everything in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if there is no such folder."""
         if not self._fs.isDirectory(self._path):
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_bytes(self) -> bytes:
+        """What the file holds; nothing if there is no such file."""
+        if not self.exists():
+            return b""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes())
@@ -43,3 +59,13 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
+
+
+class ScratchFolder(SharedPath):
+    """A folder with a new, random name. It is the only kind of path that can be discarded."""
+
+    def __init__(self, parent: SharedPath):
+        super().__init__(parent.spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,26 +1,29 @@
-"""Folder trees copied from the sites as ``ROOT/SITE_ID/...``: thermometer files and daily logs."""
+"""Folder trees copied from the sites as ``ROOT/SITE_ID/...``: thermometers, logs, exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.thermometers import celsius
-from meterlake.sources.states import hadoop_path
+from meterlake.session import materialize
+from meterlake.sources.files import SharedPath
 
 THERMOMETER_FILE = "w1_slave"
-LOG_FILES = "????-??-??.txt"
+# A site's own logs, and those of ``write_daily_logs``.
+LOG_FILES = "{????-??-??,part-*}.txt"
+EXPORT_FILES = "*.{csv,csv.gz}"
 
 
 def _whole_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     """Each matching file at any depth: its ``text``, and the ``names`` along its path.
 
-    ``site_id`` is null under a top folder whose name is not a number.
+    ``site_id`` is null under a top folder that is named neither ``N`` nor ``site_id=N``.
     """
-    qualified_root, _ = hadoop_path(spark, root)
     files = spark.read.text(
         root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern
     )
     names = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
-    site_id = F.get(names, qualified_root.depth() + 1).try_cast("long")
+    top_folder = F.get(names, SharedPath(spark, root).depth() + 1)
+    site_id = F.regexp_replace(top_folder, r"\Asite_id=", "").try_cast("long")
     return files.select(site_id.alias("site_id"), names.alias("names"), files.value.alias("text"))
 
 
@@ -35,14 +38,51 @@ def scan_device_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the sites' own daily logs, as the table ``log_lines`` holds them.
+    """Every line of the daily logs, copied or written here, as the table ``log_lines`` holds them.
 
     ``line_id`` is a hash of site, file name and line number, so a line keeps its id when a
     log that has grown is copied again. A file holds one day and is small enough to read whole.
     """
     lines = F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"))
+    folder, name = F.element_at("names", -2), F.element_at("names", -1)
+    written_part = F.when(name.startswith("part-"), name)
+    written_name = F.concat(F.substring_index(folder, "=", -1), F.lit(".txt"))
     numbered = _whole_files(spark, root, LOG_FILES).select(
-        "site_id", F.element_at("names", -1).alias("file_name"), lines.alias("number", "line")
+        "site_id",
+        F.nvl2(written_part, written_name, name).alias("file_name"),
+        written_part.alias("part"),
+        lines.alias("number", "line"),
     )
-    line_id = F.xxhash64("site_id", "file_name", "number").alias("line_id")
+    line_id = F.xxhash64("site_id", "file_name", "number", "part").alias("line_id")
     return numbered.select(line_id, "site_id", "file_name", "line")
+
+
+def scan_export_files(spark: SparkSession, source: str, site_id: int | None = None) -> DataFrame:
+    """Every line of a file ``SITE_ID/NAME.csv``, or of all such files below a folder.
+
+    ``site_id`` stands in for the folder's name. ``line_no`` counts from 1 within a file, and
+    ``line_id`` is a hash of a line's origin and text. An export may hold years, so it is read in
+    splits, each of which continues the count of those before it.
+    """
+    texts = spark.read.text(
+        source, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=EXPORT_FILES
+    )
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        texts.select(
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(split[0]).orderBy(split[1]))
+    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    folder, name = (F.element_at(F.split("file_path", "/"), place) for place in (-2, -1))
+    numbered = lines.join(shifts, split).select(
+        F.coalesce(F.lit(site_id), folder.try_cast("long")).alias("site_id"),
+        name.alias("file_name"),
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        "line",
+    )
+    return numbered.withColumn("line_id", F.xxhash64(*numbered.columns))

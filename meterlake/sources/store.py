@@ -1,9 +1,13 @@
-"""Stored tables that a failed job cannot damage.
+"""Tables that jobs write: plain partitioned Parquet, which any reader can open.
 
-Readers see a table wholly before or wholly after a write. Inserts and upserts are ordinary
-joins and aggregates over the parts that the new rows touch.
+Rows are appended, or partitions are replaced by Spark's dynamic partition overwrite. That is
+not atomic, so rows that came from the table itself are first staged in ``TABLE/_staged``, which
+readers ignore. If a job stops between the two steps, the next one to open the table completes
+the overwrite. A table has one writer at a time.
 """
 
+import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -11,209 +15,184 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.clock import HOUR, utc_date
+from meterlake.functions.clock import utc_date
 from meterlake.operators.reshape import conform
 from meterlake.session import materialize
-from meterlake.sources.states import ConcurrentWrite, States
+from meterlake.sources.files import ScratchFolder, SharedPath
+
+DATE_COLUMN = "utc_date"
 
 # Rows are stored in this order, as far as a table has the columns, so that series compress
 # well and a filter on the site can skip pages.
 _STORED_ORDER = ("site_id", "time")
+_STAGED = "_staged"
+# In a staged folder: the arguments of its overwrite. Absent or empty unless that is still due.
+_DUE = "_due.json"
 
-ONLY_PART = "all"
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query. A table takes each batch only once."""
-
-    query_id: str
-    number: int
-
-    def is_in(self, state: dict) -> bool:
-        return state.get("batches", {}).get(self.query_id, -1) >= self.number
 
+class Partitioning(NamedTuple):
+    """The name of a partition column, and its value: a text that is safe in a file name."""
 
-def hourly(column: str = "time") -> Column:
-    """Part label: whole hours since the epoch."""
-    return F.floor(F.unix_seconds(column) / HOUR).cast("string")
+    column: str
+    label: Column
 
 
-def daily(column: str = "time") -> Column:
-    """Part label: the UTC date of a timestamp."""
-    return utc_date(column).cast("string")
+def daily(moment: str = "time") -> Partitioning:
+    """By the UTC date of a timestamp."""
+    return Partitioning(DATE_COLUMN, utc_date(moment).cast("string"))
 
 
-def monthly(date: Column | str) -> Column:
-    """Part label: the first day of a date's month."""
-    return F.trunc(date, "month").cast("string")
+def monthly(date: Column | str) -> Partitioning:
+    """By the first day of a date's month."""
+    return Partitioning("month", F.trunc(date, "month").cast("string"))
 
 
 class Table:
-    """A table with a declared schema, divided into parts that are replaced independently.
+    """A folder with a declared schema. Without ``partitioning`` it has a single partition.
 
-    ``part`` labels each row with a text that is safe in a file name. It must stay the same
-    for the life of the table. Without it, the table is a single part of many files.
+    A *part* is the label of one partition. A job must ``open`` a table before it changes it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partitioning: Partitioning | None = None,
     ):
-        self.spark = spark
-        self.schema = schema
-        self._is_divided = part is not None
-        self.part = part if self._is_divided else F.lit(ONLY_PART)
-        self._states = States(spark, path)
-        self.path = self._states.path
-        self._as_read: dict[str, list[str] | None] = {}
-
-    def exists(self) -> bool:
-        return bool(self._states.current())
-
-    def create(self) -> "Table":
-        """Create the table, empty, unless it exists."""
-        if not self._states.current_for_writing():
-            self._states.publish({"columns": self.schema.names, "parts": {}}, based_on={})
-        return self
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._column, self.part = partitioning or ("part", F.lit("all"))
+        self._root = SharedPath(spark, self.path)
 
-    def require(self) -> "Table":
-        """Guard against taking a mistyped path for an empty table."""
-        if not self.exists():
+    def open(self, create: bool = True) -> "Table":
+        """Make sure that the folder is such a table, and finish what a stopped job left staged."""
+        if not (create or self._root.exists()):
             raise FileNotFoundError(f"there is no table at {self.path}")
+        self._root.make_folder()
+        expected = ("_", ".", f"{self._column}=")
+        if others := [name for name in self._root.names() if not name.startswith(expected)]:
+            raise FileExistsError(f"{self.path} holds other data, such as {others[0]}")
+        self._require_columns()
+        for staged in self._unfinished():
+            self._apply(staged)
         return self
 
+    def _require_columns(self) -> None:
+        """A table may gain columns. A job that would lose some was given the wrong folder."""
+        note = self._root / "_columns"
+        columns = note.read_bytes().decode().split()
+        if columns == self.schema.names:
+            return
+        if not columns and (parts := self.parts()):
+            columns = self.spark.read.parquet(str(self.folder(parts[-1]))).columns
+        if lost := [name for name in columns if name not in self.schema.names]:
+            raise ValueError(f"{self.path} is a different kind of table, with columns {lost}")
+        note.write_bytes("\n".join(self.schema.names).encode())
+
+    def folder(self, part: str) -> SharedPath:
+        return self._root / f"{self._column}={part}"
+
     def parts(self) -> list[str]:
-        """The labels of the parts that hold rows."""
-        return sorted(self._states.current().get("parts", {}))
+        prefix = f"{self._column}="
+        return [name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)]
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in. Labels are dates or names, so they are few."""
-        if not self._is_divided:
-            return [ONLY_PART]
         return sorted(row[0] for row in rows.select(self.part).distinct().collect())
 
-    def _stored_parts_of(self, rows: DataFrame) -> list[str]:
-        stored = set(self.parts())
-        return [part for part in self.parts_of(rows) if part in stored] if stored else []
+    def files(self, part: str) -> list[str]:
+        return [name for name in self.folder(part).names() if not name.startswith(("_", "."))]
 
-    def read(self, parts: Iterable[str] | None = None, before: Batch | None = None) -> DataFrame:
-        """The table as it is now, or some parts of it. Later writes do not affect the result.
+    def writes(self, part: str) -> int:
+        """How many writes a part's files come from."""
+        return len({re.sub(r"^part-\d+|c\d+\..*", "", name) for name in self.files(part)})
 
-        With ``before``, a batch that is run again sees what it saw the first time.
-        """
-        state = self._states.current()
-        while before and before.is_in(state):
-            state = self._states.preceding(state)
-        live = state.get("parts", {})
-        wanted = live if parts is None else set(parts)
-        self._as_read |= {part: live.get(part) for part in wanted}
-        return self._scan({part: folders for part, folders in live.items() if part in wanted})
-
-    def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
-        paths = [f"{self.path}/{folder}/part={part}" for part in parts for folder in parts[part]]
-        if not paths:
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table, or some parts of it. Rows that are appended later are not included."""
+        chosen = set(self.parts()) if parts is None else set(self.parts()) & set(parts)
+        if not chosen:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        paths = (f"{self.path}/{self._column}={part}" for part in sorted(chosen))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _state_for_writing(self) -> dict:
-        state = self._states.current_for_writing()
-        if lost := sorted(set(state.get("columns", [])) - set(self.schema.names)):
-            raise ValueError(f"{self.path} is a different kind of table: it has columns {lost}")
-        if state.get("parts") and (ONLY_PART in state["parts"]) == self._is_divided:
-            raise ValueError(f"{self.path} is a different kind of table: it has other parts")
-        return state
-
-    def _write_files(self, rows: DataFrame, clustered: bool) -> str:
-        folder = self._states.new_folder()
-        labelled = conform(rows, self.schema).withColumn("part", self.part)
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The parts that these rows belong in."""
+        return self.read(self.parts_of(rows) if self.parts() else ())
+
+    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        labelled = conform(rows, self.schema).withColumn(self._column, self.part)
         if not clustered:
-            order = (name for name in _STORED_ORDER if name in self.schema.names)
-            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", *order)
-        labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return folder
+            labelled = labelled.hint("rebalance", self._column)
+        order = (name for name in _STORED_ORDER if name in self.schema.names)
+        return labelled.sortWithinPartitions(self._column, *order)
+
+    def _unfinished(self) -> list[SharedPath]:
+        staging = self._root / _STAGED
+        return [staging / name for name in staging.names() if (staging / name / _DUE).read_bytes()]
 
-    def _parts_in(self, folder: str) -> list[str]:
-        names = self._states.names_in(folder)
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def _require_finished(self) -> None:
+        if self._unfinished():
+            raise RuntimeError(f"another rewrite of {self.path} is unfinished; run the job again")
 
-    def write(
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows, matching columns by name.
+
+        ``clustered`` saves the shuffle for rows that already lie together by part.
+        """
+        self._require_finished()
+        self._arranged(rows, clustered).write.parquet(self.path, "append", self._column)
+
+    def overwrite(self, rows: DataFrame, clear: Sequence[str] = (), rows_per_file: int = 0) -> None:
+        """Like ``replace`` without staging, for clustered rows that are safe somewhere else."""
+        writer = self._arranged(rows, clustered=True).write
+        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+        writer.parquet(self.path, "overwrite", self._column)
+        for part in set(clear) - set(self.parts_of(rows) if clear else ()):
+            self.read(()).write.parquet(str(self.folder(part)), "overwrite")
+
+    def _apply(self, staged: SharedPath) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(str(staged))
+        self.overwrite(rows, **json.loads((staged / _DUE).read_bytes()))
+        (staged / _DUE).write_bytes(b"")
+
+    def replace(
         self,
         rows: DataFrame,
-        replacing: Iterable[str] = (),
-        batch: Batch | None = None,
+        clear: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
         clustered: bool = False,
+        rows_per_file: int = 0,
     ) -> None:
-        """In one step, empty the parts in ``replacing`` and add ``rows``, matched by name.
+        """Make ``rows`` the content of the parts that they fall in, and of those in ``clear``.
 
-        ``check`` sees the table as it would become and can stop the change by raising.
-        ``clustered`` saves the shuffle for rows that already lie together by part, such as
-        those just read from a table.
+        ``check`` sees the staged rows, and can call the change off by raising.
         """
-        state = self._state_for_writing()
-        live, emptied = state.get("parts", {}), set(replacing)
-        as_read, self._as_read = self._as_read, {}
-        if batch and batch.is_in(state):
-            return
-        if any(as_read[part] != live.get(part) for part in emptied & as_read.keys()):
-            raise ConcurrentWrite(self.path)
-        folder = self._write_files(rows, clustered)
-        parts = {part: folders for part, folders in live.items() if part not in emptied}
-        for part in self._parts_in(folder):
-            parts[part] = [*parts.get(part, []), folder]
-        if check:
-            check(self._scan(parts))
-        batches = state.get("batches", {}) | ({batch.query_id: batch.number} if batch else {})
-        successor = {"columns": self.schema.names, "parts": parts, "batches": batches}
-        self._states.publish(successor, based_on=state)
-        self._states.expire_own({folder for folders in parts.values() for folder in folders})
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace the whole content."""
-        self.write(rows, replacing=self.parts(), batch=batch)
+        self._require_finished()
+        staged = ScratchFolder(self._root / _STAGED)
+        try:
+            self._arranged(rows, clustered).write.parquet(str(staged))
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(str(staged)))
+        except Exception:
+            staged.discard()
+            raise
+        arguments = {"clear": list(clear), "rows_per_file": rows_per_file}
+        (staged / _DUE).write_bytes(json.dumps(arguments).encode())
+        self._apply(staged)
+        staged.discard()
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], clustered: bool = False) -> None:
         """Add the rows whose key is not stored yet. Equal keys must share a part."""
-        if parts := self._stored_parts_of(rows):
-            stored = self.read(parts).select(*key).distinct()
-            self.write(rows.join(stored, list(key), "left_anti"))
-        else:
-            self.write(rows, clustered=clustered)
-
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add ``rows``, letting ``combine`` reduce old and new rows to one per key.
-
-        A part is rewritten only if it holds one of the keys; otherwise it is appended to.
-        """
-        if parts := self._stored_parts_of(rows):
-            new_keys = rows.select(*key).distinct()
-            parts = self.parts_of(self.read(parts).join(new_keys, list(key), "left_semi"))
-        together = self.read(parts).unionByName(rows, allowMissingColumns=True)
-        self.write(combine(together), replacing=parts)
+        if self.parts():
+            stored = self.read_beside(rows).select(*key).distinct()
+            rows, clustered = rows.join(stored, list(key), "left_anti"), False
+        self.append(rows, clustered)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with their keys, in the same parts."""
-        rows = materialize(rows)
-        parts = self._stored_parts_of(rows)
-        others = self.read(parts).join(rows.select(*key), list(key), "left_anti")
-        self.write(others.unionByName(rows, allowMissingColumns=True), replacing=parts)
-
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the parts made up of more than ``max_writes`` writes into few, large files."""
-        live = self._states.current().get("parts", {})
-        if scattered := [part for part, folders in live.items() if len(folders) > max_writes]:
-            self.write(self.read(scattered), replacing=scattered)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced parts and failed writes that runs have left, for a retention policy to expire.
-
-        Nothing is deleted here, since a reader or a writer may still be at work in them.
-        """
-        live = self._states.current().get("parts", {})
-        unused = []
-        for folder in (f"data/{name}" for name in self._states.names_in("data")):
-            parts = self._parts_in(folder)
-            dead = [part for part in parts if folder not in live.get(part, [])]
-            unused += [folder] if dead == parts else [f"{folder}/part={part}" for part in dead]
-        return [f"{self.path}/{folder}" for folder in unused]
+        """Store ``rows`` in place of those with their keys. Parts without a change stay as is."""
+        rows = materialize(conform(rows, self.schema))
+        if not self.parts():
+            return self.append(rows)
+        changed = materialize(rows.subtract(self.read_beside(rows)))
+        others = self.read_beside(changed).join(changed, list(key), "left_anti")
+        self.replace(others.unionByName(changed))

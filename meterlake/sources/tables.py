@@ -1,32 +1,76 @@
 """The input tables and the wide table of readings."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from operator import ge, le
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.clock import floor_time, in_utc
+from meterlake.functions.clock import floor_time, instant, utc_date
 from meterlake.schema import INPUTS, READINGS, SUPPLY
-from meterlake.sources.store import ONLY_PART, Table, daily
+from meterlake.sources.store import DATE_COLUMN, Table, daily
 
 DEFAULT_COLUMNS = ("site_id", "seq", "time", SUPPLY)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A site and a time range with both ends included. What is left out is not limited."""
+
+    site: int | None = None
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Filter by the columns that the rows have. The filters reach the Parquet scan."""
+        if self.site is not None and "site_id" in rows.columns:
+            rows = rows.where(F.col("site_id") == self.site)
+        for bound, holds in ((self.start, ge), (self.end, le)):
+            if bound and "time" in rows.columns:
+                rows = rows.where(holds(F.col("time"), instant(bound)))
+            if bound and DATE_COLUMN in rows.columns:
+                rows = rows.where(holds(F.col(DATE_COLUMN), utc_date(instant(bound))))
+        return rows
+
+
+class Excerpt(NamedTuple):
+    """A folder of input tables of which only the rows in a scope are to be seen."""
+
+    folder: str
+    scope: Scope = Scope()
+
+
+Folder = str | Excerpt
+
+
 def scan(
-    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    file_format: str = "parquet",
+    scope: Scope = Scope(),
 ) -> DataFrame:
-    """Read plain files or a stored table. A declared column that a file lacks reads as null."""
-    table = Table(spark, path, schema)
-    if table.exists():
-        return table.read()
-    return spark.read.schema(schema).format(file_format).option("timeZone", "UTC").load(path)
+    """Read a file or folder. A declared column that a file lacks reads as null."""
+    rows = spark.read.schema(schema).format(file_format).option("timeZone", "UTC").load(path)
+    return scope.apply(rows).drop(*(name for name in rows.columns if name not in schema.names))
+
+
+def excerpt(folder: Folder) -> Excerpt:
+    return folder if isinstance(folder, Excerpt) else Excerpt(folder)
+
 
+def table_path(folder: Folder, name: str, file_format: str = "parquet") -> str:
+    return f"{excerpt(folder).folder}/{name}.{file_format}"
 
-def load(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+
+def load(spark: SparkSession, folder: Folder, name: str, file_format: str = "parquet") -> DataFrame:
     """Read the input table ``FOLDER/NAME.parquet``, or ``NAME.json`` and so on."""
-    return scan(spark, f"{folder}/{name}.{file_format}", INPUTS[name], file_format)
+    path = table_path(folder, name, file_format)
+    return scan(spark, path, INPUTS[name], file_format, excerpt(folder).scope)
 
 
 def require_reading_columns(columns: Sequence[str]) -> None:
@@ -35,27 +79,18 @@ def require_reading_columns(columns: Sequence[str]) -> None:
 
 
 def scan_readings(
-    spark: SparkSession, path: str, columns: Sequence[str] = DEFAULT_COLUMNS
+    spark: SparkSession, path: str, columns: Sequence[str] = DEFAULT_COLUMNS, scope: Scope = Scope()
 ) -> DataFrame:
     """Chosen columns of a wide table whose files may mix the old and the present layout."""
     require_reading_columns(columns)
-    return scan(spark, path, READINGS).select(*columns)
+    return scan(spark, path, READINGS, scope=scope).select(*columns)
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:
-    """The stored wide table at ``path``, one part per UTC day."""
+    """The stored wide table at ``path``, partitioned by UTC date."""
     return Table(spark, path, READINGS, daily())
 
 
-def readings_around(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
-    """At least the readings of a time range. Of a stored table, only those days are opened."""
-    table = readings_table(spark, path)
-    if not table.exists():
-        return scan(spark, path, READINGS)
-    first, last = (in_utc(moment).date().isoformat() for moment in (start, end))
-    return table.read(day for day in table.parts() if day == ONLY_PART or first <= day <= last)
-
-
 def with_default_time(rows: DataFrame) -> DataFrame:
     """Stamp rows that come without a time with the present second."""
     now = floor_time(F.current_timestamp())
@@ -64,4 +99,4 @@ def with_default_time(rows: DataFrame) -> DataFrame:
 
 def append_readings(rows: DataFrame, table: Table) -> None:
     """Append wide rows as they are, matching columns by name. Time defaults to now."""
-    table.write(with_default_time(rows))
+    table.open().append(with_default_time(rows))

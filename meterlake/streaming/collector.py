@@ -1,143 +1,137 @@
-"""The collector on streams. Its tables end as if all captures had come at once.
+"""The collector on streams. Once settled, its tables are as if all captures had come at once.
 
-A poll waits in the quarantine until it is complete and then moves to the wide table. A late
-capture can still change a stored poll, and with it the next poll's deltas. An index with one
-span per site and day tells which days that concerns. Polls that come in order concern none:
-they are appended, and take their predecessor from the index without reading the table.
+A batch only appends: complete polls to the wide table, and anything that calls for a rewrite to
+a short list of pending polls. That is an incomplete poll, a further capture of a stored one, or
+a poll stored behind a newer one. Settling, about hourly, carries the list into the tables and
+rewrites the days on which something has really changed.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.jobs import collector
-from meterlake.operators.reshape import greatest_of
+from meterlake.jobs.collector import MEASURED, Collector, is_complete
+from meterlake.operators.joins import lookup_join
+from meterlake.operators.ordered import with_previous
+from meterlake.operators.reshape import distinct_polls
 from meterlake.schema import (
     BOOLEAN,
-    LONG,
+    DELTAS,
     POLL,
     POLL_KEY,
-    STRING,
-    TIMESTAMP,
+    READINGS,
     TOTAL_COUNTERS,
     doubles,
     record,
 )
 from meterlake.session import materialize
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.store import Batch, Table
-from meterlake.streaming.feeds import Schedule
-from meterlake.streaming.live import MAX_SCATTERED_WRITES
-
-_SPAN_KEY = {"site_id": LONG, "day": STRING, "stored": BOOLEAN}
-_SPANS = record(
-    _SPAN_KEY | {"min_seq": LONG, "max_seq": LONG},
-    last=record({}, time=TIMESTAMP, seq=LONG, **doubles(TOTAL_COUNTERS)),
-)
-
-
-class _Reopened(NamedTuple):
-    """Spans that a batch may change, and the days they lie in.
-
-    ``rows`` are the polls in the spans. ``others`` are those of other sites on the same days,
-    which are written back untouched.
-    """
-
-    spans: DataFrame
-    days: list[str]
-    rows: DataFrame
-    others: DataFrame
+from meterlake.sources.history import MAY_HOLD_OR_FOLLOW
+from meterlake.sources.store import Table
+from meterlake.streaming.feeds import Batch, Schedule
+from meterlake.streaming.live import FOLD_EVERY
+
+_KEY = list(POLL_KEY)
+_PENDING = record(POLL | {"late": BOOLEAN}, **doubles(MEASURED))
+
+
+def _amended(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """Stored rows merged with further pieces. Those ``changed`` or stored late are ``disturbed``."""
+    captured = ["time", *MEASURED]
+    pieces = polls.select(*_KEY, F.struct(*captured).alias("piece"), "late")
+    merged = {name: F.expr(f"greatest({name}, piece.{name})") for name in MEASURED}
+    return (
+        rows.withColumn("was", F.struct(*captured))
+        .join(pieces, _KEY, "left")
+        .withColumns(merged | {"time": F.least("time", "piece.time")})
+        .withColumn("changed", F.col("was") != F.struct(*captured))
+        .selectExpr(*rows.columns, "was.time old_time", "changed", "changed or late disturbed")
+    )
 
 
-def _reopen(table: Table, spans: DataFrame, batch: Batch) -> _Reopened:
-    spans = spans.select(*_SPAN_KEY)
-    spans = materialize(spans) if table.exists() else spans.limit(0)
-    days = [row.day for row in spans.select("day").distinct().collect()]
-    rows = table.read(days, before=batch).withColumn("day", table.part)
-    inside, others = (rows.join(spans, ["site_id", "day"], how) for how in ("semi", "anti"))
-    return _Reopened(spans, days, inside.drop("day"), others.drop("day"))
+def _corrections(amended: DataFrame, last_rows: DataFrame) -> DataFrame:
+    """The rows to store anew: disturbed ones and their successors, old or new, if they differ."""
 
+    def concerned(time: str) -> DataFrame:
+        polls = distinct_polls(amended.withColumn("time", F.col(time)), "disturbed")
+        return with_previous(polls, ["disturbed"]).where("disturbed or previous.disturbed")
 
-def _combined(pieces: DataFrame, flagged: DataFrame, flag: str) -> DataFrame:
-    """One row per poll out of two sets of pieces; ``flag`` tells if the second had one."""
-    both = pieces.unionByName(flagged.withColumn(flag, F.lit(True)), allowMissingColumns=True)
-    return both.groupBy(*POLL_KEY).agg(
-        F.min("time").alias("time"),
-        *greatest_of(collector.MEASURED),
-        (F.count(flag) > 0).alias(flag),
+    right = (
+        collector.with_stored_deltas(distinct_polls(amended, *TOTAL_COUNTERS), last_rows)
+        .join(concerned("old_time").union(concerned("time")), _KEY, "left_semi")
+        .select(*_KEY, F.struct(*DELTAS).alias("right"))
     )
+    differs = F.col("changed") | (F.col("right") != F.struct(*DELTAS))
+    wrong = amended.join(right, _KEY).where(differs)
+    return wrong.withColumns({name: F.col("right")[name] for name in DELTAS})
 
 
-def _spans_to_redo(stored_spans: DataFrame, polls: DataFrame) -> DataFrame:
-    """The spans that may hold one of these polls, or the successor of one."""
-    in_order = Window.partitionBy("site_id").orderBy("last.time")
-    ends_later = F.col("last.time") >= F.col("polls_from")
-    shielded = F.coalesce(F.lag("last.time").over(in_order) > F.col("polls_until"), F.lit(False))
-    redo = F.col("may_hold") | F.lag("may_hold").over(in_order) | (ends_later & ~shielded)
-    return collector.with_overlap(stored_spans, polls).withColumn("redo", redo).where("redo")
-
-
-class Collector:
-    """If another job has added rows to its tables, give it a new checkpoint and index path."""
+class StreamCollector(Collector):
+    """Unlike the batch job, it lets late captures change a stored poll and its successor."""
 
     def __init__(
-        self, catalog: Catalog, sensors: DataFrame, table: Table, quarantine: Table, index_path: str
+        self,
+        catalog: Catalog,
+        sensors: DataFrame,
+        table: Table,
+        quarantine: Table,
+        settle_every: int = FOLD_EVERY,
     ):
-        self._catalog, self._sensors = catalog, sensors
-        self.table, self.quarantine = table, quarantine
-        self._index = Table(table.spark, index_path, _SPANS, F.col("day"))
+        super().__init__(catalog, sensors, table, quarantine)
+        self._settle_every = settle_every
+        self._pending = Table(table.spark, f"{quarantine.path}/_pending", _PENDING)
+
+    def _open(self) -> None:
+        super()._open()
+        self._pending.open()
 
     def follow(self, frames: DataFrame, dumps: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start collecting from both streams. Rows already in the tables are indexed first."""
-        if not self._index.exists() and (self.table.parts() or self.quarantine.parts()):
-            self._index.write(self._spans_of(self.table.read(), self.quarantine.read()))
-        self._index.create()
+        """Start collecting from both streams. It settles after every ``settle_every`` batches."""
+        self._open()
         values = collector.label_captures(frames, dumps, self._catalog, self._sensors)
         return schedule.for_each_batch(values, self._absorb)
 
-    def _spans_of(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
-        def placed(polls: DataFrame, table: Table) -> DataFrame:
-            place = table.part.alias("day"), F.lit(table is self.table).alias("stored")
-            return polls.select(*POLL, *TOTAL_COUNTERS, *place)
-
-        polls = placed(stored, self.table).union(placed(waiting, self.quarantine))
-        return collector.poll_spans(polls, "day", "stored")
-
     def _absorb(self, values: DataFrame, batch: Batch) -> None:
-        """Reads see the tables as before the batch, so a rerun just makes the missing writes."""
-        spans, stored = self._index.read(before=batch), F.col("stored")
-        polls = materialize(collector.quantize_readings(collector.assemble_readings(values)))
-
-        holders = collector.with_overlap(spans.where(~stored), polls).where("may_hold")
-        waiting = _reopen(self.quarantine, holders, batch)
-        still_waiting = waiting.rows.join(polls, list(POLL_KEY), "left_anti")
-        if waiting.days:
-            polls = _combined(waiting.rows, polls, "arrived").where("arrived").drop("arrived")
-
-        redone = _reopen(self.table, _spans_to_redo(spans.where(stored), polls), batch)
-        if redone.days:
-            polls = _combined(polls, redone.rows, "stored")
-        else:
-            polls = polls.withColumn("stored", F.lit(False))
-        polls = materialize(collector.with_missing(polls, self._catalog, self._sensors))
-
-        accepted = stored | collector.is_complete()
-        complete = polls.where(accepted).drop("stored", "missing")
-        incomplete = polls.where(~accepted).drop("stored").unionByName(still_waiting)
-        closed = spans.join(redone.spans.union(waiting.spans), list(_SPAN_KEY), "left_anti")
-        last_rows = closed.where(stored).select("site_id", "last.*")
-        with_deltas = collector.with_stored_deltas(complete, last_rows)
-        self.table.write(with_deltas.unionByName(redone.others), redone.days, batch)
-        self.quarantine.write(incomplete.unionByName(waiting.others), waiting.days, batch)
-
-        days = [*redone.days, *waiting.days, *self.table.parts_of(polls)]
-        self._update_index(closed.unionByName(self._spans_of(complete, incomplete)), days, batch)
-        self.table.compact(MAX_SCATTERED_WRITES)
-        self.quarantine.compact(MAX_SCATTERED_WRITES)
-
-    def _update_index(self, pieces: DataFrame, days: list[str], batch: Batch) -> None:
-        widest = F.min("min_seq").alias("min_seq"), *greatest_of(["max_seq", "last"])
-        spans = pieces.where(F.col("day").isin(days)).groupBy(*_SPAN_KEY).agg(*widest)
-        self._index.write(spans, days, batch)
+        """A repeated batch finds its polls stored or pending, and merging them changes nothing."""
+        polls = collector.quantize_readings(collector.assemble_readings(values))
+        polls = materialize(polls.withColumn("resumed", F.lit(False)))
+        if self._pending.parts():
+            polls = collector.resume(polls, self._pending.read())
+        triage, position = self._triage(polls), F.struct("time", "seq")
+        newest = triage.near.groupBy("site_id").agg(F.max(position).alias("newest"))
+        late = F.coalesce(~F.col("stored") & (position < F.col("newest")), F.lit(False))
+        polls = lookup_join(triage.polls, newest, ["site_id"], "left").withColumn("late", late)
+        unsettled = polls.where(F.expr("stored or resumed or late") | ~is_complete())
+        self._pending.append(unsettled.select(_PENDING.names))
+        self._store(triage)
+        self._stored.refresh(self.table.parts_of(triage.polls))
+        if (batch.number + 1) % self._settle_every == 0:
+            self.settle()
+
+    def settle(self) -> None:
+        """Apply the pending polls to both tables. Call it yourself only while the query rests."""
+        self._open()
+        polls = materialize(collector.combine_pieces(self._pending.read()))
+        if polls.isEmpty():
+            return
+        triage = self._triage(polls)
+        if not triage.polls.where(is_complete() & ~F.col("stored")).isEmpty():
+            self._store(triage)
+            self._stored.refresh()
+        self._correct(triage.polls.where(F.col("stored") | is_complete()))
+        self._update_quarantine(triage)
+        self._waiting.refresh()
+        self._pending.replace(self._pending.read(()), clear=self._pending.parts())
+
+    def _correct(self, polls: DataFrame) -> None:
+        reach = self._stored.reach(polls, MAY_HOLD_OR_FOLLOW)
+        if not reach.days:
+            return
+        amended = materialize(_amended(reach.within(self.table.read(reach.days)), polls))
+        corrections = materialize(_corrections(amended, reach.last_rows))
+        times = corrections.select(F.explode(F.array("time", "old_time")).alias("time"))
+        if days := self.table.parts_of(times):
+            others = self.table.read(days).join(corrections, _KEY, "left_anti")
+            self.table.replace(others.unionByName(corrections.select(READINGS.names)), clear=days)
+        self._stored.reindex(reach.days + days)

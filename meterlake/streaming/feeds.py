@@ -1,17 +1,30 @@
 """Reading uploads as streams, and starting queries on them."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.schema import INPUTS
-from meterlake.sources.store import Batch
+from meterlake.sources.files import SharedPath
 
 DEFAULT_PERIOD_S = 60
 
 
+class Batch(NamedTuple):
+    """A micro-batch. ``id`` rises even across checkpoints, where ``number`` starts over.
+
+    A batch that is ``repeated`` after a failure has the id of its first attempt.
+    """
+
+    number: int
+    id: int
+    repeated: bool = False
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a query records its progress, and how often it looks for new files.
@@ -34,9 +47,13 @@ class Schedule:
         """Start a query that hands on each batch. After a failure the last one comes again."""
 
         def identified(rows: DataFrame, number: int) -> None:
-            # Numbers restart with a new checkpoint; the query's id tells those runs apart.
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, Batch(query_id or self.checkpoint, number))
+            note = SharedPath(rows.sparkSession, self.checkpoint) / "last-begun"
+            last_number, last_id = map(int, note.read_bytes().split() or (-1, 0))
+            if number == last_number:
+                return handle(rows, Batch(number, last_id, repeated=True))
+            batch = Batch(number, max(last_id + 1, time.time_ns() // 1000))
+            note.write_bytes(f"{batch.number} {batch.id}".encode())
+            handle(rows, batch)
 
         return self.start(stream.writeStream.foreachBatch(identified))
 

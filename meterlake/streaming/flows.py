@@ -19,6 +19,7 @@ from meterlake.streaming.feeds import Schedule
 
 # Series name by meter and register address: grid frequency and the voltage of phase 1.
 ELECTRICAL_SERIES = {(2, 20): "Frequenz", (2, 14): "Spannung"}
+WRITERS_PER_SERIES = 2
 
 _POINT = {"measurement": STRING, "time": TIMESTAMP, "value": DOUBLE}
 TEMPERATURE_POINTS = record({"site_id": LONG} | _POINT)
@@ -34,7 +35,11 @@ def _series_folder(measurement: Column) -> Column:
 
 def _store(points: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     folders = {"series": _series_folder(F.col("measurement")), "date": utc_date("time")}
-    writer = points.withColumns(folders).writeStream.partitionBy(*folders)
+    # Without this, every task would write a file for every series. A common name has several
+    # writers, so that it does not fall to one task.
+    writer_number = F.pmod(F.hash("site_id", "time"), F.lit(WRITERS_PER_SERIES))
+    gathered = points.withColumns(folders).repartition(*folders, writer_number)
+    writer = gathered.writeStream.partitionBy(*folders)
     return schedule.start(writer.format("parquet").option("path", target))
 
 

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.analyses.captures import label_registers
 from meterlake.functions.values import null_columns
 from meterlake.operators.reshape import greatest_of, spread
 from meterlake.schema import CHANNELS, INT, POLL, POLL_KEY, doubles, record
 from meterlake.sources.catalog import Catalog
-from meterlake.sources.store import Batch, Table, hourly
+from meterlake.sources.store import daily
 from meterlake.sources.tables import readings_table
-from meterlake.streaming.feeds import Schedule
-from meterlake.streaming.live import LiveTable
+from meterlake.streaming.feeds import Batch
+from meterlake.streaming.live import FOLD_DAILY, Ledger, LiveTable
 
 
 class UploadedReadings(LiveTable):
@@ -22,7 +21,11 @@ class UploadedReadings(LiveTable):
         self.table = readings_table(spark, path)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.insert_new(rows.distinct(), POLL_KEY)
+        # Files that end before the batch begins are skipped, and only its own keys go on.
+        recent = F.col("time") >= rows.select(F.min("time")).scalar()
+        key = list(POLL_KEY)
+        known = self.table.read_beside(rows).where(recent).join(rows.select(key), key, "left_semi")
+        self.table.append(rows.distinct().join(known, key, "left_anti"))
 
 
 def _with_count(polls: DataFrame) -> DataFrame:
@@ -40,23 +43,9 @@ class MeterPolls(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
         self._catalog = catalog
-        # Nearly every batch completes polls of the one before, so parts are kept short.
         schema = record(POLL | {"channels_read": INT}, **doubles(CHANNELS))
-        self.table = Table(spark, path, schema, hourly())
-
-    def _folded(self, frames: DataFrame) -> DataFrame:
-        return label_registers(frames, self._catalog).groupBy(*POLL).agg(*spread(CHANNELS))
+        self.table = Ledger(spark, path, schema, daily(), _combined, FOLD_DAILY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(self._folded(rows), list(POLL), _combined)
-
-    def follow_punctual(
-        self, stream: DataFrame, schedule: Schedule, lateness: str = "2 minutes"
-    ) -> StreamingQuery:
-        """A cheaper ``follow`` for a feed that is never later than ``lateness``.
-
-        Polls wait in streaming state and are appended once the watermark has passed them, so
-        nothing stored is read or rewritten. Later frames are lost, and the newest polls lag.
-        """
-        polls = _with_count(self._folded(stream.withWatermark("time", lateness)))
-        return schedule.for_each_batch(polls, lambda rows, batch: self.table.write(rows, (), batch))
+        pieces = label_registers(rows, self._catalog).groupBy(*POLL).agg(*spread(CHANNELS))
+        self.table.add(_with_count(pieces), batch)

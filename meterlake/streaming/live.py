@@ -1,42 +1,92 @@
 """Stored tables that follow a feed.
 
 Sites upload days late. A watermark would drop those rows, and streaming state without one
-would grow as large as the table. So the stored table serves as the state: each batch is
-reduced and merged into the parts that it touches.
+would grow as large as the table. So each batch is reduced and appended to a Parquet table, which
+costs what the batch holds. Rows about the same key are combined when the table is read, and now
+and then for good.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.sources.store import Batch, Table
-from meterlake.streaming.feeds import Schedule
+from meterlake.schema import LONG
+from meterlake.sources.store import Partitioning, Table
+from meterlake.streaming.feeds import Batch, Schedule
 
-# Every batch adds small files. At one batch a minute, a part is compacted about hourly.
-MAX_SCATTERED_WRITES = 64
+# About hourly, at one batch a minute.
+FOLD_EVERY = 60
+# Folding hardly shrinks a table with a row per poll, so there it waits for most of a day.
+FOLD_DAILY = 1200
+
+
+class Ledger(Table):
+    """A table whose rows carry the id of the ``batch`` that added them, or 0 once folded.
+
+    ``combine`` reduces stored rows to the result. A part is worth folding once it consists of
+    ``fold_at`` writes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partitioning: Partitioning | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold_at: int = FOLD_EVERY // 2,
+    ):
+        super().__init__(spark, path, T.StructType([*schema]).add("batch", LONG), partitioning)
+        self._columns, self._combine, self._fold_at = schema.names, combine, fold_at
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        self.append(rows.withColumn("batch", F.lit(batch.id)))
+
+    def combined(self, parts: Iterable[str] | None = None) -> DataFrame:
+        return self._combine(self.read(parts)).select(self._columns)
+
+    def undo(self, batch: Batch) -> None:
+        """Take out whatever an earlier attempt at this batch has added."""
+        if parts := self.parts_of(self.read().where(F.col("batch") == batch.id)):
+            self.replace(self.read(parts).where(F.col("batch") != batch.id), clear=parts)
+
+    def fold(self) -> None:
+        """Store the combined rows of crowded parts in place of their many small files."""
+        if parts := [part for part in self.parts() if self.writes(part) >= self._fold_at]:
+            self.replace(self.combined(parts).withColumn("batch", F.lit(0)), clear=parts)
 
 
 class LiveTable(ABC):
     """A ``table`` kept up to date from some ``columns`` of the input table named ``feed``."""
 
     table: Table
+    further_tables: Sequence[Table] = ()
     feed = "readings"
     columns: Sequence[str] = ("*",)
 
     @abstractmethod
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        """Take one batch into the table. Taking the same batch again must change nothing."""
+        """Take one batch in. Any write but to a ledger must be harmless to repeat."""
 
     def follow(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start keeping the table up to date from a stream of the feed."""
+        tables = [table.open() for table in (self.table, *self.further_tables)]
+        ledgers = [table for table in tables if isinstance(table, Ledger)]
+
         def step(rows: DataFrame, batch: Batch) -> None:
+            for ledger in ledgers:
+                if batch.repeated:
+                    ledger.undo(batch)
+                if batch.number % FOLD_EVERY == 0:
+                    ledger.fold()
             self.absorb(rows, batch)
-            self.table.compact(MAX_SCATTERED_WRITES)
 
         return schedule.for_each_batch(stream.select(*self.columns), step)
 
     def current(self) -> DataFrame:
-        """The result as of the last finished batch."""
-        return self.table.read()
+        """The result as of the last batch."""
+        return self.table.combined() if isinstance(self.table, Ledger) else self.table.read()

@@ -8,8 +8,9 @@ from meterlake.functions.clock import MINUTE, floor_time, utc_date
 from meterlake.operators.reshape import greatest_of
 from meterlake.operators.runs import merge_intervals
 from meterlake.schema import DOUBLE, LONG, RETURN_SERIES, STRING, SUPPLY_SERIES, TIMESTAMP, record
-from meterlake.sources.store import Batch, Table, daily, hourly
-from meterlake.streaming.live import LiveTable
+from meterlake.sources.store import daily
+from meterlake.streaming.feeds import Batch
+from meterlake.streaming.live import FOLD_DAILY, Ledger, LiveTable
 
 # One lost message of a minutely feed does not end a spell; two do.
 MAX_SILENCE_S = 150
@@ -24,8 +25,10 @@ class SensorUptime(LiveTable):
         self._silence_s = max_silence_s
         spell = {"first_time": TIMESTAMP, "last_time": TIMESTAMP, "messages": LONG}
         schema = record({"site_id": LONG, "topic": STRING} | spell)
-        # Filed by their end, the spells that a batch can extend are in the last parts.
-        self.table = Table(spark, path, schema, daily("last_time"))
+        self.table = Ledger(spark, path, schema, daily("last_time"), self._joined)
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
+        return merge_intervals(spells, TOPIC_KEY, self._silence_s, "messages")
 
     def _spells_per_day(self, messages: DataFrame) -> DataFrame:
         # Messages in one slot of that length always share a spell, so they combine map-side.
@@ -38,14 +41,7 @@ class SensorUptime(LiveTable):
         return merge_intervals(by_day, [*TOPIC_KEY, "day"], self._silence_s, "messages").drop("day")
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        messages = rows.dropna(subset=["topic", "payload"])
-        reach = F.timestamp_seconds(F.unix_seconds("time") - self._silence_s)
-        if not (reached := self.table.parts_of(messages.select(reach.alias("last_time")))):
-            return
-        days = [day for day in self.table.parts() if day >= reached[0]]
-        pieces = self.table.read(days).unionByName(self._spells_per_day(messages))
-        spells = merge_intervals(pieces, TOPIC_KEY, self._silence_s, "messages")
-        self.table.write(spells, days, batch)
+        self.table.add(self._spells_per_day(rows.dropna(subset=["topic", "payload"])), batch)
 
 
 class SupplyReturnSpread(LiveTable):
@@ -61,7 +57,8 @@ class SupplyReturnSpread(LiveTable):
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame):
         self._rules = rules.where(F.col("measurement").isin(*self._SIDES.values())).distinct()
         sides = dict.fromkeys(self._SIDES, record({}, time=TIMESTAMP, value=DOUBLE))
-        self.table = Table(spark, path, record(self._KEY, **sides), hourly("minute_start"))
+        schema = record(self._KEY, **sides)
+        self.table = Ledger(spark, path, schema, daily("minute_start"), self._newest, FOLD_DAILY)
 
     def _newest(self, minutes: DataFrame) -> DataFrame:
         return minutes.groupBy(*self._KEY).agg(*greatest_of(list(self._SIDES)))
@@ -73,11 +70,11 @@ class SupplyReturnSpread(LiveTable):
         )
         minute_start = floor_time("time", MINUTE).alias("minute_start")
         candidates = route_by_sensor(rows, self._rules).select("site_id", minute_start, *sides)
-        self.table.merge(candidates, list(self._KEY), self._newest)
+        self.table.add(self._newest(candidates), batch)
 
     def current(self) -> DataFrame:
         return (
-            self.table.read()
+            self.table.combined()
             .select(
                 *self._KEY,
                 F.col("last_supply.value").alias("supply_celsius"),

@@ -1,15 +1,15 @@
 """The dashboard's tables, kept current as readings arrive."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.analyses.consumption import HEAT_PUMP_LABEL, HOUSE_LABEL
 from meterlake.analyses.dashboard import CURRENT_VALUES, DEFAULT_SPAN, outdoor_extremes
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE
-from meterlake.operators.counters import bucket_counter_max, bucket_deltas_backward
+from meterlake.operators.counters import bucket_counter_max
 from meterlake.operators.ordered import latest
 from meterlake.operators.reshape import stack_labelled
 from meterlake.schema import (
@@ -26,12 +26,14 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Batch, Table, hourly, monthly
-from meterlake.streaming.live import LiveTable
+from meterlake.session import materialize
+from meterlake.sources.store import Table, monthly
+from meterlake.streaming.feeds import Batch
+from meterlake.streaming.live import Ledger, LiveTable
 
 
 class LatestValues(LiveTable):
-    """Each site's newest row. Nearly every site is in every batch, so the table is one part."""
+    """Each site's newest row."""
 
     columns = (*POLL, *CURRENT_VALUES)
 
@@ -39,7 +41,8 @@ class LatestValues(LiveTable):
         self.table = Table(spark, path, record(POLL, **doubles(CURRENT_VALUES)))
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.overwrite(latest(self.table.read().unionByName(rows)))
+        # Nearly every site is in every batch, so a row per site is no more than the batch holds.
+        self.table.upsert(latest(self.table.read().unionByName(rows)), ["site_id"])
 
 
 class DailyExtremes(LiveTable):
@@ -50,7 +53,7 @@ class DailyExtremes(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(self._KEY, outdoor_min=DOUBLE, outdoor_max=DOUBLE)
-        self.table = Table(spark, path, schema, monthly(clock.utc_date("day_start")))
+        self.table = Ledger(spark, path, schema, monthly(clock.utc_date("day_start")), self._widest)
 
     def _widest(self, days: DataFrame) -> DataFrame:
         return days.groupBy(*self._KEY).agg(
@@ -58,7 +61,9 @@ class DailyExtremes(LiveTable):
         )
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(outdoor_extremes(rows), list(self._KEY), self._widest)
+        days = materialize(outdoor_extremes(rows))
+        stored = self._widest(self.table.read_beside(days).join(days, list(self._KEY), "left_semi"))
+        self.table.add(self._widest(stored.unionByName(days)).subtract(stored), batch)
 
 
 class DailyConsumption(LiveTable):
@@ -66,7 +71,7 @@ class DailyConsumption(LiveTable):
 
     columns = ("site_id", "time", *TOTAL_COUNTERS)
     _KEY = {"site_id": LONG, "local_date": DATE, "loc": STRING}
-    _SERIES = ("site_id", "loc")
+    _SERIES = ["site_id", "loc"]
     _METERS = {
         HEAT_PUMP_LABEL: {"counter_max": HEAT_PUMP_ENERGY},
         HOUSE_LABEL: {"counter_max": HOUSE_ENERGY},
@@ -74,58 +79,68 @@ class DailyConsumption(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
         self._date = clock.local_date("time", zone).alias("local_date")
-        schema = record(self._KEY, counter_max=DOUBLE, kwh=DOUBLE)
-        self.table = Table(spark, path, schema, monthly("local_date"))
+        schema = record(self._KEY, **doubles(["counter_max", "kwh", "counter_before"]))
+        self.table = Ledger(spark, path, schema, monthly("local_date"), self._newest)
 
-    def _stored_from(self, first_month: str) -> DataFrame:
-        """The days from that month on, and each series' last day before it."""
-        months = self.table.parts()
+    def _newest(self, days: DataFrame) -> DataFrame:
+        return latest(days, list(self._KEY), ["batch"])
+
+    def _stored_around(self, arrived: DataFrame) -> DataFrame:
+        """These sites' days from their batch's first month on, and one before where it is needed.
+
+        A day remembers the counter that it continues from. So older months are opened only for a
+        new day that nothing in the recent ones precedes.
+        """
+        months, first_month = self.table.parts(), min(self.table.parts_of(arrived), default="")
+        firsts = arrived.groupBy("site_id").agg(F.min("local_date").alias("first_date"))
         recent = self.table.read(month for month in months if month >= first_month)
-        earlier = self.table.read(month for month in months if month < first_month)
-        return recent.unionByName(latest(earlier, self._SERIES, ["local_date"]))
+        recent = materialize(self._newest(recent.join(firsts, "site_id")))
+        lacking = firsts.join(recent.where("local_date <= first_date"), "site_id", "left_anti")
+        earlier = [month for month in months if month < first_month]
+        if earlier and not lacking.isEmpty():
+            older = self.table.read(earlier).join(lacking, "site_id")
+            recent = recent.unionByName(latest(older, self._SERIES, ["local_date", "batch"]))
+        return recent
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        if not (months := self.table.parts_of(rows.select(self._date))):
-            return
-        maxima = bucket_counter_max(rows, TOTAL_COUNTERS, self._date)
+        maxima = materialize(bucket_counter_max(rows, TOTAL_COUNTERS, self._date))
         arrived = stack_labelled(maxima, ["site_id", "local_date"], "loc", self._METERS)
-        figures = F.struct("counter_max", "kwh")
-        stored = self._stored_from(months[0]).withColumn("was", figures)
+        counters = F.struct("counter_max", "counter_before")
+        stored = self._stored_around(maxima).withColumn("was", counters)
+        previous = F.lag(F.struct("counter_max")).over(
+            Window.partitionBy(self._SERIES).orderBy("local_date")
+        )
         days = (
             arrived.unionByName(stored, allowMissingColumns=True)
             .repartition(*self._SERIES)
             .groupBy(*self._KEY)
             .agg(F.max("counter_max").alias("counter_max"), F.max("was").alias("was"))
+            .withColumn(
+                "counter_before", F.nvl2(previous, previous["counter_max"], "was.counter_before")
+            )
+            .withColumn("kwh", F.col("counter_max") - F.col("counter_before"))
         )
-        days = bucket_deltas_backward(days, "local_date", {"kwh": "counter_max"}, self._SERIES)
-        changed = days.where((self.table.part >= months[0]) & ~F.col("was").eqNullSafe(figures))
-        self.table.upsert(changed.drop("was"), list(self._KEY))
+        self.table.add(days.where(~F.col("was").eqNullSafe(counters)).drop("was"), batch)
+
+    def current(self) -> DataFrame:
+        return super().current().drop("counter_before")
 
 
 class TrailingRange(LiveTable):
     """The outdoor temperature over the span up to the newest reading of any site.
 
-    Rows are appended to hourly parts, and parts that the span has left are dropped whole, so
-    a batch never rewrites the rows before it.
+    Rows that the span has left behind are hidden at once, and dropped by the next fold.
     """
 
     columns = (*POLL, OUTDOOR)
 
     def __init__(self, spark: SparkSession, path: str, span: timedelta = DEFAULT_SPAN):
-        self._span = span
-        self.table = Table(spark, path, record(POLL, **doubles([OUTDOOR])), hourly())
+        self._span_us = span // timedelta(microseconds=1)
+        self.table = Ledger(spark, path, record(POLL, **doubles([OUTDOOR])), combine=self._trailing)
 
-    def _start(self, rows: DataFrame) -> datetime | None:
-        newest = rows.agg(F.unix_micros(F.max("time"))).first()[0]
-        return None if newest is None else clock.EPOCH + timedelta(microseconds=newest) - self._span
+    def _trailing(self, rows: DataFrame) -> DataFrame:
+        start = F.timestamp_micros(F.unix_micros(F.max("time")) - self._span_us)
+        return rows.where(F.col("time") >= rows.select(start).scalar())
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        hours = sorted(self.table.parts(), key=int)
-        if start := self._start(rows.unionByName(self.table.read(hours[-1:]))):
-            passed = [hour for hour in hours if int(hour) < start.timestamp() // clock.HOUR]
-            self.table.write(rows.where(F.col("time") >= clock.instant(start)), passed, batch)
-
-    def current(self) -> DataFrame:
-        rows = self.table.read()
-        start = self._start(rows)
-        return rows.where(F.col("time") >= clock.instant(start)) if start else rows
+        self.table.add(self._trailing(rows), batch)

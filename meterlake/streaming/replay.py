@@ -1,4 +1,7 @@
-"""Running a streaming job over stored tables, to backfill its output or to rehearse it."""
+"""Running a streaming job over stored tables, to rehearse it with restarts and late rows.
+
+The tables are copied to an inbox first. To work off a large backlog, point the job at it instead.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import new_workspace
-from meterlake.sources.states import hadoop_path
-from meterlake.sources.tables import load
+from meterlake.sources.files import SharedPath
+from meterlake.sources.tables import Folder, load
 from meterlake.streaming.feeds import Schedule, read_feed
 from meterlake.streaming.live import LiveTable
 
@@ -26,7 +29,7 @@ def _stage(table: DataFrame, columns: Sequence[str], arrival: str, count: int, p
 
 def replay(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     feeds: Sequence[str],
     job: Callable[..., StreamingQuery],
     columns: Sequence[str] = ("*",),
@@ -40,21 +43,19 @@ def replay(
     """
     workspace = new_workspace(spark, "replay")
     schedule = Schedule(f"{workspace}/checkpoint", period_s=0)
-    root, file_system = hadoop_path(spark, workspace)
+    root = SharedPath(spark, workspace)
     for name in feeds:
         _stage(load(spark, folder, name), columns, arrival, batches, f"{workspace}/staged/{name}")
-        file_system.mkdirs(root.suffix(f"/inbox/{name}"))
+        (root / f"inbox/{name}").make_folder()
     streams = [read_feed(spark, f"{workspace}/inbox/{name}", name) for name in feeds]
     for step in range(batches):
         for name in feeds:
-            staged = root.suffix(f"/staged/{name}/delivery={step}")
-            arrived = root.suffix(f"/inbox/{name}/{step}")
-            if file_system.exists(staged) and not file_system.rename(staged, arrived):
-                raise OSError(f"could not deliver {staged}")
+            if (staged := root / f"staged/{name}/delivery={step}").exists():
+                staged.move_to(root / f"inbox/{name}/{step}")
         job(*streams, schedule=schedule).awaitTermination()
 
 
-def backfill(live: LiveTable, folder: str, arrival: str = STORED_ORDER) -> DataFrame:
+def backfill(live: LiveTable, folder: Folder, arrival: str = STORED_ORDER) -> DataFrame:
     """Replay a live table's feed from ``folder`` and return the result."""
     replay(live.table.spark, folder, [live.feed], live.follow, live.columns, arrival)
     return live.current()

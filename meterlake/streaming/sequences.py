@@ -1,12 +1,11 @@
 """Streams whose output depends on the row before: deltas and threshold alerts.
 
-Both expect a site's rows to arrive by ascending ``seq``. A row at or below the highest
-``seq`` of an earlier batch is taken for a repeat. Where rows really come out of order, the
-batch ``row_deltas`` gives the answer.
+Both go by arrival, and expect a site's rows by ascending ``seq``. A poll that comes in a later
+batch than one of a higher number has been *overtaken*. It is reported as such and revises
+nothing; the batch ``row_deltas`` puts it in its place. A bit per poll tells it from a repeat.
 
-What is remembered between batches is a table with one row per series. Keyed streaming state
-would send a site's whole backlog through one task; this way a batch is chunked like any
-other table.
+What is remembered between batches lies in tables. Keyed streaming state would send a site's
+whole backlog through one task; this way a batch is chunked like any other table.
 """
 
 from collections.abc import Sequence
@@ -22,6 +21,7 @@ from meterlake.operators.ordered import BY_SEQ, latest, with_earlier_max, with_p
 from meterlake.operators.reshape import melt
 from meterlake.schema import (
     BOOLEAN,
+    DATE,
     DOUBLE,
     HOT_WATER,
     HOUSE_PHASE_COUNTERS,
@@ -33,61 +33,105 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Batch, Table, monthly
-from meterlake.streaming.live import LiveTable
+from meterlake.session import materialize
+from meterlake.sources.store import daily, monthly
+from meterlake.streaming.feeds import Batch
+from meterlake.streaming.live import FOLD_DAILY, Ledger, LiveTable
 
 WATCHED_TEMPERATURES = (SUPPLY, HOT_WATER)
 
 
-def _continue_from(memory: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows beyond each series' ``seen_seq``, after its remembered row as context."""
-    new = (
-        lookup_join(rows.distinct(), memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
-        .where(F.col("seen_seq").isNull() | (F.col("seq") > F.col("seen_seq")))
-        .select(*rows.columns, F.lit(True).alias("is_new"))
-    )
-    return new.unionByName(memory.select(*rows.columns, F.lit(False).alias("is_new")))
+class SeenPolls(Ledger):
+    """Which polls have arrived, as a word of bits for every 64 poll numbers of a site."""
+
+    _KEY = {"site_id": LONG, "month_start": DATE, "word": LONG}
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = record(self._KEY | {"bits": LONG})
+        super().__init__(spark, path, schema, monthly("month_start"), self._united)
+
+    def _united(self, words: DataFrame) -> DataFrame:
+        return words.groupBy(*self._KEY).agg(F.bit_or("bits").alias("bits"))
+
+    def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """The distinct polls that no earlier batch has brought. They now count as seen."""
+        place = {
+            "month_start": F.trunc(utc_date("time"), "month"),
+            "word": F.shiftright("seq", 6),
+            "bits": F.expr("shiftleft(1L, int(seq & 63))"),
+        }
+        seen = self._united(self.read_beside(rows.withColumns(place)))
+        unseen = materialize(
+            rows.distinct()
+            .withColumns(place)
+            .join(seen.withColumnRenamed("bits", "seen"), list(self._KEY), "left")
+            .where("zeroifnull(seen) & bits = 0")
+        )
+        self.add(self._united(unseen), batch)
+        return unseen.select(rows.columns)
+
+
+def _continue_from(
+    memory: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows beyond each series' ``seen_seq`` after its remembered row, and the overtaken."""
+    marked = lookup_join(rows, memory.select(*keys, "seen_seq"), keys, "left", salt_by="seq")
+    is_overtaken = F.coalesce(F.col("seq") < F.col("seen_seq"), F.lit(False))
+    new = marked.where(~is_overtaken).select(*rows.columns, F.lit(True).alias("is_new"))
+    context = memory.select(*rows.columns, F.lit(False).alias("is_new"))
+    return new.unionByName(context), marked.where(is_overtaken).select(rows.columns)
 
 
 class Deltas(LiveTable):
     """Counter growth against the site's newest earlier arrival.
 
-    A row whose clock is behind that one is ``late``: it gets no deltas and is skipped as a
-    predecessor.
+    A row whose clock is behind that one, or that was overtaken, is ``late``: it gets no deltas
+    and is skipped as a predecessor.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, counters: Sequence[str] = HOUSE_PHASE_COUNTERS
     ):
         self._counters, self.columns = counters, (*POLL, *counters)
+        self._row = F.struct("time", "seq", *counters)
         deltas = doubles(f"delta_{name}" for name in counters)
         result = record(POLL | {"late": BOOLEAN}, gap_s=LONG, **deltas)
-        self.table = Table(spark, f"{path}/deltas", result, monthly(utc_date("time")))
+        self.table = Ledger(spark, f"{path}/deltas", result, daily(), fold_at=FOLD_DAILY)
         remembered = record(POLL | {"seen_seq": LONG}, **doubles(counters))
-        self._memory = Table(spark, f"{path}/memory", remembered)
+        self._memory = Ledger(spark, f"{path}/memory", remembered, combine=self._per_site)
+        self._seen = SeenPolls(spark, f"{path}/seen")
+        self.further_tables = self._memory, self._seen
+
+    def _per_site(self, rows: DataFrame) -> DataFrame:
+        sites = rows.groupBy("site_id").agg(
+            F.max("seen_seq").alias("seen_seq"), F.max(self._row).alias("newest")
+        )
+        return sites.select("site_id", "seen_seq", "newest.*")
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        memory = self._memory.read(before=batch)
-        row = F.struct("time", "seq", *self._counters)
+        polls = self._seen.admit(rows, batch)
+        sequence, overtaken = _continue_from(self._memory.combined(), polls, BY_SEQ.keys)
         late = F.coalesce(F.col("time") < F.col("newest.time"), F.lit(False))
         changes = changes_since("newest", self._counters)
         results = (
-            with_earlier_max(_continue_from(memory, rows, BY_SEQ.keys), "newest", row, BY_SEQ)
+            with_earlier_max(sequence, "newest", self._row, BY_SEQ)
             .where("is_new")
             .withColumns({name: F.when(~late, change) for name, change in changes.items()})
             .select(*POLL, late.alias("late"), *changes)
         )
-        self.table.write(results, batch=batch)
-
-        seen = memory.unionByName(rows.withColumn("seen_seq", F.col("seq")))
-        sites = seen.groupBy("site_id").agg(
-            F.max("seen_seq").alias("seen_seq"), F.max(row).alias("newest")
-        )
-        self._memory.overwrite(sites.select("site_id", "seen_seq", "newest.*"), batch)
+        stragglers = overtaken.select(*POLL, F.lit(True).alias("late"))
+        self.table.add(results.unionByName(stragglers, allowMissingColumns=True), batch)
+        arrived = sequence.where("is_new").withColumn("seen_seq", F.col("seq"))
+        self._memory.add(self._per_site(arrived), batch)
 
 
 class ThresholdAlerts(LiveTable):
-    """A row whenever a temperature turns red or green again. Every series starts green."""
+    """A row whenever a temperature turns red or green again. Every series starts green.
+
+    Values that come too late for that are kept with their level in the table ``overtaken``.
+    """
+
+    _AXIS = BY_SEQ.per("measurement")
 
     def __init__(
         self, spark: SparkSession, path: str, watched: Sequence[str] = WATCHED_TEMPERATURES
@@ -95,19 +139,24 @@ class ThresholdAlerts(LiveTable):
         self._watched, self.columns = watched, (*POLL, *watched)
         point = {"site_id": LONG, "measurement": STRING, "seq": LONG, "time": TIMESTAMP}
         alert = record(point | {"level": STRING, "value": DOUBLE})
-        self.table = Table(spark, f"{path}/alerts", alert, monthly(utc_date("time")))
-        self._memory = Table(spark, f"{path}/memory", record(point | {"value": DOUBLE}))
+        self.table, self.overtaken = (
+            Ledger(spark, f"{path}/{name}", alert, monthly(utc_date("time")))
+            for name in ("alerts", "overtaken")
+        )
+        remembered = record(point | {"value": DOUBLE})
+        self._memory = Ledger(spark, f"{path}/memory", remembered, combine=self._per_series)
+        self._seen = SeenPolls(spark, f"{path}/seen")
+        self.further_tables = self.overtaken, self._memory, self._seen
+
+    def _per_series(self, values: DataFrame) -> DataFrame:
+        return latest(values, self._AXIS.keys, self._AXIS.order)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        axis = BY_SEQ.per("measurement")
-        values = melt(rows, list(POLL), self._watched)
-        memory = self._memory.read(before=batch)
-        sequence = _continue_from(memory.withColumn("seen_seq", F.col("seq")), values, axis.keys)
-        was = F.coalesce(level(F.col("previous.value")), F.lit("green"))
-        alerts = (
-            with_previous(sequence, ["value"], axis)
-            .withColumn("level", level(F.col("value")))
-            .where(F.col("is_new") & (F.col("level") != was))
-        )
-        self.table.write(alerts.select(self.table.schema.names), batch=batch)
-        self._memory.overwrite(latest(memory.unionByName(values), axis.keys, axis.order), batch)
+        values = melt(self._seen.admit(rows, batch), list(POLL), self._watched)
+        memory = self._memory.combined().withColumn("seen_seq", F.col("seq"))
+        sequence, overtaken = _continue_from(memory, values, self._AXIS.keys)
+        now, was = level(F.col("value")), F.coalesce(level(F.col("previous.value")), F.lit("green"))
+        turns = with_previous(sequence, ["value"], self._AXIS).where(F.col("is_new") & (now != was))
+        self.table.add(turns.select(*values.columns, now.alias("level")), batch)
+        self.overtaken.add(overtaken.withColumn("level", now), batch)
+        self._memory.add(self._per_series(sequence.where("is_new").drop("is_new")), batch)

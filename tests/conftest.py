@@ -46,19 +46,24 @@ def large(spark):
     return session
 
 
+class _Folders(dict):
+    def __missing__(self, name: str) -> str:
+        """The samples lie in ``TEST_DATA_DIR``. Without it, tests that need one are skipped."""
+        scale = {"sample": "sf0.01", "large sample": "sf0.1"}[name]
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"set TEST_DATA_DIR to the folder that holds {scale}")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def sample() -> str:
-    """The folder of sample tables. Tests that need it are skipped where none is named."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: samples of a fleet, a small hostile fleet, and no rows at all."""
+    return _Folders(
+        rough=write_inputs(tmp_path_factory.mktemp("rough"), **rough_fleet.tables(seed=1)),
+        empty=write_inputs(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")
-def folders(sample, tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: a sample of a fleet, a small hostile fleet, and no rows at all."""
-    return {
-        "sample": sample,
-        "rough": write_inputs(tmp_path_factory.mktemp("rough"), **rough_fleet.tables(seed=1)),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+def sample(folders) -> str:
+    return folders["sample"]

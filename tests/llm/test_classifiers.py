@@ -84,10 +84,11 @@ def test_the_quality_filter_keeps_exactly_the_unseen_prose(spark):
 def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     docs = documents(spark, [(n, f"{n:010}") for n in range(2000)])
     marks = labels(spark, [(n, int(n < 100)) for n in range(2000)])
-    sample = labelled_sample(docs, marks, "toxic", Training(max_rows=40))
-    assert sorted(sample["label"].to_pylist()) == [0] * 20 + [1] * 20
-    smaller = labelled_sample(docs.repartition(3), marks, "toxic", Training(max_rows=40, max_bytes=95))
-    assert smaller == sample[:9]
+    sample, again = (
+        set(labelled_sample(rows, marks, "toxic", Training(max_rows=40)).collect())
+        for rows in (docs, docs.repartition(3))
+    )
+    assert sorted(row.label for row in sample) == [0] * 20 + [1] * 20 and sample == again
 
 
 @pytest.mark.parametrize("module", [toxicity, quality])

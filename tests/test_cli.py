@@ -8,6 +8,7 @@ from meterlake.schema import READINGS
 from meterlake.sources.logs import scan_daily_logs
 from meterlake.sources.tables import scan
 from meterlake.streaming import flows
+from tests.building import at, tuples
 from tests.comparing import assert_matches_sql
 
 
@@ -49,6 +50,35 @@ def test_results_are_shown_or_written(spark, run, rough, tmp_path, capsys):
     assert_matches_sql(written, rough, plain_sql("daily_consumption"))
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "query --name panel_outdoor_trend --tables {in} --now 2025-03-20T06:00",
+        "query --name row_deltas --tables {in} --start 2025-03-20 --end 2025-03-20T07:00+01:00",
+        "show-dashboard --source {in}/readings.parquet --now 2025-03-20T06:00",
+    ],
+)
+def test_a_site_and_range_can_be_chosen(spark, run, rough, tmp_path, line):
+    run(line + " --site 0 --output {out}/result")
+    shown = set(tuples(spark.read.parquet(f"{tmp_path}/result"), "site_id", "seq"))
+    stored = tuples(scan(spark, f"{rough}/readings.parquet", READINGS), "site_id", "seq", "time")
+    first, last = at("2025-03-20"), at("2025-03-20 06:00")
+    assert shown and shown == {row[:2] for row in stored if row[0] == 0 and first <= row[2] <= last}
+
+
+@pytest.mark.parametrize(
+    "line, expected",
+    [
+        ("query --name with_local_calendar --tables {in} --site 11 --zone Asia/Tokyo", "04-01 08:00"),
+        ("smooth --source {out}/readings --column frequency_2 --width 3", "frequency_2_mean"),
+        ("disaggregate --source {out}/readings --wiring {in}/appliance_wiring.parquet", "background"),
+    ],
+)
+def test_options_show_in_the_result(run, capsys, line, expected):
+    run(line)
+    assert expected in capsys.readouterr().out
+
+
 def test_collect_repair_and_refresh_share_one_table(spark, run, rough, tmp_path, capsys):
     run(
         "collect --frames {out}/register_frames --dumps {out}/w1_dumps --tables {in}"
@@ -71,7 +101,14 @@ def test_text_commands(spark, run, rough, tmp_path):
     assert_matches_sql(written, rough, plain_sql("write_daily_logs"))
     run("load-logs --source {in}/log_lines.parquet --target {out}/a --quarantine {out}/b")
     run("load-exports --source {in}/export_lines.parquet --target {out}/c --quarantine {out}/d")
-    assert all(any((tmp_path / name).rglob("*.parquet")) for name in "abcd")
+    (tmp_path / "old.csv").write_text("time,x\n2025-01-01 00:00:00" + ",1" * 33)
+    run("load-exports --raw --site-id 4 --source {out}/old.csv --target {out}/e --quarantine {out}/f")
+    assert all(any((tmp_path / name).rglob("*.parquet")) for name in "abcdef")
+
+    run("load-logs --raw --source {out}/logs --target {out}/reloaded --quarantine {out}/g")
+    valid = written.dropna().where("device_id like '28-%'")
+    columns = "site_id", "device_id", "celsius"
+    assert tuples(spark.read.parquet(f"{tmp_path}/reloaded"), *columns) == tuples(valid, *columns) != []
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
-"""Fault detection and disaggregation on made-up houses whose truth is known."""
+"""Fault detection and disaggregation on made-up houses, and against a field trial."""
 
 import random
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from pytest import approx
 
 from meterlake.analyses.appliances import POWERS, disaggregate_appliances
@@ -14,6 +16,7 @@ from meterlake.schema import (
     HEAT_PUMP_ENERGY,
     HEAT_PUMP_POWER,
     HOT_WATER,
+    HOUSE_ENERGY,
     OUTDOOR,
     RETURN,
     SUPPLY,
@@ -55,9 +58,9 @@ def test_each_fault_is_found_on_its_days_and_nowhere_else(spark):
     faults = [None, *RULES]
     rows = [row for site, f in enumerate(faults) for row in heating_history(site, f, {2, 3, 5})]
     found = detect_heating_faults(readings(spark, rows), table(spark, "setting_changes", []))
-    healthy = tuples(found.where("site_id = 0"), "fault", "failing", "days")
-    assert healthy == [(fault, False, 5) for fault in sorted(RULES)]
-    failing = found.where("failing")
+    healthy = tuples(found.where("site_id = 0"), "fault", "status", "days")
+    assert healthy == [(fault, "sound", 5) for fault in sorted(RULES)]
+    failing = found.where("status = 'failing'")
     assert tuples(failing, "site_id", "fault", "first_date", "last_date", "days") == [
         (site, fault, date(2025, 1, first), date(2025, 1, last), last - first + 1)
         for site, fault in enumerate(faults)
@@ -71,8 +74,43 @@ def test_a_fault_names_the_last_change_shortly_before_it(spark):
     changes = [{"change_id": i, "valid_from": day} for i, day in enumerate(dates)]
     rows = readings(spark, heating_history(1, "short_cycling", {1, 5}))
     found = detect_heating_faults(rows, table(spark, "setting_changes", changes))
-    expected = [(date(2025, 1, 1), 5, 1), (date(2025, 1, 5), 5, None)]
-    assert tuples(found.where("failing"), "first_date", "evidence", "change_id") == expected
+    per_hour = approx(4, abs=0.1)
+    expected = [(date(2025, 1, 1), per_hour, 1), (date(2025, 1, 5), per_hour, None)]
+    assert tuples(found.where("status = 'failing'"), "first_date", "evidence", "change_id") == expected
+
+
+def test_a_signal_that_is_mostly_missing_leaves_its_rule_unchecked(spark):
+    rows = [row | {HEAT_PUMP_ENERGY: None, HOT_WATER: None} for row in heating_history(1, None, ())]
+    rows[100] |= {HEAT_PUMP_ENERGY: 100, HOT_WATER: 35}
+    found = detect_heating_faults(readings(spark, rows), table(spark, "setting_changes", []))
+    unchecked = ["circulation_stuck_off", "circulation_stuck_on", "idle_in_cold", "tank_not_heated"]
+    assert tuples(found.where("status != 'sound'"), "fault", "status", "days") == [
+        (fault, "unchecked", 5) for fault in unchecked
+    ]
+
+
+@pytest.mark.parametrize("every, status", [(3, "failing"), (12, "unchecked")])
+def test_the_counter_shows_cycles_between_slow_polls_as_far_as_it_can(spark, every, status):
+    rows = readings(spark, heating_history(1, "short_cycling", range(9))[::every])
+    found = detect_heating_faults(rows, table(spark, "setting_changes", []))
+    assert tuples(found.where("fault = 'short_cycling'"), "status", "days") == [(status, 5)]
+
+
+@pytest.fixture
+def trial(spark, folders):
+    return lambda name: spark.read.parquet(f"{folders['large sample']}/{name}.parquet")
+
+
+def test_faults_agree_with_what_technicians_found(spark, trial):
+    spells = detect_heating_faults(trial("trial_readings"), table(spark, "setting_changes", []))
+    days = spells.withColumn("day", F.explode(F.sequence("first_date", "last_date")))
+    failing = set(tuples(days.where("status = 'failing'"), "site_id", "day", "fault"))
+    visits = set(tuples(trial("service_visits").dropna(), "site_id", "local_date", "finding"))
+    for fault in {finding for *_, finding in visits} - {"none"}:
+        noted = {visit for visit in visits if visit[2] == fault}
+        assert len(noted & failing) >= 0.75 * len(noted), fault
+    sound_days = {visit[:2] for visit in visits if visit[2] == "none"}
+    assert len(sound_days & {day[:2] for day in failing}) <= 0.1 * len(sound_days)
 
 
 def household(spark, loads, minutes=range(1440)):
@@ -87,8 +125,8 @@ def household(spark, loads, minutes=range(1440)):
     return readings(spark, rows)
 
 
-def energy_by_appliance(rows):
-    found = records(disaggregate_appliances(rows))
+def energy_by_appliance(rows, wiring=None):
+    found = records(disaggregate_appliances(rows, wiring=wiring))
     return {row["appliance"]: (row["uses"], approx(row["kwh"], rel=0.04)) for row in found}
 
 
@@ -104,12 +142,13 @@ def test_overlapping_appliances_are_told_apart(spark):
         "washing_machine": (1, 0.5),
         "other_large_load": (1, 0.08),
         "background": (0, 7.2),
+        "unattributed": (0, 0),
     }
 
 
 def test_steps_are_not_paired_across_an_outage(spark):
     rows = household(spark, [(1, 30, 120, 2.8)], [*range(61), *range(120, 181)])
-    assert list(energy_by_appliance(rows)) == ["background"]
+    assert set(energy_by_appliance(rows)) == {"background", "unattributed"}
 
 
 @pytest.mark.parametrize("data", ["sample", "rough"])
@@ -117,5 +156,48 @@ def test_shares_of_a_day_add_up(spark, folders, data):
     days = Counter()
     for row in records(disaggregate_appliances(load(spark, folders[data], "readings"))):
         assert row["kwh"] >= 0
-        days[row["site_id"], row["local_date"]] += row["share"]
+        if row["kwh"]:
+            days[row["site_id"], row["local_date"]] += row["share"]
     assert days and list(days.values()) == approx([1] * len(days))
+
+
+@pytest.mark.parametrize("period, covered_s", [(1, 86_400), (15, 86_400), (60, 0)])
+def test_every_day_adds_up_to_the_counters_growth(spark, period, covered_s):
+    dryer, car_over_night = (1, 600, 60, 2.8), (3, 1200, 480, 3.7)
+    minute = (F.unix_seconds("time") - at(LOCAL_MIDNIGHT).timestamp()) / 60
+    counter = 50 + minute * 0.3 / 60
+    for _, start, duration, kw in (dryer, car_over_night):
+        counter += F.least(F.greatest(minute - start, F.lit(0)), F.lit(duration)) * kw / 60
+    rows = household(spark, [dryer, car_over_night], range(-period, 2880, period))
+    found = disaggregate_appliances(rows.withColumn(HOUSE_ENERGY, counter)).cache()
+    assert tuples(found.groupBy("local_date", "covered_s").sum("kwh")) == [
+        (date(2024, 12, 31), 0, 0),
+        (date(2025, 1, 1), covered_s, approx(7.2 + 2.8 + 3.7 * (240 - period) / 60)),
+        (date(2025, 1, 2), covered_s, approx(7.2 + 3.7 * (240 + period) / 60)),
+    ]
+    totals = dict(tuples(found.groupBy("appliance").sum("kwh")))
+    expected = {"dryer": 2.8, "other_large_load": 29.6} if covered_s else {"unattributed": 46.8}
+    assert {name: totals[name] for name in expected} == approx(expected, rel=0.04)
+
+
+def test_the_owners_notes_decide_what_a_phase_feeds(spark):
+    rows = household(spark, [(1, 100, 60, 2.8), (3, 300, 60, 2.5), (2, 500, 30, 2.0)])
+    notes = [{"appliance": "dryer", "phase": "L3"}] * 2 + [{"appliance": "washing_machine"}]
+    found = energy_by_appliance(rows, table(spark, "appliance_wiring", notes))
+    assert [found[name] for name in ("other_large_load", "dryer", "washing_machine")] == [
+        (1, 2.8),
+        (1, 2.5),
+        (1, 1.0),
+    ]
+
+
+def test_appliances_agree_with_their_sub_meters(trial):
+    in_order = Window.partitionBy("site_id", "appliance").orderBy("local_date")
+    next_day = F.lead("local_date").over(in_order) == F.date_add("local_date", 1)
+    used = F.when(next_day, F.lead("counter_kwh").over(in_order) - F.col("counter_kwh"))
+    metered = trial("appliance_counters").distinct().withColumn("used", used).dropna()
+    found = disaggregate_appliances(trial("trial_readings"), wiring=trial("appliance_wiring"))
+    both = metered.join(found, ["site_id", "local_date", "appliance"], "left")
+    error = F.sum(F.abs(F.zeroifnull("kwh") - F.col("used"))) / F.sum("used")
+    errors = dict(tuples(both.groupBy("appliance").agg(error.alias("error"))))
+    assert len(errors) == 4 and max(errors.values()) < 0.6, errors

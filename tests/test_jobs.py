@@ -1,15 +1,17 @@
 """What the batch jobs promise beyond their results: reruns, stops and quarantines."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.analyses import dashboard as panels
-from meterlake.jobs import archives, collector, dashboard, repair, series
+from meterlake.jobs import archives, collector, compaction, dashboard, repair, series
 from meterlake.schema import DELTAS, HEAT_PUMP_ENERGY, OUTDOOR, SUPPLY
 from meterlake.sources.tables import load, readings_table
 from tests.building import CATALOG, at, dump_text, poll_frames, readings, table, tuples
 from tests.comparing import assert_same_table
-from tests.failing import stopped_at_commit
+from tests.failing import data_files, make_unreadable, stopped_at_write
 
 DEVICE = "28-0123456789ab"
 START = "2025-01-01 23:58"
@@ -17,7 +19,7 @@ START = "2025-01-01 23:58"
 
 @pytest.fixture
 def wide(spark, tmp_path):
-    return readings_table(spark, str(tmp_path / "readings")).create()
+    return readings_table(spark, str(tmp_path / "readings")).open()
 
 
 @pytest.fixture
@@ -25,34 +27,64 @@ def quarantine(spark, tmp_path):
     return collector.quarantine_table(spark, str(tmp_path / "quarantine"))
 
 
-def captured(spark, complete, incomplete=()):
-    """Polls a minute apart, whose counters equal their number."""
-    frames, dumps = [], []
-    for seq in (*complete, *incomplete):
-        time = at(START, seq * 60 + 0.5)
-        frames += poll_frames(seq, time, seq)[1 if seq in incomplete else 0 :]
-        dumps.append({"seq": seq, "time": time, "device_id": DEVICE, "payload": dump_text(1500)})
+def captures(*numbers, site=1):
+    """Frames and dumps of polls a minute apart, whose counters equal their number."""
+    times = {seq: at(START, seq * 60 + 0.5) for seq in numbers}
+    dump = {"site_id": site, "device_id": DEVICE, "payload": dump_text(1500)}
+    frames = [frame for seq in numbers for frame in poll_frames(seq, times[seq], seq, site)]
+    return frames, [dump | {"seq": seq, "time": times[seq]} for seq in numbers]
+
+
+@pytest.fixture
+def ingest(spark, wide, quarantine):
     sensors = table(spark, "sensors", [{"device_id": DEVICE, "measurement": OUTDOOR}])
-    frames, dumps = table(spark, "register_frames", frames), table(spark, "w1_dumps", dumps)
-    return collector.captured_polls(frames, dumps, CATALOG, sensors)
+
+    def ingest(frames, dumps):
+        job = collector.Collector(CATALOG, sensors, wide, quarantine)
+        job.ingest(table(spark, "register_frames", frames), table(spark, "w1_dumps", dumps))
+
+    return ingest
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_a_stopped_ingest_is_finished_by_a_rerun(spark, wide, quarantine, commit):
-    polls = captured(spark, [1, 3], incomplete=[2])
-    with stopped_at_commit(commit):
-        collector.ingest_polls(polls, wide, quarantine)
-    collector.ingest_polls(polls, wide, quarantine)
+@pytest.mark.parametrize("stopped", ["wide", "quarantine"])
+def test_a_stopped_ingest_is_finished_by_a_rerun(request, ingest, wide, quarantine, stopped):
+    frames, dumps = captures(2, 1, 3)
+    with stopped_at_write(table=request.getfixturevalue(stopped)):
+        ingest(frames[1:], dumps)
+    ingest(frames[1:], dumps)
     expected = [(1, 1.5, None, None, None), (3, 1.5, 120, 2, 2)]
     assert tuples(wide.read(), "seq", OUTDOOR, *DELTAS) == expected
     assert tuples(quarantine.read(), "seq", "missing") == [(2, "frequency_1")]
 
 
-def test_ingest_continues_from_the_table_and_releases_completed_polls(spark, wide, quarantine):
-    collector.ingest_polls(captured(spark, [1], incomplete=[5000, 5001]), wide, quarantine)
-    collector.ingest_polls(captured(spark, [5000]), wide, quarantine)
-    assert tuples(wide.read(), "seq", "delta_total_energy_1") == [(1, None), (5000, 4999)]
-    assert tuples(quarantine.read(), "seq") == [(5001,)]
+@pytest.mark.parametrize("step", [1, -1], ids=["frames first", "dumps first"])
+def test_polls_split_over_two_runs_are_stored_whole(spark, ingest, wide, quarantine, step):
+    frames, dumps = captures(5001, 1, 5000)
+    for delivery in [(frames[1:], []), ([], dumps)][::step]:
+        ingest(*delivery)
+    stored = tuples(spark.read.parquet(wide.path), "seq", OUTDOOR, "delta_total_energy_1")
+    assert stored == [(1, 1.5, None), (5000, 1.5, 4999)]
+    assert tuples(quarantine.read(), "seq", OUTDOOR, HEAT_PUMP_ENERGY) == [(5001, 1.5, 5001)]
+
+
+def test_a_repeated_frame_of_a_stored_poll_changes_neither_table(tmp_path, ingest):
+    frames, dumps = captures(2, 3)
+    ingest(frames[1:], dumps)
+    files = data_files(tmp_path, "*/utc_date=*")
+    ingest(frames[-1:], [])
+    assert data_files(tmp_path, "*/utc_date=*") == files and len(files) == 2
+
+
+def test_an_ingest_opens_only_the_days_that_late_polls_reach(spark, ingest, wide):
+    year = [{"seq": -week, "time": at(START, -week * 7 * 86400)} for week in range(1, 53)]
+    silent_since_spring = {"site_id": 2, "seq": -40, "time": at("2024-04-01")}
+    wide.append(readings(spark, [r | {HEAT_PUMP_ENERGY: r["seq"]} for r in (*year, silent_since_spring)]))
+    ingest([], [])
+    make_unreadable(data_files(wide.path, "utc_date=2024-*"))
+    ingest(captures(3)[0] + captures(5, site=2)[0], captures(3)[1])
+    ingest(*captures(2))
+    new_rows = wide.read(["2025-01-02"])
+    assert tuples(new_rows, "site_id", "seq", DELTAS[1]) == [(1, 2, 3), (1, 3, 4), (2, 5, 45)]
 
 
 @pytest.mark.parametrize(
@@ -64,9 +96,9 @@ def test_ingest_continues_from_the_table_and_releases_completed_polls(spark, wid
 )
 def test_every_line_ends_in_one_place_once(spark, folders, tmp_path, name, make_table, job):
     lines = load(spark, folders["rough"], name)
-    valid = make_table(spark, str(tmp_path / "valid")).create()
+    valid = make_table(spark, str(tmp_path / "valid")).open()
     invalid = archives.invalid_lines_table(spark, str(tmp_path / "invalid"))
-    with stopped_at_commit(2):
+    with stopped_at_write(2):
         job(lines, valid, invalid)
     for _ in range(2):
         job(lines, valid, invalid)
@@ -91,7 +123,7 @@ def unrepaired(spark, wide):
         {"time": at("2025-01-01", day * 86400), "delta_time": gap, "delta_total_energy_1": 1.0}
         for day, gap in enumerate([None, 30, 29.9, -4])
     ]
-    wide.write(readings(spark, rows))
+    wide.append(readings(spark, rows))
     return wide
 
 
@@ -100,15 +132,14 @@ def backup(spark, tmp_path):
     return repair.backup_table(spark, str(tmp_path / "backup"))
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_a_stopped_repair_loses_nothing(unrepaired, backup, commit):
+@pytest.mark.parametrize("write", [1, 2], ids=["backup", "table"])
+def test_a_stopped_repair_loses_nothing(unrepaired, backup, write):
     before = tuples(unrepaired.read())
-    with stopped_at_commit(commit):
+    with stopped_at_write(write):
         repair.repair_short_intervals(unrepaired, backup)
-    assert tuples(unrepaired.read()) == before
+    assert tuples((unrepaired if write == 1 else backup).read()) == before
 
     repair.repair_short_intervals(unrepaired, backup)
-    assert tuples(backup.read()) == before
     repaired = tuples(unrepaired.read())
     assert [row[:-3] for row in repaired] == [row[:-3] for row in before]
     assert [row[-3:-1] for row in repaired] == [(None, 1), (30, 1), (None, None), (None, None)]
@@ -134,13 +165,13 @@ def test_a_mistyped_table_does_not_empty_the_backup(spark, tmp_path, unrepaired,
 
 
 def test_a_backup_is_not_written_over_a_wide_table(spark, unrepaired):
-    with pytest.raises(ValueError, match="different kind"):
+    with pytest.raises(FileExistsError, match="other data"):
         repair.snapshot_table(unrepaired, repair.backup_table(spark, f"file:{unrepaired.path}"))
 
 
 def test_rebuilt_deltas_need_no_second_correction(spark, folders, wide):
     original = load(spark, folders["rough"], "readings")
-    wide.write(original)
+    wide.append(original)
     assert repair.rebuild_stored_deltas(wide).count() > 0
     assert repair.rebuild_stored_deltas(wide).count() == 0
     assert_same_table(wide.read().drop(*DELTAS).toArrow(), original.drop(*DELTAS).toArrow(), 0)
@@ -172,8 +203,8 @@ def test_feeds_merge_alike_in_any_order(spark, tmp_path, order):
     assert tuples(minutes.read(), "origin", "value") == [("collector", 1), ("flow", 4)]
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_daily_stats_count_overlapping_deliveries_once(spark, tmp_path, commit):
+@pytest.mark.parametrize("write", [1, 2])
+def test_daily_stats_count_overlapping_deliveries_once(spark, tmp_path, write):
     times = (at("2025-01-30 06:00", half_day * 43_200) for half_day in range(6))
     polls = [{"time": time, OUTDOOR: i, HEAT_PUMP_ENERGY: i} for i, time in enumerate(times)]
     rows, stats = readings(spark, polls), series.DailyStats(spark, str(tmp_path))
@@ -182,9 +213,9 @@ def test_daily_stats_count_overlapping_deliveries_once(spark, tmp_path, commit):
         return tuples(stats.days.read(), "outdoor_mean", "n", "kwh")
 
     stats.apply(rows.where("seq <= 2"))
-    with stopped_at_commit(commit):
-        stats.apply(rows.where("seq >= 2"))
     assert days() == [(0.5, 2, 1), (2, 1, 0)]
+    with stopped_at_write(write):
+        stats.apply(rows.where("seq >= 2"))
     for delivery in ("seq >= 2", "seq <= 2"):
         stats.apply(rows.where(delivery))
         assert days() == [(0.5, 2, 1), (2.5, 2, 1), (4.5, 2, 1)]
@@ -198,7 +229,7 @@ def test_dashboard_panels_are_replaced_together_or_not_at_all(spark, tmp_path, w
         return [tuples(panel, "site_id") for panel in shown]
 
     def add_site(site):
-        wide.write(readings(spark, [{"site_id": site, "time": at(START)}]))
+        wide.append(readings(spark, [{"site_id": site, "time": at(START)}]))
 
     add_site(1)
     state = wide.read()
@@ -208,9 +239,63 @@ def test_dashboard_panels_are_replaced_together_or_not_at_all(spark, tmp_path, w
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up"):
         failing = F.raise_error("made-up failure").cast("int")
-        patch.setattr(panels, "temperature_graph", lambda rows: rows.withColumn("x", failing))
+        patch.setattr(panels, "current_values", lambda rows: rows.withColumn("x", failing))
         dashboard.refresh_dashboard(wide.read(), target, now)
     assert sites_by_panel() == [[(1,)]] * 5
 
     dashboard.refresh_dashboard(wide.read(), target, now)
     assert sites_by_panel() == [[(1,), (2,)]] * 5
+
+
+def test_refreshes_and_backups_do_not_pile_up(tmp_path, unrepaired, backup):
+    sizes = []
+    for _ in range(10):
+        dashboard.refresh_dashboard(unrepaired.read(), str(tmp_path / "dashboard"), at(START))
+        repair.snapshot_table(unrepaired, backup)
+        sizes.append(sum(file.stat().st_size for file in data_files(tmp_path)))
+    assert sizes[-1] <= sizes[1]
+
+
+def test_a_dashboard_is_not_written_into_a_table(unrepaired):
+    with pytest.raises(FileExistsError):
+        dashboard.refresh_dashboard(unrepaired.read(), unrepaired.path, at(START))
+
+
+@pytest.fixture
+def scattered(spark, wide):
+    """On the 1st a compact day, on the 2nd a repeat, on the 3rd two files, and on the 4th both."""
+    for delivery in ([(1, 1), (2, 2), (2, 2), (3, 3), (4, 4)], [(3, 5), (4, 4)]):
+        wide.append(readings(spark, [{"seq": n, "time": at(f"2025-01-0{day}")} for day, n in delivery]))
+    return wide
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_compaction_rewrites_just_the_finished_days_that_need_it(spark, scattered, stopped):
+    today, untouched = date(2025, 1, 4), data_files(scattered.path, "*0[14]")
+    if stopped:
+        with stopped_at_write():
+            compaction.compact_wide_table(scattered, today)
+    days = compaction.compact_wide_table(scattered, today)
+    assert days == ([] if stopped else ["2025-01-02", "2025-01-03"])
+    assert tuples(spark.read.parquet(scattered.path), "seq") == [(1,), (2,), (3,), (4,), (4,), (5,)]
+    files = data_files(scattered.path, "utc_date=*")
+    assert untouched < files and len(files) == 5
+    make_unreadable(files)
+    assert compaction.compact_wide_table(scattered, today) == []
+
+
+def test_compaction_keeps_files_below_the_target_size(spark, wide):
+    rows = readings(spark, [{"time": at(START), OUTDOOR: n / 7} for n in range(20_000)])
+    wide.append(rows)
+    wide.append(rows)
+    compaction.compact_wide_table(wide, date(2025, 1, 2), file_bytes=80_000)
+    sizes = [file.stat().st_size for file in data_files(wide.path)]
+    assert wide.read().count() == 20_000 and 1 < len(sizes) < 6 and max(sizes) < 100_000
+
+
+def test_a_compaction_that_would_lose_a_row_is_refused(scattered, monkeypatch):
+    files, frame = data_files(scattered.path), type(scattered.read())
+    monkeypatch.setattr(frame, "distinct", lambda rows: rows.dropDuplicates(["time"]))
+    with pytest.raises(RuntimeError, match="would lose"):
+        compaction.compact_wide_table(scattered, date(2025, 1, 4))
+    assert data_files(scattered.path) == files

@@ -94,14 +94,16 @@ def test_latest_keeps_the_nulls_of_the_newest_row(spark):
     assert tuples(ordered.latest(readings(spark, rows * 2)), "seq", OUTDOOR) == [(3, None)]
 
 
-@pytest.mark.parametrize("width, min_values, tile_rows", [(5, None, 4), (60, 44, 16), (6, 1, 500)])
+@pytest.mark.parametrize(
+    "width, min_values, tile_s", [(5, None, 86400), (60, 44, 3600), (6, 1, 10**9), (2, 2, 60), (1, 1, 60)]
+)
 @pytest.mark.parametrize("bounded", [False, True])
-def test_centred_mean_agrees_with_pandas(spark, width, min_values, tile_rows, bounded):
+def test_centred_mean_agrees_with_pandas(spark, width, min_values, tile_s, bounded):
     def smooth(rows, window):
         return rows.withColumn("mean", centred_mean("x", window, width, min_values, bounded))
 
     rows = random_series(spark, 4)
-    result = over_nearby_rows(rows, *centred_reach(width), smooth, tile_rows=tile_rows)
+    result = over_nearby_rows(rows, *centred_reach(width), smooth, tile_s=tile_s)
     frame = result.toArrow().to_pandas().sort_values(["site_id", "time", "seq"])
     expected = frame.groupby("site_id")["x"].transform(
         lambda x: x.rolling(width, center=True, min_periods=min_values).mean()

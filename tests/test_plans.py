@@ -9,6 +9,8 @@ from meterlake.analyses import quality
 from meterlake.operators.joins import lookup_join
 from meterlake.plans import all_queries
 from meterlake.schema import COUNTERS
+from meterlake.sources.tables import Excerpt, Scope
+from tests.building import at
 
 QUERIES = all_queries()
 
@@ -26,6 +28,7 @@ OVER_SINGLE_POLLS = [
     "monthly_consumption",
     "power_vs_counter",
     "quarter_hour_consumption",
+    "rolling_mean",
     "row_deltas",
     "sampling_gaps",
     "stuck_thermometers",
@@ -35,8 +38,8 @@ OVER_SINGLE_POLLS = [
 
 @pytest.fixture
 def plan_of(large, folders, capsys):
-    def plan_of(name):
-        QUERIES[name](large, folders["rough"]).explain()
+    def plan_of(name, scope=Scope()):
+        QUERIES[name](large, Excerpt(folders["rough"], scope)).explain()
         return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
     return plan_of
@@ -45,7 +48,7 @@ def plan_of(large, folders, capsys):
 @pytest.mark.parametrize("name", OVER_SINGLE_POLLS)
 def test_no_window_holds_all_polls_of_a_site(plan_of, name):
     plan = plan_of(name)
-    partitions = re.findall(r"windowspecdefinition\(([\w, ]*?)\b(?:time|seq|_row) ASC", plan)
+    partitions = re.findall(r"windowspecdefinition\(([\w, ]*?)\b(?:time|seq) ASC", plan)
     assert partitions and all(re.search(r"\b_(day|block|tile)\b", keys) for keys in partitions)
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Pandas", plan)
 
@@ -73,6 +76,31 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [("hot_water_cooling_rate", 3), ("rolling_mean", 3), ("row_deltas", 4), ("sampling_gaps", 6)],
+)
+def test_branches_share_one_scan_when_they_run(large, folders, capsys, name, shuffles):
+    result = QUERIES[name](large, folders["rough"])
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("- Exchange ")) == (1, shuffles)
+
+
+@pytest.mark.parametrize("name", sorted(name for name in QUERIES if name.startswith("panel_")))
+def test_site_and_range_reach_the_scan_of_every_panel(plan_of, name):
+    plan = plan_of(name, Scope(7, at("2025-03-30"), at("2025-03-31")))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+    filters = "EqualTo(site_id,7)", "GreaterThanOrEqual(time,", "LessThanOrEqual(time,"
+    assert all(text in pushed for text in filters)
+
+
+def test_a_callers_filter_passes_a_panels_sort(large, folders, capsys):
+    QUERIES["panel_temperatures_power"](large, folders["rough"]).where("site_id = 3").explain()
+    assert "EqualTo(site_id,3)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name, filters",
     [

@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterlake.jobs import archives
 from meterlake.schema import ADDED_VALUES, BOILER_ROOM, INPUTS, READINGS, SUPPLY
 from meterlake.sources import logs, payloads
 from meterlake.sources.database import SETTING_PREFIX, Database
 from meterlake.sources.exports import parse_export_lines
 from meterlake.sources.site_files import scan_device_tree, scan_log_files
-from meterlake.sources.tables import load, scan, scan_readings
+from meterlake.sources.tables import Scope, load, scan, scan_readings
 from tests.building import CATALOG, at, dump_text, poll_frames, readings, records, table, tuples
 from tests.comparing import assert_same_table
 
@@ -89,6 +90,38 @@ def test_logs_are_plain_text_and_grow_with_each_run(spark, tmp_path):
     assert tuples(parsed, "time", "celsius") == [(at("2025-01-14 23:05:09"), Decimal("0.06"))]
 
 
+def test_written_logs_are_found_again_line_by_line(spark, tmp_path):
+    row = {"site_id": 7, "device_id": DEVICE, "payload": dump_text(1500)}
+    dumps = table(spark, "w1_dumps", [row | {"time": at(f"2025-01-0{day}")} for day in (1, 1, 2)])
+    for _ in range(2):
+        logs.write_daily_logs(dumps, f"{tmp_path}/logs")
+    lines = scan_log_files(spark, f"{tmp_path}/logs")
+    assert len(set(tuples(lines, "line_id"))) == 6
+    assert set(tuples(logs.parse_log_lines(lines), "site_id", "file_name", "time", "reason")) == {
+        (7, f"2025-01-0{day}.txt", at(f"2025-01-0{day}"), None) for day in (1, 2)
+    }
+
+
+def test_export_lines_are_numbered_across_splits_and_loaded_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = ["time,x", "", *(f"2025-01-01 00:00:00{f',{number}' * 33}" for number in range(3, 60))]
+    export = tmp_path / "copied" / "7" / "export.csv"
+    export.parent.mkdir(parents=True)
+    export.write_bytes("\r\n".join(lines).encode())
+    wide = archives.exports_table(session, f"{tmp_path}/wide")
+    invalid = archives.invalid_lines_table(session, f"{tmp_path}/invalid")
+    expected = [(7, 1, 2, False, None), (7, 2, 1, False, None)]
+    expected += [(7, number, 34, True, number) for number in range(3, 60)]
+    for source in (tmp_path / "copied", export):
+        listed = archives.load_export_files(str(source), wide, invalid)
+        assert tuples(listed, "site_id", "line_no", "fields", "loaded", SUPPLY) == expected
+    assert tuples(invalid.read(), "file_name", "line_no", "reason") == [
+        ("export.csv", 1, "header"),
+        ("export.csv", 2, "empty"),
+    ]
+
+
 def test_invalid_log_lines_say_why(spark):
     # The damaged lines are made up.
     stamp = "2025-01-15--00-05-09"
@@ -158,6 +191,14 @@ def test_database_round_trip_changes_nothing(spark, folders, database):
     assert database.scan([SUPPLY]).columns == [SUPPLY]
 
 
+def test_the_database_is_asked_for_a_site_and_disjoint_ranges_of_time(spark, database):
+    times = [at("2025-03-30", 1800 * number) for number in range(20)]
+    database.append(readings(spark, [{"site_id": s, "time": time} for time in times for s in (1, 2)]))
+    rows = database.scan(["time"], Scope(2, times[2], times[17]))
+    assert tuples(rows) == [(time,) for time in times[2:18]]
+    assert rows.rdd.glom().map(len).collect() == [2] * database.connections
+
+
 def test_database_append_survives_tasks_that_run_twice(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *args: (write(*args), write(*args)))

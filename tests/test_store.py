@@ -6,14 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from meterlake.operators.ordered import latest
 from meterlake.schema import OUTDOOR, POLL, POLL_KEY, READINGS, record
 from meterlake.session import materialize, new_workspace
-from meterlake.sources import states
-from meterlake.sources.store import Batch, Table
-from meterlake.sources.tables import append_readings, readings_around, readings_table, scan
+from meterlake.sources.store import Table, daily
+from meterlake.sources.tables import Scope, append_readings, readings_table, scan
 from tests.building import at, readings, tuples
-from tests.failing import stopped_at_commit
+from tests.failing import data_files, make_unreadable, stopped_at_write
 
 
 @pytest.fixture
@@ -27,21 +25,25 @@ def days(spark, *numbers, value=0.0):
 
 
 def content(table):
-    return tuples(table.read(), "seq", OUTDOOR)
+    """The rows, which a reader that knows nothing but Parquet must see just the same."""
+    rows = tuples(table.read(), "seq", OUTDOOR)
+    assert tuples(table.spark.read.parquet(table.path), "seq", OUTDOOR) == rows
+    return rows
 
 
 def test_a_new_table_is_empty_and_has_its_schema(table):
     with pytest.raises(FileNotFoundError):
-        table.require()
-    assert table.create().require().read().columns == READINGS.names and content(table) == []
+        table.open(create=False)
+    rows = table.open().open(create=False).read()
+    assert rows.columns == READINGS.names and rows.isEmpty()
 
 
-def test_upsert_rewrites_only_the_parts_it_touches(spark, table):
-    table.write(days(spark, 1, 2))
-    first_day = table.read(["2025-01-01"]).inputFiles()
-    table.upsert(days(spark, 2, 3, value=9.0), POLL_KEY)
+def test_upsert_rewrites_only_the_parts_that_change(spark, table):
+    table.append(days(spark, 1, 2))
+    first_day = data_files(table.path, "*01")
+    table.upsert(days(spark, 1).union(days(spark, 2, 3, value=9.0)), POLL_KEY)
     assert content(table) == [(1, 0), (2, 9), (3, 9)]
-    assert len(first_day) == 1 and table.read(["2025-01-01"]).inputFiles() == first_day
+    assert data_files(table.path, "*01") == first_day and len(data_files(table.path)) == 3
 
 
 def test_insert_new_leaves_stored_rows_alone(spark, table):
@@ -50,99 +52,47 @@ def test_insert_new_leaves_stored_rows_alone(spark, table):
     assert content(table) == [(1, 0), (2, 9)]
 
 
-def test_merge_appends_unless_a_key_is_stored(spark, table):
-    def merge(rows):
-        table.merge(rows, POLL_KEY, lambda both: latest(both, POLL_KEY, [OUTDOOR]))
-        return table.unused_folders()
-
-    table.write(days(spark, 1))
-    assert not merge(days(spark, 1).withColumn("seq", F.lit(5)))
-    assert merge(days(spark, 1, value=9.0))
-    assert content(table) == [(1, 9), (5, 0)]
-
-
 def test_a_time_range_opens_only_its_days(spark, table):
-    table.write(days(spark, 1, 2, 3, 4))
-    rows = readings_around(spark, table.path, at("2025-01-02 23:00"), at("2025-01-03 05:00"))
-    assert tuples(rows, "seq") == [(2,), (3,)] and len(rows.inputFiles()) == 2
-
+    table.append(days(spark, 1, 2, 3, 4))
+    make_unreadable(data_files(table.path, "*0[14]"))
+    scope = Scope(1, at("2025-01-02"), at("2025-01-03 05:00"))
+    assert tuples(scan(spark, table.path, READINGS, scope=scope), "seq") == [(2,), (3,)]
 
-def test_a_writer_expires_its_own_old_versions_and_nothing_else(spark, table, monkeypatch):
-    monkeypatch.setattr(states, "GRACE_S", 0)
-    readings_table(spark, table.path).write(days(spark, 1))
-    from_an_earlier_run = table.read()
-    for number in range(2, 7):
-        table.overwrite(days(spark, number), Batch("a", number))
-    assert tuples(from_an_earlier_run, "seq") == [(1,)]
-    assert tuples(table.read(before=Batch("a", 6)), "seq") == [(5,)]
-    assert content(table) == [(6, 0)] and len(table.unused_folders()) == 2
-    assert len(list(Path(table.path).glob("_states/*.json"))) == 3
 
+@pytest.mark.parametrize("when", ["before", "midway", "after"])
+def test_a_stopped_rewrite_is_finished_once_by_the_next_job(spark, table, when):
+    table.append(days(spark, 1, 2, 3))
+    rewritten = table.read().where("seq > 1").withColumn(OUTDOOR, F.lit(9.0))
+    with stopped_at_write(when=when):
+        table.replace(rewritten, clear=table.parts())
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.append(days(spark, 3))
+    table.open().append(days(spark, 3))
+    assert content(table.open()) == [(2, 9), (3, 0), (3, 9)]
 
-def test_a_reader_keeps_the_state_it_started_from(spark, table):
-    table.write(days(spark, 1))
-    earlier = scan(spark, table.path, READINGS)
-    table.overwrite(days(spark, 2))
-    assert tuples(earlier, "seq") == [(1,)] and content(table) == [(2, 0)]
 
+def test_a_rewrite_that_fails_while_staging_leaves_nothing_behind(spark, table):
+    table.append(days(spark, 1))
+    files = data_files(table.path)
+    with pytest.raises(Exception, match="seq must not be null"):
+        table.replace(table.read().withColumn("seq", F.lit(None)))
+    assert content(table.open()) == [(1, 0)] and data_files(table.path) == files
 
-def test_a_failed_write_changes_nothing(spark, table):
-    table.write(days(spark, 1))
-    with stopped_at_commit():
-        table.overwrite(days(spark, 2))
-    assert content(table) == [(1, 0)] and len(table.unused_folders()) == 1
 
-
-def test_a_folder_of_plain_files_is_not_taken_over(spark, table):
+def test_a_folder_of_other_files_is_not_taken_over(spark, table):
     days(spark, 1).write.parquet(table.path)
-    for attempt in (table.create, lambda: table.write(days(spark, 2))):
-        with pytest.raises(FileExistsError):
-            attempt()
+    with pytest.raises(FileExistsError):
+        append_readings(days(spark, 2), table)
     assert tuples(scan(spark, table.path, READINGS), "seq") == [(1,)]
 
 
 def test_a_table_may_gain_columns_but_not_lose_them(spark, table):
-    narrow = Table(spark, table.path, record(POLL), table.part)
-    narrow.write(days(spark, 1).select(*POLL))
-    table.write(days(spark, 2))
-    assert content(table) == [(1, None), (2, 0)]
+    narrow = Table(spark, table.path, record(POLL), daily())
+    narrow.open().append(days(spark, 1).select(*POLL))
+    table.open().append(days(spark, 2))
+    assert tuples(table.read(), "seq", OUTDOOR) == [(1, None), (2, 0)]
     with pytest.raises(ValueError, match="different kind"):
-        narrow.overwrite(narrow.read())
-
-
-def test_a_second_writer_is_refused(spark, table):
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.write(days(spark, 1), check=lambda _: table.write(days(spark, 2)))
-    assert content(table) == [(2, 0)]
-
-
-def test_a_rewrite_from_a_stale_read_is_refused(spark, table):
-    table.write(days(spark, 1))
-    stale = table.read()
-    readings_table(spark, table.path).write(days(spark, 1, value=9.0))
-    with pytest.raises(states.ConcurrentWrite):
-        table.overwrite(stale)
-    assert content(table) == [(1, 0), (1, 9)]
-
-
-def test_a_batch_is_taken_once_and_sees_the_same_table_again(spark, table):
-    table.write(days(spark, 1), batch=Batch("a", 0))
-    for _ in range(2):
-        table.write(days(spark, 2), batch=Batch("a", 1))
-    assert tuples(table.read(before=Batch("a", 1)), "seq") == [(1,)]
-    assert tuples(table.read(before=Batch("a", 0))) == []
-    table.write(days(spark, 3), batch=Batch("b", 0))
-    assert content(table) == [(1, 0), (2, 0), (3, 0)]
-
-
-def test_compaction_keeps_the_rows_and_frees_only_dead_folders(spark, table):
-    table.write(days(spark, 1, 2))
-    table.write(days(spark, 2))
-    table.compact()
-    unused, live = table.unused_folders(), table.read().inputFiles()
-    assert content(table) == [(1, 0), (2, 0), (2, 0)] and len(live) == 2
-    dead = {file.name + file.parent.name for f in unused for file in Path(f).rglob("*.parquet")}
-    assert len(dead) == 2 and not dead & {Path(f).name + Path(f).parent.name for f in live}
+        narrow.open()
 
 
 def test_time_defaults_to_now(spark, table):
@@ -159,7 +109,7 @@ def test_tasks_that_die_midway_leave_no_trace(spark, table, clustered):
             raise RuntimeError("made-up task failure")
 
     rows = days(spark, 1, 2, 3, 4)
-    table.write(rows.mapInArrow(die_on_first_attempt, rows.schema), clustered=clustered)
+    table.append(rows.mapInArrow(die_on_first_attempt, rows.schema), clustered=clustered)
     assert content(table) == [(1, 0), (2, 0), (3, 0), (4, 0)]
 
 

@@ -1,4 +1,4 @@
-"""Streams that are stopped at a commit and resumed, and what they show between batches."""
+"""Streams that are stopped at a write and resumed, and what they show between batches."""
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
@@ -8,16 +8,15 @@ import pytest
 
 from meterlake.jobs.collector import quarantine_table
 from meterlake.plans import all_queries, plain_sql
-from meterlake.schema import HEAT_PUMP_ENERGY, OUTDOOR, SUPPLY
-from meterlake.sources.store import Batch
+from meterlake.schema import HEAT_PUMP_ENERGY, OUTDOOR, RETURN_SERIES, SUPPLY, SUPPLY_SERIES
 from meterlake.sources.tables import readings_table
 from meterlake.streaming import flows, ingest, messages, panels, sequences
-from meterlake.streaming.collector import Collector
-from meterlake.streaming.feeds import Schedule, read_feed
+from meterlake.streaming.collector import StreamCollector
+from meterlake.streaming.feeds import Batch, Schedule, read_feed
 from meterlake.streaming.replay import replay
 from tests.building import CATALOG, arrow_table, at, poll_frames, readings, table, tuples
 from tests.comparing import assert_matches_sql
-from tests.failing import stopped_at_commit
+from tests.failing import data_files, make_unreadable, stopped_at_write
 
 START = "2025-01-31 12:00"
 
@@ -64,29 +63,31 @@ def resumed_results(spark, folders):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         interrupt_replays(patch, die_after_storing)
+        patch.setattr("meterlake.streaming.live.FOLD_EVERY", 2)
+        patch.setattr("meterlake.streaming.live.Ledger.writes", lambda *_: 10**6)
         return {n: pool.submit(all_queries()[n], spark, folders["rough"]) for n in BATCH_HANDLERS}
 
 
 @pytest.mark.parametrize("name", BATCH_HANDLERS)
-def test_a_batch_that_is_run_again_counts_once(resumed_results, folders, name):
+def test_a_batch_that_is_run_again_and_then_folded_counts_once(resumed_results, folders, name):
     assert_matches_sql(resumed_results[name].result(), folders["rough"], plain_sql(name))
 
 
 @pytest.mark.parametrize(
-    "name, commit",
+    "name, write",
     [
-        ("stream_collector", 1),
         ("stream_collector", 2),
-        ("stream_deltas", 1),
-        ("stream_threshold_changes", 1),
+        ("stream_collector", 3),
+        ("stream_deltas", 2),
+        ("stream_threshold_changes", 4),
     ],
 )
-def test_a_stop_between_two_tables_is_made_good(spark, folders, monkeypatch, name, commit):
-    def die_after_commit(run, schedule):
-        with stopped_at_commit(commit, after=True):
+def test_a_stop_between_two_tables_is_made_good(spark, folders, monkeypatch, name, write):
+    def die_while_writing(run, schedule):
+        with stopped_at_write(write):
             run(schedule)
 
-    interrupt_replays(monkeypatch, die_after_commit)
+    interrupt_replays(monkeypatch, die_while_writing)
     folder = folders["rough"]
     assert_matches_sql(all_queries()[name](spark, folder), folder, plain_sql(name))
 
@@ -96,7 +97,8 @@ def feeder(spark, live):
     numbers = itertools.count()
 
     def feed(rows):
-        live.absorb(table(spark, live.feed, rows).select(*live.columns), Batch("a", next(numbers)))
+        number = next(numbers)
+        live.absorb(table(spark, live.feed, rows).select(*live.columns), Batch(number, number + 1))
         return live.current()
 
     return feed
@@ -122,42 +124,99 @@ def once(tmp_path):
     return Schedule(str(tmp_path / "checkpoint"), period_s=0)
 
 
-def test_collector_appends_in_order_and_corrects_after_late_captures(spark, tmp_path, once):
-    frames, dumps = Inbox(spark, tmp_path, "register_frames"), Inbox(spark, tmp_path, "w1_dumps")
-    wide = readings_table(spark, str(tmp_path / "wide"))
-    bystander = {"site_id": 2, "time": at(START), "delta_time": 61.5}
-    wide.write(readings(spark, [{"time": at(START), HEAT_PUMP_ENERGY: 5}, bystander]))
-    waiting = quarantine_table(spark, str(tmp_path / "waiting"))
-    collector = Collector(CATALOG, table(spark, "sensors", []), wide, waiting, f"{tmp_path}/index")
+def poll(seq, kwh, days=0):
+    return poll_frames(seq, at(START, seq * 60 + days * 86400), kwh)
 
-    def poll(seq, kwh, days=0):
-        return poll_frames(seq, at(START, seq * 60 + days * 86400), kwh)
 
-    def deliver(rows):
-        collector.follow(frames.add(rows), dumps.stream, once).awaitTermination()
-        deltas = dict(tuples(wide.read().where("site_id = 1"), "seq", "delta_total_energy_1"))
-        return deltas, [seq for (seq,) in tuples(waiting.read(), "seq")]
+class CollectorRig:
+    """A collector whose wide table starts with one row of site 1 and one of a bystander."""
 
-    files = set(wide.read().inputFiles())
-    assert deliver(poll(1, 10) + poll(2, 20)[:9] + poll(3, 40, 5)) == ({0: None, 1: 5, 3: 30}, [2])
-    assert files < set(wide.read().inputFiles())
-    assert deliver(poll(2, 20)[9:]) == ({0: None, 1: 5, 2: 10, 3: 20}, [])
-    assert deliver(poll(2, 25)[20:]) == ({0: None, 1: 5, 2: 15, 3: 15}, [])
-    assert tuples(wide.read().where("site_id = 2"), "delta_time") == [(61.5,)]
+    def __init__(self, spark, folder, **options):
+        self._inboxes = [Inbox(spark, folder, name) for name in ("register_frames", "w1_dumps")]
+        self._schedule = Schedule(str(folder / "checkpoint"), period_s=0)
+        self.wide = readings_table(spark, str(folder / "wide"))
+        bystander = {"site_id": 2, "time": at(START), "delta_time": 61.5}
+        self.wide.append(readings(spark, [{"time": at(START), HEAT_PUMP_ENERGY: 5}, bystander]))
+        self.waiting, sensors = quarantine_table(spark, f"{folder}/waiting"), table(spark, "sensors", [])
+        self.job = StreamCollector(CATALOG, sensors, self.wide, self.waiting, **options)
 
+    def deliver(self, rows):
+        frames, dumps = self._inboxes
+        self.job.follow(frames.add(rows), dumps.stream, self._schedule).awaitTermination()
 
-def test_punctual_polls_are_appended_once_the_watermark_has_passed(spark, tmp_path, once):
-    inbox = Inbox(spark, tmp_path, "register_frames")
-    polls = ingest.MeterPolls(spark, str(tmp_path / "out"), CATALOG)
-    first, second, third = (poll_frames(seq, at(START, seq * 300), 1) for seq in (1, 2, 3))
+    def state(self):
+        deltas = tuples(self.wide.read().where("site_id = 1"), "seq", "delta_total_energy_1")
+        return dict(deltas), [seq for (seq,) in tuples(self.waiting.read(), "seq")]
 
-    def deliver(rows):
-        polls.follow_punctual(inbox.add(rows), once).awaitTermination()
-        return tuples(polls.current(), "seq", "channels_read")
 
-    assert deliver(first[:20]) == []
-    assert deliver(first[20:29] + second) == [(1, 29)]
-    assert deliver(first[29:] + third) == [(1, 29), (2, 30)]
+def test_collector_only_appends_until_it_settles_a_real_change(spark, tmp_path):
+    rig = CollectorRig(spark, tmp_path, settle_every=2)
+    rig.deliver(poll(1, 10) + poll(2, 20)[:9] + poll(3, 40, 5))
+    files = data_files(rig.wide.path, "utc_date=*")
+    rig.deliver(poll(1, 10)[:1])
+    assert rig.state() == ({0: None, 1: 5, 3: 30}, [2])
+    assert data_files(rig.wide.path, "utc_date=*") == files
+
+    files = data_files(tmp_path)
+    rig.deliver(poll(2, 20)[9:])
+    assert rig.state() == ({0: None, 1: 5, 2: 10, 3: 30}, [2]) and files < data_files(tmp_path)
+    rig.deliver(poll(2, 25)[20:])
+    assert rig.state() == ({0: None, 1: 5, 2: 15, 3: 15}, [])
+    assert tuples(rig.wide.read().where("site_id = 2"), "delta_time") == [(61.5,)]
+
+
+def test_a_stopped_settlement_is_finished_by_the_next(spark, tmp_path):
+    rig = CollectorRig(spark, tmp_path)
+    rig.deliver(poll(-1, 1) + poll(2, 20)[:9])
+    with stopped_at_write(table=rig.wide):
+        rig.job.settle()
+    rig.job.settle()
+    assert rig.state() == ({-1: None, 0: 4}, [2]) and rig.wide.read().count() == 3
+
+
+@pytest.mark.parametrize("kind, added", [(panels.DailyExtremes, 1), (panels.DailyConsumption, 2)])
+def test_a_late_row_adds_what_it_changes_and_a_repeat_adds_nothing(spark, tmp_path, kind, added):
+    live = kind(spark, str(tmp_path))
+    feed = feeder(spark, live)
+
+    def reading(site, day, value):
+        return {"site_id": site, "time": at(START, day * 86400), OUTDOOR: value, HEAT_PUMP_ENERGY: value}
+
+    feed([reading(site, day, day) for site in range(20) for day in (-40, -3, -2, -1)])
+    files, count = data_files(tmp_path), live.table.read(["2025-01-01"]).count()
+    make_unreadable(data_files(tmp_path, "month=2024-*"))
+    feed([reading(7, -3, -3)])
+    assert data_files(tmp_path) == files
+    feed([reading(7, -3, -2.5)])
+    assert files < data_files(tmp_path) and live.table.read(["2025-01-01"]).count() == count + added
+
+
+def test_an_overtaken_poll_is_reported_once(spark, tmp_path):
+    def arrivals(live):
+        feed = feeder(spark, live)
+        for seq in (1, 3, 2, 2, 1, 4):
+            values = {"l1_energy_2": seq, SUPPLY: 95 if seq == 2 else 30}
+            result = feed([{"seq": seq, "time": at(START, seq)} | values])
+        return result
+
+    deltas = tuples(arrivals(sequences.Deltas(spark, f"{tmp_path}/a")), "seq", "late", "delta_l1_energy_2")
+    assert deltas == [(1, False, None), (2, True, None), (3, False, 2), (4, False, 1)]
+    alerts = sequences.ThresholdAlerts(spark, f"{tmp_path}/b")
+    assert arrivals(alerts).isEmpty()
+    assert tuples(alerts.overtaken.read(), "seq", "level", "value") == [(2, "red", 95)]
+
+
+def test_the_spread_pairs_each_minutes_latest_values_across_batches(spark, tmp_path):
+    names = {"S": SUPPLY_SERIES, "R": RETURN_SERIES}
+    rules = table(spark, "route_rules", [{"topic": t, "measurement": names[t]} for t in "SSR"])
+    feed = feeder(spark, messages.SupplyReturnSpread(spark, str(tmp_path), rules))
+
+    def deliver(*sent):
+        pairs = feed([{"time": at(START, s), "topic": t, "payload": c} for s, t, c in sent])
+        return tuples(pairs, "supply_celsius", "return_celsius", "spread")
+
+    assert deliver((59.999, "S", 35), (60, "R", 20)) == []
+    assert deliver((0, "R", 30), (59.999, "S", 36), (1, "S", 99), (2, "R", None)) == [(36, 30, 6)]
 
 
 def test_a_late_clock_gets_no_deltas_and_is_no_predecessor(spark, tmp_path):
@@ -191,7 +250,7 @@ def test_a_late_reading_corrects_the_next_day_months_later(spark, tmp_path):
     assert deliver(("2025-01-05", 20)) == [None, 1, 18, 30]
 
 
-def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path):
+def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path, monkeypatch):
     trailing = panels.TrailingRange(spark, str(tmp_path))
     feed = feeder(spark, trailing)
 
@@ -202,7 +261,9 @@ def test_the_trailing_range_moves_on_with_each_batch(spark, tmp_path):
     assert deliver(0, 89, 90) == [0, 89, 90]
     assert deliver(450) == [90, 450]
     assert deliver(10, 90) == [90, 90, 450]
-    assert len(trailing.table.parts()) == 2
+    monkeypatch.setattr(trailing.table, "writes", lambda _: 60)
+    trailing.table.fold()
+    assert tuples(spark.read.parquet(str(tmp_path)), "seq") == [(90,), (90,), (450,)]
 
 
 def test_a_late_message_joins_two_spells_across_midnight(spark, tmp_path):
@@ -228,8 +289,7 @@ def test_one_series_is_read_from_its_own_folder(spark, tmp_path, once):
         assert tuples(points, "measurement") == [(name,)]
 
 
-def test_a_periodic_query_picks_up_new_files_and_compacts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("meterlake.streaming.live.MAX_SCATTERED_WRITES", 1)
+def test_a_periodic_query_picks_up_new_files(spark, tmp_path):
     uploads = Inbox(spark, tmp_path, "readings")
     wide = ingest.UploadedReadings(spark, str(tmp_path / "out"))
     first, second = ({"seq": seq, "time": at(START), OUTDOOR: 1} for seq in (1, 2))
@@ -241,4 +301,4 @@ def test_a_periodic_query_picks_up_new_files_and_compacts(spark, tmp_path, monke
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(wide.current(), "seq") == [(1,), (2,)] and len(wide.current().inputFiles()) == 1
+    assert tuples(spark.read.parquet(wide.table.path), "seq") == [(1,), (2,)]
