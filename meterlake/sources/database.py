@@ -156,8 +156,10 @@ class Database:
         select = f"SELECT {extremes} FROM {self.table} WHERE {_during(scope.start, end)}"
         fields, cuts = self._query(select).first(), []
         if fields[0]:
-            first, last = datetime(*fields[:6]), datetime(*fields[6:])
-            cuts = [first + (last - first) * n / self.connections for n in range(1, self.connections)]
+            # Some databases give the second with its fraction.
+            first, last = (datetime(*map(int, part)) for part in (fields[:6], fields[6:]))
+            length = (last - first) / self.connections
+            cuts = [first + length * number for number in range(1, self.connections)]
         return [_during(*ends) for ends in pairwise([scope.start, *cuts, end])]
 
     def _fetch(self, columns: Sequence[str], scope: Scope = Scope()) -> DataFrame:
