@@ -103,13 +103,15 @@ class Mix:
         end, block_begin = begin + F.col("size"), F.col("block") * size
         blocks = F.expr(f"sequence(begin div {size}, (begin + size - 1) div {size})")
         first = F.greatest(begin, block_begin)
+        # Spark takes the blocks to be as few as the sources they unfold from, and would broadcast.
+        awarded = self.blocks.hint("merge")
         return (
             self.documents.where(F.col("size") > 0)
             .withColumn("epoch", F.explode(F.lit(list(range(self.max_epochs)))))
             .withColumn("begin", F.col("epoch") * F.col("source_size") + F.col("offset"))
             .where(begin < F.col("target") + size)
             .withColumn("block", F.explode(blocks))
-            .join(self.blocks, ["number", "block"])
+            .join(awarded, ["number", "block"])
             .withColumn("start", first - begin)
             .withColumn("length", F.least(end, block_begin + size) - first)
         )
