@@ -6,6 +6,8 @@ texts are cut where no token can cross, and it is asked only for words not seen
 
 import json
 import os
+import string
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,10 +27,16 @@ from meterlake.llm.texts import IS_SPACE, cut, flatten, offsets_of, segments
 ID = np.dtype("<u4")
 
 _SEGMENT_BYTES = 4 << 20
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 40 << 20
+_MEMORY_PAGES = 64
 _WORDS_PER_CALL = 64
 # By byte value: the first UTF-8 bytes of all white space characters beyond ASCII.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# Cut off after a letter, so that a word is not learned again with each of them.
+_MARKS = ",.;:!?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -36,8 +44,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, where no token runs from a word into a space."""
+def _splits_after_words(definition: dict) -> bool:
+    """Whether this is a plain byte-level BPE: no token runs from a word into a space or mark."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -47,19 +55,19 @@ def _splits_before_spaces(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             any(map(added.get, ("lstrip", "rstrip", "single_word")))
-            or any(map(str.isspace, added["content"]))
+            or any(sign.isspace() or sign in _MARKS for sign in added["content"])
             for added in definition["added_tokens"]
         )
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 ``data``, whether white space certainly follows a word there."""
-    spaces = np.flatnonzero(data <= 0x20)
-    one, two, three = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    certain = IS_SPACE[data[spaces]] & (one > 0x20) & ~_MAY_OPEN_SPACE[two] & ~_MAY_OPEN_SPACE[three]
+    """For each offset into UTF-8 ``data``, whether a space or mark certainly ends a word there."""
+    places = np.flatnonzero(data <= max(_MARKS.encode()))
+    own, one, two, three = (data.take(places - back, mode="clip") for back in range(4))
+    after_word = (one > 0x20) & ~_MAY_OPEN_SPACE[two] & ~_MAY_OPEN_SPACE[three]
     starts = np.zeros(len(data) + 1, bool)
-    starts[spaces[certain]] = True
+    starts[places] = IS_SPACE[own] & after_word | _IS_MARK[own] & _IS_LETTER[one]
     return starts
 
 
@@ -72,13 +80,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _splits_after_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._bytes_of[number] = len(added.content.encode())
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._pages: deque[pa.RecordBatch] = deque()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between the texts."""
@@ -109,17 +117,23 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of some distinct words, from memory as far as possible."""
-        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        words, known = words.cast(pa.binary()), pa.Table.from_batches(self._pages, _KNOWN)
+        asked = pc.index_in(known["word"], words)
+        recalled, rows = asked.drop_null().to_numpy(), np.full(len(words), -1)
+        rows[recalled] = np.arange(len(recalled))
         unknown = words.filter(rows < 0)
-        rows[rows < 0] = len(self._known_words) + np.arange(len(unknown))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._learn(unknown)])
-        self._known_words = pa.concat_arrays([self._known_words, unknown])
-        ids = self._known_ids.take(rows)
-        if self._known_words.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            self._known_words, self._known_ids = words, ids
-        return ids
+        rows[rows < 0] = np.arange(len(recalled), len(words))
+        learned = self._learn(unknown).cast(pa.binary())
+        self._remember(pa.record_batch([unknown, learned], _KNOWN))
+        return pa.concat_arrays([*known["ids"].filter(asked.is_valid()).chunks, learned]).take(rows)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        """Memory grows and forgets by the page, so it is never copied as a whole."""
+        if self._pages and self._pages[-1].nbytes < _MEMORY_BYTES // _MEMORY_PAGES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        while sum(kept.nbytes for kept in self._pages) > _MEMORY_BYTES:
+            self._pages.popleft()
 
 
 # A worker keeps its encoder, and so the words it knows, from one task to the next.
@@ -151,3 +165,5 @@ class Tokenization:
                 ids, offsets = _encoder(self._definition.value).encode(batch["text"][rows])
                 closed = np.insert(ids, offsets[1:], self.end_id)
                 yield Encoded(batch["doc_id"][rows], closed, offsets + np.arange(len(offsets)))
+        # The worker lives on, and its next task may be of another kind.
+        pa.default_memory_pool().release_unused()

@@ -19,6 +19,7 @@ from meterlake.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, odd_rows, prose
 
 PIECES = [*" \n\t\r\x1c \u0085 　", "a", "é", "à", "'s", "'", "1", "…", "😀", "<|endoftext|>"]
+PIECES += [*",.?", "'l", "Z"]
 
 
 @cache
@@ -52,6 +53,13 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert_same_ids([prose(seed, 300), "x" * 5000])
 
 
+def test_an_added_token_with_a_mark_stays_whole():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.add_tokens(["e.g."])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(["a, e.g. b"]))
+    assert ids.tolist() == tokenizer.encode("a, e.g. b", add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     assert_same_ids(ODD_TEXTS[1:], "word_bpe_49k.json")
 
