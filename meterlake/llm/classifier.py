@@ -23,6 +23,7 @@ from meterlake.session import materialize
 
 # Evidence is summed in whole multiples of this, so that the order of summing cannot matter.
 _UNIT = 1e-5
+_BUCKETS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -123,8 +124,9 @@ def _evidence(sample: DataFrame, subwords: Subwords, padding: int, sizes: list[i
                 roots = np.rint(np.sqrt(weights) / _UNIT).astype(np.int64)
                 for row, terms in zip(sums, (1, roots, roots * roots, roots * label)):
                     row[buckets] += terms
-        used = np.flatnonzero(sums[0])
-        yield pa.record_batch([used, *sums[:, used]], ["bucket", *names])
+        for first in range(0, sums.shape[1], _BUCKETS_AT_ONCE):
+            used = first + np.flatnonzero(sums[0, first : first + _BUCKETS_AT_ONCE])
+            yield pa.record_batch([used, *sums[:, used]], ["bucket", *names])
 
     partial = sample.mapInArrow(sum_up, ", ".join(f"{name} long" for name in ["bucket", *names]))
     seen, total, squares, in_ones = (F.sum(name).cast("double") for name in names)
