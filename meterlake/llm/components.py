@@ -56,20 +56,23 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stars(held)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _NODES_AT_ONCE // 2) -> DataFrame:
     """From edges between ``node`` and ``root``, one edge from each node to its component's least.
 
     That least node has no row. Each pass contracts what a task can see, and then moves edges on
     from roots that have a smaller root themselves. Rows are grouped by node, never by root, so a
-    huge component stays spread out. Every pass is kept in the shared folder.
+    huge component stays spread out. Every pass is kept in the shared folder. The more a task
+    sees, the fewer passes it takes, so partitions are merged up to ``edges_per_task``.
     """
     ship_package(edges.sparkSession)
+    tasks = edges.count() // edges_per_task + 1
     edges = edges.select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
     while True:
         linked = F.array_append(F.collect_set("root"), F.col("node")).alias("linked")
-        edges = materialize(edges.groupBy("node").agg(linked).mapInArrow(_contract, EDGES))
+        lists = edges.groupBy("node").agg(linked).coalesce(tasks)
+        edges = materialize(lists.mapInArrow(_contract, EDGES))
         ends = edges.selectExpr("stack(2, node, root, root, cast(null as long)) as (root, above)")
         roles = F.count("above") + F.max(F.isnull("above").cast("int"))
         summary = ends.groupBy("root").agg(F.min("above").alias("above"), roles.alias("roles"))

@@ -89,12 +89,13 @@ def test_full_buckets_are_split_without_losing_links(spark, distance, max_bucket
     assert links and groups_of(fingerprints, links) == close_groups(fingerprints, distance)
 
 
-def test_long_chains_and_stars_are_joined_across_tasks(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 1000])
+def test_long_chains_and_stars_are_joined_across_tasks(spark, edges_per_task):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = random.Random(2).sample(range(100), 100)
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7)]
-    roots = connected_components(session.createDataFrame(pairs, EDGES)).collect()
+    roots = connected_components(session.createDataFrame(pairs, EDGES), edges_per_task).collect()
     assert sorted(map(tuple, roots)) == [(n, 0) for n in range(1, 100)] + [
         (n, 500) for n in (*range(501, 600), 999)
     ]
