@@ -58,7 +58,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     scanned = load(spark, folder, "documents").select("doc_id", find_secrets().alias("found"))

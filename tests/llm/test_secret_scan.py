@@ -27,12 +27,13 @@ SPANS = {
     "-----BEGIN PRIVATE KEY-----\nx\n-----END PRIVATE KEY----- x": [("private_key", 0, 55)],
 }
 
+REPEATS = st.sampled_from(["?", "*", "+", "{2}", "{1,3}?", "++"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "Bc", "abc", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", "(?!a)"]),
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.tuples(inner, inner).map("({0[0]}|{0[1]})".format),
-        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{1,3}?", "++"])).map("(?i:{0[0]}){0[1]}".format),
+        st.tuples(inner, REPEATS).map("(?i:{0[0]}){0[1]}".format),
     ),
     max_leaves=8,
 )
