@@ -74,13 +74,7 @@ def test_a_batch_that_is_run_again_and_then_folded_counts_once(resumed_results,
 
 
 @pytest.mark.parametrize(
-    "name, write",
-    [
-        ("stream_collector", 2),
-        ("stream_collector", 3),
-        ("stream_deltas", 2),
-        ("stream_threshold_changes", 4),
-    ],
+    "name, write", [("stream_collector", 2), ("stream_deltas", 2), ("stream_threshold_changes", 4)]
 )
 def test_a_stop_between_two_tables_is_made_good(spark, folders, monkeypatch, name, write):
     def die_while_writing(run, schedule):
@@ -165,6 +159,15 @@ def test_collector_only_appends_until_it_settles_a_real_change(spark, tmp_path):
     assert tuples(rig.wide.read().where("site_id = 2"), "delta_time") == [(61.5,)]
 
 
+@pytest.mark.parametrize("write", [3, 4], ids=["rows", "index"])
+def test_a_collector_stopped_within_a_batch_stores_each_poll_once(spark, tmp_path, write):
+    rig = CollectorRig(spark, tmp_path)
+    with stopped_at_write(write):
+        rig.deliver(poll(1, 10) + poll(2, 20))
+    rig.deliver(poll(3, 50))
+    assert rig.state() == ({0: None, 1: 5, 2: 10, 3: 30}, []) and rig.wide.read().count() == 5
+
+
 def test_a_stopped_settlement_is_finished_by_the_next(spark, tmp_path):
     rig = CollectorRig(spark, tmp_path)
     rig.deliver(poll(-1, 1) + poll(2, 20)[:9])
