@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def drawn_share(rows: DataFrame, draw: Column, share: float) -> DataFrame:
+    """About ``share`` of the rows: those whose 64-bit hash ``draw`` is lowest."""
+    return rows.where(draw < F.lit(int((share - 0.5) * 2**64))) if share < 1 else rows
+
+
 def bounded_sample(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
     """The ``size`` of ``total`` rows with the lowest 64-bit hash ``draw``.
 
     All but a few times as many are ruled out before any row leaves its task.
     """
-    share = (2 * size + 64) / max(total, 1)
-    likely = rows.where(draw < F.lit(int((share - 0.5) * 2**64))) if share < 1 else rows
-    return likely.orderBy(draw).limit(size)
+    return drawn_share(rows, draw, (2 * size + 64) / max(total, 1)).orderBy(draw).limit(size)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

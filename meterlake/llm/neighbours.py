@@ -2,7 +2,8 @@
 
 Every row is stored in the partition that a router finds most probable for it. A query visits
 its most probable partitions, and the rows there are ranked by their exact scores. How many it
-must visit depends on the data, so that number is measured against brute force.
+must visit depends on the data, so that number is measured against brute force. A larger table
+gets more partitions, not larger ones.
 
 Rows are ``vec_id`` and ``embedding``; other columns are ignored. Those with a null id, or with
 a vector that is null, empty, all zero, or holds a null or non-finite component, take no part.
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.learning import bounded_sample
-from meterlake.llm.partitions import Router, learn_router
+from meterlake.llm.learning import bounded_sample, drawn_share
+from meterlake.llm.partitions import Router, RouterTree, learn_router
 from meterlake.llm.shipping import ship_package
 from meterlake.llm.texts import offsets_of
 from meterlake.session import materialize
@@ -46,6 +47,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _slices(queries: pa.Array | pa.Table, scores_each: int) -> list:
+    step = max(1, _SCORES_AT_ONCE // scores_each)
+    return [queries.slice(start, step) for start in range(0, len(queries), step)]
+
+
 def _nearest(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
     """The ``k`` best rows for each query.
 
@@ -76,21 +82,24 @@ class PartitionIndex:
 
     rows: DataFrame
     sizes: np.ndarray
-    router: Router
+    router: RouterTree
     tile_rows: int
 
     def _routed(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """One row per id, with its ``route``: further than ``probes`` if that holds too few rows."""
         router, sizes = self.router, self.sizes
 
-        @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array) -> pa.Array:
-            ranking = router.ranking(_matrix(vectors, len(router.weights)))
+        def routes_of(vectors: pa.Array) -> pa.Array:
+            ranking = router.ranking(_matrix(vectors, router.dimensions))
             seen = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
             visited = (np.arange(len(sizes)) < probes) | (seen <= k)
             offsets = offsets_of(visited.sum(1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
 
+        @F.arrow_udf("array<int>")
+        def route(vectors: pa.Array) -> pa.Array:
+            return pa.concat_arrays([routes_of(some) for some in _slices(vectors, len(sizes))])
+
         by_id = usable(queries).groupBy(F.col("vec_id").alias("query_id"))
         single = by_id.agg(F.min("embedding").alias("embedding"))
         return materialize(single.withColumn("route", route("embedding")))
@@ -107,15 +116,13 @@ class PartitionIndex:
         row_tiles, query_tiles = (
             _per_partition(-(-counts // self.tile_rows)) for counts in (self.sizes, visitors)
         )
-        is_busy, dimensions = (row_tiles > 0) & (query_tiles > 0), len(self.router.weights)
+        is_busy, dimensions = (row_tiles > 0) & (query_tiles > 0), self.router.dimensions
 
         def compare(asking: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(asking) or not len(stored):
                 return pa.table({})
             ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"], dimensions)
-            step = max(1, _SCORES_AT_ONCE // len(ids))
-            starts = range(0, len(asking), step)
-            return pa.concat_tables(_nearest(asking.slice(at, step), ids, vectors, k) for at in starts)
+            return pa.concat_tables(_nearest(some, ids, vectors, k) for some in _slices(asking, len(ids)))
 
         def one_of(tiles: Column, key: str) -> Column:
             return F.pmod(F.xxhash64(key), tiles)
@@ -150,27 +157,67 @@ def _count_by_partition(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(number, 0) for number in range(partitions)])
 
 
+def _home(router: Router | RouterTree, dimensions: int) -> Column:
+    @F.arrow_udf("int")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.home(_matrix(embeddings, dimensions)), pa.int32())
+
+    return home("embedding")
+
+
+def _learn_routers(
+    vectors: DataFrame, partitions: int, partition_rows: int, sample_size: int, seed: int
+) -> RouterTree:
+    """The regions are learned here, and their partitions in tasks, all from distinct vectors."""
+    draw, distinct = F.xxhash64(F.lit(seed), "embedding"), vectors.select("embedding").distinct()
+    longest = F.nvl(F.max(F.size("embedding")), F.lit(1))
+    total, dimensions = vectors.agg(F.approx_count_distinct(draw), longest).first()
+    sample = bounded_sample(distinct, draw, sample_size, total).toArrow()
+    top = learn_router(_matrix(sample["embedding"], dimensions), partitions, seed)
+    share = min(1.0, len(top.bias) * sample_size / max(total, 1))
+
+    def divide(region: pa.Table) -> pa.Table:
+        own = _matrix(region.sort_by("place")["embedding"], dimensions)
+        router = learn_router(own, region["parts"][0].as_py(), seed)
+        fitted = {"weights": [router.weights.ravel()], "bias": [router.bias]}
+        return pa.table({"region": region["region"][:1], **fitted})
+
+    in_region = Window.partitionBy("region")
+    parts = F.least(F.floor(F.count("*").over(in_region) / share / partition_rows), F.lit(partitions))
+    divided = (
+        drawn_share(distinct, draw, share)
+        .withColumn("region", _home(top, dimensions))
+        .withColumns({"parts": parts, "place": F.row_number().over(in_region.orderBy(draw))})
+        .where((F.col("parts") > 1) & (F.col("place") <= sample_size))
+        .groupBy("region")
+        .applyInArrow(divide, "region int, weights array<double>, bias array<double>")
+    )
+    regions = [Router.undivided(dimensions)] * len(top.bias)
+    for region, weights, bias in zip(*divided.toArrow().columns):
+        matrix = weights.values.to_numpy().reshape(dimensions, -1)
+        regions[region.as_py()] = Router(matrix, bias.values.to_numpy())
+    return RouterTree(top, regions)
+
+
 def build_index(
     rows: DataFrame,
     partitions: int = 128,
+    partition_rows: int = 2048,
     sample_size: int = 8192,
     tile_rows: int = 16384,
     seed: int = 0,
 ) -> PartitionIndex:
-    """Learn the partitions from at most ``sample_size`` rows, and then index every row."""
+    """Learn the partitions from samples, and then index every row.
+
+    The space is cut into up to ``partitions`` regions. Each is cut again into up to as many, as
+    far as that leaves about ``partition_rows`` distinct vectors or more in each. Every cut is
+    learned from at most ``sample_size`` vectors.
+    """
     ship_package(rows.sparkSession)
     vectors = usable(rows)
-    total, dimensions = vectors.agg(F.count("*"), F.nvl(F.max(F.size("embedding")), F.lit(1))).first()
-    draw = F.xxhash64(F.lit(seed), "vec_id", "embedding")
-    sample = bounded_sample(vectors, draw, sample_size, total).toArrow()
-    router = learn_router(_matrix(sample["embedding"], dimensions), partitions, seed)
-
-    @F.arrow_udf("int")
-    def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.ranking(_matrix(embeddings, dimensions))[:, 0], pa.int32())
-
-    indexed = materialize(vectors.withColumn("partition", home("embedding")))
-    return PartitionIndex(indexed, _count_by_partition(indexed, len(router.bias)), router, tile_rows)
+    router = _learn_routers(vectors, partitions, partition_rows, sample_size, seed)
+    indexed = materialize(vectors.withColumn("partition", _home(router, router.dimensions)))
+    return PartitionIndex(indexed, _count_by_partition(indexed, router.partitions), router, tile_rows)
 
 
 def nearest_neighbours(

@@ -1,14 +1,17 @@
 """Learning a partition of a vector space from a sample (Dong, Indyk, Razenshteyn, Wagner, 2020).
 
 The sample's neighbour graph is cut into equal parts that keep most edges inside. A softmax
-classifier then learns to tell, for any vector, in which parts its neighbours lie.
+classifier then learns to tell, for any vector, in which parts its neighbours lie. Doing the same
+again within each part squares the number of partitions, while no single sample grows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from meterlake.llm.learning import descend, softmax
+from meterlake.llm.texts import offsets_of
 
 _GRAPH_NEIGHBOURS = 32
 _MIN_PART = 16
@@ -82,18 +85,62 @@ class Router:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def undivided(cls, dimensions: int) -> "Router":
+        """The router to a single partition."""
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition."""
+        return (_unit(vectors) @ self.weights + self.bias).argmax(1)
+
+    def log_probabilities(self, directions: np.ndarray) -> np.ndarray:
+        """Per vector of length one, the logarithm of each partition's probability."""
+        logits = directions @ self.weights + self.bias
+        logits -= logits.max(1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to regions, and for each region one to its partitions, which are numbered through."""
+
+    top: Router
+    regions: Sequence[Router]
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.top.weights)
+
+    @property
+    def partitions(self) -> int:
+        return sum(len(router.bias) for router in self.regions)
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The most probable partition of each vector's most probable region."""
+        regions = self.top.home(vectors)
+        homes = offsets_of([len(router.bias) for router in self.regions])[regions]
+        for region in np.unique(regions):
+            homes[regions == region] += self.regions[region].home(vectors[regions == region])
+        return homes
+
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, all partitions from the most probable to the least."""
-        return np.argsort(-(_unit(vectors) @ self.weights + self.bias), axis=1, kind="stable")
+        directions = _unit(vectors)
+        joint = [
+            of_region[:, None] + router.log_probabilities(directions)
+            for of_region, router in zip(self.top.log_probabilities(directions).T, self.regions)
+        ]
+        return np.argsort(-np.hstack(joint), axis=1, kind="stable")
 
 
 def learn_router(sample: np.ndarray, partitions: int, seed: int, steps: int = 600) -> Router:
     """Fit a router. The number of partitions is rounded down to a power of two that the sample fills."""
     count, dimensions = sample.shape
     levels = max(min(partitions, count // _MIN_PART), 1).bit_length() - 1
-    weights, bias = np.zeros((dimensions, 1 << levels), np.float32), np.zeros(1 << levels, np.float32)
     if not levels:
-        return Router(weights, bias)
+        return Router.undivided(dimensions)
+    weights, bias = np.zeros((dimensions, 1 << levels), np.float32), np.zeros(1 << levels, np.float32)
     # By direction: otherwise the few longest vectors would be everyone's neighbours.
     directions, random = _unit(sample).astype(np.float32), np.random.default_rng(seed)
     graph = neighbour_graph(directions, min(_GRAPH_NEIGHBOURS, count >> levels))

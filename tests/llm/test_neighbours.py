@@ -42,6 +42,22 @@ def test_recall_holds_for_vectors_of_any_length(spark, noise, most_probes):
     assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
 
 
+def test_a_larger_table_gets_more_partitions_and_queries_visit_few_of_them(spark):
+    vectors = np.random.default_rng(2).normal(size=(12_000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    small, large, again = (
+        build_index(table, partitions=8, partition_rows=120, sample_size=800)
+        for table in (rows.where("vec_id < 1000"), rows, rows.repartition(3))
+    )
+    assert (len(small.sizes), len(large.sizes)) == (8, 64)
+    assert large.sizes.sum() == 12_000 and large.sizes.max() < 400
+    assert large.sizes.tolist() == again.sizes.tolist()
+    found = large.search(rows.where("vec_id % 200 = 0"), 10, probes=6).collect()
+    truth = {(query, row) for query, _, row, _ in brute_force(vectors, range(0, 12_000, 200), 10)}
+    assert len({(row.query_id, row.vec_id) for row in found} & truth) >= 0.95 * len(truth)
+
+
 def test_a_crowd_of_copies_is_tiled_and_ties_go_to_the_smaller_id(spark):
     vectors = clustered(600, 1)
     vectors[::3] = vectors[0]
