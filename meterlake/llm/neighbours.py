@@ -11,7 +11,7 @@ A vector shorter than the index's longest counts as padded with zeros.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +85,24 @@ class PartitionIndex:
     router: RouterTree
     tile_rows: int
 
+    def contenders(self, k: int) -> "PartitionIndex":
+        """The index for searches of up to ``k`` neighbours: the same results from fewer rows.
+
+        No router can part equal vectors, and they tie for every query. So only their ``k`` least
+        ids can be returned, and one more in place of the query's own. This keeps a large group of
+        copies from being compared with itself; partitions that fit one tile are not worth a shuffle.
+        """
+        crowded = np.flatnonzero(self.sizes > self.tile_rows).tolist()
+        if not crowded:
+            return self
+        place = F.dense_rank().over(Window.partitionBy("partition", "embedding").orderBy("vec_id"))
+        is_crowded = F.col("partition").isin(crowded)
+        placed = self.rows.where(is_crowded).withColumn("place", place)
+        leading = materialize(placed.where(F.col("place") <= k + 1).drop("place"))
+        sizes = self.sizes.copy()
+        sizes[crowded] = _count_by_partition(leading, len(sizes))[crowded]
+        return replace(self, rows=self.rows.where(~is_crowded).unionByName(leading), sizes=sizes)
+
     def _routed(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """One row per id, with its ``route``: further than ``probes`` if that holds too few rows."""
         router, sizes = self.router, self.sizes
@@ -230,6 +248,7 @@ def nearest_neighbours(
     than ``k`` remain, all are returned. Repeated rows of the index are neighbours each. Queries
     that share an id count once, with the least of their vectors.
     """
+    index = index.contenders(k)
     recalls = index.recall_by_probes(queries, k)
     probes = min(int(np.searchsorted(recalls, recall)) + 1, len(recalls))
     _log.info("probing %d of %d partitions: recall %.3f", probes, len(recalls), recalls[probes - 1])

@@ -67,6 +67,16 @@ def test_a_crowd_of_copies_is_tiled_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found)) == list(brute_force(vectors, range(60), 5))
 
 
+def test_copies_that_lose_every_tie_are_not_compared(spark):
+    vectors = clustered(600, 1)
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(rows, partitions=4, tile_rows=150)
+    assert (index.sizes.sum(), index.contenders(5).sizes.sum()) == (600, 400 + 6)
+    found = nearest_neighbours(index, rows.where("vec_id % 10 = 0"), 5, recall=1.0).collect()
+    assert sorted(map(tuple, found)) == list(brute_force(vectors, range(0, 600, 10), 5))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     usable = [(10, [1.0, 2.0]), (11, [-3.0]), (12, [1.0, 1.0]), (12, [1.0, 1.0])]
