@@ -2,7 +2,8 @@
 
 Abuse is a few words in much other text, and is often misspelled to get past word lists. So the
 bag holds long, case-folded character n-grams: a spelling that was never seen shares most of
-their vectors with one that was.
+their vectors with one that was. Few n-grams carry abuse, so fewer get a vector than for quality;
+more would only learn the topics of the sample.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from meterlake.llm.subwords import Subwords
 
 THRESHOLD = 0.7
 SUBWORDS = Subwords(ngram_lengths=(3, 4, 5, 6), fold_case=True)
-_PADDING = 50
+TRAINING = Training(vocabulary=512, rate=0.3)
+_PADDING = 200
 
 
-def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> Classifier:
     """Learn ``labels.toxic`` from a sample that ``training`` bounds. ``score`` then rates texts.
 
     Null labels and ids teach nothing, and repeated rows count once. Null texts are empty. With
