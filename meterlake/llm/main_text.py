@@ -8,19 +8,48 @@ Pages are often minified, so lines come from the page's blocks, not from its lin
 blank lines stand for the distance between containers.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.markup import Line, Place, strip_markup
+from meterlake.llm.markup import HEADINGS, Line, Place, strip_markup
 from meterlake.llm.shipping import ship_package
 from meterlake.llm.texts import or_empty
 
 # How many times its length a passage weighs for each sign that it is the article.
 _SIGN_WEIGHT = 4
+# How sites head their readers' comments.
+_COMMENTS = re.compile(r"(?i)(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?|leave a (comment|reply)")
+
+
+def _before_comments(lines: list[Line], surge: int) -> list[Line]:
+    """The page up to a container headed as comments that follows the headline and some prose."""
+    signs = [at for at, line in enumerate(lines) if line.place.block == "h1" or line.place.in_article]
+    follows_prose = False
+    for at in range(max(signs, default=0) + 1, len(lines)):
+        above, place = lines[at - 1].place, lines[at].place
+        follows_prose |= above.block != "h1" and _length(lines[at - 1], surge) >= surge
+        opens = (above.box, above.nameless) != (place.box, place.nameless)
+        if follows_prose and opens and place.block in HEADINGS and _COMMENTS.fullmatch(lines[at].text):
+            return lines[:at]
+    return lines
+
+
+def _set_apart(lines: list[Line], surge: int) -> Iterator[Line]:
+    """Where nameless containers mostly hold several lines, one with a single line is no paragraph."""
+    lines_in, surplus = Counter(line.place.nameless for line in lines), Counter()
+    for line in lines:
+        surplus[line.place.box] += _length(line, surge) * (1 if lines_in[line.place.nameless] > 1 else -1)
+    for line in lines:
+        place = line.place
+        is_stray = place.nameless and lines_in[place.nameless] == 1 and surplus[place.box] > 0
+        yield replace(line, place=replace(place, box=-place.nameless)) if is_stray else line
 
 
 def _blank_lines(above: Place, below: Place, window: int) -> int:
@@ -66,7 +95,8 @@ def _weight(passage: list[Line]) -> int:
 
 
 def _extract(html: str, window: int, surge: int) -> str:
-    found = list(passages(strip_markup(html), window, surge))
+    lines = list(_set_apart(_before_comments(strip_markup(html), surge), surge))
+    found = list(passages(lines, window, surge))
     if not found:
         return ""
     weights = list(map(_weight, found))

@@ -8,17 +8,19 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import count
+from string import digits
 
 # HTML elements by their role.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object script select style svg".split())
 _UNSEEN |= {"template", "textarea", "title", "video"}
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = set("article body center div fieldset main section td".split()) | _FURNITURE
 _ITEMS = set("dd dt li td th tr".split())
 _BLOCKS = set("address blockquote caption details dl figcaption figure hr ol p pre".split())
-_BLOCKS |= {"summary", "table", "ul"} | _HEADINGS | _CONTAINERS | _ITEMS
+_BLOCKS |= {"summary", "table", "ul"} | HEADINGS | _CONTAINERS | _ITEMS
 
 # Words by which sites name the furniture around an article, in classes, ids and roles.
 _FURNITURE_NAME = re.compile(
@@ -50,13 +52,15 @@ class Place:
     """Where in the page a text stands.
 
     ``box`` numbers its container and ``outer_box`` the one around that. Neighbouring containers
-    of the same tag and class share a number, and so does everything within one article.
+    of the same tag and name share a number, and so does everything within one article. Those that
+    the markup says nothing about are told apart by ``nameless``, which is 0 for the others.
     """
 
     tag: str = ""
     block: str = ""
     box: int = 0
     outer_box: int = 0
+    nameless: int = 0
     in_article: bool = False
     in_main: bool = False
     in_link: bool = False
@@ -72,7 +76,7 @@ class Line:
 
 
 def _is_furniture(tag: str, names: str) -> bool:
-    if tag in ("html", "body", "main") or tag in _HEADINGS and "header" in names:
+    if tag in ("html", "body", "main") or tag in HEADINGS and "header" in names:
         return False
     return tag in _FURNITURE or bool(names and _FURNITURE_NAME.search(_MERE_TRAIT.sub("", names)))
 
@@ -83,6 +87,7 @@ class _Stripper(HTMLParser):
         self.blocks: list[list[tuple[str, Place]]] = [[]]
         self.furniture: list[_Furniture] = []
         self._open, self._open_tags, self._boxes = [Place()], Counter(), {}
+        self._nameless = count(1)
 
     def _end_block(self) -> None:
         if self.blocks[-1]:
@@ -99,12 +104,14 @@ class _Stripper(HTMLParser):
         place.unseen |= bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
         if tag in _CONTAINERS and not outer.in_article:
             place.in_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-            kind = len(self._boxes) if place.in_article else (tag, attributes.get("class"))
+            name = attributes.get("class") or attributes.get("id", "").rstrip(digits)
+            kind = len(self._boxes) if place.in_article else (tag, name)
+            place.nameless = 0 if name or place.in_article or tag == "section" else next(self._nameless)
             place.outer_box = outer.box
             place.box = self._boxes.setdefault((outer.box, kind), len(self._boxes) + 1)
         if around := outer.furniture:
             around.has_landmark |= tag in ("h1", "main") or tag == "article" and around.is_form
-            if tag in _HEADINGS and around.is_header:
+            if tag in HEADINGS and around.is_header:
                 place.furniture = around.outer
         if _is_furniture(tag, names):
             own_header = (outer.in_article or outer.in_main) and "header" in f"{tag} {names}"

@@ -40,6 +40,29 @@ PAGES = {
         f"<div class=p><p>{B}</div><div class=z>Imprint</div>",
         f"Title {A} Mid. {B}",
     ),
+    "containers without names": (
+        f"<div>We use biscuits.</div><div>{MENU}</div><div><h1>Title</h1><p>{A}<p>Short.</div>"
+        f"<div>Buy now</div><div><p>{B}<p>{C}</div><div>{OTHER[:120]}</div>",
+        f"Title {A} Short. {B} {C}",
+    ),
+    "a nameless container for each paragraph": (
+        f"<div>{A}</div><div>Mid.</div><div><p>{B}<p>Two.</div><div>{C}</div>",
+        f"{A} Mid. {B} Two. {C}",
+    ),
+    "containers that differ by id": (
+        f"<div id=top><p>Site<p>Motto</div><div id=part1><p>{A}<p>{B}</div><div id=part2>End.</div>"
+        "<div id=bottom><p>Imprint<p>Terms</div>",
+        f"{A} {B} End.",
+    ),
+    "comments known by their heading": (
+        f"<div class=a><h1>Title</h1><p>{A}<h2>Comments</h2><p>{B}</div>"
+        "<div class=b><h3>12 Comments</h3>" + f"<div class=c><p>{OTHER}</div>" * 12,
+        f"Title {A} Comments {B}",
+    ),
+    "comments heading ahead of the article": (
+        f"<div class=a>{OTHER}</div><div class=b><h3>Comments</h3></div><div class=c><h1>Title</h1><p>{A}",
+        f"Title {A}",
+    ),
     "table layout": (
         f"<table><tr><td class=l>{MENU}<td class=m>{A}<p>{B}<td class=r>Buy now</table>",
         f"{A} {B}",
