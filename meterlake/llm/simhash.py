@@ -152,5 +152,6 @@ def drop_near_duplicates(
     kept = classes.select(F.col("first").alias("key")).distinct()
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    matched = rows.join(kept, "key", "left_semi").withColumn("turn", turn)
-    return matched.where(F.col("turn") == 1).select("row.*")
+    # Ranked ahead of the join, so that each task drops its repeats of a row before the shuffle.
+    single = rows.withColumn("turn", turn).where(F.col("turn") == 1)
+    return single.join(kept, "key", "left_semi").select("row.*")

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from meterlake.llm.components import EDGES, connected_components
 from meterlake.llm.golay import fuzzy_keys, nearby_codewords
 from meterlake.llm.simhash import close_links, drop_near_duplicates, near_duplicates, simhash
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, plan_of, prose
 
 LONG = prose(70, 2000)
 ROWS = odd_rows(70_000) + [(1000 + n, f"{LONG} and {n}") for n in range(12)] + [(None, LONG)]
@@ -80,6 +80,13 @@ def test_components_match_brute_force_and_one_row_of_each_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(first.values())
 
 
+def test_repeats_of_a_row_are_dropped_before_texts_are_shuffled(large):
+    repeated, other = (None, prose(1, 50)), (1, prose(2, 50))
+    kept = drop_near_duplicates(documents(large, [repeated] * 300 + [other]))
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert Counter(row[:2] for row in kept.collect()) == Counter([repeated, other])
+
+
 @pytest.mark.parametrize("distance, max_bucket", [(3, 64), (1, 16)])
 def test_full_buckets_are_split_without_losing_links(spark, distance, max_bucket):
     draw = random.Random(1)
