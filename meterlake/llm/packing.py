@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.ordering import hash_chunk, with_total_before
-from meterlake.llm.texts import cut, flatten, or_empty
+from meterlake.llm.texts import cut, or_empty
 from meterlake.llm.tokens import ID, Tokenization
 from meterlake.session import new_workspace
 
@@ -39,14 +39,14 @@ def binary_pieces(size: Column, max_length: int) -> Column:
     )
 
 
-def _encoded(docs: DataFrame, tokenization: Tokenization, stored: np.dtype) -> DataFrame:
+def _encoded(docs: DataFrame, tokenization: Tokenization) -> DataFrame:
     """Each document's ids, kept as a table in the shared folder so that it is encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in tokenization.encode(batches):
             doc_ids, rows = run.doc_ids.fill_null(0).to_numpy(), np.arange(len(run.doc_ids))
             copy = rows - np.maximum.accumulate(rows * (doc_ids != np.roll(doc_ids, 1)))
-            ids = cut(run.ids.astype(stored), run.offsets).cast(pa.binary())
+            ids = cut(run.ids, run.offsets).cast(pa.binary())
             yield pa.record_batch(
                 {"doc_id": run.doc_ids, "copy": copy, "doc_tokens": np.diff(run.offsets), "ids": ids}
             )
@@ -79,17 +79,12 @@ def pack(
     if max_length < 1 or max_length & (max_length - 1) or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
     tokenization = Tokenization(docs.sparkSession, tokenizer, end_id)
-    # Ids are stored and shuffled as narrow as the vocabulary allows.
-    stored = np.min_scalar_type(tokenization.largest_id)
-
-    @F.arrow_udf("binary")
-    def widened(packed: pa.Array) -> pa.Array:
-        data, offsets = flatten(packed)
-        return cut(data.view(stored).astype(ID), offsets // stored.itemsize).cast(pa.binary())
-
-    first, count = ((F.col(name) * stored.itemsize).cast("int") for name in ("start", "length"))
+    # Ids have their final width from the start, so only built-in functions follow the encoding.
+    # Sorted by length, sequences would reach a Python worker in batches of tens of MB each way,
+    # and such a transfer can stall for good.
+    first, count = ((F.col(name) * ID.itemsize).cast("int") for name in ("start", "length"))
     pieces = (
-        _encoded(docs, tokenization, stored)
+        _encoded(docs, tokenization)
         .select("*", F.inline(binary_pieces(F.col("doc_tokens"), max_length)))
         .withColumn("ids", F.substring("ids", first + 1, count))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy", "start"))
@@ -101,7 +96,7 @@ def pack(
         (bucket + F.col("number")).alias("sequence_id"),
         (bucket + F.expr(f"number * length div {batch_tokens}")).alias("batch_id"),
         "length",
-        widened("ids").alias("ids"),
+        "ids",
         "doc_id",
         "start",
         "doc_tokens",

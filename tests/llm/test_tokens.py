@@ -16,7 +16,7 @@ from meterlake.llm.packing import pack
 from meterlake.llm.token_shards import TokenShards, write_token_shards
 from meterlake.llm.tokens import Encoder, tokenizer_file
 from meterlake.llm.wavelet import WaveletMatrix, build_planes
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, odd_rows, plan_of, prose
 
 PIECES = [*" \n\t\r\x1c \u0085 　", "a", "é", "à", "'s", "'", "1", "…", "😀", "<|endoftext|>"]
 PIECES += [*",.?", "'l", "Z"]
@@ -147,6 +147,11 @@ def test_packing_does_not_depend_on_partitions(spark):
     )
 
 
+def test_encoded_ids_never_return_to_python(spark):
+    plan = plan_of(pack(documents(spark, [(1, prose(1, 40))]), tokenizer_file(), 1))
+    assert "Window" in plan and "Python" not in plan and "Arrow" not in plan
+
+
 def test_other_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack(documents(spark, []), tokenizer_file(), 1, max_length=1000)
