@@ -29,13 +29,15 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Rule(NamedTuple):
     """The secret is ``group`` of each leftmost match, unless it is shorter than ``min_length``.
 
-    Case folding and classes such as ``\\w`` know ASCII only.
+    Its span is the secret's own, or with ``whole_match`` that of the match, such as a name with
+    its value. Case folding and classes such as ``\\w`` know ASCII only.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -79,7 +81,8 @@ def _scan(texts: pa.Array, rules: Sequence[Rule]) -> Iterator[list[tuple[str, in
                 for match in regex.finditer(segment[row].as_py()):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[row].append((rule.kind, start, end))
+                        span = match.span() if rule.whole_match else (start, end)
+                        found[row].append((rule.kind, *span))
         yield from (sorted(spans, key=lambda span: span[1]) for spans in found)
 
 
