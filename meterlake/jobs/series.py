@@ -9,7 +9,7 @@ from meterlake.analyses.routing import route_by_sensor, rules_from_sensors
 from meterlake.analyses.weather import daily_stats
 from meterlake.functions import clock
 from meterlake.functions.clock import DEFAULT_ZONE, MINUTE
-from meterlake.operators.reshape import distinct_polls, melt
+from meterlake.operators.reshape import distinct_polls, melt, select_series
 from meterlake.schema import (
     BOILER_ROOM,
     CHANNELS,
@@ -26,10 +26,16 @@ from meterlake.schema import (
     doubles,
     record,
 )
-from meterlake.sources.store import Partitioning, Table, daily, monthly
+from meterlake.sources.store import Partitioning, Table, daily, in_ranges, monthly
 
 SIGNALS = (*CHANNELS, *TEMPERATURES)
 POINTS = record(POLL | {"measurement": STRING, "value": DOUBLE})
+# Every series repeats the numbers and times of the polls. As differences they take little room.
+_DELTA_ENCODED = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#seq": "false",
+    "parquet.enable.dictionary#time": "false",
+}
 
 _MINUTE_KEY = {"site_id": LONG, "measurement": STRING, "minute_start": TIMESTAMP}
 MINUTE_VALUES = record(_MINUTE_KEY | {"origin": STRING, "time": TIMESTAMP, "value": DOUBLE})
@@ -45,16 +51,20 @@ DAILY_STATS = record(
 def points_table(spark: SparkSession, path: str) -> Table:
     """The long store, with a part per measurement and month."""
     label = F.concat_ws(".", "measurement", monthly(clock.utc_date("time")).label)
-    return Table(spark, path, POINTS, Partitioning("series", label))
+    return Table(spark, path, POINTS, Partitioning("series", label), _DELTA_ENCODED)
 
 
 def write_measurements(readings: DataFrame, table: Table, signals: Sequence[str] = SIGNALS) -> None:
     """Store each non-null value of each poll as a point, unless it is stored already."""
-    # Polls are shuffled while each is one row and not 36. Ranges of time give every task few
-    # months to write, and divide a busy month evenly.
-    polls = distinct_polls(readings, *signals).repartitionByRange("time", *POLL_KEY)
+    # Polls are shuffled and sorted once, while each is one row and not 36. Ranges give every
+    # task few months to write, and divide a busy month evenly.
+    order = ["_month", "site_id", "time", "seq"]
+    month = F.trunc(clock.utc_date("time"), "month")
+    rows = select_series(readings, *signals).withColumn("_month", month)
+    ranges = in_ranges(rows, order, rows.count())
+    polls = distinct_polls(ranges, "_month", *signals).sortWithinPartitions(order)
     points = melt(polls, list(POLL), signals)
-    table.open().insert_new(points, [*POLL_KEY, "measurement"], clustered=True)
+    table.open().insert_new(points, [*POLL_KEY, "measurement"], ordered=True)
 
 
 def read_measurement(table: Table, measurement: str) -> DataFrame:
@@ -64,13 +74,15 @@ def read_measurement(table: Table, measurement: str) -> DataFrame:
 
 def list_series(points: DataFrame) -> DataFrame:
     """Extent, extremes and newest value of each site's series."""
+    # One number that sorts like (time, seq). For a struct, Spark would sort all points.
+    position = F.expr(f"cast(unix_micros(time) as decimal(19, 0)) * {1 << 64} + seq")
     return points.groupBy("site_id", "measurement").agg(
         F.count("*").alias("n"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.max_by("value", F.struct("time", "seq")).alias("last_value"),
+        F.max_by("value", position).alias("last_value"),
     )
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+# A task that writes to no more partitions than this keeps a file open for each, and sorts nothing.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "80"}
 
 
 def build_session(app_name: str = "meterlake", settings: dict | None = None) -> SparkSession:
@@ -27,6 +31,19 @@ def build_session(app_name: str = "meterlake", settings: dict | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings during a block. Other threads see them too, so no result may depend on them."""
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key)) != new}
+    try:
+        for key in before:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, old in before.items():
+            spark.conf.set(key, old)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -7,8 +7,9 @@ the overwrite. A table has one writer at a time.
 """
 
 import json
+import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,13 @@ from pyspark.sql import types as T
 
 from meterlake.functions.clock import utc_date
 from meterlake.operators.reshape import conform
-from meterlake.session import materialize
+from meterlake.session import UNSORTED_WRITES, configured, materialize
 from meterlake.sources.files import ScratchFolder, SharedPath
 
 DATE_COLUMN = "utc_date"
+# So many wide rows take about 200 MB, which a task can sort or group without spilling.
+ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_TASK = 2_000
 
 # Rows are stored in this order, as far as a table has the columns, so that series compress
 # well and a filter on the site can skip pages.
@@ -28,6 +32,8 @@ _STORED_ORDER = ("site_id", "time")
 _STAGED = "_staged"
 # In a staged folder: the arguments of its overwrite. Absent or empty unless that is still due.
 _DUE = "_due.json"
+# Times compress far better as numbers than as Spark's default, INT96.
+_COMPACT_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Partitioning(NamedTuple):
@@ -47,10 +53,20 @@ def monthly(date: Column | str) -> Partitioning:
     return Partitioning("month", F.trunc(date, "month").cast("string"))
 
 
+def in_ranges(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows into ranges of some columns, each small enough for a task.
+
+    Groups and windows whose keys include these columns need no further shuffle.
+    """
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
+    return rows.repartitionByRange(max(1, cores, math.ceil(count / ROWS_PER_TASK)), *columns)
+
+
 class Table:
     """A folder with a declared schema. Without ``partitioning`` it has a single partition.
 
     A *part* is the label of one partition. A job must ``open`` a table before it changes it.
+    ``file_options`` are passed to the Parquet writer.
     """
 
     def __init__(
@@ -59,10 +75,12 @@ class Table:
         path: str,
         schema: T.StructType,
         partitioning: Partitioning | None = None,
+        file_options: Mapping[str, str] | None = None,
     ):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self._column, self.part = partitioning or ("part", F.lit("all"))
         self._root = SharedPath(spark, self.path)
+        self._file_options = dict(file_options or {})
 
     def open(self, create: bool = True) -> "Table":
         """Make sure that the folder is such a table, and finish what a stopped job left staged."""
@@ -119,8 +137,11 @@ class Table:
         """The parts that these rows belong in."""
         return self.read(self.parts_of(rows) if self.parts() else ())
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(self._column, self.part)
+
     def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        labelled = conform(rows, self.schema).withColumn(self._column, self.part)
+        labelled = self._labelled(rows)
         if not clustered:
             labelled = labelled.hint("rebalance", self._column)
         order = (name for name in _STORED_ORDER if name in self.schema.names)
@@ -134,19 +155,26 @@ class Table:
         if self._unfinished():
             raise RuntimeError(f"another rewrite of {self.path} is unfinished; run the job again")
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str, by: str | None = None, **options) -> None:
+        with configured(rows.sparkSession, _COMPACT_TIMES):
+            rows.write.options(**self._file_options | options).parquet(path, mode, by)
+
+    def append(self, rows: DataFrame, clustered: bool = False, ordered: bool = False) -> None:
         """Add rows, matching columns by name.
 
-        ``clustered`` saves the shuffle for rows that already lie together by part.
+        ``clustered`` saves the shuffle for rows that already lie together by part. ``ordered``
+        saves the sort as well: each task holds few parts, interleaved maybe, but each in order.
         """
         self._require_finished()
-        self._arranged(rows, clustered).write.parquet(self.path, "append", self._column)
+        rows = self._labelled(rows) if ordered else self._arranged(rows, clustered)
+        with configured(rows.sparkSession, UNSORTED_WRITES if ordered else {}):
+            self._write(rows, self.path, "append", self._column)
 
     def overwrite(self, rows: DataFrame, clear: Sequence[str] = (), rows_per_file: int = 0) -> None:
         """Like ``replace`` without staging, for clustered rows that are safe somewhere else."""
-        writer = self._arranged(rows, clustered=True).write
-        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
-        writer.parquet(self.path, "overwrite", self._column)
+        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": rows_per_file}
+        arranged = self._arranged(rows, clustered=True)
+        self._write(arranged, self.path, "overwrite", self._column, **options)
         for part in set(clear) - set(self.parts_of(rows) if clear else ()):
             self.read(()).write.parquet(str(self.folder(part)), "overwrite")
 
@@ -170,7 +198,7 @@ class Table:
         self._require_finished()
         staged = ScratchFolder(self._root / _STAGED)
         try:
-            self._arranged(rows, clustered).write.parquet(str(staged))
+            self._write(self._arranged(rows, clustered), str(staged), "error", compression="zstd")
             if check:
                 check(self.spark.read.schema(self.schema).parquet(str(staged)))
         except Exception:
@@ -181,12 +209,14 @@ class Table:
         self._apply(staged)
         staged.discard()
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], clustered: bool = False) -> None:
+    def insert_new(
+        self, rows: DataFrame, key: Sequence[str], clustered: bool = False, ordered: bool = False
+    ) -> None:
         """Add the rows whose key is not stored yet. Equal keys must share a part."""
         if self.parts():
             stored = self.read_beside(rows).select(*key).distinct()
-            rows, clustered = rows.join(stored, list(key), "left_anti"), False
-        self.append(rows, clustered)
+            return self.append(rows.join(stored, list(key), "left_anti"))
+        self.append(rows, clustered, ordered)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with their keys. Parts without a change stay as is."""

@@ -12,6 +12,7 @@ from meterlake.sources.tables import load, readings_table
 from tests.building import CATALOG, at, dump_text, poll_frames, readings, table, tuples
 from tests.comparing import assert_same_table
 from tests.failing import data_files, make_unreadable, stopped_at_write
+from tests.watching import passes, steps_of, steps_of_writes
 
 DEVICE = "28-0123456789ab"
 START = "2025-01-01 23:58"
@@ -188,6 +189,19 @@ def test_points_are_stored_once_and_by_measurement(spark, tmp_path):
     assert points.read().count() == 6 and all(OUTDOOR in file for file in outdoor.inputFiles())
 
 
+def test_points_are_written_and_listed_without_being_sorted(large, tmp_path):
+    polls = [(2**63 - 1, -1e-6, 1), (-(2**63), 0, 2), (-5, 0, 3), (-5, 0, 3), (-6, 0, 4)]
+    rows = readings(large, [{"seq": n, "time": at(START, s), OUTDOOR: c} for n, s, c in polls])
+    points = series.points_table(large, str(tmp_path))
+    with steps_of_writes() as steps:
+        series.write_measurements(rows, points)
+    listed = series.list_series(points.read())
+    assert passes(steps, "Exchange", OUTDOOR) == 1
+    assert passes(steps + steps_of(listed), "Sort", "value") == 0
+    assert tuples(listed, "n", "last_value") == [(4, 3)]
+    assert large.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize("order", ["cf", "fcf"])
 def test_feeds_merge_alike_in_any_order(spark, tmp_path, order):
     sent = [(10, 7), (70, 9), (80, 3), (80, 4)]
