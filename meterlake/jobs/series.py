@@ -26,6 +26,7 @@ from meterlake.schema import (
     doubles,
     record,
 )
+from meterlake.session import materialize
 from meterlake.sources.store import Partitioning, Table, daily, in_ranges, monthly
 
 SIGNALS = (*CHANNELS, *TEMPERATURES)
@@ -101,20 +102,14 @@ def flow_temperatures(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     return route_by_sensor(messages, rules_from_sensors(sensors)).withColumn("origin", F.lit(FLOW))
 
 
-def _best_per_minute(candidates: DataFrame) -> DataFrame:
-    merit = F.struct((F.col("origin") == COLLECTOR).alias("preferred"), "time", "value", "origin")
-    best = candidates.groupBy(*_MINUTE_KEY).agg(F.max(merit).alias("best"))
-    return best.select(*_MINUTE_KEY, "best.origin", "best.time", "best.value")
-
-
 def merge_temperatures(feed: DataFrame, table: Table) -> None:
     """Upsert a feed. In each minute the collector wins, then the latest, then the greatest.
 
     Picking a maximum gives the same table in whatever order, and however often, feeds come.
     """
     candidates = feed.withColumn("minute_start", clock.floor_time("time", MINUTE))
-    rivals = table.open().read_beside(candidates)
-    table.upsert(_best_per_minute(rivals.unionByName(candidates)), list(_MINUTE_KEY))
+    best_first = [(F.col("origin") == COLLECTOR).desc(), *map(F.desc, ("time", "value", "origin"))]
+    table.open().upsert(candidates, list(_MINUTE_KEY), prefer=best_first)
 
 
 def merge_temperature_feeds(
@@ -147,4 +142,4 @@ class DailyStats:
         key = ["site_id", "local_date"]
         touched = delivery.select("site_id", self._date.alias("local_date")).distinct()
         days = daily_stats(self._polls.read_beside(delivery), self.zone)
-        self.days.open().upsert(days.join(touched, key, "left_semi"), key)
+        self.days.open().upsert(materialize(days.join(touched, key, "left_semi")), key)

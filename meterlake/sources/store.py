@@ -12,16 +12,19 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.clock import utc_date
+from meterlake.operators.ordered import next_known
 from meterlake.operators.reshape import conform
-from meterlake.session import UNSORTED_WRITES, configured, materialize
+from meterlake.session import UNSORTED_WRITES, configured
 from meterlake.sources.files import ScratchFolder, SharedPath
 
 DATE_COLUMN = "utc_date"
+# Rows that lie together by part carry its label in this column, until they are written.
+PART = "_part"
 # So many wide rows take about 200 MB, which a task can sort or group without spilling.
 ROWS_PER_TASK = 500_000
 _MIN_ROWS_PER_TASK = 2_000
@@ -30,6 +33,8 @@ _MIN_ROWS_PER_TASK = 2_000
 # well and a filter on the site can skip pages.
 _STORED_ORDER = ("site_id", "time")
 _STAGED = "_staged"
+# Where staged rows have this column, only the parts in which it is true for some row are replaced.
+_CHANGED = "_changed"
 # In a staged folder: the arguments of its overwrite. Absent or empty unless that is still due.
 _DUE = "_due.json"
 # Times compress far better as numbers than as Spark's default, INT96.
@@ -137,8 +142,17 @@ class Table:
         """The parts that these rows belong in."""
         return self.read(self.parts_of(rows) if self.parts() else ())
 
+    def gather(self, rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+        """Cluster about ``count`` rows so that one shuffle serves both a job's work and its write.
+
+        The result has the column ``PART``, and rows that are equal in it and ``key`` share a task.
+        """
+        return in_ranges(rows.withColumn(PART, self.part), [PART, *key], count)
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).withColumn(self._column, self.part)
+        marks = (field for field in rows.schema if field.name == _CHANGED)
+        conformed = conform(rows.drop(PART), T.StructType([*self.schema, *marks]))
+        return conformed.withColumn(self._column, self.part)
 
     def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
         labelled = self._labelled(rows)
@@ -180,7 +194,13 @@ class Table:
 
     def _apply(self, staged: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet(str(staged))
-        self.overwrite(rows, **json.loads((staged / _DUE).read_bytes()))
+        arguments = json.loads((staged / _DUE).read_bytes())
+        if "only" in arguments:
+            rows = rows.where(self.part.isin(arguments.pop("only")))
+        # A staged file holds what one task has sorted. A task that was given several would spill.
+        whole_task = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with configured(self.spark, {"spark.sql.files.openCostInBytes": whole_task}):
+            self.overwrite(rows, **arguments)
         (staged / _DUE).write_bytes(b"")
 
     def replace(
@@ -197,14 +217,16 @@ class Table:
         """
         self._require_finished()
         staged = ScratchFolder(self._root / _STAGED)
+        arguments = {"clear": list(clear), "rows_per_file": rows_per_file}
         try:
             self._write(self._arranged(rows, clustered), str(staged), "error", compression="zstd")
             if check:
                 check(self.spark.read.schema(self.schema).parquet(str(staged)))
+            if _CHANGED in rows.columns:
+                arguments["only"] = self.parts_of(self.spark.read.parquet(str(staged)).where(_CHANGED))
         except Exception:
             staged.discard()
             raise
-        arguments = {"clear": list(clear), "rows_per_file": rows_per_file}
         (staged / _DUE).write_bytes(json.dumps(arguments).encode())
         self._apply(staged)
         staged.discard()
@@ -218,11 +240,24 @@ class Table:
             return self.append(rows.join(stored, list(key), "left_anti"))
         self.append(rows, clustered, ordered)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with their keys. Parts without a change stay as is."""
-        rows = materialize(conform(rows, self.schema))
+    def upsert(self, rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
+        """Store ``rows`` in place of those with their keys. Parts without a change stay as is.
+
+        Of the given and stored rows with one key, the first in the order ``prefer`` is kept, and
+        in a tie a given one. Equal keys must share a part. ``rows`` are read more than once.
+        """
+        given = conform(rows, self.schema).withColumn("_given", F.lit(True))
+        counts = dict(given.groupBy(self.part).count().collect())
+        stored = self.read(counts).withColumn("_given", F.lit(False))
+        rivals = self.gather(given.unionByName(stored), key, sum(counts.values()) + stored.count())
+        ranking = Window.partitionBy(PART, *key).orderBy(*prefer, F.desc("_given"))
+        row, is_given = F.struct(*self.schema.names), F.col("_given")
+        is_change = is_given & ~row.eqNullSafe(next_known("_stored", ranking))
+        kept = (
+            rivals.withColumn("_stored", F.when(~is_given, row))
+            .withColumns({"_place": F.row_number().over(ranking), _CHANGED: is_change})
+            .where(F.col("_place") == 1)
+        )
         if not self.parts():
-            return self.append(rows)
-        changed = materialize(rows.subtract(self.read_beside(rows)))
-        others = self.read_beside(changed).join(changed, list(key), "left_anti")
-        self.replace(others.unionByName(changed))
+            return self.append(kept.select(self.schema.names), clustered=True)
+        self.replace(kept.select(*self.schema.names, _CHANGED), clustered=True)

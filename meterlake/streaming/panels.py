@@ -42,7 +42,7 @@ class LatestValues(LiveTable):
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         # Nearly every site is in every batch, so a row per site is no more than the batch holds.
-        self.table.upsert(latest(self.table.read().unionByName(rows)), ["site_id"])
+        self.table.upsert(materialize(latest(self.table.read().unionByName(rows))), ["site_id"])
 
 
 class DailyExtremes(LiveTable):

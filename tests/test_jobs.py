@@ -217,6 +217,21 @@ def test_feeds_merge_alike_in_any_order(spark, tmp_path, order):
     assert tuples(minutes.read(), "origin", "value") == [("collector", 1), ("flow", 4)]
 
 
+def test_a_feed_is_shuffled_once_and_rewrites_only_days_that_it_changes(large, tmp_path):
+    def feed(*polls):
+        rows = readings(large, [{"time": at(START, s), OUTDOOR: c} for s, c in polls])
+        return series.collector_temperatures(rows)
+
+    minutes = series.minute_values_table(large, str(tmp_path))
+    series.merge_temperatures(feed((30, 1), (150, 2), (200, 3)), minutes)
+    first_day = data_files(tmp_path, "*01")
+    with steps_of_writes() as steps:
+        series.merge_temperatures(feed((10, 9), (30, 1), (30, 1), (160, 0), (160, 0)), minutes)
+    assert passes(steps, "Exchange", "value") == 1
+    assert tuples(minutes.read(), "value") == [(0,), (1,), (3,)]
+    assert data_files(tmp_path, "*01") == first_day != set()
+
+
 @pytest.mark.parametrize("write", [1, 2])
 def test_daily_stats_count_overlapping_deliveries_once(spark, tmp_path, write):
     times = (at("2025-01-30 06:00", half_day * 43_200) for half_day in range(6))
