@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analyses.quality import MIN_INTERVAL_S
 from meterlake.operators.counters import changes_since
-from meterlake.operators.ordered import with_previous
+from meterlake.operators.ordered import BY_TIME, with_previous
 from meterlake.operators.reshape import distinct_polls
 from meterlake.schema import DELTAS, POLL, POLL_KEY, READINGS, TOTAL_COUNTERS
 from meterlake.session import materialize
@@ -70,8 +70,10 @@ def wrong_deltas(readings: DataFrame, min_s: float = MIN_INTERVAL_S) -> DataFram
         too_far = error >= SECONDS_TOLERANCE if name == "delta_time" else error > KWH_TOLERANCE
         return F.coalesce(too_far, F.col(name).isNull() != right[name].isNull())
 
+    # Copies share a chunk, so the shuffle for the window serves to drop them too.
+    chunks = BY_TIME.cut(readings).repartition(*BY_TIME.chunk_keys)
     return (
-        with_previous(distinct_polls(readings, *TOTAL_COUNTERS, *DELTAS), TOTAL_COUNTERS)
+        with_previous(distinct_polls(chunks, BY_TIME.chunk, *TOTAL_COUNTERS, *DELTAS), TOTAL_COUNTERS)
         .where(F.greatest(*map(is_wrong, DELTAS)))
         .select(*POLL, *(value.alias(name) for name, value in right.items()))
     )
@@ -81,9 +83,9 @@ def rebuild_stored_deltas(table: Table, min_s: float = MIN_INTERVAL_S) -> DataFr
     """Correct the table's ``wrong_deltas``, in every copy of a row, and return the corrections."""
     corrections = materialize(wrong_deltas(table.open(create=False).read(), min_s))
     if parts := table.parts_of(corrections):
-        right = corrections.select(*POLL_KEY, F.struct(*DELTAS).alias("_right"))
+        right = corrections.select(*POLL, F.struct(*DELTAS).alias("_right"))
         deltas = F.coalesce("_right", F.struct(*DELTAS))
-        matched = table.read(parts).join(right, list(POLL_KEY), "left")
+        matched = table.annotate(table.read(parts), right, POLL_KEY, "_right")
         corrected = matched.withColumns({name: deltas[name] for name in DELTAS}).drop("_right")
-        table.replace(corrected)
+        table.replace(corrected, clustered=True)
     return corrections

@@ -149,6 +149,20 @@ class Table:
         """
         return in_ranges(rows.withColumn(PART, self.part), [PART, *key], count)
 
+    def annotate(self, rows: DataFrame, notes: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """``gather`` the rows, and add the column ``name`` from the note with their part and key.
+
+        It is null where there is no note, and must not be null in a note. A join would need a
+        shuffle of its own.
+        """
+        together = self.gather(rows.unionByName(notes, allowMissingColumns=True), key, rows.count())
+        return (
+            together.withColumn("_is_row", F.col(name).isNull())
+            .withColumn(name, F.max(name).over(Window.partitionBy(PART, *key)))
+            .where("_is_row")
+            .drop("_is_row")
+        )
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         marks = (field for field in rows.schema if field.name == _CHANGED)
         conformed = conform(rows.drop(PART), T.StructType([*self.schema, *marks]))

@@ -178,6 +178,15 @@ def test_rebuilt_deltas_need_no_second_correction(spark, folders, wide):
     assert_same_table(wide.read().drop(*DELTAS).toArrow(), original.drop(*DELTAS).toArrow(), 0)
 
 
+def test_corrections_reach_every_copy_in_one_shuffle(large, tmp_path):
+    wide = readings_table(large, str(tmp_path)).open()
+    wide.append(readings(large, [{"seq": n, "time": at(START, n * 90)} for n in (0, 1, 1, 2)]))
+    with steps_of_writes() as steps:
+        repair.rebuild_stored_deltas(wide)
+    assert passes(steps, "Exchange", OUTDOOR) == 1
+    assert tuples(wide.read(), "seq", "delta_time") == [(0, None), (1, 90), (1, 90), (2, 90)]
+
+
 def test_points_are_stored_once_and_by_measurement(spark, tmp_path):
     points = series.points_table(spark, str(tmp_path))
     rows = readings(spark, [{"time": at(START, i), OUTDOOR: i, SUPPLY: 30} for i in range(3)])
