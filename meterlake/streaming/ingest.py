@@ -25,7 +25,9 @@ class UploadedReadings(LiveTable):
         recent = F.col("time") >= rows.select(F.min("time")).scalar()
         key = list(POLL_KEY)
         known = self.table.read_beside(rows).where(recent).join(rows.select(key), key, "left_semi")
-        self.table.append(rows.distinct().join(known, key, "left_anti"))
+        marks = known.select(*POLL, F.lit(True).alias("_known"))
+        new = self.table.annotate(rows, marks, key, "_known").where(F.col("_known").isNull())
+        self.table.append(new.drop("_known").distinct(), clustered=True)
 
 
 def _with_count(polls: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.session import new_workspace
+from meterlake.session import UNSORTED_WRITES, configured, new_workspace
 from meterlake.sources.files import SharedPath
 from meterlake.sources.tables import Folder, load
 from meterlake.streaming.feeds import Schedule, read_feed
@@ -24,7 +24,9 @@ def _stage(table: DataFrame, columns: Sequence[str], arrival: str, count: int, p
     fractions = [step / count for step in range(1, count + 1)]
     cuts = table.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     number = sum(((F.col(arrival) > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    table.select(*columns, number.alias("delivery")).write.partitionBy("delivery").parquet(path)
+    deliveries = table.select(*columns, number.alias("delivery"))
+    with configured(table.sparkSession, UNSORTED_WRITES):
+        deliveries.write.partitionBy("delivery").parquet(path, compression="zstd")
 
 
 def replay(

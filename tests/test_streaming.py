@@ -17,6 +17,7 @@ from meterlake.streaming.replay import replay
 from tests.building import CATALOG, arrow_table, at, poll_frames, readings, table, tuples
 from tests.comparing import assert_matches_sql
 from tests.failing import data_files, make_unreadable, stopped_at_write
+from tests.watching import passes, steps_of_writes
 
 START = "2025-01-31 12:00"
 
@@ -305,3 +306,15 @@ def test_a_periodic_query_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(spark.read.parquet(wide.table.path), "seq") == [(1,), (2,)]
+
+
+def test_an_upload_is_shuffled_once(large, tmp_path):
+    uploads = Inbox(large, tmp_path, "readings")
+    wide = ingest.UploadedReadings(large, str(tmp_path / "out"))
+    schedule = Schedule(str(tmp_path / "checkpoint"), period_s=0)
+    for upload in ([2, 2, 3], [3, 1, 1, 2, 4]):
+        stream = uploads.add([{"seq": n, "time": at(START, n * 43_200), OUTDOOR: n} for n in upload])
+        with steps_of_writes() as steps:
+            wide.follow(stream, schedule).awaitTermination()
+        assert passes(steps, "Exchange", OUTDOOR) == 1
+    assert tuples(wide.current(), "seq", OUTDOOR) == [(1, 1), (2, 2), (3, 3), (4, 4)]
