@@ -2,13 +2,16 @@
 
 import hashlib
 import json
+import math
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterlake.operators.ordered import BY_SEQ
 from meterlake.sources.files import SharedPath
-from meterlake.sources.store import Table
+from meterlake.sources.store import ROWS_PER_TASK, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -25,6 +28,20 @@ def _census(table: Table, rows: DataFrame) -> dict[str, Row]:
     return {row.day: row for row in days.collect()}
 
 
+def _distinct_rows(table: Table, counts: dict[str, int]) -> DataFrame:
+    """The distinct rows of days with so many rows, clustered by the shuffle that finds the copies.
+
+    A day stays together, and so becomes one file, unless it is too large for one task.
+    """
+    large = {day: math.ceil(n / ROWS_PER_TASK) for day, n in counts.items() if n > ROWS_PER_TASK}
+    by_day = F.create_map(*map(F.lit, chain(*large.items()))).cast("map<string, int>")
+    slices = F.coalesce(F.try_element_at(by_day, table.part), F.lit(1))
+    block = F.hash("site_id", F.expr(BY_SEQ.chunk_sql))
+    rows = table.read(counts).withColumn("_slice", F.pmod(block, slices))
+    # With ranges of half a task, two full slices do not fall into one.
+    return table.gather(rows, ["_slice"], 2 * sum(counts.values())).distinct().drop("_slice")
+
+
 def compact_wide_table(table: Table, today: date, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the days before ``today`` into few files that hold each distinct row once.
 
@@ -53,8 +70,8 @@ def compact_wide_table(table: Table, today: date, file_bytes: int = TARGET_FILE_
     if days:
         row_bytes = sum(sizes[day] for day in days) / sum(before[day].rows for day in days)
         rows_per_file = max(1, int(file_bytes / row_bytes))
-        merged = table.read(days).distinct()
-        table.replace(merged, check=nothing_is_lost, rows_per_file=rows_per_file)
+        merged = _distinct_rows(table, {day: before[day].rows for day in days})
+        table.replace(merged, check=nothing_is_lost, clustered=True, rows_per_file=rows_per_file)
     note.write_bytes(json.dumps(listings | {day: _listing(table, day) for day in days}).encode())
     return days
 

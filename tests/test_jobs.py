@@ -322,6 +322,19 @@ def test_compaction_rewrites_just_the_finished_days_that_need_it(spark, scattere
     assert compaction.compact_wide_table(scattered, today) == []
 
 
+@pytest.mark.parametrize("rows_per_task", [5000, 1000], ids=["whole day", "day in slices"])
+def test_compaction_shuffles_rows_once(spark, wide, monkeypatch, rows_per_task):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", rows_per_task)
+    rows = readings(spark, [{"site_id": n % 50, "time": at(START), OUTDOOR: n} for n in range(2000)])
+    wide.append(rows)
+    wide.append(rows)
+    with steps_of_writes() as steps:
+        compaction.compact_wide_table(wide, date(2025, 1, 2))
+    assert passes(steps, "Exchange", OUTDOOR) == 1
+    assert tuples(wide.read(), OUTDOOR) == [(n,) for n in range(2000)]
+    assert len(data_files(wide.path)) <= -(-4000 // rows_per_task)
+
+
 def test_compaction_keeps_files_below_the_target_size(spark, wide):
     rows = readings(spark, [{"time": at(START), OUTDOOR: n / 7} for n in range(20_000)])
     wide.append(rows)
