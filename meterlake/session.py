@@ -1,9 +1,10 @@
 """Session settings and the shared folder for intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ SETTINGS = {
 # A task that writes to no more partitions than this keeps a file open for each, and sorts nothing.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "80"}
 
+# By session and setting: the value to restore, and how many blocks still rely on the new one.
+_held: dict[tuple, tuple[str, int]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(app_name: str = "meterlake", settings: dict | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
@@ -32,16 +37,34 @@ def build_session(app_name: str = "meterlake", settings: dict | None = None) ->
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings during a block. Other threads see them too, so no result may depend on them."""
-    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key)) != new}
+def _holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    setting = spark._jsparkSession, key
+    with _held_lock:
+        before, blocks = _held.get(setting) or (spark.conf.get(key), 0)
+        spark.conf.set(key, value)
+        _held[setting] = before, blocks + 1
     try:
-        for key in before:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, old in before.items():
-            spark.conf.set(key, old)
+        with _held_lock:
+            before, blocks = _held.pop(setting)
+            if blocks > 1:
+                _held[setting] = before, blocks - 1
+            else:
+                spark.conf.set(key, before)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings during a block. Other threads see them too, so no result may depend on them.
+
+    Blocks that overlap must agree on the values. The last one to end restores them, because a
+    write that was planned without a sort fails if its setting is gone by the time it runs.
+    """
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_holding(spark, key, value))
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterlake.schema import OUTDOOR, POLL, POLL_KEY, READINGS, record
-from meterlake.session import materialize, new_workspace
+from meterlake.session import UNSORTED_WRITES, configured, materialize, new_workspace
 from meterlake.sources.store import Table, daily
 from meterlake.sources.tables import Scope, append_readings, readings_table, scan
 from tests.building import at, readings, tuples
@@ -127,3 +128,14 @@ def test_a_cluster_gets_no_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_workspace(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_a_setting_lasts_until_the_last_overlapping_write_ends(spark):
+    session, other = spark.newSession(), spark.newSession()
+    [(key, value)] = UNSORTED_WRITES.items()
+    with configured(other, UNSORTED_WRITES), ExitStack() as first:
+        first.enter_context(configured(session, UNSORTED_WRITES))
+        with configured(session, UNSORTED_WRITES):
+            first.close()
+            assert session.conf.get(key) == value
+        assert (session.conf.get(key), other.conf.get(key)) == ("0", value)
